@@ -1,0 +1,101 @@
+"""Compact search: two bits per dimension, a sixteenth of a float vector.
+
+After centring and a random rotation every coordinate is close to normally distributed, whatever the model, so
+one fixed quantiser suits them all and only the mean has to be learned.
+"""
+
+from dataclasses import asdict, dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from vectorloom.functions import matrices
+from vectorloom.functions.vectors import similarity_between
+from vectorloom.operators import blocks, sums
+from vectorloom.operators.blocks import Block
+from vectorloom.operators.joins import lookup
+from vectorloom.operators.neighbours import nearest
+from vectorloom.operators.ranking import best_first, first_per_group
+from vectorloom.operators.staging import Staged, spread, stage
+from vectorloom.sources.models import load_arrays, save_arrays
+from vectorloom.sources.tables import FileTable
+
+# The four-level quantiser with the least squared error for a standard normal variable (Max, 1960).
+THRESHOLDS = np.array([-0.9816, 0.0, 0.9816])
+LEVELS = np.array([-1.510, -0.4528, 0.4528, 1.510])
+
+_SHIFTS = np.array([0, 2, 4, 6], np.uint8)
+_LEVELS_OF_BYTE = LEVELS[(np.arange(256)[:, None] >> _SHIFTS) & 3]
+
+
+@dataclass(frozen=True)
+class Quantiser:
+    mean: np.ndarray
+    rotation: np.ndarray
+
+    @classmethod
+    def fit(cls, vectors: Staged, dimension: int) -> "Quantiser":
+        total = sums.total(vectors, lambda block: matrices.unit(block["embedding"]).sum(axis=0), (dimension,))
+        rotation, _ = np.linalg.qr(np.random.default_rng(0).standard_normal((dimension, dimension)))
+        return cls(total / max(vectors.rows, 1), rotation)
+
+    def encode(self, vectors: np.ndarray) -> np.ndarray:
+        """One row of bytes per vector. It holds only the direction from the mean, whose length follows."""
+        offsets = matrices.unit(matrices.unit(vectors) - self.mean) * np.sqrt(len(self.mean))
+        levels = np.searchsorted(THRESHOLDS, offsets @ self.rotation).astype(np.uint8)
+        levels = np.pad(levels, [(0, 0), (0, -len(self.mean) % 4)])
+        return np.bitwise_or.reduce(levels.reshape(len(vectors), -1, 4) << _SHIFTS, axis=2)
+
+    def decode(self, codes: np.ndarray) -> np.ndarray:
+        """The unit vectors that lie in the coded directions from the mean."""
+        levels = _LEVELS_OF_BYTE[codes].reshape(len(codes), -1)[:, : len(self.mean)]
+        headings = matrices.unit(levels @ self.rotation.T)
+        along = headings @ self.mean
+        distances = np.sqrt(np.maximum(along**2 + 1 - self.mean @ self.mean, 0)) - along
+        return self.mean + headings * distances[:, None]
+
+
+class CodeIndex:
+    """The codes of a set of vectors and their quantiser, stored in `folder`."""
+
+    def __init__(self, spark: SparkSession, folder: str, key_type: str = "bigint"):
+        self.spark = spark
+        self.model_folder = f"{folder}/quantiser"
+        self.codes = FileTable(spark, f"{folder}/codes", ["id"], f"id {key_type}, code binary")
+
+    def build(self, vectors: DataFrame, dimension: int) -> None:
+        """Store a code for each usable `(id, embedding)` row."""
+        saved = stage(spread(vectors.select("id", "embedding"), "id"))
+        quantiser = Quantiser.fit(saved, dimension)
+
+        def encode(block: Block) -> Block:
+            return {"id": block["id"], "code": quantiser.encode(block["embedding"])}
+
+        self.codes.replace(blocks.map_blocks(saved.frame, encode, self.codes.schema))
+        save_arrays(self.spark, self.model_folder, asdict(quantiser))
+
+    def search(
+        self, queries: DataFrame, vectors: DataFrame, by: str, k: int, short_list: int = 40, own_id: bool = False
+    ) -> DataFrame:
+        """The `k` best of the `short_list` that the codes choose for each query, by the cosine of the full `vectors`.
+
+        Queries are identified by the column `by`; with `own_id`, that is an id to leave out. Returns the columns
+        of `nearest` and `code_bytes`.
+        """
+        quantiser = Quantiser(**load_arrays(self.spark, self.model_folder))
+        queries = stage(queries.select(by, "embedding"))
+        listed = nearest(
+            queries,
+            self.codes.read().withColumn("code_bytes", F.octet_length("code")),
+            max(short_list, k),
+            [by],
+            unless=(by, "id") if own_id else None,
+            carry=["code_bytes"],
+            decode=lambda block: quantiser.decode(block["code"]),
+        )
+        pairs = vectors.select("id", "embedding").join(stage(listed.select(by, "id", "code_bytes")).join_side, "id")
+        pairs = lookup(pairs, queries.view(lambda rows: rows.toDF(by, "asked")), [by])
+        similarity = similarity_between("asked", "embedding", len(quantiser.mean))
+        scored = pairs.select(by, "id", similarity.alias("similarity"), "code_bytes")
+        return first_per_group(scored, [by], best_first(), k).select(by, "rank", "id", "similarity", "code_bytes")
