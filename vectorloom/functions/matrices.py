@@ -64,40 +64,69 @@ def best_matches(
     Ties at nine decimals go to the earlier candidate. `labels` holds an integer for each query and for each
     candidate; a pair with equal labels is never matched.
     """
-    width = len(candidates)
-    screened = width > 16 * k
-    if screened:
-        rough_candidates = candidates.astype(np.float32)
-        longest = np.sqrt(row_dots(queries, queries).max() * row_dots(candidates, candidates).max())
-        margin = 2 * longest * single_precision_error(candidates.shape[1]) + 1 / SCORE_SCALE
+    positions = _without_surplus_copies(candidates, k, labels and labels[1])
+    if len(positions) < len(candidates):
+        candidates, labels = candidates[positions], labels and (labels[0], labels[1][positions])
+    longest = np.sqrt(row_dots(queries, queries).max() * row_dots(candidates, candidates).max())
+    margin = np.float32(2 * longest * single_precision_error(candidates.shape[1]) + 1 / SCORE_SCALE)
+    rough_candidates, k = candidates.astype(np.float32), min(k, len(candidates))
 
     found = []
     for strip in strips(len(queries)):
-        barred = None if labels is None else labels[0][strip, None] == labels[1]
-        columns = np.arange(width)
-        if screened:
-            columns = _contenders(queries[strip].astype(np.float32) @ rough_candidates.T, barred, k, margin)
-        # One integer orders by score and then by position, so any number of ties costs nothing extra.
-        order = at_nine_decimals(queries[strip] @ candidates[columns].T).astype(np.int64) * width - columns
-        if barred is not None:
-            order[barred[:, columns]] = np.iinfo(np.int64).min
-        places = min(k, len(columns))
-        best = columns[np.argpartition(order, -places, axis=1)[:, -places:].ravel()]
-        rows = np.repeat(np.arange(len(order)), places)
-        if barred is not None:
-            allowed = ~barred[rows, best]
-            rows, best = rows[allowed], best[allowed]
-        rows += strip.start
-        found.append((rows, best, row_dots(queries[rows], candidates[best])))
+        # Single precision is twice as fast, and rules out all pairs but those within its error of a place.
+        rough = queries[strip].astype(np.float32) @ rough_candidates.T
+        if labels:
+            rough[labels[0][strip, None] == labels[1]] = -np.inf
+        contending = rough > np.partition(rough, -k, axis=1)[:, -k, None] - margin
+        rows, columns, products = _settle(queries[strip], candidates, contending, k)
+        found.append((rows + strip.start, positions[columns], products))
     return found[0] if len(found) == 1 else tuple(np.concatenate(part) for part in zip(*found))
 
 
-def _contenders(rough: np.ndarray, barred: np.ndarray | None, k: int, margin: float) -> np.ndarray:
-    """The columns whose rough score leaves them a chance of a place in some row."""
-    if barred is not None:
-        rough[barred] = -np.inf
-    last_place = np.partition(rough, -k, axis=1)[:, -k]
-    return np.flatnonzero((rough >= (last_place - np.float32(margin))[:, None]).any(axis=0))
+def _settle(queries: np.ndarray, candidates: np.ndarray, contending: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """Each query's `k` best among its `contending` candidates, in double precision."""
+    width = len(candidates)
+    if np.count_nonzero(contending) > 4 * k * len(queries):
+        # Where a query has a mass of ties, a full product is cheaper than gathering its pairs.
+        tied = np.flatnonzero(np.count_nonzero(contending, axis=1) > 4 * k)
+        exact = np.where(contending[tied], at_nine_decimals(queries[tied] @ candidates.T), -np.inf)
+        contending[tied] = False
+        contending[tied[:, None], np.argsort(-exact, axis=1, kind="stable")[:, :k]] = True
+    rows, columns = np.divmod(np.flatnonzero(contending), width)
+    products = np.zeros(len(rows))
+    for strip in strips(len(rows)):
+        products[strip] = row_dots(queries[rows[strip]], candidates[columns[strip]])
+    order = np.lexsort((-at_nine_decimals(products), rows))
+    best = order[_places(rows) < k]
+    return rows[best], columns[best], products[best]
+
+
+def _without_surplus_copies(candidates: np.ndarray, k: int, labels: np.ndarray | None) -> np.ndarray:
+    """The rows that can take a place, given that among identical ones the earlier win.
+
+    A query bars one label. So of each set of copies, `k` per label and twice `k` in all are enough.
+    """
+    positions = np.arange(len(candidates))
+    if len(candidates) < STRIP_ROWS:
+        return positions
+    signatures = np.einsum("ij,j->i", candidates, np.sin(np.arange(1.0, candidates.shape[1] + 1)))
+    _, firsts, kinds, sizes = np.unique(signatures, return_index=True, return_inverse=True, return_counts=True)
+    copies = np.flatnonzero(sizes[kinds] > 2 * k)
+    copies = copies[(candidates[copies] == candidates[firsts[kinds[copies]]]).all(axis=1)]
+    needed = copies
+    if labels is not None:
+        label_codes = np.unique(labels[copies], return_inverse=True)[1]
+        needed = copies[_places(kinds[copies] * len(candidates) + label_codes) < k]
+    needed = needed[_places(kinds[needed]) < 2 * k]
+    return np.delete(positions, np.setdiff1d(copies, needed))
+
+
+def _places(groups: np.ndarray) -> np.ndarray:
+    """For each element, how many earlier ones are equal to it."""
+    order = np.argsort(groups, kind="stable")
+    places = np.empty(len(groups), np.intp)
+    places[order] = np.arange(len(groups)) - np.searchsorted(groups[order], groups[order])
+    return places
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

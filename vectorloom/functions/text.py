@@ -22,13 +22,13 @@ def template_fields(template: str) -> list[str]:
 
 
 def render(template: str, **fields: Column) -> Column:
-    """Fill a template from the columns of the same names, or from `fields`. Nulls print as None."""
-    return _fill(template, lambda name: F.coalesce(fields.get(name, F.col(name)).cast("string"), F.lit(MISSING)))
+    """Fill a template from the columns of the same names, or from the texts in `fields`. Nulls print as None."""
+    return _fill(template, lambda name: fields.get(name, F.expr(f"coalesce(string(`{name}`), '{MISSING}')")))
 
 
 def render_complete(template: str) -> Column:
     """Fill a template, giving null if any of its columns is null."""
-    return _fill(template, lambda name: F.col(name).cast("string"))
+    return _fill(template, lambda name: F.expr(f"string(`{name}`)"))
 
 
 def _fill(template: str, value_of: Callable[[str], Column]) -> Column:

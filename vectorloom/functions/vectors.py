@@ -117,6 +117,14 @@ def _cosines(values: np.ndarray, defined: np.ndarray) -> pa.Array:
     return pa.array(np.clip(values, -1.0, 1.0), mask=~defined)
 
 
-def _arrow_function(function: Callable, result_type: str) -> Callable[..., Column]:
+def _arrow_function(function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
+    """A vectorised column function that gives `function` a few rows at a time, so that they stay in cache."""
+
+    def in_strips(*columns: pa.Array) -> pa.Array:
+        parts = matrices.strips(len(columns[0]), 2 * matrices.STRIP_ROWS)
+        return pa.concat_arrays([function(*(column[part] for column in columns)) for part in parts])
+
+    in_strips.__name__ = function.__name__
     ship_package(SparkSession.active())
-    return F.arrow_udf(function, result_type)
+    # Otherwise Catalyst copies the call into any filter on its result, and the vectors cross to Python twice.
+    return F.arrow_udf(in_strips, result_type).asNondeterministic()

@@ -28,7 +28,10 @@ BROADCAST_BYTES = Limit("broadcastBytes", 64 << 20)
 BLOCK_ROWS = Limit("blockRows", 16_384)
 
 # Rows with one key that a single task may receive. Hotter keys are split.
-ROWS_PER_KEY = Limit("rowsPerKey", 200_000)
+ROWS_PER_KEY = Limit("rowsPerKey", 25_000)
+
+# Edges of one group that a single task may connect. Larger groups take several passes over the cluster.
+EDGES_PER_GROUP = Limit("edgesPerGroup", 2_000_000)
 
 # Tables up to this size are rewritten on every merge. Larger ones take small merges as change sets.
 SMALL_TABLE_BYTES = Limit("smallTableBytes", 256 << 20)

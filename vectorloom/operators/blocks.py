@@ -17,8 +17,8 @@ from vectorloom.session import as_struct, ship_package
 
 Block = dict[str, np.ndarray]
 
-# Small results are gathered up to this many rows before they go back to the JVM.
-OUTPUT_ROWS = 2048
+# Blocks of this many vectors fit in the processor's cache. Smaller results are gathered up to it.
+CACHE_ROWS = 1024
 
 
 def map_blocks(rows: DataFrame, function: Callable[[Block], Block | None], schema: StructType | str) -> DataFrame:
@@ -27,7 +27,10 @@ def map_blocks(rows: DataFrame, function: Callable[[Block], Block | None], schem
 
 
 def map_partitions(
-    rows: DataFrame, function: Callable[[Iterator[Block]], Iterable[Block | None]], schema: StructType | str
+    rows: DataFrame,
+    function: Callable[[Iterator[Block]], Iterable[Block | None]],
+    schema: StructType | str,
+    block_rows: int = CACHE_ROWS,
 ) -> DataFrame:
     """Apply `function` to the sequence of blocks in each partition."""
     schema = as_struct(schema)
@@ -35,11 +38,12 @@ def map_partitions(
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered, gathered_rows = [], 0
-        for result in function(to_block(batch) for batch in batches if len(batch)):
+        pieces = (batch.slice(start, block_rows) for batch in batches for start in range(0, len(batch), block_rows))
+        for result in function(map(to_block, pieces)):
             if result is not None and length(result):
                 gathered.append(result)
                 gathered_rows += length(result)
-            if gathered_rows >= OUTPUT_ROWS:
+            if gathered_rows >= CACHE_ROWS:
                 yield to_batch(concatenate(gathered), arrow_schema)
                 gathered, gathered_rows = [], 0
         if gathered:

@@ -18,8 +18,8 @@ from vectorloom.operators.joins import lookup
 from vectorloom.operators.neighbours import nearest
 from vectorloom.operators.ranking import best_first, first_per_group
 from vectorloom.operators.staging import Staged, spread, stage
+from vectorloom.sources.files import FileTable
 from vectorloom.sources.models import load_arrays, save_arrays
-from vectorloom.sources.tables import FileTable
 
 # The four-level quantiser with the least squared error for a standard normal variable (Max, 1960).
 THRESHOLDS = np.array([-0.9816, 0.0, 0.9816])

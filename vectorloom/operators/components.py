@@ -68,7 +68,7 @@ def connected_roots(edges: DataFrame, within: str) -> DataFrame:
     No edge leaves its group in the column `within`. Groups that are counted to be small are solved in one task
     each, and the others by passes over the cluster.
     """
-    edges, limit = stage(edges), limits.ROWS_PER_KEY.of(edges.sparkSession)
+    edges, limit = stage(edges), limits.EDGES_PER_GROUP.of(edges.sparkSession)
     if edges.rows <= limit:
         return _solve_each_group(edges.frame, within)
     edges = stage(edges.frame.distinct()).frame

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from vectorloom.encoders import Encoder
 from vectorloom.functions.matrices import strips
 from vectorloom.operators.joins import lookup
-from vectorloom.operators.staging import Staged, stage
+from vectorloom.operators.staging import Staged, deal, stage
 from vectorloom.session import as_struct, ship_package
 from vectorloom.settings import EncodingPolicy
 
@@ -73,7 +73,7 @@ def for_encoding(texts: DataFrame, key: str, count: int | None = None) -> DataFr
     tasks = texts.sparkSession.sparkContext.defaultParallelism
     if count is not None:
         tasks = max(min(tasks, ceil(count / MIN_TASK_ROWS)), ceil(count / MAX_TASK_ROWS), 1)
-    return texts.repartition(tasks, key)
+    return deal(texts, tasks, key)
 
 
 def stage_encoded(encoded: DataFrame) -> Staged:

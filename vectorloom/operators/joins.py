@@ -11,27 +11,34 @@ from vectorloom.operators.staging import Staged, stage, staged
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame | Staged, on: Sequence[str], how: str = "inner", spread_by: str = "id"
+    rows: DataFrame,
+    table: DataFrame | Staged,
+    on: Sequence[str],
+    how: str = "inner",
+    spread_by: str = "id",
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows`, in which one key may be very common, to a `table` that has few rows per key.
 
     A small table is broadcast. Otherwise the rows of each hot key are dealt out by the column `spread_by`, and
     only the table's rows for those keys are repeated. Adaptive execution cannot be relied on for this: it
-    leaves skew alone when the join shares its partitioning with an aggregation.
+    leaves skew alone when the join shares its partitioning with an aggregation. A caller that knows the `count`
+    of rows for each key can pass `counts`, and save a pass over them.
     """
     on, table = list(on), staged(table)
     if table.is_small:
         return rows.join(table.join_side, on, how)
 
-    shares = F.ceil(F.count("*") / limits.ROWS_PER_KEY.of(rows.sparkSession))
-    hot = stage(rows.groupBy(*on).agg(shares.alias("_shares")).where("_shares > 1"))
+    counts = rows.groupBy(*on).count() if counts is None else counts
+    needed = F.ceil(F.col("count") / limits.ROWS_PER_KEY.of(rows.sparkSession))
+    hot = stage(counts.select(*on, needed.alias("_shares")).where("_shares > 1"))
     if not hot.rows:
-        return rows.join(table.frame, on, how)
+        return rows.join(table.join_side, on, how)
     shares = F.coalesce("_shares", F.lit(1))
     left = rows.join(hot.join_side, on, "left").withColumn("_share", F.pmod(F.xxhash64(spread_by), shares))
     right = table.frame.join(hot.join_side, on, "left")
     right = right.withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
-    return left.drop("_shares").join(right.drop("_shares"), [*on, "_share"], how).drop("_share")
+    return left.drop("_shares").join(right.drop("_shares").hint("merge"), [*on, "_share"], how).drop("_share")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -18,6 +18,7 @@ class Staged:
     frame: DataFrame
     rows: int
     size_in_bytes: int
+    partitions: int
     metrics: dict
 
     @property
@@ -35,8 +36,11 @@ class Staged:
 
     @property
     def join_side(self) -> DataFrame:
-        """The rows, marked for broadcast if their size allows it."""
-        return F.broadcast(self.frame) if self.is_small else self.frame
+        """The rows, marked to be broadcast if their size allows it and shuffled if not.
+
+        Spark's own estimate takes an array for one element, so it cannot be left to decide.
+        """
+        return self.frame.hint("broadcast" if self.is_small else "merge")
 
 
 def stage(frame: DataFrame, **metrics: Column) -> Staged:
@@ -54,7 +58,7 @@ def stage(frame: DataFrame, **metrics: Column) -> Staged:
         *(metric.alias(name) for name, metric in metrics.items()),
     ).checkpoint()
     measured = observation.get
-    return Staged(saved, measured.pop("_rows"), measured.pop("_bytes"), measured)
+    return Staged(saved, measured.pop("_rows"), measured.pop("_bytes"), saved.rdd.getNumPartitions(), measured)
 
 
 def staged(rows: DataFrame | Staged) -> Staged:
@@ -74,7 +78,18 @@ def _field_bytes(field: T.StructField) -> str:
     return "8"
 
 
-def spread(frame: DataFrame, key: str) -> DataFrame:
+def deal(frame: DataFrame, tasks: int, key: str) -> DataFrame:
+    """Repartition into exactly `tasks` parts.
+
+    Hashing the key once more keeps Spark from reusing an earlier shuffle on it, and then merging those
+    partitions because they hold few bytes.
+    """
+    return frame.repartition(tasks, F.xxhash64(key))
+
+
+def spread(rows: DataFrame | Staged, key: str) -> DataFrame:
     """Share the rows of a few files among all cores before heavy work. Larger inputs are left unshuffled."""
+    frame = rows.frame if isinstance(rows, Staged) else rows
+    files = rows.partitions if isinstance(rows, Staged) else len(frame._jdf.inputFiles())
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores, key) if 0 < len(frame._jdf.inputFiles()) < cores else frame
+    return deal(frame, cores, key) if 0 < files < cores else frame

@@ -57,9 +57,10 @@ def compare(
     queries = staged(queries)
     if not queries.is_small:
         return compare_in_tiles(queries, candidates, kernel, schema, within)
-    candidates = candidates.frame if isinstance(candidates, Staged) else candidates
     if queries.rows >= QUERIES_WORTH_A_SHUFFLE:
         candidates = spread(candidates, "id")
+    elif isinstance(candidates, Staged):
+        candidates = candidates.frame
     shared = candidates.sparkSession.sparkContext.broadcast(_grouped(queries.frame.toArrow(), within))
 
     def scan(partition: Iterator[Block]) -> Iterator[Block | None]:
@@ -72,7 +73,7 @@ def compare(
                 if (rows := members.get(group[within][0])) is not None:
                     yield kernel(blocks.take(asked, rows) | {within: group[within][:1].repeat(len(rows))}, group)
 
-    return blocks.map_partitions(candidates, scan, schema)
+    return blocks.map_partitions(candidates, scan, schema, limits.BLOCK_ROWS.of(candidates.sparkSession))
 
 
 def _grouped(queries: pa.Table, within: str | None) -> tuple[Block, dict]:
@@ -119,8 +120,9 @@ def compare_in_tiles(
         return pa.Table.from_batches([blocks.to_batch(result, arrow_schema)] if result else [], arrow_schema)
 
     ship_package(spark)
-    left, right = (grid.deal(side, number).groupBy(*_TILE) for side in (left, right))
-    return left.cogroup(right).applyInArrow(on_tile, schema)
+    left, right = grid.deal(left, number), grid.deal(right, number)
+    # Renaming gives the columns new identities, in case both sides come from the same rows.
+    return left.groupBy(*_TILE).cogroup(right.toDF(*right.columns).groupBy(*_TILE)).applyInArrow(on_tile, schema)
 
 
 def compare_within(

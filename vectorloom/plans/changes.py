@@ -10,16 +10,18 @@ from pyspark.sql import functions as F
 
 from vectorloom.encoders import Encoder
 from vectorloom.entities import COMMENTS, Entity
+from vectorloom.functions.vectors import cosine_distance
 from vectorloom.operators.embedding import stage_complete
-from vectorloom.operators.flags import FLAG, ensure_flag
+from vectorloom.operators.flags import FLAG, ensure_flag, pending
 from vectorloom.operators.merge import REMOVED, broadcast_if_few
 from vectorloom.operators.ranking import latest_per_key
 from vectorloom.operators.relations import own_fields
 from vectorloom.operators.staging import stage
 from vectorloom.plans.refresh import encode_rows
+from vectorloom.plans.search import searchable, stored_vectors
 from vectorloom.plans.texts import with_texts
 from vectorloom.sources import schemas
-from vectorloom.sources.store import TableStore, VectorSpace
+from vectorloom.sources.store import Store, TableStore, VectorSpace
 
 # Of two changes to a comment, the one that is greater in these columns is the later, whenever each arrived.
 CHANGE_ORDER = ["changed_at", "change_id"]
@@ -31,22 +33,30 @@ def last_changes(changes: DataFrame) -> DataFrame:
 
 
 def apply_comment_changes(store: TableStore, changes: DataFrame) -> None:
-    """Merge inserts, edits and deletes into the comments. Applying the same changes again alters nothing.
+    """Merge a feed of inserts, edits and deletes into the comments."""
+    comment, edited_at = F.col("comment_id").alias("id"), F.col("changed_at").alias("updated_at")
+    rows = last_changes(changes).select(comment, *own_fields(COMMENTS), "course_id", edited_at, REMOVED)
+    load_rows(store, COMMENTS, rows)
 
-    A comment becomes pending only if it is new or a field of its text differs. Columns that the feed does not
-    carry keep their values.
+
+def load_rows(store: TableStore, entity: Entity, rows: DataFrame) -> None:
+    """Insert or overwrite source `rows`, one per key, or delete those with `REMOVED` true.
+
+    A row becomes pending only if it is new or a field of its text differs, so loading the same rows again alters
+    nothing. Columns that `rows` do not carry keep their values.
     """
-    table, embedded = store.entity_table(COMMENTS), own_fields(COMMENTS)
-    carried = F.struct(*embedded, "course_id", F.col("changed_at").alias("updated_at"))
-    last = stage(last_changes(changes).select(F.col("comment_id").alias("id"), carried.alias("_new"), REMOVED))
+    table, key = store.entity_table(entity), entity.key
+    carried = [name for name in rows.columns if name not in (key, FLAG, REMOVED)]
+    removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False).alias(REMOVED)
+    loaded = stage(rows.select(key, removed, *(F.col(name).alias(f"_new_{name}") for name in carried)))
 
-    comments = ensure_flag(table.read_whole())
-    touched = comments.join(broadcast_if_few(last.frame.select("id"), last.rows), "id", "left_semi")
-    both = last.frame.join(touched.withColumn("_known", F.lit(True)), "id", "left")
-    same_text = reduce(and_, (F.col(name).eqNullSafe(F.col("_new")[name]) for name in embedded), F.isnotnull("_known"))
-    values = {name: F.col("_new")[name] for name in last.schema["_new"].dataType.names}
-    edited = both.withColumns(values | {FLAG: F.when(same_text, F.col(FLAG)).otherwise(True)})
-    table.merge(edited.select(*comments.columns, REMOVED), last.rows)
+    current = ensure_flag(table.read_whole())
+    touched = current.join(broadcast_if_few(loaded.frame.select(key), loaded.rows), key, "left_semi")
+    values = {name: F.col(f"_new_{name}") for name in carried}
+    unchanged = [F.col(name).eqNullSafe(values[name]) for name in own_fields(entity) if name in values]
+    values[FLAG] = F.when(reduce(and_, unchanged, F.isnotnull("_known")), F.col(FLAG)).otherwise(True)
+    edited = loaded.frame.join(touched.withColumn("_known", F.lit(True)), key, "left").withColumns(values)
+    table.merge(edited.select(*current.columns, REMOVED), loaded.rows)
 
 
 def refresh_by_content(store: TableStore, entity: Entity) -> DataFrame:
@@ -59,7 +69,7 @@ def refresh_by_content(store: TableStore, entity: Entity) -> DataFrame:
     encoder, key = store.encoder_for(entity), entity.key
     table = store.vector_table(entity, "fingerprint binary")
     fingerprint = F.unhex(F.sha2(F.concat(F.lit(f"{encoder.name}/{encoder.dimension}/"), "text"), 256))
-    texts = with_texts(store, entity, store.source(entity.table)).select(key, "text", fingerprint.alias("fingerprint"))
+    texts = with_texts(store, entity, store.source_as_stored(entity.table)).select(key, "text", fingerprint.alias("fingerprint"))
     stored = table.read().select(entity.vector_key, "fingerprint", F.lit(True)).toDF(key, "before", "stored")
     outcome = (
         F.when(F.isnull("stored"), "new")
@@ -80,6 +90,19 @@ def refresh_by_content(store: TableStore, entity: Entity) -> DataFrame:
     return outcomes.frame.withColumnRenamed(key, entity.vector_key)
 
 
+def vector_shift(store: Store, entity: Entity) -> DataFrame:
+    """A dry run: the cosine `distance` from each pending row's stored vector to the one that would replace it.
+
+    Edits move a few vectors far. If all of them move, the encoder is not the one that filled the table.
+    """
+    rows = pending(store.source_as_stored(entity.table))
+    rows = rows.join(stored_vectors(store, entity).select(F.col("id").alias(entity.key)), entity.key, "left_semi")
+    texts = with_texts(store, entity, rows).select(entity.key, "text")
+    fresh = stage_complete(encode_rows(store, entity, texts, store.encoder_for(entity), None))
+    both = searchable(store, entity).join(fresh.join_side.select(entity.key, "embedding").toDF("id", "fresh"), "id")
+    return both.select("id", cosine_distance("embedding", "fresh").alias("distance"))
+
+
 def switch_model(store: TableStore, entity: Entity, encoder: Encoder) -> None:
     """Embed all the entity's rows with `encoder` into a new vector table, and make that the current one.
 

@@ -121,7 +121,7 @@ def _course_signals(store: Store) -> Staged:
         sides = [matrices.unit(block["embedding"]).astype(np.float32), *(encode(block[name]) for name in PHRASE_FIELDS)]
         return block | {"phrase_sides": np.hstack(sides), "subject_side": encode(block["subject"])}
 
-    courses = spread(searchable(store, COURSES).join(fields.fillna(""), "id"), "id")
+    courses = spread(searchable(store, COURSES).join(fields.fillna("").hint("merge"), "id"), "id")
     schema = "id bigint, popularity double, phrase_sides array<float>, subject_side array<float>"
     return stage(blocks.map_blocks(courses, signals, schema))
 

@@ -117,4 +117,4 @@ def _has_direction() -> Column:
 
 def _beside_centroid(store: Store, comments: DataFrame, centres: Staged, key: str) -> DataFrame:
     similarity = similarity_between("embedding", "centroid", store.vector_space(COMMENTS).dimension)
-    return lookup(comments, centres, [key]).withColumn("similarity", similarity)
+    return lookup(comments, centres, [key], counts=centres.frame).withColumn("similarity", similarity)

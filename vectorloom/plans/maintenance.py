@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vectorloom.entities import ASSIGNMENTS, COMMENTS, COURSE_LABEL, COURSES, INSTRUCTORS, RATINGS, Entity
 from vectorloom.functions.text import render_complete
 from vectorloom.functions.vectors import is_usable
-from vectorloom.operators.flags import FLAG, ensure_flag, is_pending, mark_pending, pending
+from vectorloom.operators.flags import FLAG, is_pending, mark_pending, pending
 from vectorloom.operators.joins import union_all
 from vectorloom.operators.merge import REMOVED
 from vectorloom.operators.staging import Staged, stage
@@ -74,7 +74,7 @@ def audit_coverage(store: Store) -> DataFrame:
     def audit(entity: Entity) -> DataFrame:
         usable = is_usable("embedding", store.vector_space(entity).dimension)
         vectors = stored_vectors(store, entity).select("id", usable.alias("usable"))
-        rows = ensure_flag(store.source(entity.table)).select(F.col(entity.key).alias("id"), is_pending().alias("waiting"))
+        rows = entity_rows(store, entity, is_pending().alias("waiting"))
         counts = rows.join(vectors, "id", "full").selectExpr(
             "count(waiting) AS source_rows",
             "count_if(waiting) AS pending",

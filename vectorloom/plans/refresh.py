@@ -19,6 +19,9 @@ from vectorloom.sources.store import Store
 
 log = logging.getLogger(__name__)
 
+# Every save looks over the tables' files, so beyond this many a run makes its instalments larger instead.
+MAX_INSTALMENTS = 100
+
 
 @dataclass
 class Progress:
@@ -43,7 +46,8 @@ def refresh(store: Store, entity: Entity, progress: Progress | None = None) -> P
     encoder = store.encoder_for(entity)
     waiting = pending(store.source_as_stored(entity.table))
     progress.found = waiting.count()
-    instalments = _key_ranges(waiting, entity.key, ceil(progress.found / store.settings.rows_per_save))
+    wanted = min(ceil(progress.found / store.settings.rows_per_save), MAX_INSTALMENTS)
+    instalments = _key_ranges(waiting, entity.key, wanted)
     for instalment in instalments:
         texts = with_texts(store, entity, waiting.where(instalment)).select(entity.key, "fingerprint", "text")
         encoded = encode_rows(store, entity, texts, encoder, ceil(progress.found / len(instalments)))
@@ -85,7 +89,7 @@ def refresh_distinct_texts(store: Store, entity: Entity) -> DataFrame:
 
     Returns each distinct pending `text` with the `count` of its rows, their `first_key` and its `embedding`.
     """
-    texts = with_texts(store, entity, pending(store.source(entity.table))).select(entity.key, "fingerprint", "text")
+    texts = with_texts(store, entity, pending(store.source_as_stored(entity.table))).select(entity.key, "fingerprint", "text")
     encoded, distinct = embedding.embed_distinct(texts, entity.key, store.encoder_for(entity), store.settings.policy)
     save_encoded(store, encoded, Progress(entity))
     return distinct.select("text", "count", "first_key", "embedding")

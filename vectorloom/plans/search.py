@@ -14,6 +14,7 @@ from vectorloom.entities import Entity
 from vectorloom.functions.text import shared_word_count
 from vectorloom.functions.vectors import is_usable, reaches, similarity_to
 from vectorloom.operators.embedding import encode_texts
+from vectorloom.operators.flags import ensure_flag
 from vectorloom.operators.joins import union_all
 from vectorloom.operators.merge import broadcast_if_few
 from vectorloom.operators.ranking import top_k
@@ -30,7 +31,7 @@ FUSION_OFFSET = 60
 
 def entity_rows(store: Store, entity: Entity, *columns: Column | str) -> DataFrame:
     """The entity's key as `id`, with other `columns` of its table."""
-    return store.source(entity.table).select(F.col(entity.key).alias("id"), *columns)
+    return ensure_flag(store.source(entity.table)).select(F.col(entity.key).alias("id"), *columns)
 
 
 def stored_vectors(store: Store, entity: Entity) -> DataFrame:

@@ -28,7 +28,7 @@ def with_texts(store: Store, entity: Entity, rows: DataFrame, links: DataFrame |
 def pending_texts(store: Store, entity: Entity) -> DataFrame:
     """A dry run: the key, the related list if there is one, and the `text` of each pending row."""
     listed = [entity.relation.field] if entity.relation else []
-    return with_texts(store, entity, pending(store.source(entity.table))).select(entity.key, *listed, "text")
+    return with_texts(store, entity, pending(store.source_as_stored(entity.table))).select(entity.key, *listed, "text")
 
 
 def estimate_work(store: Store) -> DataFrame:

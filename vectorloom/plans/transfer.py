@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectorloom.entities import COMMENTS, Entity
-from vectorloom.functions.vector_text import format_vector, is_number_array, read_vector
+from vectorloom.functions.vector_text import format_vector, parse_numbers, read_vector
 from vectorloom.functions.vectors import is_finite
 from vectorloom.operators.ranking import latest_per_key
 from vectorloom.operators.staging import Staged, spread, stage
@@ -26,7 +26,7 @@ def parse_vectors(rows: DataFrame, dimension: int, column: str = "vector_text")
     """
     text = F.col(column)
     # As the output of a generator the parsed array is computed once, where Catalyst would inline it in every use.
-    rows = rows.withColumn("embedding", F.explode(F.array(F.when(is_number_array(text), read_vector(text)))))
+    rows = rows.withColumn("embedding", F.explode(F.array(parse_numbers(text))))
     status = (
         F.when(text.isNull(), "missing")
         .when(F.isnull("embedding"), "malformed")
@@ -83,7 +83,7 @@ def merge_imports(store: TableStore, imports: DataFrame) -> None:
 def export_csv(store: Store, entity: Entity, folder: str) -> None:
     """Write the entity's whole vector table to a new `folder` of CSV files, such as PostgreSQL's COPY loads."""
     vectors = spread(store.vectors(entity), entity.vector_key)
-    rows = vectors.select(entity.vector_key, format_vector(F.col("embedding")).alias("vector_text"), "created_at")
+    rows = vectors.select(entity.vector_key, format_vector("embedding").alias("vector_text"), "created_at")
     rows.write.options(**CSV_OPTIONS).csv(folder)
 
 

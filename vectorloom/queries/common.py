@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from vectorloom.encoders import HashingEncoder
 from vectorloom.entities import Entity
 from vectorloom.operators.flags import FLAG
+from vectorloom.plans.search import entity_rows
 from vectorloom.settings import Files, Settings
+from vectorloom.sources.files import FileStore
 from vectorloom.sources.folders import new_folder
-from vectorloom.sources.store import FileStore, Store
+from vectorloom.sources.store import Store
 
 RUN_TIME = datetime(2026, 1, 1, tzinfo=UTC)
 
@@ -23,7 +25,7 @@ def working_copy(spark: SparkSession, data_dir: str, **settings) -> FileStore:
 
 def stored_flags(store: Store, entity: Entity) -> DataFrame:
     """Each source row's flag, under the key of the vector table."""
-    return store.source(entity.table).select(entity.key, FLAG).toDF(entity.vector_key, FLAG)
+    return entity_rows(store, entity, FLAG).toDF(entity.vector_key, FLAG)
 
 
 def vectors_with_flags(store: Store, entity: Entity) -> DataFrame:

@@ -83,6 +83,16 @@ DISTINCT_RATING_TEXTS_SQL = "SELECT * FROM " + sql.encoded(
 )
 
 
+def pending_vector_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the next refresh would move the stored vector of each pending comment."""
+    return changes.vector_shift(working_copy(spark, data_dir), COMMENTS)
+
+
+VECTOR_SHIFT_SQL = f"""
+    SELECT id, 1 - {sql.cosine("stored.embedding", "fresh.embedding")} AS distance
+    FROM {sql.searchable("comments")} stored JOIN {sql.encoded(sql.pending_texts("comments"))} fresh USING (id)"""
+
+
 def switch_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the comments to a 128-dimension encoder, and show which of them had a vector before."""
     store = working_copy(spark, data_dir)

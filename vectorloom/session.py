@@ -21,6 +21,10 @@ RECOMMENDED_CONFIG = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The default of 4,096 rows makes buffers of tens of megabytes for vectors, and scans twice as slow.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    # Recording the Python line of every expression takes longer than running a small job.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _shipped = weakref.WeakSet()

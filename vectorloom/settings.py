@@ -24,11 +24,15 @@ class Files:
 
 @dataclass(frozen=True)
 class Catalog:
-    """Named tables in two namespaces of the Spark catalog. New table contents go under `output_folder`."""
+    """Named tables in two namespaces of the Spark catalog. New table contents go under `output_folder`.
+
+    With a `table_format` other than Parquet or ORC, such as Delta Lake or Iceberg, tables are updated by MERGE INTO.
+    """
 
     output_folder: str
     source_schema: str = "sources"
     vector_schema: str = "vectors"
+    table_format: str = "parquet"
 
 
 @dataclass(frozen=True)
@@ -124,7 +128,7 @@ def _storage(variables: Mapping[str, str]) -> Files | Catalog | Database:
             **schemas,
         )
     if "OUTPUT_FOLDER" in variables:
-        return Catalog(variables["OUTPUT_FOLDER"], **schemas)
+        return Catalog(variables["OUTPUT_FOLDER"], table_format=variables.get("TABLE_FORMAT", "parquet"), **schemas)
     raise ValueError("set INPUT_FOLDER for files, DB_NAME for PostgreSQL, or only OUTPUT_FOLDER for a catalog")
 
 

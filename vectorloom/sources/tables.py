@@ -1,29 +1,24 @@
-"""Tables that can be merged into, on formats without transactions.
+"""What jobs need from a table: to read it, and to merge changes into it without ever leaving it half written."""
 
-Spark cannot overwrite what it is reading, and an overwrite that fails halfway loses the table. So new contents
-always go to a new folder, which takes effect only once it is complete, and nothing is ever deleted. A table
-may have one writer at a time.
-"""
-
-import re
-import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vectorloom import limits
-from vectorloom.operators.merge import REMOVED, broadcast_if_few, merge_rows
-from vectorloom.operators.ranking import latest_per_key
+from vectorloom.operators.merge import broadcast_if_few, merge_rows
 from vectorloom.session import as_struct, local_frame
-from vectorloom.sources import folders
+
+# Takes rows of a table and some keys, and returns those rows with only the ones that have these keys altered.
+RowChange = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 class Table(ABC):
-    """Rows with a unique `key`. With a `schema`, a table that is not `required` reads as empty until written."""
+    """Rows with a unique `key`, and one writer at a time.
+
+    With a `schema`, a table that is not `required` reads as empty until it is written.
+    """
 
     def __init__(self, spark: SparkSession, key: Sequence[str], schema: StructType | str | None, required: bool):
         self.spark = spark
@@ -45,7 +40,7 @@ class Table(ABC):
 
     def read(self) -> DataFrame:
         """The declared columns. Those that the table lacks are null."""
-        return self._conform(self.read_whole(), self.schema)
+        return conform(self.read_whole(), self.schema)
 
     def merge(self, changes: DataFrame, count: int | None = None) -> None:
         """Upsert and delete as `merge_rows` does. `count` is the number of changes."""
@@ -55,208 +50,23 @@ class Table(ABC):
         """A merge that is one of many small ones, such as a batch of a stream."""
         self.merge(changes)
 
-    def update(self, keys: DataFrame, count: int, change: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Apply `change(rows, keys)`, which must alter only the rows named by the `count` rows of `keys`."""
+    def update(self, keys: DataFrame, count: int, change: RowChange) -> None:
+        """Apply `change` with the `count` distinct rows of `keys`."""
         self.replace(change(self.read_whole(), broadcast_if_few(keys, count)))
 
-    def amend_rows(self, keys: DataFrame, count: int, change: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """An update that is one of many small ones."""
-        keys = broadcast_if_few(keys, count)
-        self.amend(change(self.read_whole().join(keys, self.key, "left_semi"), keys))
+    def amend_rows(self, keys: DataFrame, count: int, change: RowChange) -> None:
+        """An update that is one of many small ones. The range of the keys lets the scan skip other data."""
+        low, high = keys.agg(F.min(self.key[0]), F.max(self.key[0])).first()
+        nearby, keys = self.read_whole().where(F.col(self.key[0]).between(low, high)), broadcast_if_few(keys, count)
+        self.amend(change(nearby.join(keys, self.key, "left_semi"), keys))
 
     def _empty(self) -> DataFrame:
         return local_frame(self.spark, [], self.schema)
 
-    @staticmethod
-    def _conform(rows: DataFrame, schema: StructType | None) -> DataFrame:
-        if schema is None or rows.columns == schema.names:
-            return rows
-        missing = {field.name: F.lit(None).cast(field.dataType) for field in schema if field.name not in rows.columns}
-        return rows.withColumns(missing).select(*schema.names)
-
-
-@dataclass(frozen=True)
-class DataFiles:
-    """A file or folder in Parquet, ORC or JSON lines."""
-
-    path: str
-    format: str = "parquet"
-
-    def reader(self, spark: SparkSession) -> DataFrameReader:
-        return spark.read.format(self.format).option("mode", "FAILFAST")
-
-    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        return self.reader(spark).schema(schema).load(self.path)
-
-    def read_whole(self, spark: SparkSession, declared: StructType | None) -> DataFrame:
-        found = self.reader(spark).load(self.path)
-        if self.format != "json" or declared is None:
-            return found
-        # JSON carries no types and leaves out nulls, so it only tells which further columns there are.
-        further = [field for field in found.schema if field.name not in declared.names]
-        return self.read(spark, StructType(declared.fields + further))
-
-
-class FileTable(Table):
-    """Numbered Parquet folders: the newest complete ``-full`` one, and the ``-changes`` ones after it.
-
-    Until the first full folder exists, `initial` stands in for it. A merge that touches little of a large table
-    is stored as a change set, so that it costs as much as the change and not as much as the table.
-    """
-
-    MAX_CHANGE_SETS = 24
-    REWRITE_SHARE = 0.1
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        key: Sequence[str],
-        schema: StructType | str | None = None,
-        required: bool = False,
-        initial: DataFiles | None = None,
-        partition_by: str | None = None,
-        sort_by: Sequence[str] = (),
-    ):
-        super().__init__(spark, key, schema, required)
-        self.folder = folder
-        self.initial = initial
-        self.partition_by = partition_by
-        self.sort_by = sort_by
-
-    def exists(self) -> bool:
-        return any(self._current())
-
-    def read(self) -> DataFrame:
-        if self.schema is None:
-            return self.read_whole()
-        full, change_sets = self._current()
-        rows = full.read(self.spark, self.schema) if full else self._empty()
-        if not change_sets:
-            return rows
-        logged = StructType(self.schema.fields[:]).add(REMOVED, "boolean").add("_version", "integer")
-        return self._apply(rows, self.spark.read.schema(logged).parquet(*change_sets), full)
-
-    def read_whole(self) -> DataFrame:
-        full, change_sets = self._current()
-        rows = full.read_whole(self.spark, self.schema) if full else self._empty()
-        if not change_sets:
-            return rows
-        return self._apply(rows, self.spark.read.parquet(*change_sets, mergeSchema=True), full)
-
-    def replace(self, rows: DataFrame) -> None:
-        if self.partition_by:
-            rows = rows.hint("rebalance", self.partition_by).sortWithinPartitions(self.partition_by, *self.sort_by)
-        self._write(rows, f"{self._next_version():08d}-full", self.partition_by)
-
-    def merge(self, changes: DataFrame, count: int | None = None) -> None:
-        if self._worth_rewriting(count):
-            super().merge(changes, count)
-        else:
-            self.amend(changes)
-
-    def amend(self, changes: DataFrame) -> None:
-        version = self._next_version()
-        removed = F.col(REMOVED) if REMOVED in changes.columns else F.lit(False)
-        self._write(changes.withColumns({REMOVED: removed, "_version": F.lit(version)}), f"{version:08d}-changes")
-        if len(self._current()[1]) >= self.MAX_CHANGE_SETS:
-            self.compact()
-
-    def update(self, keys: DataFrame, count: int, change: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        if self._worth_rewriting(count):
-            super().update(keys, count, change)
-        else:
-            self.amend_rows(keys, count, change)
-
-    def compact(self) -> None:
-        """Fold the change sets into a new full folder, after which reads need no join."""
-        if self._current()[1]:
-            self.replace(self.read_whole())
-
-    def _versions(self) -> list[str]:
-        names = folders.names_in(self.spark, self.folder)
-        return [name for name in names if re.fullmatch(r"\d{8}-(full|changes)", name)]
-
-    def _next_version(self) -> int:
-        return max((int(name[:8]) for name in self._versions()), default=0) + 1
-
-    def _current(self) -> tuple[DataFiles | None, list[str]]:
-        change_sets = []
-        for name in reversed(self._versions()):
-            path = f"{self.folder}/{name}"
-            if not folders.exists(self.spark, f"{path}/_SUCCESS"):
-                continue
-            if name.endswith("full"):
-                return DataFiles(path), change_sets
-            change_sets.append(path)
-        if self.initial and folders.exists(self.spark, self.initial.path):
-            return self.initial, change_sets
-        if self.required:
-            raise FileNotFoundError(f"no table at {self.initial.path if self.initial else self.folder}")
-        return None, change_sets
-
-    def _apply(self, rows: DataFrame, logged: DataFrame, full: DataFiles | None) -> DataFrame:
-        latest = latest_per_key(logged, self.key, ["_version"]).drop("_version")
-        return merge_rows(rows, latest, self.key, None if self._is_small(full) else logged.count())
-
-    def _is_small(self, full: DataFiles | None) -> bool:
-        return full is None or folders.size_in_bytes(self.spark, full.path) <= limits.SMALL_TABLE_BYTES.of(self.spark)
-
-    def _worth_rewriting(self, count: int | None) -> bool:
-        full, _ = self._current()
-        if count is None or self._is_small(full):
-            return True
-        return count >= self.REWRITE_SHARE * full.read_whole(self.spark, self.schema).count()
-
-    def _write(self, rows: DataFrame, name: str, partition_by: str | None = None) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.folder}/{name}", partitionBy=partition_by)
-
-
-class CatalogTable(Table):
-    """A named, unpartitioned table. New contents take effect by one change of its location in the catalog."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        name: str,
-        folder: str,
-        key: Sequence[str],
-        schema: StructType | str | None = None,
-        required: bool = False,
-    ):
-        super().__init__(spark, key, schema, required)
-        self.name = name
-        self.folder = folder
-
-    def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.name)
-
-    def read_whole(self) -> DataFrame:
-        return self.spark.table(self.name) if self.required or self.exists() else self._empty()
-
-    def replace(self, rows: DataFrame) -> None:
-        version = uuid.uuid4().hex
-        location = f"{self.folder}/{version}"
-        if not self.exists():
-            rows.write.saveAsTable(self.name, path=location)
-            return
-
-        # Writing through a twin keeps the format and bucketing. It is external, so dropping it leaves its files.
-        twin, quoted = f"{self.name}_{version}", location.replace("'", r"\'")
-        self.spark.sql(f"CREATE TABLE {twin} LIKE {self.name} LOCATION '{quoted}'")
-        try:
-            if any(column.isPartition for column in self.spark.catalog.listColumns(twin)):
-                raise ValueError(f"{self.name} is partitioned, so one change of location cannot replace it")
-            self._add_columns(twin, rows.schema)
-            self._conform(rows, self.spark.table(twin).schema).write.insertInto(twin)
-        finally:
-            self.spark.sql(f"DROP TABLE {twin}")
-        self._add_columns(self.name, rows.schema)
-        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{quoted}'")
 
-    def _add_columns(self, table: str, wanted: StructType) -> None:
-        present = self.spark.table(table).columns
-        added = [f"`{field.name}` {field.dataType.simpleString()}" for field in wanted if field.name not in present]
-        if added:
-            self.spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(added)})")
+def conform(rows: DataFrame, schema: StructType | None) -> DataFrame:
+    """The columns of `schema` in its order, null where `rows` lack them."""
+    if schema is None or rows.columns == schema.names:
+        return rows
+    missing = {field.name: F.lit(None).cast(field.dataType) for field in schema if field.name not in rows.columns}
+    return rows.withColumns(missing).select(*schema.names)

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vectorloom.entities import Entity
 from vectorloom.functions.vectors import is_usable
+from vectorloom.operators.merge import broadcast_if_few
 from vectorloom.operators.neighbours import nearest
 from vectorloom.operators.ranking import best_first, first_per_group
 from vectorloom.operators.staging import stage
@@ -33,10 +34,13 @@ def answer_requests(
     answers, candidates = answers_table(store), stage(entity_candidates(store, entities))
 
     def handle(batch: DataFrame) -> None:
-        answered = answers.read().where("rank = 1").select("request_id")
-        open_requests = stage(batch.join(answered, "request_id", "left_anti"))
-        if open_requests.rows:
-            answers.amend(answer_phrases(store, open_requests.frame, entities, k, candidates))
+        arrived = stage(batch)
+        if not arrived.rows:
+            return
+        keys = broadcast_if_few(arrived.frame.select("request_id"), arrived.rows)
+        answered = answers.read().where("rank = 1").select("request_id").join(keys, "request_id", "left_semi")
+        waiting = arrived.frame.join(broadcast_if_few(answered, arrived.rows), "request_id", "left_anti")
+        answers.amend(answer_phrases(store, stage(waiting).frame, entities, k, candidates))
 
     wanted = requests.where(F.col("entity").isin([entity.name for entity in entities]))
     return schedule.start(wanted.select("request_id", "entity", "query_text"), handle)
