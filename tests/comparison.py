@@ -27,7 +27,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.column_names == expected.column_names
     assert [_type_name(field.type) for field in actual.schema] == [_type_name(field.type) for field in expected.schema]
     assert actual.num_rows == expected.num_rows
-    exact = [field.name for field in actual.schema if not (pa.types.is_list(field.type) or pa.types.is_floating(field.type))]
+    scalars = [field for field in actual.schema if not pa.types.is_list(field.type)]
+    exact = [field.name for field in scalars if not pa.types.is_floating(field.type)]
     actual, expected = (table.sort_by([(name, "ascending") for name in exact]) for table in (actual, expected))
     for name in actual.column_names:
         _assert_same_values(actual[name].combine_chunks(), expected[name].combine_chunks(), name)

@@ -94,7 +94,8 @@ def awkward() -> dict:
     A third of the comments are on one course, a third of the vectors are copies, and keys are too large for a float.
     """
     draw, noise = random.Random(7), np.random.default_rng(7)
-    words = "homework workload crushing broken lab equipment harsh grading feedback computer science pace été 実験".split()
+    words = "homework workload crushing broken lab equipment harsh grading feedback computer science".split()
+    words += ["pace", "été", "実験"]
     odd_texts = [None, "", " ", "None", "🙂", 'a "b"\n\tc\\', "bad \N{REPLACEMENT CHARACTER} byte", "LAB_equipment"]
 
     def text(longest=6):
@@ -118,7 +119,8 @@ def awkward() -> dict:
     def vectors(keys):
         copy = vector()
         unusable = [None, [], [0.0] * 384, copy[1:], *([bad, *copy[1:]] for bad in (None, np.nan, np.inf, -np.inf))]
-        chosen = unusable + [draw.choice([copy, copy, [2 * x for x in copy], vector(), vector(), vector()]) for _ in keys]
+        doubled = [2 * x for x in copy]
+        chosen = unusable + [draw.choice([copy, copy, doubled, vector(), vector(), vector()]) for _ in keys]
         kept = [(key, found, moment(None, NOW)) for key, found in zip(keys, chosen) if key % 9]
         return [*kept, (-99, copy, THEN)]
 
@@ -150,26 +152,33 @@ def awkward() -> dict:
     return {
         "survey_comments": [*comment_rows, (8, "Why?", "filler " * 700 + "homework", None, True, courses[0], THEN)],
         "survey_ratings": [
-            (key, draw.choice(questions), text(1), draw.choice(scores), flag(), draw.choice(courses[:25])) for key in ratings
+            (key, draw.choice(questions), text(1), draw.choice(scores), flag(), draw.choice(courses[:25]))
+            for key in ratings
+        ],
+        "instructors": [
+            (key, draw.choice([text(2), "Zoë", "zoë", "ﬁnn", "𠮷田", "Lee, A"]), flag()) for key in instructors
         ],
-        "instructors": [(key, draw.choice([text(2), "Zoë", "zoë", "ﬁnn", "𠮷田", "Lee, A"]), flag()) for key in instructors],
         "courses": [
             (key, draw.choice(["A1", "a1", "B2", f"C{key % 50}", None]), text(3), draw.choice(subjects), "001")
             + (draw.choice(["Fall", "Spring", None]), draw.choice([2019, 2021, 2022, None]))
             + (draw.choice([0, -1, 30, None]), 7, flag())
             for key in courses
         ],
-        "course_instructors": with_repeats([(draw.choice([*courses, 404]), mostly_first(instructors, 404)) for _ in range(70)]),
+        "course_instructors": with_repeats([
+            (draw.choice([*courses, 404]), mostly_first(instructors, 404)) for _ in range(70)
+        ]),
         "comment_embeddings": [*vectors(comments), (8, vector(), THEN)],
         "rating_embeddings": vectors(ratings),
         "instructor_embeddings": vectors(instructors),
         "course_embeddings": vectors(courses),
         "comment_changes": with_repeats([change(number) for number in range(90)]),
         "search_requests": with_repeats([
-            (number, THEN, draw.choice(entities), draw.choice([text(2), text(2), "lab"]), mostly_first(comments[20:], 404, None))
-            + (draw.choice(subjects), draw.choice([*courses, 404, None]))
+            (number, THEN, draw.choice(entities), draw.choice([text(2), text(2), "lab"]))
+            + (mostly_first(comments[20:], 404, None), draw.choice(subjects), draw.choice([*courses, 404, None]))
             for number in range(120)
         ]),
-        "vector_imports": with_repeats([(number, mostly_first(comments, 404, None), vector_text(), moment()) for number in range(150)]),
+        "vector_imports": with_repeats([
+            (number, mostly_first(comments, 404, None), vector_text(), moment()) for number in range(150)
+        ]),
         "documents": [(key, text(400), draw.choice(["en", None]), text(1)) for key in range(20)],
     }

@@ -10,13 +10,15 @@ def test_chains_of_any_length_and_stars_are_connected(spark, either_plan):
     chain = np.random.default_rng(0).permutation(60).tolist()
     edges = [(max(pair), min(pair), "long") for pair in zip(chain, chain[1:])]
     edges += [(199, leaf, "long") for leaf in range(100, 130)] + [(301, 300, "short"), (302, 301, "short")] * 2
-    roots = by_key(connected_roots(local_frame(spark, edges, "id bigint, root bigint, team string"), "team"), "id", "root")
+    frame = local_frame(spark, edges, "id bigint, root bigint, team string")
+    roots = by_key(connected_roots(frame, "team"), "id", "root")
     assert roots == dict.fromkeys(range(1, 60), 0) | dict.fromkeys([*range(101, 130), 199], 100) | {301: 300, 302: 300}
 
 
 def test_groups_follow_links_but_stay_within_their_team(spark, either_plan):
     # Neighbours on the arc are 30 degrees apart and linked, while its ends point in opposite directions.
-    arc = [(key, [np.cos(angle), np.sin(angle), 0], 1) for key, angle in zip([5, 3, 6, 0, 4, 1, 2], np.arange(7) * np.pi / 6)]
+    angles = dict(zip([5, 3, 6, 0, 4, 1, 2], np.arange(7) * np.pi / 6))
+    arc = [(key, [np.cos(angle), np.sin(angle), 0], 1) for key, angle in angles.items()]
     copies = [(key, [0, 0, 1], 1 if key < 50 else 2) for key in range(10, 52)]
     vectors = local_frame(spark, [*arc, *copies, (60, [1, 0, 0], 2)], "id bigint, embedding array<float>, team int")
     expected = dict.fromkeys(range(7), 0) | dict.fromkeys(range(10, 50), 10) | {50: 50, 51: 50, 60: 60}

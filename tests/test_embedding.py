@@ -79,7 +79,9 @@ def test_an_encoder_that_cannot_load_fails_the_job(spark):
 def test_distinct_texts_are_encoded_once(spark, tmp_path, either_plan):
     texts = ["same"] * 20 + ["Same", "same "]
     encoder = ToyEncoder(diary=tmp_path / "diary")
-    rows, distinct = embed_distinct(local_frame(spark, enumerate(texts), "id int, text string"), "id", encoder, EncodingPolicy())
+    frame = local_frame(spark, enumerate(texts), "id int, text string")
+    rows, distinct = embed_distinct(frame, "id", encoder, EncodingPolicy())
     assert rows_of(rows.select("id", "embedding")) == list(enumerate(map(toy_vector, texts)))
-    assert rows_of(distinct.select("text", "count", "first_key")) == [("Same", 1, 20), ("same", 20, 0), ("same ", 1, 21)]
+    counted = rows_of(distinct.select("text", "count", "first_key"))
+    assert counted == [("Same", 1, 20), ("same", 20, 0), ("same ", 1, 21)]
     assert encoder.seen() == ["Same", "same", "same "]

@@ -52,7 +52,9 @@ def test_a_pretrained_model_is_loaded_once_and_must_have_the_stated_dimension(mo
 
     def load(name):
         loaded.append(name)
-        return SimpleNamespace(get_sentence_embedding_dimension=lambda: 2, encode=lambda texts, **_: [[1, 2]] * len(texts))
+        return SimpleNamespace(
+            get_sentence_embedding_dimension=lambda: 2, encode=lambda texts, **_: [[1, 2]] * len(texts)
+        )
 
     monkeypatch.setitem(sys.modules, "sentence_transformers", SimpleNamespace(SentenceTransformer=load))
     model = SentenceModel("tiny-model", 2)

@@ -68,7 +68,7 @@ def test_many_change_sets_are_folded_and_keep_their_deletes(table, as_if_huge, m
 
 def test_a_write_that_fails_halfway_leaves_the_table_as_it_was(table):
     with pytest.raises(Exception, match="disk full"):
-        table.replace(table.read().withColumn("value", F.when(F.col("id") == 99, F.raise_error("disk full")).otherwise("")))
+        table.replace(table.read().withColumn("value", F.expr("IF(id = 99, raise_error('disk full'), '')")))
     assert contents(table) == dict.fromkeys(range(100), "old")
     table.merge(changes(table, k1="new"), 1)
     assert contents(table)[1] == "new"

@@ -93,7 +93,8 @@ def test_updates_add_to_an_index_without_rewriting_it_and_full_recall_is_exact(s
 @pytest.mark.parametrize("rows", [0, 1, 3])
 def test_tiny_sets_give_as_many_hits_as_there_are(spark, tmp_path, rows):
     vectors = vector_frame(spark, np.ones((rows, 6)))
-    queries, cells, codes = vectors.toDF("asker", "embedding"), CellIndex(spark, str(tmp_path)), CodeIndex(spark, str(tmp_path))
+    queries = vectors.toDF("asker", "embedding")
+    cells, codes = CellIndex(spark, str(tmp_path)), CodeIndex(spark, str(tmp_path))
     cells.build(vectors)
     codes.build(vectors, 6)
     assert cells.search(queries, "asker", 3, own_id=True).count() == rows * (rows - 1)

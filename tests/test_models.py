@@ -85,7 +85,8 @@ def test_the_main_directions_are_the_principal_components(tables, tmp_path):
     left, strengths, _ = np.linalg.svd(centred, full_matrices=False)
     np.testing.assert_allclose(np.abs(coordinates), np.abs(left * strengths)[:, :32], atol=1e-7)
     np.testing.assert_allclose(residuals, np.linalg.norm((left * strengths)[:, 32:], axis=1), atol=1e-7)
-    np.testing.assert_allclose([row[1] for row in rows_of(topics.project(comments, str(tmp_path)))], coordinates, atol=1e-12)
+    by_saved_model = [row[1] for row in rows_of(topics.project(comments, str(tmp_path)))]
+    np.testing.assert_allclose(by_saved_model, coordinates, atol=1e-12)
 
 
 def test_categories_are_predicted_far_better_than_by_guessing(spark, sample_dir, tmp_path):
@@ -107,7 +108,8 @@ def test_categories_are_predicted_far_better_than_by_guessing(spark, sample_dir,
     [([None, ""], [None, None]), (["A", None], [None, "a"]), (["A", " b "], ["b", "a"])],
 )
 def test_a_category_comes_from_other_comments_however_few(make_store, tmp_path, categories, predicted):
-    store = make_store({"survey_comments": [(key, "", "", name, False, None, None) for key, name in zip((1, 4), categories)]})
+    comments = [(key, "", "", name, False, None, None) for key, name in zip((1, 4), categories)]
+    store = make_store({"survey_comments": comments})
     assert [row[2] for row in rows_of(predictions.learn_categories(store, str(tmp_path / "model")).frame)] == predicted
 
 
@@ -137,15 +139,16 @@ def test_the_learned_ranking_beats_plain_cosine_on_held_out_requests(spark, samp
     learned = course_ranking.learn(store, asked, str(tmp_path))
     hits = set(rows_of(learned.hits.select("request_id", "id")))
 
-    clicks = asked.where("entity = 'courses'").select("request_id", "query_text", "opened_course_id").dropna().distinct()
-    clicks, courses = rows_of(clicks), directions(searchable(store, COURSES))
+    clicks = asked.where("entity = 'courses'").select("request_id", "query_text", "opened_course_id")
+    clicks, courses = rows_of(clicks.dropna().distinct()), directions(searchable(store, COURSES))
     phrases = unit(HashingEncoder().encode([text for _, text, _ in clicks]))
     by_cosine = sum(
         phrase.any() and opened in dict(ranked(phrase, courses)[:3]) for phrase, (_, _, opened) in zip(phrases, clicks)
     )
     by_model = sum((request, opened) in hits for request, _, opened in clicks)
     assert by_model >= 1.15 * by_cosine
-    assert (learned.learned_success, learned.cosine_success) == pytest.approx((by_model / len(clicks), by_cosine / len(clicks)))
+    assert learned.learned_success == pytest.approx(by_model / len(clicks))
+    assert learned.cosine_success == pytest.approx(by_cosine / len(clicks))
     assert course_ranking.rank(store, asked.drop("opened_course_id"), str(tmp_path)).count() == len(hits)
 
 

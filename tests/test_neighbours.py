@@ -14,8 +14,13 @@ from vectorloom.operators.neighbours import nearest, neighbours_among
 from vectorloom.session import as_struct, local_frame
 
 
-@settings(deadline=None, max_examples=60)
-@given(st.integers(0, 2**32), st.sampled_from([1, 2, 9, 300, 700]), st.sampled_from([1, 3, 40]), st.sampled_from([0, 2, 999]))
+@settings(deadline=None, max_examples=60, derandomize=True)
+@given(
+    seed=st.integers(0, 2**32),
+    width=st.sampled_from([1, 2, 9, 300, 700]),
+    k=st.sampled_from([1, 3, 40]),
+    distinct_labels=st.sampled_from([0, 2, 999]),
+)
 def test_best_matches_equal_a_full_sort(seed, width, k, distinct_labels):
     random = np.random.default_rng(seed)
     # Few small integers give copies, scaled copies and zero vectors. The noise is too small for single precision.
@@ -34,11 +39,13 @@ def test_best_matches_equal_a_full_sort(seed, width, k, distinct_labels):
 def vectors(request, spark):
     """One group holds most rows, a third of the rows are copies, and one row is alone in its group."""
     random = np.random.default_rng(1)
+    teams, labels = random.choice(list("aaaabc"), 90), random.choice(["x", "y", None], 90)
     rows = [
-        (number, [1, 2, 3] if number % 3 else (random.integers(-3, 4, 3) + 0.5).tolist(), group, label)
-        for number, (group, label) in enumerate(zip(random.choice(list("aaaabc"), 90), random.choice(["x", "y", None], 90)))
+        (number, [1, 2, 3] if number % 3 else (random.integers(-3, 4, 3) + 0.5).tolist(), team, label)
+        for number, (team, label) in enumerate(zip(teams, labels))
     ]
-    frame = local_frame(spark, [*rows, (90, [1, 0, 0], "d", None)], "id bigint, embedding array<float>, team string, label string")
+    rows.append((90, [1, 0, 0], "d", None))
+    frame = local_frame(spark, rows, "id bigint, embedding array<float>, team string, label string")
     return frame.withColumn("id", F.col("id").cast(request.param))
 
 
@@ -64,14 +71,14 @@ def test_neighbours_equal_brute_force(vectors, either_plan, within, unless_same)
 
 
 def test_a_query_can_search_several_groups(spark, vectors, either_plan):
-    asked = [(number, [1, number - 5, 2], teams) for number, teams in enumerate([["a"], ["b", "d"], ["d"], ["z"], []] * 3)]
+    choices = [["a"], ["b", "d"], ["d"], ["z"], []] * 3
+    asked = [(number, [1, number - 5, 2], teams) for number, teams in enumerate(choices)]
     queries = local_frame(spark, asked, "number int, embedding array<float>, team array<string>")
     unit, rows = directions(vectors), vectors.collect()
-    expected = [
-        (number, rank, *hit)
-        for number, vector, teams in asked
-        for rank, hit in enumerate(ranked(matrices.unit([vector])[0], {b.id: unit[b.id] for b in rows if b.team in teams})[:4], 1)
-    ]
+    expected = []
+    for number, vector, teams in asked:
+        best = ranked(matrices.unit([vector])[0], {row.id: unit[row.id] for row in rows if row.team in teams})[:4]
+        expected += [(number, rank, *hit) for rank, hit in enumerate(best, 1)]
     assert_hits(rows_of(nearest(queries, vectors, 4, ["number"], within="team")), expected)
 
 
@@ -81,7 +88,8 @@ def test_every_pair_meets_once_and_no_tile_grows_with_its_group(vectors, as_if_h
 
     schema = as_struct("queries bigint, candidates bigint")
     pairs = sum(row["count"] ** 2 for row in vectors.groupBy("team").count().collect())
-    for sizes in tiles.compare(vectors, vectors, measure, schema, "team"), tiles.compare_within(vectors, measure, schema, "team"):
+    two_sided = tiles.compare(vectors, vectors, measure, schema, "team")
+    for sizes in two_sided, tiles.compare_within(vectors, measure, schema, "team"):
         met, largest = sizes.selectExpr("sum(queries * candidates)", "max(greatest(queries, candidates))").first()
         assert met == pairs and largest <= 2 * limits.BLOCK_ROWS.of(vectors.sparkSession)
 

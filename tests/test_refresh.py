@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.datasets import CAMPUS, NOW, SCHEMAS, THEN, arrow_table, by_key, rows_of
+from tests.datasets import CAMPUS, NOW, SCHEMAS, arrow_table, by_key, rows_of
 from tests.doubles import ToyEncoder, toy_vector
 from vectorloom import COMMENTS, COURSES, INSTRUCTORS, RATINGS, Entity, HashingEncoder
 from vectorloom.operators.flags import FLAG

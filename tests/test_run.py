@@ -60,7 +60,8 @@ def test_an_unreadable_source_fails_the_run_after_the_others_are_done(make_store
     with pytest.raises(RunFailed, match="ratings: no table") as failure:
         run(store, only=["instructors", "ratings", "comments"])
     found = counts(store, failure.value.result)
-    assert [found[name] for name in ("comments", "ratings", "instructors")] == [(5, 5, 8, 0), (0, 0, 0, None), (3, 3, 3, 0)]
+    assert (found["comments"], found["instructors"]) == ((5, 5, 8, 0), (3, 3, 3, 0))
+    assert found["ratings"] == (0, 0, 0, None)
     with pytest.raises(FileNotFoundError):
         run(store, rebuild=True)
 

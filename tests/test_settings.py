@@ -45,4 +45,5 @@ def test_unusable_settings_are_refused(variables):
 
 def test_the_password_is_not_printed():
     # The password is made up for the test.
-    assert "not-a-real-one" not in repr(Settings.from_environment({"DB_NAME": "campus", "DB_PASSWORD": "not-a-real-one"}))
+    settings = Settings.from_environment({"DB_NAME": "campus", "DB_PASSWORD": "not-a-real-one"})
+    assert "not-a-real-one" not in repr(settings)

@@ -29,10 +29,11 @@ def with_encoder(store, encoder):
 
 
 def test_stale_rows_are_queued_once_and_nothing_else_changes(make_store, either_plan):
-    comments = [(key, "", "", "", flag, 10, edited) for key, flag, edited in
-                [(1, False, THEN), (2, False, LATER), (3, False, None), (4, None, LATER), (6, False, LATER), (7, False, None)]]
+    edits = {1: THEN, 2: LATER, 3: None, 4: LATER, 6: LATER, 7: None}
+    comments = [(key, "", "", "", None if key == 4 else False, 10, edited) for key, edited in edits.items()]
     store = make_store({"survey_comments": comments})
-    assert rows_of(maintenance.requeue_stale(store, COMMENTS, "updated_at")) == [(2, "edited"), (6, "unusable"), (7, "missing")]
+    stale = maintenance.requeue_stale(store, COMMENTS, "updated_at")
+    assert rows_of(stale) == [(2, "edited"), (6, "unusable"), (7, "missing")]
     expected = [(*row[:4], True, *row[5:]) if row[0] in (2, 6, 7) else row for row in comments]
     assert rows_of(store.source(COMMENTS.table)) == expected
     assert maintenance.requeue_stale(store, COMMENTS, "updated_at").isEmpty()
@@ -60,17 +61,21 @@ def test_a_purge_spares_the_vectors_of_a_source_it_cannot_read(make_store):
 
 
 def test_validation_names_missing_and_mistyped_columns(make_store):
-    with pytest.raises(SchemaMismatch, match="instructors: id is string, not bigint; name is missing"):
-        maintenance.validate_sources(make_store({"instructors": pa.table({"id": ["1"]})}))
+    with pytest.raises(SchemaMismatch, match="instructors lacks name"):
+        maintenance.validate_sources(make_store({"instructors": pa.table({"id": [1]})}))
+    with pytest.raises(SchemaMismatch, match="instructors.*: id is string, not bigint"):
+        maintenance.validate_sources(make_store({"instructors": pa.table({"id": ["1"], "name": ["Ada"]})}))
 
 
 def test_a_score_that_is_not_a_number_is_out_of_range(make_store):
     ratings = [(key, "", "", score, True, 10) for key, score in enumerate([math.nan, -math.inf, 0.0, 5.0, None])]
-    assert dict(rows_of(maintenance.validate_sources(make_store({"survey_ratings": ratings}))))["score_out_of_range"] == 2
+    violations = maintenance.validate_sources(make_store({"survey_ratings": ratings}))
+    assert dict(rows_of(violations))["score_out_of_range"] == 2
 
 
 def test_loading_rows_queues_only_new_and_changed_texts_and_can_be_repeated(store, either_plan):
-    loaded = local_frame(store.spark, [(3, "Too fast", 14), (6, None, 77), (8, "New", 10)], "id bigint, comment_text string, course_id bigint")
+    rows = [(3, "Too fast", 14), (6, None, 77), (8, "New", 10)]
+    loaded = local_frame(store.spark, rows, "id bigint, comment_text string, course_id bigint")
     for _ in range(2):
         changes.load_rows(store, COMMENTS, loaded)
         assert rows_of(store.source(COMMENTS.table).where("id IN (3, 6, 8)")) == [
@@ -118,8 +123,9 @@ def test_there_is_no_switch_to_an_incomplete_table(store):
 
 
 def test_imports_are_merged_and_the_bad_ones_quarantined_once(make_store):
+    imports = [(1, 7, "[1,1,1]", LATER), (2, 7, "[2,2,2]", THEN)]
     # The corrupted texts are made up for the test.
-    imports = [(1, 7, "[1,1,1]", LATER), (2, 7, "[2,2,2]", THEN), (3, 7, "[3,3", NOW), (4, 99, "[4,4,4]", NOW), (5, 1, "[5]", NOW)]
+    imports += [(3, 7, "[3,3", NOW), (4, 99, "[4,4,4]", NOW), (5, 1, "[5]", NOW)]
     store = make_store({"vector_imports": imports * 2})
     for _ in range(2):
         transfer.merge_imports(store, store.source("vector_imports"))

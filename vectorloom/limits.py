@@ -33,5 +33,5 @@ ROWS_PER_KEY = Limit("rowsPerKey", 25_000)
 # Edges of one group that a single task may connect. Larger groups take several passes over the cluster.
 EDGES_PER_GROUP = Limit("edgesPerGroup", 2_000_000)
 
-# Tables up to this size are rewritten on every merge. Larger ones take small merges as change sets.
+# Tables up to this size are simply shuffled or rewritten. For larger ones, extra steps to avoid that pay off.
 SMALL_TABLE_BYTES = Limit("smallTableBytes", 256 << 20)

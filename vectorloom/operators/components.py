@@ -3,7 +3,6 @@
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from vectorloom import limits
 from vectorloom.functions import matrices
@@ -29,7 +28,7 @@ def similar_groups(vectors: DataFrame, threshold: float, within: str) -> DataFra
         return _edges(nodes, roots, within, first[within])
 
     def label(distinct: Staged) -> DataFrame:
-        schema = StructType([distinct.schema["id"], distinct.schema[within]]).add("root", distinct.schema["id"].dataType)
+        schema = distinct.frame.select("id", within, F.col("id").alias("root")).schema
         edges = tiles.compare_within(distinct, spanning_edges, schema, within, both_ways=False)
         labelled = distinct.frame.select("id", within).join(connected_roots(edges, within), "id", "left")
         return labelled.withColumn("root", F.coalesce("root", "id"))

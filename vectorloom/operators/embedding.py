@@ -65,7 +65,8 @@ def embed_distinct(
     distinct = texts.groupBy("text").agg(F.count("*").alias("count"), F.min(key).alias("first_key"))
     encoded = stage(embed(for_encoding(distinct, "text", count), encoder, policy, keep_text=True))
     vectors = encoded.view(lambda rows: rows.drop("count", "first_key"))
-    return lookup(texts, vectors, ["text"], spread_by=key).drop("text"), encoded.frame
+    rows = lookup(for_encoding(texts, key, count), vectors, ["text"], spread_by=key, counts=encoded.frame)
+    return rows.drop("text"), encoded.frame
 
 
 def for_encoding(texts: DataFrame, key: str, count: int | None = None) -> DataFrame:

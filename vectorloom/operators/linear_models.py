@@ -45,7 +45,9 @@ class CrossFit:
     def final(self) -> np.ndarray | None:
         return self.weights[-1]
 
-    def predict(self, rows: DataFrame, labelled: Column, carry: Sequence[str], outputs: Callable, width: int) -> DataFrame:
+    def predict(
+        self, rows: DataFrame, labelled: Column, carry: Sequence[str], outputs: Callable, width: int
+    ) -> DataFrame:
         """Each row's `id`, columns `carry`, and `output`: `width` numbers from `outputs(embeddings, weights)`.
 
         They are NaN without a model. A row that is not `labelled` may use the final model if its fold has none.

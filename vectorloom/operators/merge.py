@@ -4,22 +4,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
-from vectorloom import limits
+from vectorloom.operators.joins import broadcast_if_few
 
 # A change with this column true deletes its key. Changes without the column are all upserts.
 REMOVED = "_removed"
 
-_BYTES_PER_NUMBER = 16
 
-
-def broadcast_if_few(keys: DataFrame, count: int | None) -> DataFrame:
-    """Mark at most `count` rows for broadcast if that proves them small, which needs fixed-width columns."""
-    if count is None or not all(isinstance(field.dataType, NumericType) for field in keys.schema):
-        return keys
-    size = count * len(keys.columns) * _BYTES_PER_NUMBER
-    return F.broadcast(keys) if size <= limits.BROADCAST_BYTES.of(keys.sparkSession) else keys
+def with_removals(upserts: DataFrame, removed_keys: DataFrame) -> DataFrame:
+    """One set of changes from rows to upsert and other keys to delete."""
+    removals = removed_keys.withColumn(REMOVED, F.lit(True))
+    return upserts.withColumn(REMOVED, F.lit(False)).unionByName(removals, allowMissingColumns=True)
 
 
 def merge_rows(current: DataFrame, changes: DataFrame, key: Sequence[str], count: int | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from vectorloom.functions import matrices
 from vectorloom.operators import blocks, tiles
@@ -37,7 +37,7 @@ def nearest(
     stored in another form than `embedding` come with a `decode` that gives their unit vectors.
     """
     from_query, from_candidate = {name: name for name in by}, {name: name for name in ["id", *carry]}
-    schema = _hit_schema(queries, from_query, candidates, from_candidate)
+    schema = _hit_schema((queries, from_query), (candidates, from_candidate))
     hits = compare(queries, candidates, _kernel(k, from_query, from_candidate, unless, decode), schema, within)
     return first_per_group(hits, by, best_first(), k).select(*by, "rank", "id", *carry, "similarity")
 
@@ -60,7 +60,7 @@ def neighbours_among(
             distinct = distinct.view(lambda rows: rows.withColumn(label, value).drop(unless_same))
         own, other = {name: name for name in ["id", *group]}, {"neighbour_id": "id"}
         kernel = _kernel(k, own, other, (label, label), directions)
-        hits = tiles.compare_within(distinct, kernel, _hit_schema(distinct, own, distinct, other), within)
+        hits = tiles.compare_within(distinct, kernel, _hit_schema((distinct, own), (distinct, other)), within)
         ranked = first_per_group(hits, ["id"], best_first(key="neighbour_id"), k)
         return ranked.select("id", "rank", *group, "neighbour_id", "similarity")
 
@@ -111,9 +111,10 @@ def _as_integers(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nd
     return codes[: len(left)], codes[len(left) :]
 
 
-def _hit_schema(
-    queries: DataFrame | Staged, from_query: dict[str, str], candidates: DataFrame | Staged, from_candidate: dict[str, str]
-) -> StructType:
-    sides = ((queries, from_query), (candidates, from_candidate))
-    fields = [StructField(name, side.schema[source].dataType) for side, names in sides for name, source in names.items()]
-    return StructType(fields).add("similarity", "double")
+def _hit_schema(*sides: tuple[DataFrame | Staged, dict[str, str]]) -> StructType:
+    """The columns that hits take from each side, under their new names, and `similarity`."""
+    schema = StructType()
+    for rows, names in sides:
+        for name, source in names.items():
+            schema.add(name, rows.schema[source].dataType)
+    return schema.add("similarity", "double")

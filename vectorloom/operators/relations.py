@@ -19,7 +19,7 @@ def with_related_list(rows: DataFrame, key: str, relation: Relation, links: Data
     Only keys and labels are shuffled. Repeated labels are dropped under a key that includes the label, so a
     row with a third of all links sends one task no more than its own finished list.
     """
-    labels = related.select(F.col(relation.related_key).alias("related"), render_complete(relation.label).alias("label"))
+    labels = related.select(relation.related_key, render_complete(relation.label)).toDF("related", "label")
     lists = (
         links.select(F.col(relation.own_column).alias("owner"), F.col(relation.related_column).alias("related"))
         .join(rows.select(F.col(key).alias("owner")), "owner", "left_semi")

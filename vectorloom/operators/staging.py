@@ -78,6 +78,12 @@ def _field_bytes(field: T.StructField) -> str:
     return "8"
 
 
+def looks_small(frame: DataFrame) -> bool:
+    """Whether Spark estimates a table at few bytes. That is free, and enough to tell that no plan can cost much."""
+    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= limits.SMALL_TABLE_BYTES.of(frame.sparkSession)
+
+
 def deal(frame: DataFrame, tasks: int, key: str) -> DataFrame:
     """Repartition into exactly `tasks` parts.
 

@@ -13,7 +13,8 @@ from vectorloom.entities import COMMENTS, Entity
 from vectorloom.functions.vectors import cosine_distance
 from vectorloom.operators.embedding import stage_complete
 from vectorloom.operators.flags import FLAG, ensure_flag, pending
-from vectorloom.operators.merge import REMOVED, broadcast_if_few
+from vectorloom.operators.joins import matching
+from vectorloom.operators.merge import REMOVED, with_removals
 from vectorloom.operators.ranking import latest_per_key
 from vectorloom.operators.relations import own_fields
 from vectorloom.operators.staging import stage
@@ -51,7 +52,7 @@ def load_rows(store: TableStore, entity: Entity, rows: DataFrame) -> None:
     loaded = stage(rows.select(key, removed, *(F.col(name).alias(f"_new_{name}") for name in carried)))
 
     current = ensure_flag(table.read_whole())
-    touched = current.join(broadcast_if_few(loaded.frame.select(key), loaded.rows), key, "left_semi")
+    touched = matching(current, loaded.frame.select(key), loaded.rows)
     values = {name: F.col(f"_new_{name}") for name in carried}
     unchanged = [F.col(name).eqNullSafe(values[name]) for name in own_fields(entity) if name in values]
     values[FLAG] = F.when(reduce(and_, unchanged, F.isnotnull("_known")), F.col(FLAG)).otherwise(True)
@@ -69,7 +70,8 @@ def refresh_by_content(store: TableStore, entity: Entity) -> DataFrame:
     encoder, key = store.encoder_for(entity), entity.key
     table = store.vector_table(entity, "fingerprint binary")
     fingerprint = F.unhex(F.sha2(F.concat(F.lit(f"{encoder.name}/{encoder.dimension}/"), "text"), 256))
-    texts = with_texts(store, entity, store.source_as_stored(entity.table)).select(key, "text", fingerprint.alias("fingerprint"))
+    texts = with_texts(store, entity, store.source_as_stored(entity.table))
+    texts = texts.select(key, "text", fingerprint.alias("fingerprint"))
     stored = table.read().select(entity.vector_key, "fingerprint", F.lit(True)).toDF(key, "before", "stored")
     outcome = (
         F.when(F.isnull("stored"), "new")
@@ -81,12 +83,13 @@ def refresh_by_content(store: TableStore, entity: Entity) -> DataFrame:
     compared = texts.drop("text").join(stored, key, "full").select(key, outcome.alias("outcome"))
     outcomes = stage(compared, stale=F.count_if(stale), gone=F.count_if(gone))
 
-    if count := outcomes.metrics["stale"] + outcomes.metrics["gone"]:
-        wanted = broadcast_if_few(outcomes.frame.where(stale).select(key), outcomes.metrics["stale"])
-        encoded = encode_rows(store, entity, texts.join(wanted, key, "left_semi"), encoder, outcomes.metrics["stale"])
-        fresh = stage_complete(encoded).frame.withColumns({"created_at": F.lit(store.settings.now()), REMOVED: F.lit(False)})
-        removals = outcomes.frame.where(gone).select(key, F.lit(True).alias(REMOVED))
-        table.merge(fresh.unionByName(removals, allowMissingColumns=True).withColumnRenamed(key, entity.vector_key), count)
+    to_encode, to_remove = outcomes.metrics["stale"], outcomes.metrics["gone"]
+    if to_encode or to_remove:
+        wanted = matching(texts, outcomes.frame.where(stale).select(key), to_encode)
+        fresh = stage_complete(encode_rows(store, entity, wanted, encoder, to_encode)).frame
+        fresh = fresh.withColumn("created_at", F.lit(store.settings.now()))
+        changes = with_removals(fresh, outcomes.frame.where(gone).select(key))
+        table.merge(changes.withColumnRenamed(key, entity.vector_key), to_encode + to_remove)
     return outcomes.frame.withColumnRenamed(key, entity.vector_key)
 
 

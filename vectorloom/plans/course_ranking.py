@@ -190,7 +190,8 @@ def _best_courses(questions: Staged, courses: Staged, models: np.ndarray, k: int
                 weights[-1] * offered["popularity"],
             ])
             rows, columns, scores = matrices.best_matches(left, right, k)
-            found.append({name: group[name][rows] for name in QUESTION} | {"id": offered["id"][columns], "score": scores})
+            question = {name: group[name][rows] for name in QUESTION}
+            found.append(question | {"id": offered["id"][columns], "score": scores})
         return blocks.concatenate(found)
 
     schema = blocks.extended(questions.frame, QUESTION, "id bigint, score double")

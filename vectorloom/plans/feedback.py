@@ -20,9 +20,10 @@ from vectorloom.sources.store import Store
 ZERO_LENGTH = 1e-12
 
 
-def comments_on_courses(store: Store) -> DataFrame:
-    """The searchable comments whose `course_id` is a course that exists."""
-    return lookup(searchable(store, COMMENTS, "course_id"), entity_rows(store, COURSES).toDF("course_id"), ["course_id"])
+def comments_on_courses(store: Store, *columns: Column | str) -> DataFrame:
+    """The searchable comments whose `course_id` is a course that exists and has all `columns`, with those."""
+    courses = entity_rows(store, COURSES, *columns).dropna().withColumnRenamed("id", "course_id")
+    return lookup(searchable(store, COMMENTS, "course_id"), courses, ["course_id"])
 
 
 def course_profiles(store: Store) -> DataFrame:
@@ -30,7 +31,7 @@ def course_profiles(store: Store) -> DataFrame:
     comments = comments_on_courses(store)
     profiles = stage(centroids(comments, ["course_id"]))
     scored = _beside_centroid(store, comments, profiles, "course_id")
-    scored = scored.select("course_id", "id", F.coalesce(F.col("similarity") * F.col("length"), F.lit(0.0)).alias("dot"))
+    scored = scored.select("course_id", "id", F.expr("coalesce(similarity * length, 0) AS dot"))
     typical = first_per_group(scored, ["course_id"], best_first("dot"), 1)
     return profiles.frame.join(typical, "course_id").select(
         F.col("course_id").alias("id"),
@@ -85,17 +86,16 @@ def theme_share(store: Store, phrase: str, threshold: float = 0.3) -> DataFrame:
 
 def subject_drift(store: Store) -> DataFrame:
     """For each subject and year, the similarity of its mean comment to that of the last year that has any."""
-    courses = entity_rows(store, COURSES, canonical("subject").alias("subject"), "year").dropna()
-    comments = lookup(searchable(store, COMMENTS, "course_id"), courses.withColumnRenamed("id", "course_id"), ["course_id"])
+    comments = comments_on_courses(store, canonical("subject").alias("subject"), "year")
     years = centroids(comments, ["subject", "year"]).withColumn("centroid", F.when(_has_direction(), F.col("centroid")))
     earlier = Window.partitionBy("subject").orderBy("year")
-    years = years.withColumns({"previous_year": F.lag("year").over(earlier), "previous": F.lag("centroid").over(earlier)})
+    years = years.withColumns({f"previous_{name}": F.lag(name).over(earlier) for name in ("year", "centroid")})
     return years.select(
         "subject",
         "year",
         F.col("count").alias("comment_count"),
         "previous_year",
-        cosine_similarity("centroid", "previous").alias("similarity"),
+        cosine_similarity("centroid", "previous_centroid").alias("similarity"),
     )
 
 

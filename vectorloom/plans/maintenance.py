@@ -1,5 +1,7 @@
 """Checks and repairs that keep sources, flags and vectors in step. They shuffle keys, never vectors or texts."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ def validate_sources(store: Store) -> DataFrame:
 
     def checked(name: str) -> DataFrame:
         rows = store.source_as_stored(name)
-        schemas.check(name, rows.schema, as_struct(schemas.SOURCES[name]))
+        schemas.check_columns(name, rows.schema, as_struct(schemas.SOURCES[name]))
         return rows
 
     names = [COMMENTS.table, RATINGS.table, INSTRUCTORS.table, COURSES.table, ASSIGNMENTS]
@@ -36,7 +38,9 @@ def validate_sources(store: Store) -> DataFrame:
         return F.sum(F.when(F.isnull(marker), F.col("count")))
 
     pairs = links.groupBy("course_id", "instructor_id").count()
-    per_course = comments.groupBy("course_id").agg(F.count("*").alias("count"), F.count_if(blank("comment_text")).alias("blank"))
+    per_course = comments.groupBy("course_id").agg(
+        F.count("*").alias("count"), F.count_if(blank("comment_text")).alias("blank")
+    )
     return union_all([
         _violations(
             pairs.join(known_courses, "course_id", "left").join(known_instructors, "instructor_id", "left"),
@@ -118,9 +122,10 @@ def propagate_flags(store: TableStore) -> DataFrame:
 
     def affected(entity: Entity) -> Staged:
         relation = entity.relation
-        links = store.source(relation.link_table).select(relation.own_column, relation.related_column).toDF("id", "related")
+        links = store.source(relation.link_table).select(relation.own_column, relation.related_column)
         changed = pending(store.source(relation.related_table)).select(F.col(relation.related_key).alias("related"))
-        causes = links.join(changed, "related", "left_semi").groupBy("id").agg(F.countDistinct("related").alias("causes"))
+        links = links.toDF("id", "related").join(changed, "related", "left_semi")
+        causes = links.groupBy("id").agg(F.countDistinct("related").alias("causes"))
         return stage(causes.join(entity_rows(store, entity, FLAG).where(~F.col(FLAG)), "id", "left_semi"))
 
     found = dict(zip(entities, concurrently(store.spark, affected, entities)))
@@ -131,7 +136,7 @@ def propagate_flags(store: TableStore) -> DataFrame:
 def _requeue(store: TableStore, entity: Entity, rows: Staged) -> None:
     if rows.rows:
         keys = rows.frame.select(F.col("id").alias(entity.key))
-        store.entity_table(entity).update(keys, rows.rows, lambda table, chosen: mark_pending(table, chosen, entity.key))
+        store.entity_table(entity).update(keys, rows.rows, partial(mark_pending, key=entity.key))
 
 
 def purge_orphans(store: TableStore) -> DataFrame:

@@ -3,7 +3,7 @@
 import logging
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vectorloom.entities import COMMENTS, RATINGS
@@ -36,10 +36,10 @@ def learn_categories(store: Store, model_folder: str) -> Staged:
     """
     known = F.nullif(canonical("category"), F.lit("")).alias("known_category")
     comments = stage(spread(searchable(store, COMMENTS, known), "id"))
-    found = comments.frame.select("known_category").dropna().distinct().orderBy("known_category").take(MAX_CATEGORIES + 1)
+    found = comments.frame.select("known_category").dropna().distinct().take(MAX_CATEGORIES + 1)
     if len(found) > MAX_CATEGORIES:
         raise ValueError(f"the comments have more than {MAX_CATEGORIES} categories")
-    names = [row.known_category for row in found]
+    names = sorted(row.known_category for row in found)
 
     labels = F.broadcast(_category_labels(comments.frame, names, "known_category"))
     labelled = comments.view(lambda rows: rows.join(labels, "known_category"))
@@ -63,7 +63,7 @@ def _category_labels(like: DataFrame, names: list[str], column: str) -> DataFram
     return local_frame(like.sparkSession, enumerate(names), f"label int, {column} string")
 
 
-def _categories(vectors: DataFrame, model: CrossFit, names: list[str], labelled, carry: list[str]) -> DataFrame:
+def _categories(vectors: DataFrame, model: CrossFit, names: list[str], labelled: Column, carry: list[str]) -> DataFrame:
     labels = F.broadcast(_category_labels(vectors, names, "predicted"))
     predicted = linear_models.classify(vectors, model, labelled, carry).join(labels, "label", "left")
     return predicted.select("id", *carry, "predicted", "confidence")
@@ -84,7 +84,8 @@ def learn_course_scores(store: Store, model_folder: str) -> Staged:
 
     features = courses.view(lambda rows: _score_features(rows, overall))
     model = linear_models.fit_regression(features, dimension)
-    save_arrays(store.spark, model_folder, {"overall": overall} | ({} if model.final is None else {"weights": model.final}))
+    weights = {} if model.final is None else {"weights": model.final}
+    save_arrays(store.spark, model_folder, weights | {"overall": overall})
 
     predicted = _scores(features.frame, model).withColumnRenamed("label", "actual")
     error = F.sqrt(F.avg((F.col("predicted") - F.col("actual")) ** 2))
@@ -109,10 +110,12 @@ def _score_features(courses: DataFrame, overall: np.ndarray) -> DataFrame:
         trust = block["count"] / (block["count"] + PRIOR_COMMENTS)
         return block | {"embedding": (block["centroid"] - overall) * trust[:, None]}
 
-    return blocks.map_blocks(courses, shrink, blocks.extended(courses, ["id", "count", "label"], "embedding array<double>"))
+    schema = blocks.extended(courses, ["id", "count", "label"], "embedding array<double>")
+    return blocks.map_blocks(courses, shrink, schema)
 
 
 def _scores(features: DataFrame, model: CrossFit) -> DataFrame:
     estimated = linear_models.regress(features, model, F.isnotnull("label"), ["count", "label"])
-    on_scale = F.when(F.isnotnull("estimate"), F.greatest(F.least("estimate", F.lit(HIGHEST_SCORE)), F.lit(LOWEST_SCORE)))
-    return estimated.select("id", F.col("count").alias("comment_count"), "label", on_scale.alias("predicted"))
+    on_scale = F.greatest(F.least("estimate", F.lit(HIGHEST_SCORE)), F.lit(LOWEST_SCORE))
+    predicted = F.when(F.isnotnull("estimate"), on_scale).alias("predicted")
+    return estimated.select("id", F.col("count").alias("comment_count"), "label", predicted)

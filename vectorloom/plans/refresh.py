@@ -89,7 +89,8 @@ def refresh_distinct_texts(store: Store, entity: Entity) -> DataFrame:
 
     Returns each distinct pending `text` with the `count` of its rows, their `first_key` and its `embedding`.
     """
-    texts = with_texts(store, entity, pending(store.source_as_stored(entity.table))).select(entity.key, "fingerprint", "text")
+    waiting = pending(store.source_as_stored(entity.table))
+    texts = with_texts(store, entity, waiting).select(entity.key, "fingerprint", "text")
     encoded, distinct = embedding.embed_distinct(texts, entity.key, store.encoder_for(entity), store.settings.policy)
     save_encoded(store, encoded, Progress(entity))
     return distinct.select("text", "count", "first_key", "embedding")

@@ -4,13 +4,12 @@ import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vectorloom.functions.vectors import checksum
 from vectorloom.operators.flags import pending
-from vectorloom.operators.joins import union_all
-from vectorloom.operators.merge import broadcast_if_few
+from vectorloom.operators.joins import matching, union_all
 from vectorloom.plans.refresh import Progress, refresh
 from vectorloom.plans.report import Report, search_report
 from vectorloom.session import concurrently, local_frame
@@ -83,10 +82,9 @@ def summarise(store: Store, result: RunResult) -> DataFrame:
     for an entity that failed, whose source may be unreadable.
     """
     counted = [
-        (item.entity.name, "failed" if item.error else "ok", item.found, item.processed, item.error and str(item.error))
-        for item in result.entities
+        (item.entity.name, item.found, item.processed, item.error and str(item.error)) for item in result.entities
     ]
-    counts = local_frame(store.spark, counted, "entity string, status string, found bigint, processed bigint, error string")
+    counts = local_frame(store.spark, counted, "entity string, found bigint, processed bigint, error string")
     facts = union_all(fact for progress in result.entities for fact in _facts(store, progress))
     measured = facts.groupBy("entity").agg(
         F.count_if(F.col("kind") == "vector").alias("vectors"),
@@ -94,21 +92,22 @@ def summarise(store: Store, result: RunResult) -> DataFrame:
         F.sum("checksum").alias("checksum"),
     )
     summary = counts.join(measured, "entity", "left").fillna(0, ["vectors", "pending", "checksum"])
-    return summary.withColumn("pending", F.when(F.isnull("error"), F.col("pending")))
+    ok = F.isnull("error")
+    status = F.when(ok, "ok").otherwise("failed")
+    return summary.withColumns({"status": status, "pending": F.when(ok, F.col("pending"))})
 
 
 def _facts(store: Store, progress: Progress) -> list[DataFrame]:
-    entity = progress.entity
+    """A row for each vector, each pending source row, and each vector that the run stored."""
+    entity, vectors = progress.entity, store.vectors(progress.entity)
 
-    def fact(rows: DataFrame, kind: str, value=F.lit(0.0)) -> DataFrame:
-        return rows.select(F.lit(entity.name).alias("entity"), F.lit(kind).alias("kind"), value.alias("checksum"))
+    def fact(rows: DataFrame, kind: str, value: Column) -> DataFrame:
+        return rows.select(F.lit(entity.name), F.lit(kind), value).toDF("entity", "kind", "checksum")
 
-    vectors = store.vectors(entity)
-    facts = [fact(vectors, "vector")]
+    facts = [fact(vectors, "vector", F.lit(0.0))]
     if not progress.error:
-        facts.append(fact(pending(store.source(entity.table)), "pending"))
+        facts.append(fact(pending(store.source(entity.table)), "pending", F.lit(0.0)))
     if progress.stored:
-        keys = broadcast_if_few(union_all(progress.stored), progress.processed)
-        value = checksum("embedding", store.vector_space(entity).dimension)
-        facts.append(fact(vectors.join(keys, entity.vector_key, "left_semi"), "stored", value))
+        stored = matching(vectors, union_all(progress.stored), progress.processed)
+        facts.append(fact(stored, "stored", checksum("embedding", store.vector_space(entity).dimension)))
     return facts

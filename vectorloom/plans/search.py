@@ -15,9 +15,9 @@ from vectorloom.functions.text import shared_word_count
 from vectorloom.functions.vectors import is_usable, reaches, similarity_to
 from vectorloom.operators.embedding import encode_texts
 from vectorloom.operators.flags import ensure_flag
-from vectorloom.operators.joins import union_all
-from vectorloom.operators.merge import broadcast_if_few
+from vectorloom.operators.joins import broadcast_if_few, union_all
 from vectorloom.operators.ranking import top_k
+from vectorloom.operators.staging import looks_small, stage
 from vectorloom.sources.store import IncompatibleEncoder, Store
 
 HITS = 3
@@ -39,10 +39,20 @@ def stored_vectors(store: Store, entity: Entity) -> DataFrame:
     return store.vectors(entity).select(F.col(entity.vector_key).alias("id"), "embedding")
 
 
+def usable_vectors(store: Store, entity: Entity) -> DataFrame:
+    return stored_vectors(store, entity).where(is_usable("embedding", store.vector_space(entity).dimension))
+
+
 def searchable(store: Store, entity: Entity, *columns: Column | str) -> DataFrame:
     """The usable `(id, embedding)` rows whose source row exists, with other `columns` of that row."""
-    usable = stored_vectors(store, entity).where(is_usable("embedding", store.vector_space(entity).dimension))
-    return usable.join(entity_rows(store, entity, *columns), "id", "inner" if columns else "left_semi")
+    vectors, rows = usable_vectors(store, entity), entity_rows(store, entity, *columns)
+    if columns:
+        return vectors.join(rows, "id")
+    if looks_small(vectors):
+        return vectors.join(rows, "id", "left_semi")
+    # The keys of a large source cannot be broadcast, but those of its orphans usually can.
+    orphans = stage(stored_vectors(store, entity).select("id").join(rows, "id", "left_anti"))
+    return vectors.join(orphans.join_side, "id", "left_anti")
 
 
 def encode_phrases(store: Store, entity: Entity, phrases: Sequence[str]) -> np.ndarray:
@@ -95,15 +105,15 @@ def by_seed(store: Store, entity: Entity, seed: Row | None, k: int = HITS) -> Da
 
 def find_seed(store: Store, entity: Entity, key=None) -> Row | None:
     """The `id` and `embedding` of the row `key` if it is searchable, or by default of the lowest one that is."""
+    rows = entity_rows(store, entity)
+    candidates = usable_vectors(store, entity).join(rows, "id", "left_semi")
     if key is not None:
-        return searchable(store, entity).where(F.col("id") == key).first()
+        return candidates.where(F.col("id") == key).first()
     # Reading keys is cheap, and a filter on them lets the scan skip nearly all vectors.
-    existing = stored_vectors(store, entity).select("id").join(entity_rows(store, entity), "id", "left_semi")
-    lowest = [row.id for row in existing.orderBy("id").take(SEED_TRIES)]
-    seed = searchable(store, entity).where(F.col("id") <= lowest[-1]).orderBy("id").first() if lowest else None
+    lowest = stored_vectors(store, entity).select("id").join(rows, "id", "left_semi").orderBy("id").take(SEED_TRIES)
+    seed = candidates.where(F.col("id") <= lowest[-1].id).orderBy("id").first() if lowest else None
     if seed is None and len(lowest) == SEED_TRIES:
-        key = searchable(store, entity).agg(F.min("id")).first()[0]
-        return None if key is None else find_seed(store, entity, key)
+        return candidates.where(F.col("id") == candidates.agg(F.min("id")).first()[0]).first()
     return seed
 
 

@@ -32,7 +32,9 @@ def assign_topics(vectors: DataFrame, model_folder: str) -> DataFrame:
     return kmeans.assign(vectors, clustering).withColumnRenamed("cluster", "topic")
 
 
-def describe_topics(store: Store, entity: Entity, assigned: DataFrame, keywords: int = 8, examples: int = 3) -> DataFrame:
+def describe_topics(
+    store: Store, entity: Entity, assigned: DataFrame, keywords: int = 8, examples: int = 3
+) -> DataFrame:
     """A `name`, `keywords` and the most central distinct `examples` for each topic in `assigned`.
 
     A word scores by its share of the topic's texts, times the logarithm of how much that exceeds its share of all

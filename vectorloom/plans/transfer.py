@@ -1,11 +1,14 @@
 """Vectors that come from, or go to, other systems as text."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectorloom.entities import COMMENTS, Entity
 from vectorloom.functions.vector_text import format_vector, parse_numbers, read_vector
 from vectorloom.functions.vectors import is_finite
+from vectorloom.operators.joins import lookup, matching
 from vectorloom.operators.ranking import latest_per_key
 from vectorloom.operators.staging import Staged, spread, stage
 from vectorloom.plans.search import entity_rows
@@ -34,33 +37,33 @@ def parse_vectors(rows: DataFrame, dimension: int, column: str = "vector_text")
         .when(~is_finite("embedding"), "out_of_range")
         .otherwise("ok")
     )
-    return rows.withColumn("status", status).withColumn("embedding", F.when(F.col("status") == "ok", F.col("embedding")))
+    return rows.withColumn("status", status).withColumn("embedding", F.expr("IF(status = 'ok', embedding, NULL)"))
 
 
 def parse_imports(imports: DataFrame, dimension: int) -> DataFrame:
     """`parse_vectors` for a feed of imports, each once however often it was delivered."""
-    return parse_vectors(spread(imports, "import_id").distinct(), dimension)
+    return parse_vectors(spread(imports.distinct(), "import_id"), dimension)
 
 
-def judge_imports(store: Store, imports: DataFrame) -> Staged:
-    """`parse_imports`, with the further status 'unknown_comment'. The metric `rejected` counts those not 'ok'."""
-    parsed = parse_imports(imports, store.vector_space(COMMENTS).dimension)
-    known = entity_rows(store, COMMENTS, F.lit(True)).toDF("comment_id", "known")
-    status = F.when((F.col("status") == "ok") & F.isnull("known"), "unknown_comment").otherwise(F.col("status"))
-    judged = parsed.join(known, "comment_id", "left").withColumn("status", status).drop("known")
-    rejected = F.col("status") != "ok"
-    return stage(judged.withColumn("vector_text", F.when(rejected, F.col("vector_text"))), rejected=F.count_if(rejected))
+def screen_imports(store: Store, imports: DataFrame) -> Staged:
+    """`parse_imports`, with the further status 'unknown_comment'."""
+    parsed = stage(parse_imports(imports, store.vector_space(COMMENTS).dimension))
+    comments = entity_rows(store, COMMENTS, F.lit(True)).toDF("comment_id", "known")
+    named = matching(comments, parsed.frame.select("comment_id"), parsed.rows)
+    status = F.expr("IF(status = 'ok' AND known IS NULL, 'unknown_comment', status)")
+    screened = lookup(parsed.frame, named, ["comment_id"], "left", "import_id").withColumn("status", status)
+    return replace(parsed, frame=screened.drop("known"))
 
 
-def winning_imports(judged: DataFrame) -> DataFrame:
+def winning_imports(screened: DataFrame) -> DataFrame:
     """For each comment, the latest of its accepted imports."""
-    accepted = judged.where(F.col("status") == "ok").select("comment_id", "embedding", *IMPORT_ORDER)
+    accepted = screened.where(F.col("status") == "ok").select("comment_id", "embedding", *IMPORT_ORDER)
     return latest_per_key(accepted, ["comment_id"], IMPORT_ORDER)
 
 
-def rejected_imports(judged: DataFrame) -> DataFrame:
+def rejected_imports(screened: DataFrame) -> DataFrame:
     """The rows for the `quarantine`."""
-    rejected = judged.where(F.col("status") != "ok")
+    rejected = screened.where(F.col("status") != "ok")
     return rejected.select("import_id", "comment_id", "vector_text", "created_at", F.col("status").alias("reason"))
 
 
@@ -71,10 +74,9 @@ def quarantine(store: TableStore) -> Table:
 
 def merge_imports(store: TableStore, imports: DataFrame) -> None:
     """Upsert each comment's winning import with its `import_id`, then mark the comment processed."""
-    judged = judge_imports(store, imports)
-    if judged.metrics["rejected"]:
-        quarantine(store).merge(rejected_imports(judged.frame), judged.metrics["rejected"])
-    winners = stage(winning_imports(judged.frame).withColumn("created_at", F.lit(store.settings.now())))
+    screened = screen_imports(store, imports)
+    quarantine(store).amend(rejected_imports(screened.frame))
+    winners = stage(winning_imports(screened.frame).withColumn("created_at", F.lit(store.settings.now())))
     if winners.rows:
         store.vector_table(COMMENTS).merge(winners.frame, winners.rows)
         store.clear_flags(COMMENTS, winners.frame.select(F.col("comment_id").alias("id")), winners.rows)

@@ -66,7 +66,8 @@ _BESIDE_CENTRE = f"""
 
 UNUSUAL_COMMENTS_SQL = f"""
     WITH {_centres_sql(_BY_QUESTION, "question")}
-    SELECT question, rank, id AS comment_id, similarity FROM {sql.best(_BESIDE_CENTRE, 10, "question", "-similarity")}"""
+    SELECT question, rank, id AS comment_id, similarity
+    FROM {sql.best(_BESIDE_CENTRE, 10, "question", "-similarity")}"""
 
 
 def tag_comment_themes(spark: SparkSession, data_dir: str, themes: Sequence[str] = THEMES) -> DataFrame:

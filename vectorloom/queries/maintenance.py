@@ -24,7 +24,7 @@ _OFFENDERS = {
     "rating_without_score": "survey_ratings WHERE course_mean IS NULL",
     "score_out_of_range": "survey_ratings WHERE isnan(course_mean) OR course_mean < 0 OR course_mean > 5",
     "instructor_without_name": "instructors WHERE coalesce(name, '') = ''",
-    "course_without_label": "courses WHERE course_id IS NULL OR course_name IS NULL OR semester IS NULL OR year IS NULL",
+    "course_without_label": "courses WHERE (course_id || course_name || semester || year) IS NULL",
 }
 
 SOURCE_VIOLATIONS_SQL = "\nUNION ALL ".join(
@@ -47,7 +47,8 @@ VECTOR_COVERAGE_SQL = sql.for_each_entity(
                (SELECT count(*) FROM {sql.searchable(entity)}) AS searchable,
                (SELECT count(*) FROM {sql.with_vectors(entity)} WHERE embedding IS NULL) AS unusable,
                (SELECT count(*) FROM {sql.with_vectors(entity)} WHERE {sql.PENDING}) AS outdated,
-               (SELECT count(*) FROM {table} s ANTI JOIN {vectors} v ON s.id = v.{key} WHERE NOT embedding_needed) AS lost"""
+               (SELECT count(*) FROM {table} s ANTI JOIN {vectors} v ON s.id = v.{key}
+                WHERE NOT embedding_needed) AS lost"""
 )
 
 

@@ -75,7 +75,8 @@ REFRESHED_DOCUMENT_VECTORS_SQL = f"""
 
 def encode_distinct_rating_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the ratings, and list the distinct texts that the encoder saw with how many ratings share each."""
-    return refresh_distinct_texts(working_copy(spark, data_dir), RATINGS).toDF("text", "ratings", "first_id", "embedding")
+    seen = refresh_distinct_texts(working_copy(spark, data_dir), RATINGS)
+    return seen.toDF("text", "ratings", "first_id", "embedding")
 
 
 DISTINCT_RATING_TEXTS_SQL = "SELECT * FROM " + sql.encoded(
@@ -99,7 +100,8 @@ def switch_model(spark: SparkSession, data_dir: str) -> DataFrame:
     before = store.vectors(COMMENTS).select("comment_id", F.lit(True).alias("had_vector"))
     changes.switch_model(store, COMMENTS, HashingEncoder(128))
     model = F.lit(store.vector_space(COMMENTS).model).alias("model")
-    return store.vectors(COMMENTS).select("comment_id", model, "embedding").join(before, "comment_id", "left").fillna(False)
+    current = store.vectors(COMMENTS).select("comment_id", model, "embedding")
+    return current.join(before, "comment_id", "left").fillna(False)
 
 
 SWITCHED_COMMENT_VECTORS_SQL = f"""

@@ -18,7 +18,8 @@ from vectorloom.sources.store import Store
 
 
 def _counts(store: Store, **options) -> DataFrame:
-    return summarise(store, run(store, **options)).select("entity", "found", "processed", "vectors", "pending", "checksum")
+    summary = summarise(store, run(store, **options))
+    return summary.select("entity", "found", "processed", "vectors", "pending", "checksum")
 
 
 def run_counts_sql(chosen: Collection[str] = tuple(sql.TABLES), rebuild: bool = False) -> str:
@@ -29,7 +30,8 @@ def run_counts_sql(chosen: Collection[str] = tuple(sql.TABLES), rebuild: bool =
         return f"""
             SELECT '{entity}' AS entity, count(*) FILTER (fresh) AS found, count(*) FILTER (fresh) AS processed,
                    count(*) AS vectors, (SELECT count(*) FROM {table} WHERE {waiting} AND NOT ({taken})) AS pending,
-                   coalesce(sum(list_sum([abs(CAST(x AS DOUBLE)) * i FOR x, i IN embedding])) FILTER (fresh), 0) AS checksum
+                   coalesce(sum(list_sum([abs(CAST(x AS DOUBLE)) * i FOR x, i IN embedding])) FILTER (fresh), 0)
+                   AS checksum
             FROM {sql.upserted(entity, f"(SELECT * FROM {sql.TEXTS[entity]} WHERE {taken})")}"""
 
     return sql.for_each_entity(counts)
@@ -81,15 +83,23 @@ def _report_section(name: str, hits: str, shown: str) -> str:
     return f"SELECT '{name}', rank, id, {shown}, printf('%.4f', round(similarity, 4)), NULL FROM ({hits})"
 
 
+_TABLE_SIZES = sql.for_each_entity(
+    lambda entity, table, vectors, key: f"SELECT '{vectors}' AS section, count(*) AS vectors FROM {vectors}"
+)
+_SEARCH_SECTIONS = [
+    _report_section("comments", hits_by_example_sql("comments", "comment_text"), "comment_text[1:100] || '...'"),
+    _report_section("instructors", hits_by_phrase_sql("instructors", INSTRUCTOR_PHRASE, "name"), "name"),
+    _report_section("courses", hits_by_phrase_sql("courses", COURSE_PHRASE, "course_name"), "course_name"),
+]
+
 SEARCH_REPORT_SQL = f"""
     SELECT section, 0 AS rank, CAST(NULL AS BIGINT) AS id, CAST(NULL AS VARCHAR) AS shown,
            CAST(NULL AS VARCHAR) AS score, vectors
-    FROM ({sql.for_each_entity(lambda *names: f"SELECT '{names[2]}' AS section, count(*) AS vectors FROM {names[2]}")})
-    UNION ALL
-    (SELECT 'seed', 0, id, comment_text[1:50] || '...', NULL, NULL FROM {sql.searchable("comments")} ORDER BY id LIMIT 1)
-    UNION ALL {_report_section("comments", hits_by_example_sql("comments", "comment_text"), "comment_text[1:100] || '...'")}
-    UNION ALL {_report_section("instructors", hits_by_phrase_sql("instructors", INSTRUCTOR_PHRASE, "name"), "name")}
-    UNION ALL {_report_section("courses", hits_by_phrase_sql("courses", COURSE_PHRASE, "course_name"), "course_name")}"""
+    FROM ({_TABLE_SIZES})
+    UNION ALL (
+        SELECT 'seed', 0, id, comment_text[1:50] || '...', NULL, NULL
+        FROM {sql.searchable("comments")} ORDER BY id LIMIT 1)
+    UNION ALL {" UNION ALL ".join(_SEARCH_SECTIONS)}"""
 
 
 def mark_all_pending(spark: SparkSession, data_dir: str) -> DataFrame:

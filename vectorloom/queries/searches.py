@@ -85,7 +85,8 @@ _TITLES = {"comments": "comment_text", "ratings": "question_text", "instructors"
 
 HITS_OF_ALL_ENTITIES_SQL = sql.for_each_entity(
     lambda entity, *_: f"""
-        SELECT '{entity}' AS entity, * FROM ({hits_by_phrase_sql(entity, GENERAL_PHRASE, _TITLES[entity] + " AS shown")})"""
+        SELECT '{entity}' AS entity, *
+        FROM ({hits_by_phrase_sql(entity, GENERAL_PHRASE, _TITLES[entity] + " AS shown")})"""
 )
 
 

@@ -1,4 +1,4 @@
-"""Pieces of the DuckDB statements beside the queries. They share no code with the Spark side, so that they can check it."""
+"""Pieces of the DuckDB statements beside the queries. They share no code with the Spark side, which they check."""
 
 RUN_TIME = "TIMESTAMPTZ '2026-01-01 00:00:00+00'"
 PENDING = "embedding_needed IS NOT FALSE"
@@ -106,7 +106,8 @@ def cosine(left: str, right: str) -> str:
 def with_vectors(entity: str) -> str:
     """The entity's rows that have a vector row. `embedding` is null unless it is usable."""
     table, vectors, key = TABLES[entity]
-    return f"(SELECT s.*, IF({usable()}, embedding, NULL) AS embedding FROM {table} s JOIN {vectors} v ON v.{key} = s.id)"
+    return f"""(
+        SELECT s.*, IF({usable()}, embedding, NULL) AS embedding FROM {table} s JOIN {vectors} v ON v.{key} = s.id)"""
 
 
 def searchable(entity: str) -> str:

@@ -7,6 +7,7 @@ import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -54,7 +55,12 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def as_struct(schema: StructType | str) -> StructType:
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return StructType(list(_parsed(schema))) if isinstance(schema, str) else schema
+
+
+@cache
+def _parsed(columns: str) -> StructType:
+    return StructType.fromDDL(columns)
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

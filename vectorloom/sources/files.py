@@ -37,9 +37,12 @@ class DataFiles:
         return self._reader(spark).schema(schema).load(self.path)
 
     def read_whole(self, spark: SparkSession, declared: StructType | None) -> DataFrame:
-        """The columns and types that the files really have."""
+        """The declared columns that the files have, bound by name and checked by type, and any further ones."""
         found = self._reader(spark).load(self.path)
-        if self.format != "json" or declared is None:
+        if declared is None:
+            return found
+        if self.format != "json":
+            schemas.check_types(self.path, found.schema, declared)
             return found
         # JSON carries no types and leaves out nulls, so it only tells which further columns there are.
         further = [field for field in found.schema if field.name not in declared.names]

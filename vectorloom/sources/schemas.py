@@ -47,19 +47,24 @@ def failures(entity: Entity) -> str:
     return f"{entity.vector_key} {entity.key_type}, attempts int, error string, failed_at timestamp"
 
 
-def check(table: str, found: StructType, declared: StructType) -> None:
-    """Raise unless every declared column is there with its kind of type. Only the flag may be missing."""
-    faults = []
-    for field in declared:
-        if field.name not in found.names:
-            if field.name != FLAG:
-                faults.append(f"{field.name} is missing")
-        elif _kind(actual := found[field.name].dataType) != _kind(field.dataType):
-            faults.append(f"{field.name} is {actual.simpleString()}, not {field.dataType.simpleString()}")
+def check_types(table: str, found: StructType, declared: StructType) -> None:
+    """Raise if a declared column is stored as another kind of type. Numbers may differ in width."""
+    faults = [
+        f"{field.name} is {field.dataType.simpleString()}, not {declared[field.name].dataType.simpleString()}"
+        for field in found
+        if field.name in declared.names and _kind(field.dataType) != _kind(declared[field.name].dataType)
+    ]
     if faults:
         raise SchemaMismatch(f"{table}: {'; '.join(faults)}")
 
 
+def check_columns(table: str, found: StructType, declared: StructType) -> None:
+    """As `check_types`, and raise too if a declared column other than the flag is missing."""
+    check_types(table, found, declared)
+    if missing := [name for name in declared.names if name not in (*found.names, FLAG)]:
+        raise SchemaMismatch(f"{table} lacks {', '.join(missing)}")
+
+
 def _kind(data_type: DataType) -> str:
     if isinstance(data_type, IntegralType):
         return "integer"

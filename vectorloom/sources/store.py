@@ -4,11 +4,12 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectorloom.encoders import Encoder
 from vectorloom.entities import Entity
+from vectorloom.functions.vectors import to_vector
 from vectorloom.operators import flags
 from vectorloom.operators.relations import fingerprint_of
 from vectorloom.session import local_frame
@@ -83,6 +84,10 @@ class Store(ABC):
             )
         return encoder
 
+    def _fitting(self, entity: Entity) -> Column:
+        """The column `embedding`, failing the write if a vector has another dimension than the table."""
+        return to_vector(F.col("embedding"), self.vector_space(entity).dimension)
+
     def _failure_table(self, entity: Entity) -> str:
         return f"{self.settings.table_name(entity.vector_table)}_failures"
 
@@ -124,7 +129,8 @@ class TableStore(Store):
         table.replace(flags.mark_all_pending(table.read_whole()))
 
     def save(self, entity: Entity, fresh: DataFrame, count: int) -> None:
-        self.vector_table(entity).merge(fresh.drop("fingerprint"), count)
+        vectors = fresh.withColumn("embedding", self._fitting(entity)).drop("fingerprint")
+        self.vector_table(entity).merge(vectors, count)
         self.clear_flags(entity, fresh.select(F.col(entity.vector_key).alias(entity.key), "fingerprint"), count)
 
     def clear_flags(self, entity: Entity, done: DataFrame, count: int) -> None:

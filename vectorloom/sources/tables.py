@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vectorloom.operators.merge import broadcast_if_few, merge_rows
+from vectorloom.operators.joins import broadcast_if_few, matching
+from vectorloom.operators.merge import merge_rows
 from vectorloom.session import as_struct, local_frame
 
 # Takes rows of a table and some keys, and returns those rows with only the ones that have these keys altered.
@@ -57,8 +58,8 @@ class Table(ABC):
     def amend_rows(self, keys: DataFrame, count: int, change: RowChange) -> None:
         """An update that is one of many small ones. The range of the keys lets the scan skip other data."""
         low, high = keys.agg(F.min(self.key[0]), F.max(self.key[0])).first()
-        nearby, keys = self.read_whole().where(F.col(self.key[0]).between(low, high)), broadcast_if_few(keys, count)
-        self.amend(change(nearby.join(keys, self.key, "left_semi"), keys))
+        nearby = self.read_whole().where(F.col(self.key[0]).between(low, high))
+        self.amend(change(matching(nearby, keys.select(self.key), count), broadcast_if_few(keys, count)))
 
     def _empty(self) -> DataFrame:
         return local_frame(self.spark, [], self.schema)

@@ -46,6 +46,8 @@ def hourly_demand(changes: DataFrame, forget_after: str | None = None) -> DataFr
     )
 
 
-def monitor_demand(store: TableStore, changes: DataFrame, schedule: Schedule, forget_after: str | None = None) -> StreamingQuery:
+def monitor_demand(
+    store: TableStore, changes: DataFrame, schedule: Schedule, forget_after: str | None = None
+) -> StreamingQuery:
     """Keep the `demand_table` up to date. Each batch writes only the hours that it changed."""
     return schedule.start(hourly_demand(changes, forget_after), demand_table(store).amend, "update")

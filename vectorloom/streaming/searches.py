@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vectorloom.entities import Entity
 from vectorloom.functions.vectors import is_usable
-from vectorloom.operators.merge import broadcast_if_few
+from vectorloom.operators.joins import broadcast_if_few, matching
 from vectorloom.operators.neighbours import nearest
 from vectorloom.operators.ranking import best_first, first_per_group
 from vectorloom.operators.staging import stage
@@ -37,8 +37,8 @@ def answer_requests(
         arrived = stage(batch)
         if not arrived.rows:
             return
-        keys = broadcast_if_few(arrived.frame.select("request_id"), arrived.rows)
-        answered = answers.read().where("rank = 1").select("request_id").join(keys, "request_id", "left_semi")
+        answered = answers.read().where("rank = 1").select("request_id")
+        answered = matching(answered, arrived.frame.select("request_id"), arrived.rows)
         waiting = arrived.frame.join(broadcast_if_few(answered, arrived.rows), "request_id", "left_anti")
         answers.amend(answer_phrases(store, stage(waiting).frame, entities, k, candidates))
 
@@ -62,8 +62,10 @@ def keep_best_hits(
     queries = encoded_questions(store, [entity], phrases.dropna(subset="query_text"), ["query_text"])
 
     def handle(batch: DataFrame) -> None:
-        arrived = nearest(queries, batch.join(entity_rows(store, entity), "id", "left_semi"), k, ["query_text"])
-        contenders = arrived.unionByName(hits.read()).repartition("query_text")
+        arrived = stage(batch)
+        living = matching(entity_rows(store, entity), arrived.frame.select("id"), arrived.rows)
+        candidates = arrived.view(lambda rows: matching(rows, living, arrived.rows))
+        contenders = nearest(queries, candidates, k, ["query_text"]).unionByName(hits.read()).repartition("query_text")
         contenders = contenders.groupBy("query_text", "id").agg(F.max("similarity").alias("similarity"))
         hits.replace(first_per_group(contenders, ["query_text"], best_first(), k).select(*hits.schema.names))
 

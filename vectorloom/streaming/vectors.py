@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from vectorloom.entities import COMMENTS, Entity
 from vectorloom.operators import embedding
 from vectorloom.operators.flags import mark_processed, pending
-from vectorloom.operators.merge import REMOVED, broadcast_if_few
+from vectorloom.operators.joins import matching
+from vectorloom.operators.merge import REMOVED, with_removals
 from vectorloom.operators.relations import fingerprint_of, text_of
 from vectorloom.operators.staging import Staged, stage
 from vectorloom.plans import transfer
@@ -45,16 +46,16 @@ def follow_comment_changes(store: TableStore, changes: DataFrame, schedule: Sche
     The table of applied changes remembers deletes too, so an older edit that arrives later revives nothing.
     """
     vectors = store.vector_table(COMMENTS, "change_id bigint")
-    applied = store.result_table("applied_changes", ["comment_id"], "comment_id bigint, changed_at timestamp, change_id bigint")
+    positions = "comment_id bigint, changed_at timestamp, change_id bigint"
+    applied = store.result_table("applied_changes", ["comment_id"], positions)
 
     def handle(batch: DataFrame) -> None:
         news = _newer(stage(last_changes(batch)), applied.read(), "comment_id", CHANGE_ORDER)
         if not news.rows:
             return
-        texts = news.frame.where(~F.col(REMOVED)).select(F.col("comment_id").alias("id"), "change_id", text_of(COMMENTS).alias("text"))
-        fresh = _encode(store, COMMENTS, texts)[0].drop("text").withColumn(REMOVED, F.lit(False))
-        removals = news.frame.where(REMOVED).select("comment_id", REMOVED)
-        vectors.amend(fresh.unionByName(removals, allowMissingColumns=True))
+        texts = news.frame.where(~F.col(REMOVED)).select("comment_id", "change_id", text_of(COMMENTS))
+        fresh, _ = _encode(store, COMMENTS, texts.toDF("id", "change_id", "text"), news.rows)
+        vectors.amend(with_removals(fresh.drop("text"), news.frame.where(REMOVED).select("comment_id")))
         applied.amend(news.frame.select("comment_id", *CHANGE_ORDER))
 
     return schedule.start(changes, handle)
@@ -75,9 +76,10 @@ def follow_links(store: TableStore, entity: Entity, links: DataFrame, schedule:
         if not arrived.rows:
             return
         seen.amend(arrived.frame)
-        touched = broadcast_if_few(arrived.frame.select(F.col(pair[0]).alias(entity.key)).distinct(), arrived.rows)
-        rows = store.source(entity.table).join(touched, entity.key, "left_semi")
-        vectors.amend(_encode(store, entity, with_texts(store, entity, rows, seen.read()).select(entity.key, "text"))[0])
+        touched = matching(store.source(entity.table), arrived.frame.select(pair[0]).toDF(entity.key), arrived.rows)
+        texts = with_texts(store, entity, touched, seen.read()).select(entity.key, "text")
+        fresh, _ = _encode(store, entity, texts, arrived.rows)
+        vectors.amend(fresh)
 
     return schedule.start(links.select(*pair), handle)
 
@@ -87,10 +89,9 @@ def load_imports(store: TableStore, imports: DataFrame, schedule: Schedule) -> S
     vectors = store.vector_table(COMMENTS, "import_id bigint", "computed_at timestamp")
 
     def handle(batch: DataFrame) -> None:
-        judged = transfer.judge_imports(store, batch)
-        if judged.metrics["rejected"]:
-            transfer.quarantine(store).amend(transfer.rejected_imports(judged.frame))
-        winners = judged.view(lambda rows: transfer.winning_imports(rows).withColumnRenamed("created_at", "computed_at"))
+        screened = transfer.screen_imports(store, batch)
+        transfer.quarantine(store).amend(transfer.rejected_imports(screened.frame))
+        winners = stage(transfer.winning_imports(screened.frame).withColumnRenamed("created_at", "computed_at"))
         news = _newer(winners, vectors.read(), "comment_id", ["computed_at", "import_id"])
         if news.rows:
             vectors.amend(news.frame.withColumn("created_at", F.lit(store.settings.now())))
@@ -98,10 +99,11 @@ def load_imports(store: TableStore, imports: DataFrame, schedule: Schedule) -> S
     return schedule.start(imports, handle)
 
 
-def _encode(store: TableStore, entity: Entity, texts: DataFrame) -> tuple[DataFrame, int]:
+def _encode(store: TableStore, entity: Entity, texts: DataFrame, count: int | None = None) -> tuple[DataFrame, int]:
     """Vector rows for `texts`, and their count. Failed rows go to the log, so that they cannot block the stream."""
-    texts = embedding.for_encoding(texts, entity.key).withColumnRenamed(entity.key, entity.vector_key)
-    result = embedding.stage_encoded(embedding.embed(texts, store.encoder_for(entity), store.settings.policy, keep_text=True))
+    texts = embedding.for_encoding(texts, entity.key, count).withColumnRenamed(entity.key, entity.vector_key)
+    encoded = embedding.embed(texts, store.encoder_for(entity), store.settings.policy, keep_text=True)
+    result = embedding.stage_encoded(encoded)
     failed = log_failed_rows(store, entity, result)
     vectors, _ = embedding.split_failures(result.frame)
     return vectors.withColumn("created_at", F.lit(store.settings.now())), result.rows - failed
@@ -109,7 +111,6 @@ def _encode(store: TableStore, entity: Entity, texts: DataFrame) -> tuple[DataFr
 
 def _newer(arrived: Staged, stored: DataFrame, key: str, order: Sequence[str]) -> Staged:
     """The `arrived` rows, one per key, that come after the `stored` one in the columns `order`."""
-    keys = broadcast_if_few(arrived.frame.select(key), arrived.rows)
-    positions = stored.join(keys, key, "left_semi").select(key, F.struct(*order).alias("_stored"))
-    compared = arrived.frame.join(positions, key, "left")
+    known = matching(stored, arrived.frame.select(key), arrived.rows)
+    compared = arrived.frame.join(known.select(key, F.struct(*order).alias("_stored")), key, "left")
     return stage(compared.where(F.isnull("_stored") | (F.struct(*order) > F.col("_stored"))).drop("_stored"))
