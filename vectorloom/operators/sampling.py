@@ -1,24 +1,20 @@
-"""Repeatable samples for seeding and calibrating models. They go by a hash of `id`, so row order is irrelevant."""
+"""Repeatable samples for seeding, calibrating and planning. They go by a hash of `id`, not by row order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vectorloom.operators.staging import Staged
-
 _DRAWS = 1 << 62
 
 
-def thin(rows: Staged, size: float, seed: int = 0) -> DataFrame:
-    """About `size` of the rows, or all of them if there are no more."""
-    if rows.rows <= size:
-        return rows.frame
-    return rows.frame.where(_draw(seed) < int(_DRAWS * size / rows.rows))
+def thin(rows: DataFrame, count: int, size: float, seed: int = 0) -> DataFrame:
+    """About `size` of `count` rows, or all of them if there are no more."""
+    return rows if count <= size else rows.where(_draw(seed) < int(_DRAWS * size / count))
 
 
-def sample(rows: Staged, size: int, seed: int = 0) -> DataFrame:
-    """At most `size` of the rows, in random order. Thinning first keeps each task's share of the sort small."""
-    return thin(rows, 1.2 * size + 64, seed).orderBy(_draw(seed), "id").limit(size)
+def sample(rows: DataFrame, count: int, size: int, seed: int = 0) -> DataFrame:
+    """At most `size` of `count` rows, in random order. Thinning first keeps each task's share of the sort small."""
+    return thin(rows, count, 1.2 * size + 64, seed).orderBy(_draw(seed), "id").limit(size)
 
 
-def _draw(seed: int):
+def _draw(seed: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(_DRAWS))

@@ -147,7 +147,8 @@ def _fit(clicks: DataFrame, questions: Staged, courses: Staged) -> list[np.ndarr
     """Least-squares weights under which an opened course outscores others by one: per fold, then for all clicks."""
     if not courses.rows:
         return [PLAIN_COSINE] * (FOLDS + 1)
-    contrast = clicks.sparkSession.sparkContext.broadcast(blocks.to_block(sample(courses, CONTRAST_COURSES).toArrow()))
+    drawn = sample(courses.frame, courses.rows, CONTRAST_COURSES).toArrow()
+    contrast = clicks.sparkSession.sparkContext.broadcast(blocks.to_block(drawn))
 
     def normal_equations(block: Block) -> np.ndarray:
         others, totals = contrast.value, np.zeros((FOLDS, len(SIGNALS) + 1, len(SIGNALS)))

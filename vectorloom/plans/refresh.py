@@ -1,18 +1,18 @@
 """The refresh: embed an entity's pending rows, store their vectors, and clear their flags."""
 
 import logging
-from dataclasses import dataclass, field
-from itertools import pairwise
+from collections.abc import Iterator
+from itertools import chain, islice, pairwise
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from vectorloom.encoders import Encoder
 from vectorloom.entities import Entity
 from vectorloom.operators import embedding
 from vectorloom.operators.flags import pending
+from vectorloom.operators.sampling import sample
 from vectorloom.operators.staging import Staged
 from vectorloom.plans.texts import with_texts
 from vectorloom.sources.store import Store
@@ -22,38 +22,75 @@ log = logging.getLogger(__name__)
 # Every save looks over the tables' files, so beyond this many a run makes its instalments larger instead.
 MAX_INSTALMENTS = 100
 
+SAMPLED_KEYS_PER_RANGE = 200
 
-@dataclass
-class Progress:
-    """What a refresh has done so far. `stored` holds the keys of the vectors of each save."""
 
-    entity: Entity
-    found: int = 0
-    processed: int = 0
-    failed: int = 0
-    stored: list[DataFrame] = field(default_factory=list, repr=False)
-    error: Exception | None = None
+class Refresh:
+    """One refresh of one entity, and how far it has got, which can be read even after it has raised.
 
+    `found` counts the pending rows, `processed` those whose vector is stored, and `failed` those that could not be
+    encoded. `stored` holds the keys of the vectors of each save.
+    """
 
-def refresh(store: Store, entity: Entity, progress: Progress | None = None) -> Progress:
+    def __init__(self, store: Store, entity: Entity):
+        self.store = store
+        self.entity = entity
+        self.found = self.processed = self.failed = 0
+        self.stored: list[DataFrame] = []
+        self._instalments = self._encode_instalments()
+
+    def get_ahead(self) -> None:
+        """Encode the first instalment now. That changes no table, so it can overlap with other work."""
+        self._instalments = chain(list(islice(self._instalments, 1)), self._instalments)
+
+    def finish(self) -> None:
+        """Encode and save one instalment after another."""
+        for encoded in self._instalments:
+            self.save(encoded)
+        log.info("%s: found %d, processed %d, failed %d", self.entity.name, self.found, self.processed, self.failed)
+
+    def save(self, encoded: Staged) -> None:
+        """Store the vectors in the encoder's output, and log its failures."""
+        encoded = encoded.view(lambda rows: rows.withColumnRenamed(self.entity.key, self.entity.vector_key))
+        if count := encoded.rows - encoded.metrics["failed"]:
+            vectors, _ = embedding.split_failures(encoded.frame)
+            self.store.save(self.entity, vectors.withColumn("created_at", F.lit(self.store.settings.now())), count)
+            self.processed += count
+            self.stored.append(vectors.select(self.entity.vector_key))
+        self.failed += log_failed_rows(self.store, self.entity, encoded)
+
+    def _encode_instalments(self) -> Iterator[Staged]:
+        store, entity = self.store, self.entity
+        encoder = store.encoder_for(entity)
+        waiting = pending(store.source_as_stored(entity.table))
+        self.found = waiting.count()
+        parts = min(ceil(self.found / store.settings.rows_per_save), MAX_INSTALMENTS)
+        for key_range in _key_ranges(waiting, entity.key, self.found, parts):
+            texts = with_texts(store, entity, waiting.where(key_range)).select(entity.key, "fingerprint", "text")
+            yield embedding.stage_encoded(encode_rows(store, entity, texts, encoder, ceil(self.found / parts)))
+
+
+def refresh(store: Store, entity: Entity) -> Refresh:
     """Bring the vectors of the entity's pending rows up to date. With nothing pending, nothing is written.
 
     A row that cannot be encoded keeps its flag and its old vector, and goes to the store's failure log. Work is
-    saved in instalments of about `rows_per_save` rows, so after a stop the next refresh does only the rest. A
-    caller that passes `progress` learns how far a refresh got even if it raises.
+    saved in instalments of about `rows_per_save` rows, so after a stop the next refresh does only the rest.
+    """
+    work = Refresh(store, entity)
+    work.finish()
+    return work
+
+
+def refresh_distinct_texts(store: Store, entity: Entity) -> DataFrame:
+    """Refresh in one instalment, and show what the encoder saw.
+
+    Returns each distinct pending `text` with the `count` of its rows, their `first_key` and its `embedding`.
     """
-    progress = progress or Progress(entity)
-    encoder = store.encoder_for(entity)
     waiting = pending(store.source_as_stored(entity.table))
-    progress.found = waiting.count()
-    wanted = min(ceil(progress.found / store.settings.rows_per_save), MAX_INSTALMENTS)
-    instalments = _key_ranges(waiting, entity.key, wanted)
-    for instalment in instalments:
-        texts = with_texts(store, entity, waiting.where(instalment)).select(entity.key, "fingerprint", "text")
-        encoded = encode_rows(store, entity, texts, encoder, ceil(progress.found / len(instalments)))
-        save_encoded(store, encoded, progress)
-    log.info("%s: found %d, processed %d, failed %d", entity.name, progress.found, progress.processed, progress.failed)
-    return progress
+    texts = with_texts(store, entity, waiting).select(entity.key, "fingerprint", "text")
+    encoded, distinct = embedding.embed_distinct(texts, entity.key, store.encoder_for(entity), store.settings.policy)
+    Refresh(store, entity).save(embedding.stage_encoded(encoded))
+    return distinct.select("text", "count", "first_key", "embedding")
 
 
 def encode_rows(store: Store, entity: Entity, texts: DataFrame, encoder: Encoder, count: int | None) -> DataFrame:
@@ -63,18 +100,6 @@ def encode_rows(store: Store, entity: Entity, texts: DataFrame, encoder: Encoder
     return embedding.embed(embedding.for_encoding(texts, entity.key, count), encoder, store.settings.policy)
 
 
-def save_encoded(store: Store, encoded: DataFrame, progress: Progress) -> None:
-    """Run the encoder once, then store its vectors and log its failures."""
-    entity = progress.entity
-    result = embedding.stage_encoded(encoded.withColumnRenamed(entity.key, entity.vector_key))
-    if stored := result.rows - result.metrics["failed"]:
-        vectors, _ = embedding.split_failures(result.frame)
-        store.save(entity, vectors.withColumn("created_at", F.lit(store.settings.now())), stored)
-        progress.processed += stored
-        progress.stored.append(vectors.select(entity.vector_key))
-    progress.failed += log_failed_rows(store, entity, result)
-
-
 def log_failed_rows(store: Store, entity: Entity, encoded: Staged) -> int:
     """Write the rows that got no vector to the failure log, and count them."""
     if failed := encoded.metrics["failed"]:
@@ -84,24 +109,12 @@ def log_failed_rows(store: Store, entity: Entity, encoded: Staged) -> int:
     return failed
 
 
-def refresh_distinct_texts(store: Store, entity: Entity) -> DataFrame:
-    """Refresh in one instalment, and show what the encoder saw.
-
-    Returns each distinct pending `text` with the `count` of its rows, their `first_key` and its `embedding`.
-    """
-    waiting = pending(store.source_as_stored(entity.table))
-    texts = with_texts(store, entity, waiting).select(entity.key, "fingerprint", "text")
-    encoded, distinct = embedding.embed_distinct(texts, entity.key, store.encoder_for(entity), store.settings.policy)
-    save_encoded(store, encoded, Progress(entity))
-    return distinct.select("text", "count", "first_key", "embedding")
-
-
-def _key_ranges(rows: DataFrame, key: str, count: int) -> list[Column]:
-    """Up to `count` conditions that divide the rows about evenly. Scans can skip data by those on a numeric key."""
-    if count <= 1:
-        return [F.lit(True)] * count
-    position = F.col(key) if isinstance(rows.schema[key].dataType, NumericType) else F.xxhash64(key)
-    shares = [part / count for part in range(1, count)]
-    cuts = sorted(set(rows.agg(F.percentile_approx(position, shares, max(10_000, 20 * count))).first()[0]))
-    between = [(position > low) & (position <= high) for low, high in pairwise(cuts)]
-    return [position <= cuts[0], *between, position > cuts[-1]]
+def _key_ranges(rows: DataFrame, key: str, count: int, parts: int) -> list[Column]:
+    """`parts` ranges of the key that divide `count` rows about evenly, and by which scans can skip data."""
+    if parts <= 1:
+        return [F.lit(True)] * parts
+    drawn = sample(rows.select(F.col(key).alias("id")), count, parts * SAMPLED_KEYS_PER_RANGE)
+    keys = [row.id for row in drawn.orderBy("id").collect()]
+    cuts, position = [keys[len(keys) * part // parts] for part in range(1, parts)], F.col(key)
+    between = [(position >= low) & (position < high) for low, high in pairwise(cuts)]
+    return [position < cuts[0], *between, position >= cuts[-1]]

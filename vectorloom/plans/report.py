@@ -72,9 +72,9 @@ def _like_a_seed(store: Store, entity: Entity) -> list[tuple]:
     seed = search.find_seed(store, entity)
     if seed is None:
         return []
-    own = search.entity_rows(store, entity, preview(entity.title, SEED_PREVIEW)).where(F.col("id") == seed.id).first()
+    shown = local_frame(store.spark, [(seed[entity.title],)], "text string").select(preview("text", SEED_PREVIEW))
     hits = _listed(entity, search.by_seed(store, entity, seed), preview(entity.title, HIT_PREVIEW))
-    return [("seed", 0, *own, None, None), *hits]
+    return [("seed", 0, seed.id, shown.first()[0], None, None), *hits]
 
 
 def _by_phrase(store: Store, entity: Entity, phrase: str) -> list[tuple]:

@@ -1,8 +1,9 @@
 """The entry point: refresh the chosen entities, after a rebuild if asked, and check the result by searching."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from vectorloom.functions.vectors import checksum
 from vectorloom.operators.flags import pending
 from vectorloom.operators.joins import matching, union_all
-from vectorloom.plans.refresh import Progress, refresh
+from vectorloom.plans.refresh import Refresh
 from vectorloom.plans.report import Report, search_report
 from vectorloom.session import concurrently, local_frame
 from vectorloom.sources.store import Store
@@ -20,22 +21,22 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class RunResult:
-    """The progress of every entity, chosen or not, and the search report if one was made."""
+    """Every entity's refresh, chosen or not, the errors by entity name, and the search report if one was made."""
 
-    entities: list[Progress]
+    refreshes: list[Refresh]
+    errors: dict[str, Exception]
     report: Report | None
 
     @property
     def processed(self) -> int:
-        return sum(progress.processed for progress in self.entities)
+        return sum(work.processed for work in self.refreshes)
 
 
 class RunFailed(RuntimeError):
     """Some entities could not be refreshed. The others were, and `result` tells about all of them."""
 
     def __init__(self, result: RunResult):
-        failures = [f"{progress.entity.name}: {progress.error}" for progress in result.entities if progress.error]
-        super().__init__("; ".join(failures))
+        super().__init__("; ".join(f"{name}: {error}" for name, error in result.errors.items()))
         self.result = result
 
 
@@ -53,20 +54,14 @@ def run(store: Store, only: Collection[str] = (), rebuild: bool = False, report_
     if rebuild:
         schedule_rebuild(store)
 
-    progresses = [Progress(entity) for entity in entities]
-    for progress in progresses:
-        if not report_only and (not only or progress.entity.name in only):
-            try:
-                refresh(store, progress.entity, progress)
-            except Exception as error:
-                log.error("%s could not be refreshed: %s", progress.entity.name, error)
-                progress.error = error
-
-    worth_checking = report_only or any(progress.processed for progress in progresses)
-    result = RunResult(progresses, search_report(store) if worth_checking else None)
+    refreshes = [Refresh(store, entity) for entity in entities]
+    chosen = [work for work in refreshes if not only or work.entity.name in only]
+    errors = {} if report_only else _finish_all(store, chosen)
+    worth_checking = report_only or any(work.processed for work in chosen)
+    result = RunResult(refreshes, errors, search_report(store) if worth_checking else None)
     log.info("processed %d rows in all", result.processed)
-    if error := next((progress.error for progress in progresses if progress.error), None):
-        raise RunFailed(result) from error
+    if errors:
+        raise RunFailed(result) from next(iter(errors.values()))
     return result
 
 
@@ -75,39 +70,65 @@ def schedule_rebuild(store: Store) -> None:
     concurrently(store.spark, store.mark_all_pending, store.settings.entities)
 
 
+def _finish_all(store: Store, refreshes: list[Refresh]) -> dict[str, Exception]:
+    """Let all start encoding at once, then write in order. One that fails does not stop the others."""
+    errors = {}
+
+    def attempt(step: Callable[[Refresh], None], work: Refresh) -> None:
+        try:
+            step(work)
+        except Exception as error:
+            log.error("%s could not be refreshed: %s", work.entity.name, error)
+            errors[work.entity.name] = error
+
+    concurrently(store.spark, partial(attempt, Refresh.get_ahead), refreshes)
+    for work in refreshes:
+        if work.entity.name not in errors:
+            attempt(Refresh.finish, work)
+    return errors
+
+
 def summarise(store: Store, result: RunResult) -> DataFrame:
     """One row per entity: what the run counted, beside what the tables hold now.
 
     `vectors` and `pending` count rows, and `checksum` covers the vectors that this run stored. `pending` is null
-    for an entity that failed, whose source may be unreadable.
+    for an entity whose `status` is 'failed', as its source may be unreadable.
     """
-    counted = [
-        (item.entity.name, item.found, item.processed, item.error and str(item.error)) for item in result.entities
-    ]
-    counts = local_frame(store.spark, counted, "entity string, found bigint, processed bigint, error string")
-    facts = union_all(fact for progress in result.entities for fact in _facts(store, progress))
+    errors = {name: str(error) for name, error in result.errors.items()}
+    counts = local_frame(
+        store.spark,
+        [(work.entity.name, work.found, work.processed, errors.get(work.entity.name)) for work in result.refreshes],
+        "entity string, found bigint, processed bigint, error string",
+    )
+    facts = union_all(fact for work in result.refreshes for fact in _facts(store, work, work.entity.name in errors))
     measured = facts.groupBy("entity").agg(
-        F.count_if(F.col("kind") == "vector").alias("vectors"),
-        F.count_if(F.col("kind") == "pending").alias("pending"),
-        F.sum("checksum").alias("checksum"),
+        F.expr("count_if(kind = 'vector') AS vectors"),
+        F.expr("count_if(kind = 'pending') AS pending"),
+        F.expr("sum(checksum) AS checksum"),
+    )
+    return counts.join(measured, "entity", "left").selectExpr(
+        "entity",
+        "IF(error IS NULL, 'ok', 'failed') AS status",
+        "found",
+        "processed",
+        "coalesce(vectors, 0) AS vectors",
+        "IF(error IS NULL, coalesce(pending, 0), NULL) AS pending",
+        "coalesce(checksum, 0) AS checksum",
+        "error",
     )
-    summary = counts.join(measured, "entity", "left").fillna(0, ["vectors", "pending", "checksum"])
-    ok = F.isnull("error")
-    status = F.when(ok, "ok").otherwise("failed")
-    return summary.withColumns({"status": status, "pending": F.when(ok, F.col("pending"))})
 
 
-def _facts(store: Store, progress: Progress) -> list[DataFrame]:
+def _facts(store: Store, work: Refresh, failed: bool) -> list[DataFrame]:
     """A row for each vector, each pending source row, and each vector that the run stored."""
-    entity, vectors = progress.entity, store.vectors(progress.entity)
+    entity, vectors = work.entity, store.vectors(work.entity)
 
     def fact(rows: DataFrame, kind: str, value: Column) -> DataFrame:
         return rows.select(F.lit(entity.name), F.lit(kind), value).toDF("entity", "kind", "checksum")
 
     facts = [fact(vectors, "vector", F.lit(0.0))]
-    if not progress.error:
+    if not failed:
         facts.append(fact(pending(store.source(entity.table)), "pending", F.lit(0.0)))
-    if progress.stored:
-        stored = matching(vectors, union_all(progress.stored), progress.processed)
+    if work.stored:
+        stored = matching(vectors, union_all(work.stored), work.processed)
         facts.append(fact(stored, "stored", checksum("embedding", store.vector_space(entity).dimension)))
     return facts

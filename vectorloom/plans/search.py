@@ -39,19 +39,16 @@ def stored_vectors(store: Store, entity: Entity) -> DataFrame:
     return store.vectors(entity).select(F.col(entity.vector_key).alias("id"), "embedding")
 
 
-def usable_vectors(store: Store, entity: Entity) -> DataFrame:
-    return stored_vectors(store, entity).where(is_usable("embedding", store.vector_space(entity).dimension))
-
-
 def searchable(store: Store, entity: Entity, *columns: Column | str) -> DataFrame:
     """The usable `(id, embedding)` rows whose source row exists, with other `columns` of that row."""
-    vectors, rows = usable_vectors(store, entity), entity_rows(store, entity, *columns)
+    stored, rows = stored_vectors(store, entity), entity_rows(store, entity, *columns)
+    vectors = stored.where(is_usable("embedding", store.vector_space(entity).dimension))
     if columns:
         return vectors.join(rows, "id")
     if looks_small(vectors):
         return vectors.join(rows, "id", "left_semi")
     # The keys of a large source cannot be broadcast, but those of its orphans usually can.
-    orphans = stage(stored_vectors(store, entity).select("id").join(rows, "id", "left_anti"))
+    orphans = stage(stored.select("id").join(rows, "id", "left_anti"))
     return vectors.join(orphans.join_side, "id", "left_anti")
 
 
@@ -104,16 +101,21 @@ def by_seed(store: Store, entity: Entity, seed: Row | None, k: int = HITS) -> Da
 
 
 def find_seed(store: Store, entity: Entity, key=None) -> Row | None:
-    """The `id` and `embedding` of the row `key` if it is searchable, or by default of the lowest one that is."""
-    rows = entity_rows(store, entity)
-    candidates = usable_vectors(store, entity).join(rows, "id", "left_semi")
+    """The row `key` if it is searchable, or by default the lowest that is: `id`, `embedding` and shown columns."""
+    vectors, rows = stored_vectors(store, entity), entity_rows(store, entity, *entity.shown)
+    usable = is_usable("embedding", store.vector_space(entity).dimension)
+
+    def first_among(keys: Column) -> Row | None:
+        return vectors.where(keys & usable).join(rows, "id").orderBy("id").first()
+
     if key is not None:
-        return candidates.where(F.col("id") == key).first()
+        return first_among(F.col("id") == key)
     # Reading keys is cheap, and a filter on them lets the scan skip nearly all vectors.
-    lowest = stored_vectors(store, entity).select("id").join(rows, "id", "left_semi").orderBy("id").take(SEED_TRIES)
-    seed = candidates.where(F.col("id") <= lowest[-1].id).orderBy("id").first() if lowest else None
+    lowest = vectors.select("id").join(rows, "id", "left_semi").orderBy("id").take(SEED_TRIES)
+    seed = first_among(F.col("id") <= lowest[-1].id) if lowest else None
     if seed is None and len(lowest) == SEED_TRIES:
-        return candidates.where(F.col("id") == candidates.agg(F.min("id")).first()[0]).first()
+        key = vectors.where(usable).join(rows, "id", "left_semi").agg(F.min("id")).first()[0]
+        return first_among(F.col("id") == key)
     return seed
 
 

@@ -24,6 +24,8 @@ RECOMMENDED_CONFIG = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The default of 4,096 rows makes buffers of tens of megabytes for vectors, and scans twice as slow.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
+    # A run compiles more than the default 100 classes, and each instalment or batch needs them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line of every expression takes longer than running a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
