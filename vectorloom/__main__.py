@@ -1,4 +1,4 @@
-"""The command line: ``python -m vectorloom``, or this file through ``spark-submit``."""
+"""The command line, ``python -m vectorloom``."""
 
 import argparse
 import logging
