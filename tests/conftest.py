@@ -7,8 +7,8 @@ import pytest
 pytest.register_assert_rewrite("tests.comparison")
 
 from tests import datasets
-from tests.doubles import ToyEncoder
-from vectorloom import EncodingPolicy, Files, Settings, limits
+from tests.doubles import AS_IF_HUGE, ToyEncoder
+from vectorloom import EncodingPolicy, Files, Settings
 from vectorloom.session import build_session
 from vectorloom.sources.connect import open_store
 
@@ -82,14 +82,7 @@ def configure(spark):
 @pytest.fixture
 def as_if_huge(configure):
     """Makes small tables take the plans meant for huge ones: no broadcasts, split keys, tiles and change sets."""
-    configure({
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        limits.BROADCAST_BYTES.key: -1,
-        limits.BLOCK_ROWS.key: 16,
-        limits.ROWS_PER_KEY.key: 5,
-        limits.EDGES_PER_GROUP.key: 12,
-        limits.SMALL_TABLE_BYTES.key: 0,
-    })
+    configure(AS_IF_HUGE)
 
 
 @pytest.fixture(params=["small", "huge"])

@@ -1,4 +1,4 @@
-"""Stand-in encoders."""
+"""Stand-ins for real encoders and for huge tables."""
 
 import sys
 import uuid
@@ -7,11 +7,21 @@ from pathlib import Path
 
 from pyspark import cloudpickle
 
-from vectorloom import Encoder
+from vectorloom import Encoder, limits
 
 # The workers get only the library, so these classes travel with their code.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Session options under which a few dozen rows count as too many to broadcast, rewrite or give to one task.
+AS_IF_HUGE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    limits.BROADCAST_BYTES.key: -1,
+    limits.BLOCK_ROWS.key: 16,
+    limits.ROWS_PER_KEY.key: 5,
+    limits.EDGES_PER_GROUP.key: 12,
+    limits.SMALL_TABLE_BYTES.key: 0,
+}
+
 
 def toy_vector(text):
     return [float(len(text)), float(text.count(" ")), 1.0]

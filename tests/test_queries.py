@@ -1,8 +1,11 @@
 """Every ready-made query with an exact result, against the SQL beside it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_same_rows, run_sql
+from tests.doubles import AS_IF_HUGE
 from vectorloom.queries import feedback, maintenance, refreshes, related, requests, runs, searches, texts, transfer
 
 STATED_IN_SQL = {
@@ -57,14 +60,27 @@ STATED_IN_SQL = {
     transfer.merge_imported_vectors: transfer.VECTORS_AFTER_IMPORTS_SQL,
 }
 
-each_query = pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
 
+@pytest.fixture(scope="module")
+def results(request, spark, sample_dir, awkward_dir):
+    """The coming rows and the folder of each selected case. Small jobs leave most cores idle, so a few run at once."""
+    huge = spark.newSession()
+    for option, value in AS_IF_HUGE.items():
+        huge.conf.set(option, value)
+    setups = {"sample": (spark, sample_dir), "awkward_as_if_huge": (huge, awkward_dir)}
+
+    def compute(query, tables):
+        session, data_dir = setups[tables]
+        return query(session, data_dir).toArrow(), data_dir
 
-@each_query
-def test_matches_sql_on_sample_tables(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), STATED_IN_SQL[query], sample_dir)
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["query"], case["tables"]): pool.submit(compute, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_matches_sql_on_awkward_tables_with_large_scale_plans(spark, awkward_dir, as_if_huge, query):
-    assert_matches_sql(query(spark, awkward_dir), STATED_IN_SQL[query], awkward_dir)
+@pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("tables", ["sample", "awkward_as_if_huge"])
+def test_the_result_is_what_the_sql_states(results, query, tables):
+    rows, data_dir = results[query, tables].result()
+    assert_same_rows(rows, run_sql(STATED_IN_SQL[query], data_dir))

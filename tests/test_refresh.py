@@ -1,12 +1,13 @@
 from dataclasses import replace
 from datetime import timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.datasets import CAMPUS, NOW, SCHEMAS, arrow_table, by_key, rows_of
+from tests.datasets import CAMPUS, NOW, SCHEMAS, THEN, arrow_table, by_key, rows_of
 from tests.doubles import ToyEncoder, toy_vector
 from vectorloom import COMMENTS, COURSES, INSTRUCTORS, RATINGS, Entity, HashingEncoder
 from vectorloom.operators.flags import FLAG
@@ -161,6 +162,18 @@ def test_a_missing_flag_is_added_and_unknown_columns_survive(make_store):
     assert rows_of(store.source_as_stored("instructors")) == [(None, "Bo", 2, False), ("B12", "Ada", 1, False)]
 
 
+def test_other_widths_of_numbers_and_times_without_a_zone_are_accepted(make_store):
+    ratings = {"id": pa.array([1], pa.int32()), "question_text": ["Q"], "category": ["C"]}
+    stored = {"rating_id": [2], "embedding": pa.array([[1, 2, 3]], pa.list_(pa.float32()))}
+    store = make_store({
+        RATINGS.table: pa.table(ratings | {"course_mean": [Decimal("4.70")]}),
+        RATINGS.vector_table: pa.table(stored | {"created_at": [THEN.replace(tzinfo=None)]}),
+    })
+    refresh(store, RATINGS)
+    fresh = toy_vector("Question: Q. Category: C. Score: 4.70/5.0")
+    assert rows_of(store.vectors(RATINGS)) == [(1, fresh, NOW), (2, [1, 2, 3], THEN)]
+
+
 def test_a_missing_field_is_an_error_and_not_the_word_none(make_store):
     comments = arrow_table(CAMPUS[COMMENTS.table], SCHEMAS[COMMENTS.table]).drop_columns("comment_text")
     with pytest.raises(AnalysisException, match="comment_text"):

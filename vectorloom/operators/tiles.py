@@ -102,15 +102,15 @@ def compare_in_tiles(
         queries = queries.withColumn(within, F.explode(within))
     identity = [field.name for field in queries.schema if not isinstance(field.dataType, ArrayType)]
 
-    spark, group = queries.sparkSession, _group(within)
-    sides = queries.select(group, F.lit(True).alias("asks")).union(candidates.select(group, F.lit(False)))
+    spark, group = queries.sparkSession, [within] if within else []
+    sides = queries.select(*group, F.lit(True).alias("asks")).union(candidates.select(*group, F.lit(False)))
     asked, offered = F.count_if("asks"), F.count_if(~F.col("asks"))
     rows, columns = _block_count(spark, asked), _block_count(spark, offered)
-    grid = _Grid(sides, rows, columns, shuffled=asked * columns + offered * rows)
+    grid = _Grid(sides, within, rows, columns, shuffled=asked * columns + offered * rows)
 
     number = F.expr("_row * _columns + _column")
-    left = grid.attach(queries, group).withColumns({"_row": _own("_rows", *identity), "_column": _each("_columns")})
-    right = grid.attach(candidates, group).withColumns({"_row": _each("_rows"), "_column": _own("_columns", "id")})
+    left = grid.attach(queries).withColumns({"_row": _own("_rows", *identity), "_column": _each("_columns")})
+    right = grid.attach(candidates).withColumns({"_row": _each("_rows"), "_column": _own("_columns", "id")})
     arrow_schema = to_arrow_schema(schema)
 
     def on_tile(first: pa.Table, second: pa.Table) -> pa.Table:
@@ -132,11 +132,11 @@ def compare_within(
 
     A kernel for which the direction does not matter can turn `both_ways` off, and halve the arithmetic too.
     """
-    vectors, group = staged(vectors).frame, _group(within)
+    vectors = staged(vectors).frame
     count = _block_count(vectors.sparkSession, F.count("*"))
-    grid = _Grid(vectors.select(group), count, count, shuffled=F.count("*") * count)
+    grid = _Grid(vectors, within, count, count, shuffled=F.count("*") * count)
     tiles = (
-        grid.attach(vectors, group)
+        grid.attach(vectors)
         .withColumns({"_own": _own("_rows", "id"), "_other": _each("_rows")})
         .withColumns({"_row": F.least("_own", "_other"), "_column": F.greatest("_own", "_other")})
     )
@@ -156,23 +156,30 @@ def compare_within(
 
 
 class _Grid:
-    """How many blocks each group has along the `_rows` and `_columns` of its tiles, from one count of the groups."""
+    """How many blocks each group has along the `_rows` and `_columns` of its tiles, from one count of the groups.
 
-    def __init__(self, members: DataFrame, rows: Column, columns: Column, shuffled: Column):
-        spark, totals = members.sparkSession, Observation()
-        shapes = members.groupBy("_group").agg(rows.alias("_rows"), columns.alias("_columns"), shuffled.alias("sent"))
-        shapes = shapes.observe(totals, F.sum("sent").alias("sent")).drop("sent")
+    `rows`, `columns` and `shuffled`, the number of rows sent to the tiles, are aggregates over a group's `members`.
+    """
+
+    def __init__(self, members: DataFrame, within: str | None, rows: Column, columns: Column, shuffled: Column):
+        self.within, totals = within, Observation()
+        shapes = members.groupBy(*filter(None, [within]))
+        shapes = shapes.agg(rows.alias("_rows"), columns.alias("_columns"), shuffled.alias("sent"))
+        shapes = shapes.observe(totals, *(F.sum(name).alias(name) for name in ("_rows", "_columns", "sent")))
         # Groups of one tile are left out, so at most one entry remains for every few thousand rows.
-        self.split = stage(shapes.where("_rows * _columns > 1"))
-        sent = totals.get["sent"] or 0
-        cores = min(spark.sparkContext.defaultParallelism, ceil(sent / MIN_TASK_ROWS))
+        self.split = stage(shapes.where("_rows * _columns > 1").drop("sent"))
+        self.totals = totals.get
+        sent = self.totals["sent"] or 0
+        cores = min(members.sparkSession.sparkContext.defaultParallelism, ceil(sent / MIN_TASK_ROWS))
         self.tasks = min(max(cores, sent // TASK_ROWS, 1), MAX_TASKS)
 
-    def attach(self, vectors: DataFrame, group: Column) -> DataFrame:
-        vectors = vectors.select("*", group)
-        if not self.split.rows:
-            return vectors.withColumns({"_rows": F.lit(1).cast("long"), "_columns": F.lit(1).cast("long")})
-        return vectors.join(self.split.join_side, "_group", "left").fillna(1, ["_rows", "_columns"])
+    def attach(self, vectors: DataFrame) -> DataFrame:
+        """Add each row's `_group`, and the `_rows` and `_columns` of that."""
+        if self.within is None:
+            shape = {name: F.lit(self.totals[name]) for name in ("_rows", "_columns")}
+            return vectors.withColumns(shape | {"_group": F.lit(0)})
+        shaped = vectors.join(self.split.join_side, self.within, "left").fillna(1, ["_rows", "_columns"])
+        return shaped.withColumn("_group", F.col(self.within))
 
     def deal(self, tiles: DataFrame, number: Column) -> DataFrame:
         """Send the tiles of a group to consecutive tasks, which spreads them more evenly than hashing would."""
@@ -180,10 +187,6 @@ class _Grid:
         return tiles.withColumn("_task", task).drop("_rows", "_columns", "_other").repartitionById(self.tasks, "_task")
 
 
-def _group(within: str | None) -> Column:
-    return (F.col(within) if within else F.lit(0)).alias("_group")
-
-
 def _block_count(spark: SparkSession, rows: Column) -> Column:
     size = limits.BLOCK_ROWS.of(spark)
     for_speed = F.least(F.ceil(rows * 2 * BLOCKS_FOR_SPEED / size), F.lit(BLOCKS_FOR_SPEED))

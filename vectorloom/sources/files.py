@@ -41,12 +41,11 @@ class DataFiles:
         found = self._reader(spark).load(self.path)
         if declared is None:
             return found
-        if self.format != "json":
-            schemas.check_types(self.path, found.schema, declared)
-            return found
-        # JSON carries no types and leaves out nulls, so it only tells which further columns there are.
-        further = [field for field in found.schema if field.name not in declared.names]
-        return self.read(spark, StructType(declared.fields + further))
+        if self.format == "json":
+            # JSON carries no types and leaves out nulls, so it only tells which further columns there are.
+            further = [field for field in found.schema if field.name not in declared.names]
+            return self.read(spark, StructType(declared.fields + further))
+        return self.read(spark, schemas.bind(self.path, found.schema, declared))
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         return spark.read.format(self.format).option("mode", "FAILFAST")

@@ -1,6 +1,6 @@
 """The declared columns of every table. Stored tables may have more, and those are kept."""
 
-from pyspark.sql.types import DataType, FractionalType, IntegralType, StructType
+from pyspark.sql.types import DataType, IntegralType, NumericType, StructType
 
 from vectorloom.entities import Entity
 from vectorloom.operators.flags import FLAG
@@ -47,25 +47,31 @@ def failures(entity: Entity) -> str:
     return f"{entity.vector_key} {entity.key_type}, attempts int, error string, failed_at timestamp"
 
 
-def check_types(table: str, found: StructType, declared: StructType) -> None:
-    """Raise if a declared column is stored as another kind of type. Numbers may differ in width."""
-    faults = [
-        f"{field.name} is {field.dataType.simpleString()}, not {declared[field.name].dataType.simpleString()}"
-        for field in found
-        if field.name in declared.names and _kind(field.dataType) != _kind(declared[field.name].dataType)
-    ]
+def bind(table: str, found: StructType, declared: StructType) -> StructType:
+    """The schema with which to read a stored table: its own columns, with their declared types where they have one.
+
+    Numbers keep their stored width, which decides how they print. A column of another kind of type is an error.
+    """
+    fields, faults = [], []
+    for stored in found:
+        wanted = declared[stored.name] if stored.name in declared.names else stored
+        if _kind(stored.dataType) != _kind(wanted.dataType):
+            faults.append(f"{stored.name} is {stored.dataType.simpleString()}, not {wanted.dataType.simpleString()}")
+        fields.append(stored if isinstance(stored.dataType, NumericType) else wanted)
     if faults:
         raise SchemaMismatch(f"{table}: {'; '.join(faults)}")
+    return StructType(fields)
 
 
 def check_columns(table: str, found: StructType, declared: StructType) -> None:
-    """As `check_types`, and raise too if a declared column other than the flag is missing."""
-    check_types(table, found, declared)
-    if missing := [name for name in declared.names if name not in (*found.names, FLAG)]:
+    """Raise unless the table has all declared columns, each with its kind of type. Only the flag may be missing."""
+    present = bind(table, found, declared).names
+    if missing := [name for name in declared.names if name not in (*present, FLAG)]:
         raise SchemaMismatch(f"{table} lacks {', '.join(missing)}")
 
 
 def _kind(data_type: DataType) -> str:
-    if isinstance(data_type, IntegralType):
-        return "integer"
-    return "fraction" if isinstance(data_type, FractionalType) else data_type.simpleString()
+    if isinstance(data_type, NumericType):
+        return "integer" if isinstance(data_type, IntegralType) else "fraction"
+    # Many tools write times without a zone. They are taken as UTC.
+    return data_type.simpleString().removesuffix("_ntz")
