@@ -22,7 +22,8 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session("local[*]", config)
+    # As on a cluster, a task that fails is run again.
+    session = build_session("local[*,2]", config)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -1,11 +1,12 @@
 """Stand-ins for real encoders and for huge tables."""
 
+import os
 import sys
 import uuid
 from dataclasses import dataclass
 from pathlib import Path
 
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 
 from vectorloom import Encoder, limits
 
@@ -48,6 +49,15 @@ class ToyEncoder(Encoder):
         return sorted(text for note in self.diary.glob("*") for text in note.read_text("utf-8").split("\0"))
 
 
+class DyingEncoder(ToyEncoder):
+    """Takes its whole worker down in the middle of every task's first attempt."""
+
+    def encode(self, texts):
+        if TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return super().encode(texts)
+
+
 class UnloadableEncoder(ToyEncoder):
     def load(self):
         raise OSError("no model files")

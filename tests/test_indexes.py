@@ -8,8 +8,8 @@ from tests.brute_force import directions, share_of_good_hits, vector_frame
 from tests.comparison import run_sql
 from tests.datasets import rows_of
 from vectorloom import COMMENTS
-from vectorloom.operators.cell_index import CellIndex, Cells, approximate_neighbours_among
-from vectorloom.operators.codes import CodeIndex
+from vectorloom.indexes.cells import CellIndex, Cells, approximate_neighbours_among
+from vectorloom.indexes.codes import CodeIndex
 from vectorloom.operators.neighbours import nearest
 from vectorloom.operators.staging import stage
 from vectorloom.plans.search import searchable
@@ -77,8 +77,7 @@ def test_recall_trades_against_work_on_vectors_without_structure(spark):
 
 def test_updates_add_to_an_index_without_rewriting_it_and_full_recall_is_exact(spark, tmp_path):
     matrix = np.random.default_rng(0).normal(size=(700, 6))
-    index = CellIndex(spark, str(tmp_path))
-    index.build(vector_frame(spark, matrix[:600]))
+    index = CellIndex.build(vector_frame(spark, matrix[:600]), str(tmp_path))
     matrix[:50] *= -1
     current = vector_frame(spark, matrix)
     index.update(current.where("id < 50 OR id >= 600"), spark.range(40, 60))
@@ -90,18 +89,27 @@ def test_updates_add_to_an_index_without_rewriting_it_and_full_recall_is_exact(s
     assert rows_of(found) == rows_of(nearest(queries, current, 3, ["asker"]))
 
 
+def test_a_build_that_stops_halfway_leaves_the_previous_index(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise OSError("stopped")
+
+    CellIndex.build(vector_frame(spark, np.eye(4)), str(tmp_path))
+    monkeypatch.setattr("vectorloom.indexes.cells.save_arrays", stop)
+    with pytest.raises(OSError, match="stopped"):
+        CellIndex.build(vector_frame(spark, np.eye(9)), str(tmp_path))
+    assert CellIndex(spark, str(tmp_path)).entries.read().count() == 4
+
+
 @pytest.mark.parametrize("rows", [0, 1, 3])
 def test_tiny_sets_give_as_many_hits_as_there_are(spark, tmp_path, rows):
     vectors = vector_frame(spark, np.ones((rows, 6)))
     queries = vectors.toDF("asker", "embedding")
-    cells, codes = CellIndex(spark, str(tmp_path)), CodeIndex(spark, str(tmp_path))
-    cells.build(vectors)
-    codes.build(vectors, 6)
+    cells = CellIndex.build(vectors, str(tmp_path / "cells"))
+    codes = CodeIndex.build(vectors, str(tmp_path / "codes"), 6)
     assert cells.search(queries, "asker", 3, own_id=True).count() == rows * (rows - 1)
     assert codes.search(queries, vectors, "asker", 3, own_id=True).count() == rows * (rows - 1)
 
 
 def test_codes_take_a_sixteenth_of_the_space(spark, tmp_path):
-    index = CodeIndex(spark, str(tmp_path))
-    index.build(vector_frame(spark, np.random.default_rng(0).normal(size=(5, 384))), 384)
+    index = CodeIndex.build(vector_frame(spark, np.random.default_rng(0).normal(size=(5, 384))), str(tmp_path), 384)
     assert rows_of(index.codes.read().select(F.length("code")).distinct()) == [(96,)]

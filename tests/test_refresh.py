@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests.datasets import CAMPUS, NOW, SCHEMAS, THEN, arrow_table, by_key, rows_of
-from tests.doubles import ToyEncoder, toy_vector
+from tests.doubles import DyingEncoder, ToyEncoder, toy_vector
 from vectorloom import COMMENTS, COURSES, INSTRUCTORS, RATINGS, Entity, HashingEncoder
 from vectorloom.operators.flags import FLAG
 from vectorloom.plans.changes import load_rows
@@ -104,6 +104,13 @@ def test_a_failed_row_keeps_its_vector_and_flag_and_is_tried_again(make_store, e
     assert rows_of(store.failures(COMMENTS)) == [(5, 3, "RuntimeError: cannot encode this", NOW)]
 
 
+def test_lost_workers_change_neither_the_result_nor_the_counts(make_store):
+    store = make_store(encoder=DyingEncoder())
+    progress = refresh(store, COMMENTS)
+    assert (progress.found, progress.processed, progress.failed) == (5, 5, 0)
+    assert rows_of(store.vectors(COMMENTS)) == expected_vectors(COMMENTS)
+
+
 def test_a_stop_between_vectors_and_flags_is_made_good_by_the_next_refresh(store):
     def stop(*_):
         raise Stopped

@@ -19,7 +19,7 @@ from vectorloom.operators.neighbours import nearest
 from vectorloom.operators.ranking import best_first, first_per_group
 from vectorloom.operators.staging import Staged, spread, stage
 from vectorloom.sources.files import FileTable
-from vectorloom.sources.models import load_arrays, save_arrays
+from vectorloom.sources.models import load_arrays, new_build_number, save_arrays
 
 # The four-level quantiser with the least squared error for a standard normal variable (Max, 1960).
 THRESHOLDS = np.array([-0.9816, 0.0, 0.9816])
@@ -60,20 +60,23 @@ class CodeIndex:
     """The codes of a set of vectors and their quantiser, stored in `folder`."""
 
     def __init__(self, spark: SparkSession, folder: str, key_type: str = "bigint"):
-        self.spark = spark
-        self.model_folder = f"{folder}/quantiser"
-        self.codes = FileTable(spark, f"{folder}/codes", ["id"], f"id {key_type}, code binary")
+        model = load_arrays(spark, f"{folder}/model")
+        self.codes = _code_table(spark, folder, int(model.pop("build")), key_type)
+        self.quantiser = Quantiser(**model)
 
-    def build(self, vectors: DataFrame, dimension: int) -> None:
-        """Store a code for each usable `(id, embedding)` row."""
+    @classmethod
+    def build(cls, vectors: DataFrame, folder: str, dimension: int) -> "CodeIndex":
+        """Store a code for each usable `(id, embedding)` row, in place of any codes that `folder` held."""
+        spark, key_type, build = vectors.sparkSession, dict(vectors.dtypes)["id"], new_build_number()
         saved = stage(spread(vectors.select("id", "embedding"), "id"))
-        quantiser = Quantiser.fit(saved, dimension)
+        quantiser, table = Quantiser.fit(saved, dimension), _code_table(spark, folder, build, key_type)
 
         def encode(block: Block) -> Block:
             return {"id": block["id"], "code": quantiser.encode(block["embedding"])}
 
-        self.codes.replace(blocks.map_blocks(saved.frame, encode, self.codes.schema))
-        save_arrays(self.spark, self.model_folder, asdict(quantiser))
+        table.replace(blocks.map_blocks(saved.frame, encode, table.schema))
+        save_arrays(spark, f"{folder}/model", asdict(quantiser) | {"build": build})
+        return cls(spark, folder, key_type)
 
     def search(
         self, queries: DataFrame, vectors: DataFrame, by: str, k: int, short_list: int = 40, own_id: bool = False
@@ -83,8 +86,7 @@ class CodeIndex:
         Queries are identified by the column `by`; with `own_id`, that is an id to leave out. Returns the columns
         of `nearest` and `code_bytes`.
         """
-        quantiser = Quantiser(**load_arrays(self.spark, self.model_folder))
-        queries = stage(queries.select(by, "embedding"))
+        quantiser, queries = self.quantiser, stage(queries.select(by, "embedding"))
         listed = nearest(
             queries,
             self.codes.read().withColumn("code_bytes", F.octet_length("code")),
@@ -99,3 +101,7 @@ class CodeIndex:
         similarity = similarity_between("asked", "embedding", len(quantiser.mean))
         scored = pairs.select(by, "id", similarity.alias("similarity"), "code_bytes")
         return first_per_group(scored, [by], best_first(), k).select(by, "rank", "id", "similarity", "code_bytes")
+
+
+def _code_table(spark: SparkSession, folder: str, build: int, key_type: str) -> FileTable:
+    return FileTable(spark, f"{folder}/codes-{build}", ["id"], f"id {key_type}, code binary")

@@ -5,7 +5,7 @@ a task multiplies the two matrices and its kernel keeps only a summary, such as
 group that holds a third of all rows just becomes more tiles, which are dealt out over the whole cluster.
 
 The arithmetic still grows with queries times candidates in each group, as it must for an exact answer in
-hundreds of dimensions. `cell_index` makes the groups small where an approximate answer will do.
+hundreds of dimensions. `indexes.cells` makes the groups small where an approximate answer will do.
 """
 
 from collections.abc import Callable, Iterator
@@ -34,6 +34,7 @@ BLOCKS_FOR_SPEED = 4
 # From this many queries on, comparing a candidate costs more than moving it to an idle core.
 QUERIES_WORTH_A_SHUFFLE = 2048
 
+# A task gets about TASK_ROWS rows of tiles, or down to MIN_TASK_ROWS if cores would otherwise be idle.
 MIN_TASK_ROWS = 512
 TASK_ROWS = 50_000
 MAX_TASKS = 200_000
@@ -98,8 +99,10 @@ def compare_in_tiles(
 ) -> DataFrame:
     """`compare` for two sides that are both too large to broadcast."""
     queries, candidates = staged(queries).frame, staged(candidates).frame
-    if within and isinstance(queries.schema[within].dataType, ArrayType):
-        queries = queries.withColumn(within, F.explode(within))
+    if within:
+        if isinstance(queries.schema[within].dataType, ArrayType):
+            queries = queries.withColumn(within, F.explode(within))
+        queries = queries.withColumn(within, F.col(within).cast(candidates.schema[within].dataType))
     identity = [field.name for field in queries.schema if not isinstance(field.dataType, ArrayType)]
 
     spark, group = queries.sparkSession, [within] if within else []

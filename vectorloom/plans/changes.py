@@ -57,7 +57,7 @@ def load_rows(store: TableStore, entity: Entity, rows: DataFrame) -> None:
     unchanged = [F.col(name).eqNullSafe(values[name]) for name in own_fields(entity) if name in values]
     values[FLAG] = F.when(reduce(and_, unchanged, F.isnotnull("_known")), F.col(FLAG)).otherwise(True)
     edited = loaded.frame.join(touched.withColumn("_known", F.lit(True)), key, "left").withColumns(values)
-    table.merge(edited.select(*current.columns, REMOVED), loaded.rows)
+    table.merge(edited.select(*dict.fromkeys(current.columns + carried), REMOVED), loaded.rows)
 
 
 def refresh_by_content(store: TableStore, entity: Entity) -> DataFrame:
