@@ -5,8 +5,7 @@ import re
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache, lru_cache
-from itertools import chain, islice
+from functools import cache
 
 import numpy as np
 
@@ -76,9 +75,9 @@ class HashingEncoder(Encoder):
         return f"hash-{self.dimension}"
 
     def encode(self, texts: Sequence[str]) -> np.ndarray:
-        words = [_utf8_words(text, self.max_words) for text in texts]
-        hashes = np.fromiter(map(_word_hash, chain.from_iterable(words)), np.int64)
-        row_starts = np.repeat(np.arange(len(texts)) * self.dimension, [len(found) for found in words])
+        packed = [_word_hashes(text, self.max_words) for text in texts]
+        hashes = np.frombuffer(b"".join(packed), ">u4").astype(np.int64)
+        row_starts = np.repeat(np.arange(len(texts)) * self.dimension, [len(found) // 4 for found in packed])
         signs = np.where(hashes < 2**31, 1.0, -1.0)
         counts = np.bincount(row_starts + hashes % self.dimension, signs, len(texts) * self.dimension)
         counts = counts.reshape(len(texts), self.dimension)
@@ -86,19 +85,34 @@ class HashingEncoder(Encoder):
         return (counts / np.maximum(lengths, 1.0)[:, None]).astype(np.float32)
 
 
-# Lower-cases ASCII letters and blanks everything but letters and digits.
-_ASCII_WORDS = bytes(ord(chr(code).lower() if code < 128 and chr(code).isalnum() else " ") for code in range(256))
+class _PieceHashes(dict):
+    """The first four bytes of the MD5 of each word in a piece of UTF-8 text. Short pieces are remembered."""
 
+    MAX_ENTRIES = 500_000
+    MAX_PIECE_BYTES = 64
 
-def _utf8_words(text: str, limit: int) -> list[bytes]:
-    if text.isascii():
-        return text.encode().translate(_ASCII_WORDS).split(None, limit)[:limit]
-    return [match.group().encode() for match in islice(WORD.finditer(text.lower()), limit)]
+    def __missing__(self, piece: bytes) -> bytes:
+        digests = (hashlib.md5(word.encode(), usedforsecurity=False) for word in WORD.findall(piece.decode()))
+        hashes = b"".join(digest.digest()[:4] for digest in digests)
+        if len(piece) <= self.MAX_PIECE_BYTES and len(self) < self.MAX_ENTRIES:
+            self[piece] = hashes
+        return hashes
 
 
-@lru_cache(maxsize=1 << 18)
-def _word_hash(word: bytes) -> int:
-    return int.from_bytes(hashlib.md5(word, usedforsecurity=False).digest()[:4], "big")
+_piece_hashes = _PieceHashes()
+
+# Turns every ASCII character but letters and digits into a space.
+_SEPARATORS = bytes(code if code > 127 or chr(code).isalnum() else ord(" ") for code in range(256))
+
+
+def _word_hashes(text: str, limit: int) -> bytes:
+    """Four bytes for each of the first `limit` words. Splitting at spaces is far faster than matching `WORD`."""
+    rest, found = text.lower().encode().translate(_SEPARATORS), b""
+    while rest and len(found) < 4 * limit:
+        pieces = rest.split(None, limit)
+        rest = pieces.pop() if len(pieces) > limit else b""
+        found += b"".join(map(_piece_hashes.__getitem__, pieces))
+    return found[: 4 * limit]
 
 
 def encoder_named(name: str, dimension: int = DEFAULT_DIMENSION) -> Encoder:

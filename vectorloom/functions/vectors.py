@@ -14,21 +14,16 @@ from pyspark.sql import functions as F
 from vectorloom.functions import matrices
 from vectorloom.session import ship_package
 
-INFINITY = float("inf")
 
+def is_finite(vector: str) -> Column:
+    """Whether the named column is free of NaN and infinities. A null element makes the answer null."""
+    return F.expr(f"forall(`{vector}`, x -> abs(x) < float('inf'))")
 
-def is_finite(vector: Column | str) -> Column:
-    """Whether a non-empty vector is free of NaN and infinities. Spark orders NaN above infinity."""
-    return (F.array_max(vector) < INFINITY) & (F.array_min(vector) > -INFINITY)
 
-
-def is_usable(vector: Column | str, dimension: int) -> Column:
-    """Never null. It avoids higher-order functions, which Spark would interpret rather than compile."""
-    # The logarithm is null at zero, so one comparison rejects zero, infinity and NaN.
-    has_direction = F.log(F.greatest(F.array_max(vector), -F.array_min(vector))) < INFINITY
-    # Looking for a value that is not there gives null instead of false exactly when an element is null.
-    complete = ~F.array_contains(vector, F.lit(INFINITY).cast("float"))
-    return F.coalesce((F.size(vector) == dimension) & has_direction & complete, F.lit(False))
+def is_usable(vector: str, dimension: int) -> Column:
+    """Whether the named column holds a usable vector. The answer is never null."""
+    has_direction = F.expr(f"size(`{vector}`) = {dimension} AND exists(`{vector}`, x -> x <> 0)")
+    return F.coalesce(has_direction & is_finite(vector), F.lit(False))
 
 
 def to_vector(numbers: Column, dimension: int) -> Column:

@@ -10,7 +10,10 @@ from vectorloom.operators import blocks, tiles
 from vectorloom.operators.blocks import Block
 from vectorloom.operators.copies import without_crowds
 from vectorloom.operators.joins import lookup
-from vectorloom.operators.staging import Staged, stage
+from vectorloom.operators.staging import Staged, deal, stage
+
+# Edges are so few bytes that Spark would give a task millions of them, in a great many small groups.
+TASK_EDGES = 50_000
 
 
 def similar_groups(vectors: DataFrame, threshold: float, within: str) -> DataFrame:
@@ -23,7 +26,8 @@ def similar_groups(vectors: DataFrame, threshold: float, within: str) -> DataFra
     def spanning_edges(first: Block, second: Block) -> Block:
         ids = first["id"] if first is second else np.concatenate([first["id"], second["id"]])
         nodes, positions = np.unique(ids, return_inverse=True)
-        left, right = matrices.unit(first["embedding"]), matrices.unit(second["embedding"])
+        left = matrices.unit(first["embedding"])
+        right = left if first is second else matrices.unit(second["embedding"])
         roots = _linked_sets(left, right, positions[: len(left)], positions[-len(right) :], threshold)
         return _edges(nodes, roots, within, first[within])
 
@@ -44,8 +48,9 @@ def _linked_sets(
     margin = matrices.single_precision_error(left.shape[1]) + 1 / matrices.SCORE_SCALE
     rough_right = right.astype(np.float32)
     for strip in matrices.strips(len(left)):
-        rough = left[strip].astype(np.float32) @ rough_right.T
-        news = (rough >= threshold - margin) & (roots[left_nodes[strip], None] != roots[right_nodes])
+        others = slice(strip.stop if left is right else None)
+        rough = left[strip].astype(np.float32) @ rough_right[others].T
+        news = (rough >= threshold - margin) & (roots[left_nodes[strip], None] != roots[right_nodes[others]])
         rows, columns = np.nonzero(news)
         linked = rough[rows, columns] > threshold + margin
         if not linked.all():
@@ -68,22 +73,23 @@ def connected_roots(edges: DataFrame, within: str) -> DataFrame:
     each, and the others by passes over the cluster.
     """
     edges, limit = stage(edges), limits.EDGES_PER_GROUP.of(edges.sparkSession)
+    tasks = 1 + edges.rows // TASK_EDGES
     if edges.rows <= limit:
-        return _solve_each_group(edges.frame, within)
+        return _solve_each_group(edges.frame, within, tasks)
     edges = stage(edges.frame.distinct()).frame
     large = stage(edges.groupBy(within).count().where(F.col("count") > limit).drop("count"))
-    small = _solve_each_group(edges.join(large.join_side, within, "left_anti"), within)
+    small = _solve_each_group(edges.join(large.join_side, within, "left_anti"), within, tasks)
     if not large.rows:
         return small
     return small.unionByName(_contract_to_stars(edges.join(large.join_side, within, "left_semi").select("id", "root")))
 
 
-def _solve_each_group(edges: DataFrame, within: str) -> DataFrame:
+def _solve_each_group(edges: DataFrame, within: str, tasks: int) -> DataFrame:
     def solve(group: Block) -> Block:
         nodes, ends = np.unique(np.concatenate([group["id"], group["root"]]), return_inverse=True)
         return _edges(nodes, matrices.unite(np.arange(len(nodes)), *np.split(ends, 2)), within, group[within])
 
-    arranged = edges.repartition(within).sortWithinPartitions(within)
+    arranged = deal(edges, min(tasks, tiles.MAX_TASKS), within).sortWithinPartitions(within)
     schema = edges.select("id", "root").schema
     return blocks.map_partitions(arranged, lambda partition: map(solve, blocks.runs(partition, [within])), schema)
 
