@@ -8,11 +8,11 @@ from tests.brute_force import directions, share_of_good_hits, vector_frame
 from tests.comparison import run_sql
 from tests.datasets import rows_of
 from vectorloom import COMMENTS
-from vectorloom.indexes.cells import CellIndex, Cells, approximate_neighbours_among
+from vectorloom.indexes.cells import DEFAULT_RECALL, CellIndex, Cells, approximate_neighbours_among
 from vectorloom.indexes.codes import CodeIndex
 from vectorloom.operators.neighbours import nearest
 from vectorloom.operators.staging import stage
-from vectorloom.plans.search import searchable
+from vectorloom.plans.views import searchable
 from vectorloom.queries import related, requests, sql_parts
 from vectorloom.queries.common import working_copy
 from vectorloom.queries.transfer import PARSED_IMPORTS_SQL
@@ -51,6 +51,16 @@ def test_an_updated_index_answers_from_the_current_vectors(spark, data_dir):
     assert_requests_answered(spark, data_dir, requests.index_update_after_imports(spark, data_dir), vectors)
 
 
+def test_the_recall_report_agrees_with_brute_force(spark, sample_dir):
+    low, default, full = rows_of(requests.index_recall_report(spark, sample_dir, [0.5, DEFAULT_RECALL, 1]))
+    assert full == pytest.approx((1, 1, 1)) and 0 < low[2] <= default[2] < 0.3
+
+    answers = requests.indexed_comment_search(spark, sample_dir)
+    hits = rows_of(answers.select("example_comment_id", "rank", "comment_id", "similarity"))
+    vectors = directions(searchable(working_copy(spark, sample_dir), COMMENTS))
+    assert default[1] == pytest.approx(share_of_good_hits(hits, vectors))
+
+
 def test_the_graph_has_nearly_the_exact_neighbours_of_every_comment(spark, data_dir):
     vectors = directions(searchable(working_copy(spark, data_dir), COMMENTS))
     hits = rows_of(related.approximate_neighbour_graph(spark, data_dir))

@@ -14,7 +14,7 @@ from vectorloom.functions.matrices import unit
 from vectorloom.operators import kmeans
 from vectorloom.operators.staging import stage
 from vectorloom.plans import course_ranking, predictions, topics
-from vectorloom.plans.search import searchable
+from vectorloom.plans.views import searchable
 from vectorloom.queries import feedback, requests
 from vectorloom.queries.common import working_copy
 

@@ -6,7 +6,18 @@ import pytest
 
 from tests.comparison import assert_same_rows, run_sql
 from tests.doubles import AS_IF_HUGE
-from vectorloom.queries import feedback, maintenance, refreshes, related, requests, runs, searches, texts, transfer
+from vectorloom.queries import (
+    drills,
+    feedback,
+    maintenance,
+    refreshes,
+    related,
+    requests,
+    runs,
+    searches,
+    texts,
+    transfer,
+)
 
 STATED_IN_SQL = {
     texts.comment_texts: texts.COMMENT_TEXTS_SQL,
@@ -58,6 +69,9 @@ STATED_IN_SQL = {
     maintenance.apply_comment_changes: maintenance.CHANGED_COMMENTS_SQL,
     transfer.parse_vector_text: transfer.PARSED_IMPORTS_SQL,
     transfer.merge_imported_vectors: transfer.VECTORS_AFTER_IMPORTS_SQL,
+    drills.refresh_with_failing_rows: drills.OUTCOMES_WITH_FAILING_ROWS_SQL,
+    drills.encode_with_retries: drills.ATTEMPTS_SQL,
+    drills.restart_between_writes: drills.RESTARTED_RATING_VECTORS_SQL,
 }
 
 

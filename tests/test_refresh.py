@@ -1,12 +1,14 @@
 from dataclasses import replace
 from datetime import timedelta
 from decimal import Decimal
+from math import ceil
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException
 
+from tests.comparison import run_sql
 from tests.datasets import CAMPUS, NOW, SCHEMAS, THEN, arrow_table, by_key, rows_of
 from tests.doubles import DyingEncoder, ToyEncoder, toy_vector
 from vectorloom import COMMENTS, COURSES, INSTRUCTORS, RATINGS, Entity, HashingEncoder
@@ -14,6 +16,8 @@ from vectorloom.operators.flags import FLAG
 from vectorloom.plans.changes import load_rows
 from vectorloom.plans.refresh import refresh
 from vectorloom.plans.texts import estimate_work, pending_texts
+from vectorloom.queries import sql_parts
+from vectorloom.queries.texts import estimate_encoding_work
 from vectorloom.session import local_frame
 from vectorloom.sources.connect import open_store
 from vectorloom.sources.store import IncompatibleEncoder
@@ -92,6 +96,15 @@ def test_work_is_estimated_from_the_pending_texts(make_store):
     assert estimates["instructors"] == (0, 0, 0, None, None)
 
 
+def test_the_estimates_are_close_on_the_sample_tables(spark, sample_dir):
+    for entity, count, total, distinct, median, p99 in estimate_encoding_work(spark, sample_dir).collect():
+        texts = run_sql(f"SELECT text FROM {sql_parts.pending_texts(entity)}", sample_dir)["text"].to_pylist()
+        lengths = sorted(map(len, texts))
+        assert (count, total) == (len(texts), sum(lengths))
+        assert distinct == pytest.approx(len(set(texts)), rel=0.03)
+        assert (median, p99) == tuple(lengths[ceil(share * count) - 1] for share in (0.5, 0.99))
+
+
 def test_a_failed_row_keeps_its_vector_and_flag_and_is_tried_again(make_store, either_plan):
     store = make_store(encoder=ToyEncoder("POISON"))
     progress = refresh(store, COMMENTS)

@@ -19,6 +19,7 @@ def at_nine_decimals(scores):
 
 
 def row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The dot product of each row with its counterpart. Unlike in a matrix product, equal rows give equal bits."""
     return np.einsum("ij,ij->i", left, right)
 
 
@@ -45,6 +46,7 @@ def usable_rows(column: pa.Array, dimension: int) -> tuple[np.ndarray, np.ndarra
 
 
 def strips(rows: int, size: int = STRIP_ROWS) -> Iterator[slice]:
+    """Consecutive slices of up to `size` that cover `rows`."""
     return (slice(start, min(start + size, rows)) for start in range(0, rows, size))
 
 

@@ -31,6 +31,8 @@ _LEVELS_OF_BYTE = LEVELS[(np.arange(256)[:, None] >> _SHIFTS) & 3]
 
 @dataclass(frozen=True)
 class Quantiser:
+    """The `mean` unit vector, and the `rotation` that is applied before each coordinate is cut to two bits."""
+
     mean: np.ndarray
     rotation: np.ndarray
 

@@ -21,6 +21,7 @@ FOLDS = 5
 
 
 def fold_of(key: str, deal: int = 0) -> Column:
+    """A row's fold. Another `deal` shuffles the rows among the folds anew."""
     return F.pmod(F.xxhash64(F.lit(deal), key), F.lit(FOLDS)).cast("int")
 
 

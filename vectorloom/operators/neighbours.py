@@ -16,6 +16,7 @@ from vectorloom.operators.staging import Staged
 
 
 def directions(block: Block) -> np.ndarray:
+    """The unit vectors of a block's `embedding`."""
     return matrices.unit(block["embedding"])
 
 

@@ -19,8 +19,8 @@ from vectorloom.operators.ranking import latest_per_key
 from vectorloom.operators.relations import own_fields
 from vectorloom.operators.staging import stage
 from vectorloom.plans.refresh import encode_rows
-from vectorloom.plans.search import searchable, stored_vectors
 from vectorloom.plans.texts import with_texts
+from vectorloom.plans.views import searchable, stored_vectors
 from vectorloom.sources import schemas
 from vectorloom.sources.store import Store, TableStore, VectorSpace
 
@@ -101,7 +101,7 @@ def vector_shift(store: Store, entity: Entity) -> DataFrame:
     rows = pending(store.source_as_stored(entity.table))
     rows = rows.join(stored_vectors(store, entity).select(F.col("id").alias(entity.key)), entity.key, "left_semi")
     texts = with_texts(store, entity, rows).select(entity.key, "text")
-    fresh = stage_complete(encode_rows(store, entity, texts, store.encoder_for(entity), None))
+    fresh = stage_complete(encode_rows(store, entity, texts, store.encoder_for(entity), rows.count()))
     both = searchable(store, entity).join(fresh.join_side.select(entity.key, "embedding").toDF("id", "fresh"), "id")
     return both.select("id", cosine_distance("embedding", "fresh").alias("distance"))
 

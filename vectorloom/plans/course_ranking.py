@@ -24,8 +24,9 @@ from vectorloom.operators.ranking import best_first, first_per_group
 from vectorloom.operators.sampling import sample
 from vectorloom.operators.staging import Staged, spread, stage
 from vectorloom.plans.requests import course_searches
-from vectorloom.plans.search import HITS, searchable
+from vectorloom.plans.search import HITS
 from vectorloom.plans.texts import with_texts
+from vectorloom.plans.views import searchable
 from vectorloom.sources.models import load_arrays, save_arrays
 from vectorloom.sources.store import Store
 

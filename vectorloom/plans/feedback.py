@@ -13,7 +13,8 @@ from vectorloom.operators.joins import lookup
 from vectorloom.operators.ranking import best_first, first_per_group
 from vectorloom.operators.staging import Staged, stage
 from vectorloom.operators.sums import centroids
-from vectorloom.plans.search import encode_phrases, entity_rows, phrase_scores, searchable, stored_vectors
+from vectorloom.plans.search import encode_phrases, phrase_scores
+from vectorloom.plans.views import entity_rows, searchable, stored_vectors
 from vectorloom.sources.store import Store
 
 # A mean of unit vectors that is shorter than this is rounding noise left by opposite vectors, not a direction.

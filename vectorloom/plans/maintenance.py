@@ -12,7 +12,7 @@ from vectorloom.operators.flags import FLAG, is_pending, mark_pending, pending
 from vectorloom.operators.joins import union_all
 from vectorloom.operators.merge import REMOVED
 from vectorloom.operators.staging import Staged, stage
-from vectorloom.plans.search import entity_rows, stored_vectors
+from vectorloom.plans.views import entity_rows, stored_vectors
 from vectorloom.session import as_struct, concurrently
 from vectorloom.sources import schemas
 from vectorloom.sources.store import Store, TableStore

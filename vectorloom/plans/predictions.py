@@ -13,7 +13,7 @@ from vectorloom.operators.blocks import Block
 from vectorloom.operators.linear_models import CrossFit
 from vectorloom.operators.staging import Staged, spread, stage
 from vectorloom.plans.feedback import comments_on_courses
-from vectorloom.plans.search import searchable
+from vectorloom.plans.views import searchable
 from vectorloom.session import local_frame
 from vectorloom.sources.models import load_arrays, save_arrays
 from vectorloom.sources.store import Store

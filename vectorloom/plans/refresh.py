@@ -88,12 +88,13 @@ def refresh_distinct_texts(store: Store, entity: Entity) -> DataFrame:
     """
     waiting = pending(store.source_as_stored(entity.table))
     texts = with_texts(store, entity, waiting).select(entity.key, "fingerprint", "text")
-    encoded, distinct = embedding.embed_distinct(texts, entity.key, store.encoder_for(entity), store.settings.policy)
+    encoder, policy = store.encoder_for(entity), store.settings.policy
+    encoded, distinct = embedding.embed_distinct(texts, entity.key, encoder, policy, waiting.count())
     Refresh(store, entity).save(embedding.stage_encoded(encoded))
     return distinct.select("text", "count", "first_key", "embedding")
 
 
-def encode_rows(store: Store, entity: Entity, texts: DataFrame, encoder: Encoder, count: int | None) -> DataFrame:
+def encode_rows(store: Store, entity: Entity, texts: DataFrame, encoder: Encoder, count: int) -> DataFrame:
     """Embed about `count` texts of the entity, each distinct one once if the entity is repetitive."""
     if entity.repetitive:
         return embedding.embed_distinct(texts, entity.key, encoder, store.settings.policy, count)[0]

@@ -1,7 +1,7 @@
 """Searching one entity with one query: a phrase, or the stored vector of an example row.
 
-Vectors are scored where they lie, so only keys and scores are ever shuffled. A vector is searchable as long as
-its source row exists, pending or not. Orphans are dropped before the limit, and take no place.
+Vectors are scored where they lie, so only keys and scores are ever shuffled. Orphans are dropped before the limit,
+and take no place.
 """
 
 from collections.abc import Sequence
@@ -14,10 +14,9 @@ from vectorloom.entities import Entity
 from vectorloom.functions.text import shared_word_count
 from vectorloom.functions.vectors import is_usable, reaches, similarity_to
 from vectorloom.operators.embedding import encode_texts
-from vectorloom.operators.flags import ensure_flag
 from vectorloom.operators.joins import broadcast_if_few, union_all
 from vectorloom.operators.ranking import top_k
-from vectorloom.operators.staging import looks_small, stage
+from vectorloom.plans.views import entity_rows, stored_vectors
 from vectorloom.sources.store import IncompatibleEncoder, Store
 
 HITS = 3
@@ -29,29 +28,6 @@ SEED_TRIES = 32
 FUSION_OFFSET = 60
 
 
-def entity_rows(store: Store, entity: Entity, *columns: Column | str) -> DataFrame:
-    """The entity's key as `id`, with other `columns` of its table."""
-    return ensure_flag(store.source(entity.table)).select(F.col(entity.key).alias("id"), *columns)
-
-
-def stored_vectors(store: Store, entity: Entity) -> DataFrame:
-    """All `(id, embedding)` rows of the entity's vector table."""
-    return store.vectors(entity).select(F.col(entity.vector_key).alias("id"), "embedding")
-
-
-def searchable(store: Store, entity: Entity, *columns: Column | str) -> DataFrame:
-    """The usable `(id, embedding)` rows whose source row exists, with other `columns` of that row."""
-    stored, rows = stored_vectors(store, entity), entity_rows(store, entity, *columns)
-    vectors = stored.where(is_usable("embedding", store.vector_space(entity).dimension))
-    if columns:
-        return vectors.join(rows, "id")
-    if looks_small(vectors):
-        return vectors.join(rows, "id", "left_semi")
-    # The keys of a large source cannot be broadcast, but those of its orphans usually can.
-    orphans = stage(stored.select("id").join(rows, "id", "left_anti"))
-    return vectors.join(orphans.join_side, "id", "left_anti")
-
-
 def encode_phrases(store: Store, entity: Entity, phrases: Sequence[str]) -> np.ndarray:
     """Vectors of a few phrases, with no template, for comparing with the entity's vectors."""
     encoder = store.encoder_for(entity)
@@ -68,6 +44,7 @@ def scores(store: Store, entity: Entity, query: Sequence[float]) -> DataFrame:
 
 
 def phrase_scores(store: Store, entity: Entity, phrase: str) -> DataFrame:
+    """`scores` for the vector of a phrase."""
     return scores(store, entity, encode_phrases(store, entity, [phrase])[0])
 
 
@@ -82,6 +59,7 @@ def by_vector(store: Store, entity: Entity, query: Sequence[float], k: int = HIT
 
 
 def by_phrase(store: Store, entity: Entity, phrase: str, k: int = HITS) -> DataFrame:
+    """The `k` rows that best match a phrase, as `by_vector` gives them."""
     return by_vector(store, entity, encode_phrases(store, entity, [phrase])[0], k)
 
 
@@ -94,6 +72,7 @@ def by_example(store: Store, entity: Entity, key=None, k: int = HITS) -> DataFra
 
 
 def by_seed(store: Store, entity: Entity, seed: Row | None, k: int = HITS) -> DataFrame:
+    """`by_example` for a row that `find_seed` has given."""
     if seed is None:
         seed, k = Row(id=None, embedding=np.zeros(store.vector_space(entity).dimension)), 0
     hits = by_vector(store, entity, seed.embedding, k, excluded=seed.id)

@@ -12,7 +12,7 @@ from vectorloom.operators import kmeans
 from vectorloom.operators.projection import Projection
 from vectorloom.operators.ranking import best_first, first_per_group
 from vectorloom.operators.staging import spread, stage
-from vectorloom.plans.search import entity_rows, searchable
+from vectorloom.plans.views import entity_rows, searchable
 from vectorloom.sources.models import load_arrays, save_arrays
 from vectorloom.sources.store import Store
 

@@ -11,7 +11,7 @@ from vectorloom.functions.vectors import is_finite
 from vectorloom.operators.joins import lookup, matching
 from vectorloom.operators.ranking import latest_per_key
 from vectorloom.operators.staging import Staged, spread, stage
-from vectorloom.plans.search import entity_rows
+from vectorloom.plans.views import entity_rows
 from vectorloom.sources import schemas
 from vectorloom.sources.store import Store, TableStore
 from vectorloom.sources.tables import Table

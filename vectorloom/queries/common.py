@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vectorloom.encoders import HashingEncoder
 from vectorloom.entities import Entity
 from vectorloom.operators.flags import FLAG
-from vectorloom.plans.search import entity_rows
+from vectorloom.plans.views import entity_rows
 from vectorloom.settings import Files, Settings
 from vectorloom.sources.files import FileStore
 from vectorloom.sources.folders import new_folder

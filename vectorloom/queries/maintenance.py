@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vectorloom.entities import COMMENTS
 from vectorloom.operators.flags import FLAG
 from vectorloom.plans import changes, maintenance
-from vectorloom.plans.search import entity_rows
+from vectorloom.plans.views import entity_rows
 from vectorloom.queries import sql_parts as sql
 from vectorloom.queries.common import working_copy
 

@@ -10,7 +10,7 @@ from vectorloom.operators.flags import FLAG, is_pending
 from vectorloom.operators.joins import union_all
 from vectorloom.plans.report import COURSE_PHRASE, INSTRUCTOR_PHRASE
 from vectorloom.plans.run import run, schedule_rebuild, summarise
-from vectorloom.plans.search import entity_rows
+from vectorloom.plans.views import entity_rows
 from vectorloom.queries import sql_parts as sql
 from vectorloom.queries.common import working_copy
 from vectorloom.queries.searches import hits_by_example_sql, hits_by_phrase_sql
@@ -23,6 +23,7 @@ def _counts(store: Store, **options) -> DataFrame:
 
 
 def run_counts_sql(chosen: Collection[str] = tuple(sql.TABLES), rebuild: bool = False) -> str:
+    """The counts after a run over the `chosen` entities."""
     waiting = "true" if rebuild else sql.PENDING
 
     def counts(entity: str, table: str, *_: str) -> str:

@@ -40,10 +40,12 @@ class SchemaMismatch(ValueError):
 
 
 def vectors(entity: Entity) -> str:
+    """The columns of an entity's vector table. `created_at` is the time of a vector's last write."""
     return f"{entity.vector_key} {entity.key_type}, embedding array<float>, created_at timestamp"
 
 
 def failures(entity: Entity) -> str:
+    """The columns of the log of an entity's rows that could not be encoded."""
     return f"{entity.vector_key} {entity.key_type}, attempts int, error string, failed_at timestamp"
 
 

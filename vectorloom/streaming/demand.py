@@ -10,6 +10,7 @@ from vectorloom.streaming.batches import Schedule
 
 
 def demand_table(store: TableStore) -> Table:
+    """The result of `hourly_demand` so far."""
     schema = "window_start timestamp, change_count bigint, deletes bigint, to_embed bigint, late bigint"
     return store.result_table("embedding_demand", ["window_start"], schema)
 

@@ -13,13 +13,15 @@ from vectorloom.operators.neighbours import nearest
 from vectorloom.operators.ranking import best_first, first_per_group
 from vectorloom.operators.staging import stage
 from vectorloom.plans.requests import answer_phrases, encoded_questions, entity_candidates
-from vectorloom.plans.search import HITS, entity_rows
+from vectorloom.plans.search import HITS
+from vectorloom.plans.views import entity_rows
 from vectorloom.sources.store import TableStore
 from vectorloom.sources.tables import Table
 from vectorloom.streaming.batches import Schedule
 
 
 def answers_table(store: TableStore) -> Table:
+    """The hits of every request that `answer_requests` has seen."""
     schema = "request_id bigint, rank int, entity string, id bigint, similarity double"
     return store.result_table("search_answers", ["request_id", "rank"], schema)
 
@@ -29,7 +31,8 @@ def answer_requests(
 ) -> StreamingQuery:
     """Answer phrase searches of `entities` into the `answers_table`, from their vectors as they are at the start.
 
-    The table itself tells which requests have been answered, so there is no state that grows or expires.
+    The table itself tells which requests have been answered, so there is no state that grows or expires. A phrase
+    that cannot be encoded stops the stream, rather than go unanswered.
     """
     answers, candidates = answers_table(store), stage(entity_candidates(store, entities))
 
@@ -47,6 +50,7 @@ def answer_requests(
 
 
 def standing_hits_table(store: TableStore, entity: Entity) -> Table:
+    """The hits that `keep_best_hits` maintains."""
     schema = f"query_text string, rank int, id {entity.key_type}, similarity double"
     return store.result_table(f"{entity.name}_standing_hits", ["query_text", "rank"], schema)
 
