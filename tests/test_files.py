@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.datasets import rows_of
 from vectorloom.session import local_frame
 from vectorloom.sources import files, folders
-from vectorloom.sources.files import FileTable
+from vectorloom.sources.files import ConcurrentWrite, FileTable
 
 SCHEMA = "id bigint, value string"
 
@@ -74,6 +74,15 @@ def test_a_write_that_fails_halfway_leaves_the_table_as_it_was(table):
     assert contents(table)[1] == "new"
 
 
+def test_a_write_based_on_an_outdated_read_is_refused(table):
+    outdated = table.read_whole()
+    FileTable(table.spark, table.folder, ["id"], SCHEMA).merge(changes(table, k1="theirs"), 1)
+    with pytest.raises(ConcurrentWrite):
+        table.replace(outdated)
+    table.merge(changes(table, k2="ours"), 1)
+    assert contents(table) == dict.fromkeys(range(100), "old") | {1: "theirs", 2: "ours"}
+
+
 def test_an_earlier_read_keeps_seeing_its_version(table):
     before = table.read()
     table.replace(before.limit(0))

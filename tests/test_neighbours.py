@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.brute_force import directions, ranked
+from tests.brute_force import directions, ranked, vector_frame
 from tests.datasets import rows_of
 from vectorloom import limits
 from vectorloom.functions import matrices
@@ -70,6 +70,11 @@ def test_neighbours_equal_brute_force(vectors, either_plan, within, unless_same)
     assert_hits(rows_of(found.drop("team")), expected)
 
 
+def test_a_zero_vector_is_the_last_choice_as_a_neighbour(spark):
+    hits = neighbours_among(vector_frame(spark, [[1, 0], [0, 0], [-1, 0]]), 2)
+    assert rows_of(hits.where("id = 0")) == [(0, 1, 2, -1.0), (0, 2, 1, None)]
+
+
 def test_a_query_can_search_several_groups(spark, vectors, either_plan):
     choices = [["a"], ["b", "d"], ["d"], ["z"], []] * 3
     asked = [(number, [1, number - 5, 2], teams) for number, teams in enumerate(choices)]

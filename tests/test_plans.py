@@ -15,6 +15,7 @@ from vectorloom.operators.staging import stage
 from vectorloom.operators.sums import centroids
 from vectorloom.plans import search
 from vectorloom.plans.texts import pending_texts
+from vectorloom.plans.views import searchable
 
 
 @pytest.fixture
@@ -52,6 +53,13 @@ def test_filtering_on_a_score_does_not_compute_it_twice(store, plan_of):
     assert plan_of(search.all_matches(store, COMMENTS, "pace", 0.3)).count(") ArrowEvalPython") == 1
 
 
+def test_a_large_table_drops_its_orphans_without_shuffling_its_vectors(store, plan_of, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, limits.SMALL_TABLE_BYTES.key: 0})
+    candidates = searchable(store, COMMENTS)
+    assert not shuffled_columns(plan_of(candidates))
+    assert rows_of(candidates.select("id")) == [(1,), (2,), (3,), (4,), (5,)]
+
+
 def test_a_small_merge_does_not_shuffle_the_table(store, plan_of, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     vectors = store.vectors(COMMENTS)
@@ -60,7 +68,7 @@ def test_a_small_merge_does_not_shuffle_the_table(store, plan_of, configure):
 
 
 def test_few_queries_leave_the_candidates_in_place_and_many_are_tiled(store, plan_of, configure):
-    candidates = search.searchable(store, COMMENTS)
+    candidates = searchable(store, COMMENTS)
     queries = candidates.toDF("asker", "embedding")
     plan = plan_of(nearest(queries, candidates, 3, ["asker"]))
     assert "embedding" not in str(shuffled_columns(plan)) and re.search(r"row_number\(\), 3, Partial", plan)

@@ -49,7 +49,7 @@ def neighbours_among(
     """The `k` nearest other rows of each `(id, embedding)` row: `id`, `rank`, `neighbour_id` and `similarity`.
 
     Neighbours agree in the column `within`, which is returned too, and do not share a non-null value of the
-    column `unless_same`.
+    column `unless_same`. A zero vector comes last as a neighbour, with a null similarity.
     """
     group = [within] if within else []
 
@@ -95,11 +95,14 @@ def _kernel(
         asked = directions(queries)
         offered = asked if candidates is queries else decode(candidates)
         labels = unless and _as_integers(queries[unless[0]], candidates[unless[1]])
+        if (blank := ~offered.any(axis=1)).any():
+            # A further coordinate gives zero vectors a product of -2, which is below every cosine.
+            asked, offered = np.column_stack([asked, np.ones(len(asked))]), np.column_stack([offered, -2.0 * blank])
         rows, columns, cosines = matrices.best_matches(asked, offered, k, labels)
         return (
             {name: queries[source][rows] for name, source in from_query.items()}
             | {name: candidates[source][columns] for name, source in from_candidate.items()}
-            | {"similarity": np.clip(cosines, -1.0, 1.0)}
+            | {"similarity": np.where(blank[columns], np.nan, np.clip(cosines, -1.0, 1.0))}
         )
 
     return best_of_tile

@@ -1,7 +1,7 @@
 """Tables as folders of plain Parquet files.
 
 Spark cannot overwrite what it is reading, and an overwrite that fails halfway loses the table. So every write goes
-to a new numbered folder, which counts only once Spark has marked it complete, and nothing is ever deleted.
+to a new numbered folder, which counts only once it is marked as published, and nothing is ever deleted.
 """
 
 import re
@@ -19,6 +19,8 @@ from vectorloom.sources import folders, schemas
 from vectorloom.sources.store import TableStore
 from vectorloom.sources.tables import RowChange, Table
 
+PUBLISHED = "_PUBLISHED"
+
 # With this many change sets, reading them costs more than folding them together.
 MAX_CHANGE_SETS = 24
 
@@ -26,6 +28,10 @@ MAX_CHANGE_SETS = 24
 REWRITE_SHARE = 0.2
 
 
+class ConcurrentWrite(RuntimeError):
+    """Another writer changed the table first. Nothing of this write took effect, and it can be tried again."""
+
+
 @dataclass(frozen=True)
 class DataFiles:
     """A file or folder in Parquet, ORC or JSON lines."""
@@ -52,7 +58,7 @@ class DataFiles:
 
 
 class FileTable(Table):
-    """The newest complete ``-full`` folder, or else `initial`, together with the change sets written after it.
+    """The newest published ``-full`` folder, or else `initial`, together with the change sets written after it.
 
     A merge that touches little of a large table is stored as a ``-changes`` folder, so that it costs as much as the
     change and not as much as the table. A ``-folded`` one takes the place of all change sets before it.
@@ -74,6 +80,7 @@ class FileTable(Table):
         self.initial = initial
         self.partition_by = partition_by
         self.sort_by = sort_by
+        self._basis = None
 
     def exists(self) -> bool:
         return any(self._current())
@@ -90,6 +97,7 @@ class FileTable(Table):
 
     def read_whole(self) -> DataFrame:
         full, change_sets = self._current()
+        self._basis = self._basis or (full, change_sets)
         rows = full.read_whole(self.spark, self.schema) if full else self._empty()
         if not change_sets:
             return rows
@@ -144,7 +152,7 @@ class FileTable(Table):
         change_sets, folded = [], False
         for name in reversed(self._versions()):
             path, kind = f"{self.folder}/{name}", name[9:]
-            if (folded and kind != "full") or not folders.exists(self.spark, f"{path}/_SUCCESS"):
+            if (folded and kind != "full") or not folders.exists(self.spark, f"{path}/{PUBLISHED}"):
                 continue
             if kind == "full":
                 return DataFiles(path), change_sets
@@ -181,8 +189,12 @@ class FileTable(Table):
         self._write(logged.withMetadata("_version", {"key": self.key}), f"{version:08d}-{kind}")
 
     def _write(self, rows: DataFrame, name: str, partition_by: str | None = None) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.folder}/{name}", partitionBy=partition_by)
+        """Publish `rows`, unless the table is no longer what they were computed from."""
+        basis, self._basis = self._basis or self._current(), None
+        rows.write.parquet(f"{self.folder}/{name}", partitionBy=partition_by)
+        if self._current() != basis:
+            raise ConcurrentWrite(f"{self.folder} changed while {name} was being written")
+        folders.write_bytes(self.spark, f"{self.folder}/{name}/{PUBLISHED}", b"")
 
 
 class FileStore(TableStore):
