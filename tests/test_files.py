@@ -1,5 +1,6 @@
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +8,7 @@ from tests.datasets import rows_of
 from vectorloom.session import local_frame
 from vectorloom.sources import files, folders
 from vectorloom.sources.files import ConcurrentWrite, FileTable
+from vectorloom.sources.models import load_arrays, save_arrays
 
 SCHEMA = "id bigint, value string"
 
@@ -89,6 +91,14 @@ def test_an_earlier_read_keeps_seeing_its_version(table):
     assert (before.count(), table.read().count()) == (100, 0)
 
 
+def test_a_model_reads_back_with_its_shapes(spark, tmp_path):
+    arrays = {"large": np.random.default_rng(0).random((1500, 384)), "none": np.zeros((0, 3)), "scalar": -np.inf}
+    save_arrays(spark, str(tmp_path), {"outdated": 1})
+    save_arrays(spark, str(tmp_path), arrays)
+    loaded = load_arrays(spark, str(tmp_path))
+    assert loaded.keys() == arrays.keys() and all(np.array_equal(loaded[name], arrays[name]) for name in arrays)
+
+
 def test_working_folders_lie_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or folders.shared_folder(spark)
     first, second = folders.new_folder(spark, "test"), folders.new_folder(spark, "test")

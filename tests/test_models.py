@@ -17,6 +17,7 @@ from vectorloom.plans import course_ranking, predictions, topics
 from vectorloom.plans.views import searchable
 from vectorloom.queries import feedback, requests
 from vectorloom.queries.common import working_copy
+from vectorloom.sources.models import evaluation
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -97,6 +98,7 @@ def test_categories_are_predicted_far_better_than_by_guessing(spark, sample_dir,
     misses = sum(row.predicted != row.known_category for row in known)
     assert misses <= (len(known) - max(Counter(row.known_category for row in known).values())) / 2
     assert learned.metrics["held_out_accuracy"] == pytest.approx(1 - misses / len(known))
+    assert dict(rows_of(evaluation(spark, str(tmp_path)).read())) == learned.metrics
     assert all(row.predicted and 0 <= row.confidence <= 1 for row in rows)
 
     by_saved_model = by_key(predictions.label_comments(searchable(store, COMMENTS), str(tmp_path)), "id", "predicted")

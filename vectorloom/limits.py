@@ -1,6 +1,6 @@
 """Size limits that choose between a cheap plan and one that holds at any scale.
 
-None of them changes a result. Each is read from the session as ``spark.vectorloom.<name>``.
+None of them changes an exact result. Each is read from the session as ``spark.vectorloom.<name>``.
 """
 
 from dataclasses import dataclass
@@ -23,7 +23,7 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# The most that is ever broadcast. Anything larger is shuffled.
+# The largest set of rows that is broadcast. Anything larger is shuffled.
 BROADCAST_BYTES = Limit("broadcastBytes", 64 << 20)
 
 # Vectors on one side of a tile, the unit in which two sets of vectors are compared.

@@ -5,7 +5,7 @@ of them separately, compares the subjects, looks at the enrollment, and learns a
 The score stays a dot product, so every course is ranked for every request, with no short list.
 """
 
-import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,11 +27,9 @@ from vectorloom.plans.requests import course_searches
 from vectorloom.plans.search import HITS
 from vectorloom.plans.texts import with_texts
 from vectorloom.plans.views import searchable
-from vectorloom.sources.models import load_arrays, save_arrays
+from vectorloom.sources.models import load_arrays, report_evaluation, save_arrays
 from vectorloom.sources.store import Store
 
-log = logging.getLogger(__name__)
-
 # The phrase is compared with the stored vector and with these fields. Subject and enrollment are signals too.
 PHRASE_FIELDS = ["course_name", "course_id", "term", "instructor_list"]
 SIGNALS = ["stored_vector", *PHRASE_FIELDS, "subject", "enrollment"]
@@ -42,6 +40,13 @@ PLAIN_COSINE = np.eye(len(SIGNALS))[0]
 # Each opened course is contrasted with this many courses drawn at random.
 CONTRAST_COURSES = 256
 
+# How strongly the weights are drawn towards plain cosine, in clicks.
+PRIOR_WEIGHT = 0.1
+
+# The logarithm of the enrollment is divided by this, so that it lies between 0 and about 1 as the cosines do.
+POPULARITY_SCALE = 10
+
+# What decides the hits of a request. `model` is the fold whose weights rank it, or FOLDS for plain cosine.
 QUESTION = ["query_text", "subject", "model"]
 
 
@@ -70,7 +75,7 @@ def learn(store: Store, requests: DataFrame, model_folder: str, k: int = HITS) -
     outcomes = lookup(clicks.unionByName(baseline), found, [*QUESTION, "opened_course_id"], "left", "request_id")
     success, is_baseline = F.isnotnull("rank").cast("int"), F.col("model") == FOLDS
     learned, cosine = outcomes.agg(F.avg(F.when(~is_baseline, success)), F.avg(F.when(is_baseline, success))).first()
-    log.info("held-out success of course searches: %s learned, %s by plain cosine", learned, cosine)
+    report_evaluation(store.spark, model_folder, {"learned_success": learned, "cosine_success": cosine})
     return LearnedRanking(_answers(asked, hits), learned, cosine)
 
 
@@ -92,7 +97,7 @@ def _answers(asked: DataFrame, hits: Staged) -> DataFrame:
     return lookup(asked, hits, QUESTION, spread_by="request_id").select("request_id", "rank", "id", "score")
 
 
-def _field_encoder(store: Store):
+def _field_encoder(store: Store) -> Callable[[np.ndarray], np.ndarray]:
     """A function from short, repetitive texts to unit vectors, which are zero for empty texts."""
     encoder, policy = store.encoder_for(COURSES), store.settings.policy
 
@@ -115,7 +120,7 @@ def _course_signals(store: Store) -> Staged:
         F.concat_ws(" ", "semester", "year").alias("term"),
         "instructor_list",
         canonical("subject").alias("subject"),
-        (F.log1p(F.greatest("enrollment", F.lit(0))) / 10).alias("popularity"),
+        (F.log1p(F.greatest("enrollment", F.lit(0))) / POPULARITY_SCALE).alias("popularity"),
     )
 
     def signals(block: Block) -> Block:
@@ -141,6 +146,7 @@ def _question_signals(store: Store, asked: DataFrame) -> Staged:
 
 
 def _sides(courses: Block) -> np.ndarray:
+    """The `phrase_sides` by course, signal and dimension."""
     return courses["phrase_sides"].reshape(blocks.length(courses), len(PHRASE_FIELDS) + 1, -1)
 
 
@@ -174,7 +180,7 @@ def _fit(clicks: DataFrame, questions: Staged, courses: Staged) -> list[np.ndarr
     opened = courses.frame.join(pairs.select("id").distinct(), "id", "left_semi")
     pairs = stage(lookup(lookup(pairs, questions, QUESTION), opened, ["id"], spread_by="query_text"))
     per_fold = sums.total(pairs, normal_equations, (FOLDS, len(SIGNALS) + 1, len(SIGNALS)))
-    prior = 0.1 * np.eye(len(SIGNALS))
+    prior = PRIOR_WEIGHT * np.eye(len(SIGNALS))
     return [np.linalg.solve(seen[:-1] + prior, seen[-1] + prior @ PLAIN_COSINE) for seen in without_each_fold(per_fold)]
 
 

@@ -1,7 +1,5 @@
 """Learning from the comment vectors what kind of comment each is, and how a course was rated."""
 
-import logging
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +13,9 @@ from vectorloom.operators.staging import Staged, spread, stage
 from vectorloom.plans.feedback import comments_on_courses
 from vectorloom.plans.views import searchable
 from vectorloom.session import local_frame
-from vectorloom.sources.models import load_arrays, save_arrays
+from vectorloom.sources.models import load_arrays, report_evaluation, save_arrays
 from vectorloom.sources.store import Store
 
-log = logging.getLogger(__name__)
-
 # A column with more distinct values than this holds free text rather than categories.
 MAX_CATEGORIES = 2000
 
@@ -48,7 +44,7 @@ def learn_categories(store: Store, model_folder: str) -> Staged:
 
     predicted = _categories(comments.frame, model, names, F.isnotnull("known_category"), ["known_category"])
     result = stage(predicted, held_out_accuracy=F.avg((F.col("predicted") == F.col("known_category")).cast("int")))
-    log.info("comment categories: %s", result.metrics)
+    report_evaluation(store.spark, model_folder, result.metrics)
     return result
 
 
@@ -90,7 +86,7 @@ def learn_course_scores(store: Store, model_folder: str) -> Staged:
     predicted = _scores(features.frame, model).withColumnRenamed("label", "actual")
     error = F.sqrt(F.avg((F.col("predicted") - F.col("actual")) ** 2))
     result = stage(predicted, held_out_error=error, spread=F.stddev_pop("actual"))
-    log.info("course scores: %s", result.metrics)
+    report_evaluation(store.spark, model_folder, result.metrics)
     return result
 
 
