@@ -7,7 +7,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -69,7 +69,7 @@ def embed_distinct(
     return rows.drop("text"), encoded.frame
 
 
-def for_encoding(texts: DataFrame, key: str, count: int | None = None) -> DataFrame:
+def for_encoding(texts: DataFrame, key: Column | str, count: int | None = None) -> DataFrame:
     """Partition `count` texts by the work they cause, which is far more than their size suggests to Spark."""
     tasks = texts.sparkSession.sparkContext.defaultParallelism
     if count is not None:

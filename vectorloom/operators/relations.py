@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from vectorloom.entities import Entity, Relation
 from vectorloom.functions.text import none_if_empty, render, render_complete, template_fields
+from vectorloom.operators.joins import lookup
 
 
 def own_fields(entity: Entity) -> list[str]:
@@ -16,14 +17,14 @@ def own_fields(entity: Entity) -> list[str]:
 def with_related_list(rows: DataFrame, key: str, relation: Relation, links: DataFrame, related: DataFrame) -> DataFrame:
     """Add `relation.field`: the distinct labels of each row's related rows in code-point order, or null.
 
-    Only keys and labels are shuffled. Repeated labels are dropped under a key that includes the label, so a
-    row with a third of all links sends one task no more than its own finished list.
+    Only keys and labels are shuffled, and both ends of the links may be hot. Repeated labels are dropped under a key
+    that includes the label, so a row with a third of all links sends one task no more than its own finished list.
     """
-    labels = related.select(relation.related_key, render_complete(relation.label)).toDF("related", "label")
+    pairs = links.select(relation.own_column, relation.related_column).toDF("owner", "related").distinct()
+    labels = related.select(relation.related_key, render_complete(relation.label)).toDF("related", "label").dropna()
+    wanted = lookup(pairs, rows.select(key).toDF("owner"), ["owner"], spread_by="related")
     lists = (
-        links.select(F.col(relation.own_column).alias("owner"), F.col(relation.related_column).alias("related"))
-        .join(rows.select(F.col(key).alias("owner")), "owner", "left_semi")
-        .join(labels.where(F.isnotnull("label")), "related")
+        lookup(wanted, labels, ["related"], spread_by="owner")
         .select("owner", "label")
         .distinct()
         .groupBy(F.col("owner").alias(key))

@@ -84,7 +84,7 @@ def looks_small(frame: DataFrame) -> bool:
     return int(str(estimate)) <= limits.SMALL_TABLE_BYTES.of(frame.sparkSession)
 
 
-def deal(frame: DataFrame, tasks: int, key: str) -> DataFrame:
+def deal(frame: DataFrame, tasks: int, key: Column | str) -> DataFrame:
     """Repartition into exactly `tasks` parts.
 
     Hashing the key once more keeps Spark from reusing an earlier shuffle on it, and then merging those

@@ -140,7 +140,7 @@ def _question_signals(store: Store, asked: DataFrame) -> Staged:
         block |= {"phrase": encode(block["query_text"]), "wanted_subject": encode(block["subject"])}
         return blocks.take(block, block["phrase"].any(axis=1))
 
-    questions = for_encoding(asked.select(*QUESTION).distinct(), "query_text")
+    questions = for_encoding(asked.select(*QUESTION).distinct(), F.struct(*QUESTION))
     schema = blocks.extended(questions, QUESTION, "phrase array<float>, wanted_subject array<float>")
     return stage(blocks.map_blocks(questions, signals, schema))
 

@@ -9,7 +9,7 @@ from vectorloom.entities import ASSIGNMENTS, COMMENTS, COURSE_LABEL, COURSES, IN
 from vectorloom.functions.text import render_complete
 from vectorloom.functions.vectors import is_usable
 from vectorloom.operators.flags import FLAG, is_pending, mark_pending, pending
-from vectorloom.operators.joins import union_all
+from vectorloom.operators.joins import lookup, union_all
 from vectorloom.operators.merge import REMOVED
 from vectorloom.operators.staging import Staged, stage
 from vectorloom.plans.views import entity_rows, stored_vectors
@@ -38,12 +38,13 @@ def validate_sources(store: Store) -> DataFrame:
         return F.sum(F.when(F.isnull(marker), F.col("count")))
 
     pairs = links.groupBy("course_id", "instructor_id").count()
+    pairs = lookup(pairs, known_courses, ["course_id"], "left", spread_by="instructor_id")
     per_course = comments.groupBy("course_id").agg(
         F.count("*").alias("count"), F.count_if(blank("comment_text")).alias("blank")
     )
     return union_all([
         _violations(
-            pairs.join(known_courses, "course_id", "left").join(known_instructors, "instructor_id", "left"),
+            lookup(pairs, known_instructors, ["instructor_id"], "left", spread_by="course_id"),
             repeated_link=F.sum(F.col("count") - 1),
             link_without_course=rows_without("has_course"),
             link_without_instructor=rows_without("has_instructor"),
@@ -124,8 +125,8 @@ def propagate_flags(store: TableStore) -> DataFrame:
         relation = entity.relation
         links = store.source(relation.link_table).select(relation.own_column, relation.related_column)
         changed = pending(store.source(relation.related_table)).select(F.col(relation.related_key).alias("related"))
-        links = links.toDF("id", "related").join(changed, "related", "left_semi")
-        causes = links.groupBy("id").agg(F.countDistinct("related").alias("causes"))
+        links = lookup(links.toDF("id", "related").distinct(), changed, ["related"])
+        causes = links.groupBy("id").agg(F.count("*").alias("causes"))
         return stage(causes.join(entity_rows(store, entity, FLAG).where(~F.col(FLAG)), "id", "left_semi"))
 
     found = dict(zip(entities, concurrently(store.spark, affected, entities)))

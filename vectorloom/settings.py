@@ -40,7 +40,7 @@ class Database:
     """Tables in two schemas of a JDBC database.
 
     Vectors travel as text. `vector_type` is the SQL type to cast that text to, if it is not stored as text.
-    `connections` is how many tasks may talk to the database at once.
+    `connections` is how many tasks may share one read or write of a table.
     """
 
     url: str
