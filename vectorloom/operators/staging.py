@@ -49,16 +49,23 @@ def stage(frame: DataFrame, **metrics: Column) -> Staged:
     Later steps read the saved rows, so neither a second use nor a lost executor repeats the work.
     """
     shared_folder(frame.sparkSession)
+    watched, observation = with_measures(frame, **metrics)
+    saved = watched.checkpoint()
+    measured = observation.get
+    return Staged(saved, measured.pop("_rows"), measured.pop("_bytes"), saved.rdd.getNumPartitions(), measured)
+
+
+def with_measures(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
+    """Have the next action on `frame` also find its `_rows`, their `_bytes` in memory, and `metrics`."""
     observation = Observation()
     row_bytes = " + ".join(_field_bytes(field) for field in frame.schema)
-    saved = frame.observe(
+    watched = frame.observe(
         observation,
         F.expr("count(1) AS _rows"),
         F.expr(f"coalesce(sum(16L + {row_bytes}), 0L) AS _bytes"),
         *(metric.alias(name) for name, metric in metrics.items()),
-    ).checkpoint()
-    measured = observation.get
-    return Staged(saved, measured.pop("_rows"), measured.pop("_bytes"), saved.rdd.getNumPartitions(), measured)
+    )
+    return watched, observation
 
 
 def staged(rows: DataFrame | Staged) -> Staged:
