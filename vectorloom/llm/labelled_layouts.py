@@ -9,8 +9,11 @@ from random import Random
 
 _STYLES = ("semantic", "classes", "bare")
 
+# How common each kind of block is in an article: its tag, and its fewest and most words. None is a link elsewhere.
+_BLOCK_WEIGHTS = {("p", 12, 120): 14, ("p", 1, 14): 4, ("h2", 1, 8): 3, ("li", 2, 16): 2, ("blockquote", 5, 40): 1, None: 1}
 
-def labelled_pages(count: int = 150, seed: int = 0) -> Iterator[tuple[str, str]]:
+
+def labelled_pages(count: int = 450, seed: int = 0) -> Iterator[tuple[str, str]]:
     """Pages as their html and their main text, with a line for each block."""
     random = Random(seed)
     return (_Page(random, _STYLES[number % len(_STYLES)]).build() for number in range(count))
@@ -22,11 +25,13 @@ class _Page:
 
     def build(self) -> tuple[str, str]:
         article = self._article()
+        if self._style != "bare" and self._random.random() < 0.4:
+            article += self._part("aside", "promo", f"<p>{self._words(2, 60)}</p>") + self._content("p", 1, 120)
         if self._random.random() < 0.7:
             article = self._part("article", "post-content", article)
         before = [
             self._part("header", "masthead", f"<div>{self._words(1, 6)}</div>"),
-            self._part("nav", "menu", self._links(1, 2)),
+            self._part("nav", "menu", self._links(1, 3)),
             self._part("dialog", "cookie-notice", f"<p>{self._words(5, 14)} {self._link(2, 4)} {self._link(1, 3)}</p>"),
             f"<div>{self._link(1, 2)} &gt; {self._link(1, 2)} &gt; {self._words(1, 2)}</div>",
         ]
@@ -43,26 +48,16 @@ class _Page:
             if article.startswith(("<article", "<div class")):
                 before.append(f"<div>{self._words(3, 50)}</div>")
                 after.insert(0, f"<div><p>{self._words(3, 80)}</p></div>")
-        before, after = ("".join(part for part in parts if self._random.random() < 0.75) for parts in (before, after))
-        return f"<html><body>{before}{article}{after}</body></html>", "\n".join(self._main_text)
+        return f"<html><body>{self._some(before)}{article}{self._some(after)}</body></html>", "\n".join(self._main_text)
+
+    def _some(self, parts: list[str]) -> str:
+        share = self._random.choice([0, 0.4, 0.8, 1])
+        return "".join(part for part in parts if self._random.random() < share)
 
     def _article(self) -> str:
         blocks = [self._content("h1", 1, 14)] if self._random.random() < 0.8 else []
-        for _ in range(self._random.randint(1, 9)):
-            blocks += self._random.choices(
-                [
-                    lambda: [],
-                    lambda: [self._content("h2", 1, 8)],
-                    lambda: [self._content("p", 1, 14)],
-                    lambda: [self._content("blockquote", 5, 40)],
-                    lambda: ["<ul>", *(self._content("li", 2, 16) for _ in range(3)), "</ul>"],
-                    lambda: [f"<p>{self._words(0, 1)} {self._link(6, 12)}</p>"],
-                ],
-                weights=[8, 3, 4, 1, 1, 1],
-            )[0]()
-            blocks.append(self._content("p", 12, 120))
-        if self._random.random() < 0.3:
-            blocks.append(self._content("p", 1, 14))
+        for kind in self._random.choices(list(_BLOCK_WEIGHTS), _BLOCK_WEIGHTS.values(), k=self._random.randint(1, 14)):
+            blocks.append(self._content(*kind) if kind else f"<p>{self._words(0, 1)} {self._link(3, 12)}</p>")
         return "".join(blocks)
 
     def _content(self, tag: str, fewest: int, most: int) -> str:

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from vectorloom.llm import batches, decision_tree
 from vectorloom.llm.batches import Batches, Columns
-from vectorloom.llm.decision_tree import Tree
+from vectorloom.llm.decision_tree import Split, Tree
 from vectorloom.llm.documents import text_or_empty
-from vectorloom.llm.html_blocks import block_features, text_blocks
+from vectorloom.llm.html_blocks import FEATURES, block_features, text_blocks
 from vectorloom.llm.labelled_layouts import labelled_pages
 from vectorloom.operators.staging import spread
 
 TREE_DEPTH = 8
-MIN_LEAF_BLOCKS = 6
+MIN_LEAF_BLOCKS = 3
 
 _PORTION_BYTES = 1 << 20
 
@@ -51,7 +51,10 @@ def fit_classifier(pages: Iterable[tuple[str, str]]) -> Tree:
         blocks, wanted = text_blocks(html), set(text.split("\n"))
         features.append(block_features(blocks))
         labels += [block.text in wanted for block in blocks]
-    return decision_tree.fit(np.concatenate(features), np.array(labels, bool), TREE_DEPTH, MIN_LEAF_BLOCKS)
+    features, labels, claim = np.concatenate(features), np.array(labels, bool), FEATURES.index("content")
+    # A short block means something else inside a marked article than outside, so each has its own branch.
+    sides = features[:, claim] <= 0, features[:, claim] > 0
+    return Split(claim, 0, *(decision_tree.fit(features[side], labels[side], TREE_DEPTH, MIN_LEAF_BLOCKS) for side in sides))
 
 
 @cache
