@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "3g",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     # As on a cluster, a task that fails is run again.
@@ -82,7 +83,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_huge(configure):
-    """Makes small tables take the plans meant for huge ones: no broadcasts, split keys, tiles and change sets."""
+    """Makes small tables take the plans meant for huge ones: no broadcasts, split keys, and tiles."""
     configure(AS_IF_HUGE)
 
 

@@ -15,10 +15,13 @@ from vectorloom.entities import BUILT_IN
 from vectorloom.session import as_struct
 from vectorloom.sources import schemas
 
+EXPORTED = ("survey_ratings", "courses")
 SCHEMAS = (
     schemas.SOURCES
     | {entity.vector_table: schemas.vectors(entity) for entity in BUILT_IN}
     | {"documents": "doc_id bigint, text string, lang string, source string"}
+    | {f"{name}_export": schemas.SOURCES[name].replace(", embedding_needed boolean", "") for name in EXPORTED}
+    | {"instructors_export": "id bigint, name string, course_id bigint"}
 )
 
 THEN = datetime(2024, 1, 1, tzinfo=UTC)
@@ -149,7 +152,7 @@ def awkward() -> dict:
         + (mostly_first(courses[:25], 404, None), moment(None))
         for key in comments
     ]
-    return {
+    tables = {
         "survey_comments": [*comment_rows, (8, "Why?", "filler " * 700 + "homework", None, True, courses[0], THEN)],
         "survey_ratings": [
             (key, draw.choice(questions), text(1), draw.choice(scores), flag(), draw.choice(courses[:25]))
@@ -182,3 +185,18 @@ def awkward() -> dict:
         ]),
         "documents": [(key, text(400), draw.choice(["en", None]), text(1)) for key in range(20)],
     }
+
+    def exported(table, flag_at, field):
+        """Later rows without their flag: some are gone, some have another `field`, and one has a deleted row's id."""
+        rows = [row[:flag_at] + row[flag_at + 1 :] for row in tables[table] if row[0] % 11]
+        rows = [(*row[:field], text(1), *row[field + 1 :]) if row[0] % 5 == 0 else row for row in rows]
+        return with_repeats([*rows, (-99, *rows[0][1:])])
+
+    names = {key: name for key, name, _ in tables["instructors"] if key % 11}
+    staff = [(key, names[key], course) for course, key in tables["course_instructors"][6:] if key in names]
+    return tables | {
+        "late_comments": [(*row[:4], row[4] if row[0] % 3 else 404, row[5]) for row in exported("survey_comments", 4, 2)],
+        "survey_ratings_export": exported("survey_ratings", 4, 2),
+        "courses_export": exported("courses", 9, 2),
+        "instructors_export": [*staff, *((key, name, None) for key, name in names.items()), (-3, "Zed", None), (1, None, -3)],
+    }

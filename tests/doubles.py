@@ -13,7 +13,7 @@ from vectorloom import Encoder, limits
 # The workers get only the library, so these classes travel with their code.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Session options under which a few dozen rows count as too many to broadcast, rewrite or give to one task.
+# Session options under which a few dozen rows count as too many to broadcast or give to one task.
 AS_IF_HUGE = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
     limits.BROADCAST_BYTES.key: -1,

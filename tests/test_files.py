@@ -1,10 +1,10 @@
-from pathlib import Path
-
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.datasets import rows_of
+from vectorloom import limits
 from vectorloom.session import local_frame
 from vectorloom.sources import files, folders
 from vectorloom.sources.files import ConcurrentWrite, FileTable
@@ -26,10 +26,6 @@ def changes(table, **values):
     return local_frame(table.spark, rows, f"{SCHEMA}, _removed boolean")
 
 
-def kinds(table):
-    return [path.name[9:] for path in sorted(Path(table.folder).iterdir())]
-
-
 def contents(table):
     rows = rows_of(table.read())
     assert rows == rows_of(table.read_whole()) and len(rows) == len(dict(rows))
@@ -48,24 +44,41 @@ def test_a_merge_can_be_repeated(table, either_plan):
         assert contents(table) == dict.fromkeys(range(1, 100), "old") | {1: "new", 100: "added"}
 
 
-def test_a_large_table_is_rewritten_only_for_a_large_merge(table, as_if_huge):
-    table.merge(changes(table, k1="new"), 1)
-    table.merge(table.spark.range(50, 100).withColumn("value", F.lit("new")), 50)
-    assert kinds(table) == ["full", "changes", "full"]
-    assert contents(table) == dict.fromkeys(range(50), "old") | dict.fromkeys([1, *range(50, 100)], "new")
-
-
-def test_many_change_sets_are_folded_and_keep_their_deletes(table, as_if_huge, monkeypatch):
-    monkeypatch.setattr(files, "MAX_CHANGE_SETS", 3)
-    for step in ({"k0": None, "k1": None}, {"k1": "back", "k2": "first"}, {"k2": "second"}, {"k3": "last"}):
-        table.amend(changes(table, **step))
-    expected = dict.fromkeys(range(1, 100), "old") | {1: "back", 2: "second", 3: "last"}
-    assert kinds(table) == ["full", "changes", "changes", "changes", "folded", "changes"]
-    assert contents(table) == expected
-    assert [Path(path).name for path in table.superseded()] == [f"0000000{number}-changes" for number in (2, 3, 4)]
-
-    table.compact()
-    assert contents(table) == expected and len(table.superseded()) == 6
+def test_a_merge_rewrites_only_the_ranges_that_it_touches(table):
+    assert table.merge(changes(table, k0="first"), 1) == 100
+    before = table.range_folders()
+    assert table.merge(changes(table, k1=None, k500="added"), 2) <= 30
+    after = table.range_folders()
+    assert len(before) == len(after) == files.MIN_RANGES
+    assert [old == new for old, new in zip(before, after)] == [False, *[True] * 6, False]
+    assert set(table.superseded()) >= {before[0], before[-1]}
+    assert contents(table) == dict.fromkeys(range(2, 100), "old") | {0: "first", 500: "added"}
+
+
+def test_any_parquet_reader_gets_the_table_from_its_folders(table):
+    for step in ({"k0": None, "k1": None}, {"k1": "back", "k70": "first"}, {"k70": "second"}):
+        table.merge(changes(table, **step), len(step))
+    rows = [row for folder in table.range_folders() for row in pq.read_table(folder, partitioning=None).to_pylist()]
+    assert sorted(tuple(row.values()) for row in rows) == sorted(contents(table).items())
+
+
+def test_a_range_that_grows_is_divided_and_one_that_is_emptied_has_no_folder(table, configure):
+    table.merge(table.spark.range(50).withColumn("_removed", F.lit(True)), 50)
+    configure({limits.RANGE_BYTES.key: 100_000})
+    before = table.range_folders()
+    table.merge(table.spark.range(100, 2000).withColumn("value", F.lit("new")), 1900)
+    assert len(before) < files.MIN_RANGES and set(before[:-1]) < set(table.range_folders())
+    assert len(table.range_folders()) > 15
+    assert contents(table) == dict.fromkeys(range(50, 100), "old") | dict.fromkeys(range(100, 2000), "new")
+
+
+@pytest.mark.parametrize("key", ["id", "concat('é', id)", "timestamp_millis(id * 400)", "date_add(DATE'2024-01-01', int(id))"])
+def test_rows_are_found_in_their_own_ranges_alone(spark, tmp_path, key):
+    rows = spark.range(200).selectExpr(f"{key} AS key", "id AS value")
+    table = FileTable(spark, str(tmp_path), ["key"], rows.schema)
+    table.merge(rows, 200)
+    found = table.holding(rows.where("id = 77").select("key"), 1)
+    assert [row.value for row in found.collect()] == [77] and len(found.inputFiles()) == 1
 
 
 def test_a_write_that_fails_halfway_leaves_the_table_as_it_was(table):

@@ -5,7 +5,8 @@ from vectorloom import Catalog, Database, EncodingPolicy, Files, HashingEncoder,
 
 def test_defaults():
     settings = Settings.from_environment({"DB_NAME": "campus"})
-    assert settings.storage == Database("jdbc:postgresql://localhost:5432/campus", "postgres", "", vector_type="vector")
+    url = "jdbc:postgresql://localhost:5432/campus"
+    assert settings.storage == Database(url, "postgres", "", vector_type="vector(384)")
     assert settings.encoder == SentenceModel("all-MiniLM-L6-v2", 384)
     assert settings.policy == EncodingPolicy(batch_size=32, max_attempts=3, retry_delay=5)
 

@@ -40,6 +40,11 @@ class Entity:
     shown: tuple[str, ...] = ()
     repetitive: bool = False
 
+    @property
+    def source_tables(self) -> tuple[str, ...]:
+        """The tables that enter its texts: its own, and then the link table and the related one."""
+        return (self.table, self.relation.link_table, self.relation.related_table) if self.relation else (self.table,)
+
 
 # The templates are the encoder's exact input: changing one character calls for a rebuild.
 COMMENT_TEMPLATE = "Question: {question_text}. Comment: {comment_text}. Category: {category}"

@@ -26,7 +26,7 @@ class Limit:
 # The largest set of rows that is broadcast. Anything larger is shuffled.
 BROADCAST_BYTES = Limit("broadcastBytes", 64 << 20)
 
-# Vectors on one side of a tile, the unit in which two sets of vectors are compared.
+# Vectors in a block, the unit in which a task compares two sets of vectors. A few blocks make one side of a tile.
 BLOCK_ROWS = Limit("blockRows", 16_384)
 
 # Rows with one key that a single task may receive. Hotter keys are split.
@@ -35,5 +35,8 @@ ROWS_PER_KEY = Limit("rowsPerKey", 25_000)
 # Edges of one group that a single task may connect. Larger groups take several passes over the cluster.
 EDGES_PER_GROUP = Limit("edgesPerGroup", 2_000_000)
 
-# Tables up to this size are simply shuffled or rewritten. For larger ones, extra steps to avoid that pay off.
+# The size that a key range of a stored table aims at. A merge rewrites the ranges that it touches.
+RANGE_BYTES = Limit("rangeBytes", 128 << 20)
+
+# Tables up to this size are simply joined. For larger ones, extra steps that avoid a shuffle pay off.
 SMALL_TABLE_BYTES = Limit("smallTableBytes", 256 << 20)

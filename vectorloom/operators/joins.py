@@ -5,10 +5,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import AtomicType, NumericType
 
 from vectorloom import limits
-from vectorloom.operators.staging import Staged, stage, staged
+from vectorloom.operators.staging import Staged, looks_small, stage, staged
 
 _BYTES_PER_NUMBER = 16
 
@@ -44,6 +44,8 @@ def lookup(
     leaves skew alone when the join shares its partitioning with an aggregation. A caller that knows the `count`
     of rows for each key can pass `counts`, and save a pass over them.
     """
+    if _are_trifling(rows, table):
+        return rows.join(table, list(on), how)
     on, table = list(on), staged(table)
     if table.is_small:
         return rows.join(table.join_side, on, how)
@@ -60,5 +62,11 @@ def lookup(
     return left.drop("_shares").join(right.drop("_shares").hint("merge"), [*on, "_share"], how).drop("_share")
 
 
+def _are_trifling(rows: DataFrame, table: DataFrame | Staged) -> bool:
+    """Whether no plan for the join can cost much, so that measuring the table would cost more than it saves."""
+    is_plain = not isinstance(table, Staged) and all(isinstance(field.dataType, AtomicType) for field in table.schema)
+    return is_plain and looks_small(table) and looks_small(rows)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)

@@ -1,5 +1,6 @@
 """Computing a DataFrame once, and learning its size on the way."""
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
@@ -52,6 +53,11 @@ def stage(frame: DataFrame, **metrics: Column) -> Staged:
     watched, observation = with_measures(frame, **metrics)
     saved = watched.checkpoint()
     measured = observation.get
+    if _estimated_bytes(saved) > 2**64:
+        # Spark multiplies estimates at each join and keeps them across a checkpoint. In a loop their digits double.
+        session = frame.sparkSession
+        rows, schema = saved._jdf.queryExecution().toRdd(), saved._jdf.schema()
+        saved = DataFrame(session._jsparkSession.internalCreateDataFrame(rows, schema, False), session)
     return Staged(saved, measured.pop("_rows"), measured.pop("_bytes"), saved.rdd.getNumPartitions(), measured)
 
 
@@ -87,8 +93,14 @@ def _field_bytes(field: T.StructField) -> str:
 
 def looks_small(frame: DataFrame) -> bool:
     """Whether Spark estimates a table at few bytes. That is free, and enough to tell that no plan can cost much."""
-    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= limits.SMALL_TABLE_BYTES.of(frame.sparkSession)
+    return _estimated_bytes(frame) <= limits.SMALL_TABLE_BYTES.of(frame.sparkSession)
+
+
+def _estimated_bytes(frame: DataFrame) -> float:
+    """Read from its printed form, because the number itself can have too many digits for Python to take."""
+    described = frame._jdf.queryExecution().optimizedPlan().stats().simpleString()
+    number, prefix = re.match(r"sizeInBytes=(\S+) ([BKMGTPE])", described).groups()
+    return float(number) * 1024 ** "BKMGTPE".index(prefix)
 
 
 def deal(frame: DataFrame, tasks: int, key: Column | str) -> DataFrame:

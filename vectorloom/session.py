@@ -22,10 +22,6 @@ RECOMMENDED_CONFIG = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Stream state then lives on disk, and not in the executors' memory.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # The default of 4,096 rows makes buffers of tens of megabytes for vectors, and scans twice as slow.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     # A run compiles more than the default 100 classes, and each instalment or batch needs them all again.

@@ -8,18 +8,23 @@ from datetime import UTC, datetime
 from vectorloom.encoders import DEFAULT_DIMENSION, DEFAULT_MODEL, Encoder, SentenceModel, encoder_named
 from vectorloom.entities import BUILT_IN, Entity
 
+# In a database each save is one transaction, which should not hold its locks for long.
+ROWS_PER_TRANSACTION = 500_000
+
 
 @dataclass(frozen=True)
 class Files:
     """Tables start as ``<input_folder>/<name>.<input_format>`` and are kept in `output_folder` from then on.
 
-    The input is never modified. `locations` gives other input paths for single tables.
+    The input is never modified, and a run takes it in again when it has changed. `locations` gives other input paths
+    for single tables. JSON is read with the declared columns only, so name any others of a table in `further_columns`.
     """
 
     input_folder: str
     output_folder: str
     input_format: str = "parquet"
     locations: Mapping[str, str] = field(default_factory=dict)
+    further_columns: Mapping[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -51,6 +56,10 @@ class Database:
     vector_type: str | None = None
     connections: int = 8
 
+    @property
+    def is_postgresql(self) -> bool:
+        return self.url.startswith("jdbc:postgresql:")
+
 
 @dataclass(frozen=True)
 class EncodingPolicy:
@@ -74,6 +83,9 @@ class Settings:
     `dimension` is that of the stored vectors; an encoder of another dimension is refused. `table_names` maps
     the library's table names to the deployment's. A refresh saves its progress after about `rows_per_save`
     rows. `run_time` replaces the clock, for reproducible output.
+
+    An entity that has switched its model uses the encoder recorded for it, not `encoder`. That one is found by its
+    name, so only encoders of your own classes have to be listed in `further_encoders`.
     """
 
     storage: Files | Catalog | Database
@@ -84,6 +96,7 @@ class Settings:
     table_names: Mapping[str, str] = field(default_factory=dict)
     rows_per_save: int = 50_000_000
     run_time: datetime | None = None
+    further_encoders: tuple[Encoder, ...] = ()
 
     def now(self) -> datetime:
         return self.run_time or datetime.now(UTC)
@@ -95,8 +108,10 @@ class Settings:
     def from_environment(cls, variables: Mapping[str, str] = os.environ) -> "Settings":
         """Read the variables that the README lists."""
         dimension = int(variables.get("EMBEDDING_DIM", DEFAULT_DIMENSION))
+        storage = _storage(variables, dimension)
+        rows_per_save = ROWS_PER_TRANSACTION if isinstance(storage, Database) else cls.rows_per_save
         return cls(
-            storage=_storage(variables),
+            storage=storage,
             encoder=encoder_named(variables.get("EMBEDDING_MODEL", DEFAULT_MODEL), dimension),
             dimension=dimension,
             policy=EncodingPolicy(
@@ -105,11 +120,11 @@ class Settings:
                 retry_delay=float(variables.get("RETRY_DELAY", EncodingPolicy.retry_delay)),
             ),
             table_names=_table_names(variables),
-            rows_per_save=int(variables.get("ROWS_PER_SAVE", cls.rows_per_save)),
+            rows_per_save=int(variables.get("ROWS_PER_SAVE", rows_per_save)),
         )
 
 
-def _storage(variables: Mapping[str, str]) -> Files | Catalog | Database:
+def _storage(variables: Mapping[str, str], dimension: int) -> Files | Catalog | Database:
     schemas = {
         "source_schema": variables.get("SOURCE_SCHEMA", Database.source_schema),
         "vector_schema": variables.get("VECTOR_SCHEMA", Database.vector_schema),
@@ -124,7 +139,7 @@ def _storage(variables: Mapping[str, str]) -> Files | Catalog | Database:
             url=f"jdbc:postgresql://{server}/{variables['DB_NAME']}",
             user=variables.get("DB_USER", "postgres"),
             password=variables.get("DB_PASSWORD", ""),
-            vector_type="vector",
+            vector_type=f"vector({dimension})",
             **schemas,
         )
     if "OUTPUT_FOLDER" in variables:

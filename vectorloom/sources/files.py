@@ -1,31 +1,41 @@
-"""Tables as folders of plain Parquet files.
+"""Tables as folders of plain Parquet files, one folder for each range of the key.
 
-Spark cannot overwrite what it is reading, and an overwrite that fails halfway loses the table. So every write goes
-to a new numbered folder, which counts only once it is marked as published, and nothing is ever deleted.
+Spark cannot overwrite what it is reading, and an overwrite that fails halfway loses the table. So a write puts the
+ranges that it touches into a new numbered folder, with a list of where every range now lies. That folder counts only
+once it is marked as published, and nothing is ever deleted.
 """
 
+import json
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass
+from bisect import bisect_right
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, replace
+from functools import lru_cache
+from math import ceil
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType, TimestampType
 
 from vectorloom import limits
-from vectorloom.operators.merge import REMOVED, merge_rows
-from vectorloom.operators.ranking import latest_per_key
+from vectorloom.operators.joins import matching
+from vectorloom.operators.key_ranges import even_cuts, range_number
+from vectorloom.session import local_frame
 from vectorloom.sources import folders, schemas
 from vectorloom.sources.store import TableStore
-from vectorloom.sources.tables import RowChange, Table
+from vectorloom.sources.tables import Table
 
+CONTENTS = "_contents.json"
 PUBLISHED = "_PUBLISHED"
 
-# With this many change sets, reading them costs more than folding them together.
-MAX_CHANGE_SETS = 24
+# Even a small table is divided, so that a small change leaves most of it alone at any size.
+MIN_RANGES = 8
+MIN_RANGE_ROWS = 10
 
-# Changes that amount to this share of a table are worth rewriting it for.
-REWRITE_SHARE = 0.2
+# What an arriving row is taken to add to its range, when deciding whether to divide that.
+NEW_ROW_BYTES = 1024
+
+_RANGE = "_range"
 
 
 class ConcurrentWrite(RuntimeError):
@@ -34,34 +44,50 @@ class ConcurrentWrite(RuntimeError):
 
 @dataclass(frozen=True)
 class DataFiles:
-    """A file or folder in Parquet, ORC or JSON lines."""
+    """A delivered file or folder in Parquet, ORC or JSON lines."""
 
     path: str
     format: str = "parquet"
 
-    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        return self._reader(spark).schema(schema).load(self.path)
+    def read(self, spark: SparkSession, declared: StructType | None) -> DataFrame:
+        """The columns that the files have, bound by name and checked by type. JSON has just the declared ones."""
+        if self.format != "json":
+            found = _stored_schema(spark, self, self.stamp(spark))
+            declared = found if declared is None else schemas.bind(self.path, found, declared)
+        elif declared is None:
+            raise schemas.SchemaMismatch(f"{self.path} is JSON, so its columns must be given in `further_columns`")
+        return spark.read.format(self.format).option("mode", "FAILFAST").schema(declared).load(self.path)
+
+    def stamp(self, spark: SparkSession) -> str:
+        return folders.stamp(spark, self.path)
+
 
-    def read_whole(self, spark: SparkSession, declared: StructType | None) -> DataFrame:
-        """The declared columns that the files have, bound by name and checked by type, and any further ones."""
-        found = self._reader(spark).load(self.path)
-        if declared is None:
-            return found
-        if self.format == "json":
-            # JSON carries no types and leaves out nulls, so it only tells which further columns there are.
-            further = [field for field in found.schema if field.name not in declared.names]
-            return self.read(spark, StructType(declared.fields + further))
-        return self.read(spark, schemas.bind(self.path, found.schema, declared))
+@lru_cache(maxsize=256)
+def _stored_schema(spark: SparkSession, files: DataFiles, stamp: str) -> StructType:
+    """Reading a footer takes a Spark job, so it is done once for each `stamp`."""
+    return spark.read.format(files.format).load(files.path).schema
 
-    def _reader(self, spark: SparkSession) -> DataFrameReader:
-        return spark.read.format(self.format).option("mode", "FAILFAST")
+
+@dataclass(frozen=True)
+class Contents:
+    """A table after one write. The `cuts` in its column `ranged_by` divide the ranges.
+
+    `folders` has one entry more than `cuts`: where each range lies. `input` is the stamp of the last delivery that
+    the table has taken in.
+    """
+
+    version: int
+    schema: dict
+    ranged_by: str | None
+    cuts: list
+    folders: list[str | None]
+    input: str | None
 
 
 class FileTable(Table):
-    """The newest published ``-full`` folder, or else `initial`, together with the change sets written after it.
+    """The newest published contents of `folder`, or before the first write the delivered files `initial`.
 
-    A merge that touches little of a large table is stored as a ``-changes`` folder, so that it costs as much as the
-    change and not as much as the table. A ``-folded`` one takes the place of all change sets before it.
+    Reading is a plain scan. A merge costs as much as the ranges that it touches, and divides those that have grown.
     """
 
     def __init__(
@@ -72,136 +98,147 @@ class FileTable(Table):
         schema: StructType | str | None = None,
         required: bool = False,
         initial: DataFiles | None = None,
-        partition_by: str | None = None,
-        sort_by: Sequence[str] = (),
     ):
         super().__init__(spark, key, schema, required)
         self.folder = folder
         self.initial = initial
-        self.partition_by = partition_by
-        self.sort_by = sort_by
-        self._basis = None
+        self._version_read = None
 
     def exists(self) -> bool:
-        return any(self._current())
-
-    def read(self) -> DataFrame:
-        if self.schema is None:
-            return self.read_whole()
-        full, change_sets = self._current()
-        rows = full.read(self.spark, self.schema) if full else self._empty()
-        if not change_sets:
-            return rows
-        logged = StructType(self.schema.fields[:]).add(REMOVED, "boolean").add("_version", "integer")
-        return self._apply(rows, self.spark.read.schema(logged).parquet(*change_sets), full, change_sets)
+        return bool(self.version()) or self._is_delivered()
+
+    def version(self) -> int:
+        """The number of the last published write, or 0."""
+        published = (name for name in reversed(self._writes()) if folders.exists(self.spark, self._path(name, PUBLISHED)))
+        return int(next(published, 0))
 
     def read_whole(self) -> DataFrame:
-        full, change_sets = self._current()
-        self._basis = self._basis or (full, change_sets)
-        rows = full.read_whole(self.spark, self.schema) if full else self._empty()
-        if not change_sets:
-            return rows
-        return self._apply(rows, self.spark.read.parquet(*change_sets, mergeSchema=True), full, change_sets)
+        contents = self._contents()
+        self._version_read = contents.version
+        return self._scan(contents, range(len(contents.folders)))
 
-    def replace(self, rows: DataFrame) -> None:
-        if self.partition_by:
-            rows = rows.hint("rebalance", self.partition_by).sortWithinPartitions(self.partition_by, *self.sort_by)
-        self._write(rows, f"{self._next_version():08d}-full", self.partition_by)
+    def holding(self, keys: DataFrame, count: int) -> DataFrame:
+        contents = self._contents()
+        return matching(self._scan(contents, self._touched(contents, keys)), keys, count)
 
-    def merge(self, changes: DataFrame, count: int | None = None) -> None:
-        if self._worth_rewriting(count):
-            super().merge(changes, count)
-        else:
-            self.amend(changes)
+    def replace(self, rows: DataFrame) -> None:
+        """As a whole, in the ranges that the table has. It raises if another writer has come in since the last read."""
+        contents, version_read, self._version_read = self._contents(), self._version_read, None
+        if version_read not in (None, contents.version):
+            raise ConcurrentWrite(f"{self.folder} has changed since it was read")
+        self._write(contents, range(len(contents.folders)), rows, [])
 
-    def update(self, keys: DataFrame, count: int, change: RowChange) -> None:
-        if self._worth_rewriting(count):
-            super().update(keys, count, change)
-        else:
-            self.amend_rows(keys, count, change)
-
-    def amend(self, changes: DataFrame) -> None:
-        self._write_changes(changes, "changes")
-        _, change_sets = self._current()
-        if len(change_sets) >= MAX_CHANGE_SETS:
-            logged = self.spark.read.parquet(*change_sets, mergeSchema=True)
-            if self._worth_rewriting(logged.count()):
-                self.compact()
-            else:
-                self._write_changes(latest_per_key(logged, self.key, ["_version"]), "folded")
-
-    def compact(self) -> None:
-        """Merge the change sets into a new full folder, after which reads need no join."""
-        if self._current()[1]:
-            self.replace(self.read_whole())
+    def range_folders(self) -> list[str]:
+        """The folders that make up the table now. Any Parquet reader gets the table by reading them together."""
+        return [self._path(name) for name in self._contents().folders if name]
 
     def superseded(self) -> list[str]:
-        """The folders that are no longer part of the table. They can be removed while no job is using it."""
-        full, change_sets = self._current()
-        paths = (f"{self.folder}/{name}" for name in self._versions())
-        return [path for path in paths if path not in change_sets and DataFiles(path) != full]
-
-    def _versions(self) -> list[str]:
-        names = folders.names_in(self.spark, self.folder)
-        return [name for name in names if re.fullmatch(r"\d{8}-(full|changes|folded)", name)]
-
-    def _next_version(self) -> int:
-        return max((int(name[:8]) for name in self._versions()), default=0) + 1
-
-    def _current(self) -> tuple[DataFiles | None, list[str]]:
-        change_sets, folded = [], False
-        for name in reversed(self._versions()):
-            path, kind = f"{self.folder}/{name}", name[9:]
-            if (folded and kind != "full") or not folders.exists(self.spark, f"{path}/{PUBLISHED}"):
-                continue
-            if kind == "full":
-                return DataFiles(path), change_sets
-            change_sets.append(path)
-            folded = kind == "folded"
-        if self.initial and folders.exists(self.spark, self.initial.path):
-            return self.initial, change_sets
-        return None, change_sets
-
-    def _empty(self) -> DataFrame:
+        """The range folders that are no longer part of the table. They can be removed while no job is using it."""
+        found = ((write, name) for write in self._writes() for name in folders.names_in(self.spark, self._path(write)))
+        return sorted({self._path(*path) for path in found if path[1].startswith(_RANGE)} - set(self.range_folders()))
+
+    def newer_input(self) -> str | None:
+        """The stamp of `initial`, if that has changed since the table took it in."""
+        contents = self._contents()
+        stamp = self.initial.stamp(self.spark) if contents.version and self._is_delivered() else None
+        return None if stamp == contents.input else stamp
+
+    def note_input(self, stamp: str) -> None:
+        """Record that the delivery with this stamp has been taken in."""
+        self._publish(replace(self._contents(), input=stamp), self._next_write())
+
+    def _rewrite(self, touching: DataFrame, count: int, change: Callable[[DataFrame], DataFrame]) -> int:
+        contents = self._contents()
+        contents = replace(contents, ranged_by=contents.ranged_by or self.key[0])
+        touched = self._touched(contents, touching)
+        rows = self._scan(contents, touched)
+
+        paths = self._paths(contents, touched) if contents.version or not self._is_delivered() else [self.initial.path]
+        size = count * NEW_ROW_BYTES + sum(folders.size_in_bytes(self.spark, path) for path in paths)
+        wanted = max(ceil(size / limits.RANGE_BYTES.of(self.spark)), MIN_RANGES - len(contents.folders) + len(touched))
+        cuts = []
+        if wanted >= 2 * len(touched):
+            keys = [side.select(_position(side, contents.ranged_by)) for side in (rows, touching)]
+            cuts = even_cuts(keys[0].union(keys[1]), wanted, least_rows=MIN_RANGE_ROWS)
+        return self._write(contents, touched, change(rows), cuts)
+
+    def _write(self, contents: Contents, touched: Sequence[int], rows: DataFrame, new_cuts: list) -> int:
+        """Put `rows` in the place of the `touched` ranges, which are divided further at `new_cuts`."""
+        write, cuts, counted = self._next_write(), sorted({*contents.cuts, *new_cuts}), Observation()
+        schema = rows.schema.toNullable().jsonValue()
+        if cuts:
+            placed = rows.withColumn(_RANGE, range_number(_position(rows, contents.ranged_by), cuts))
+            placed = placed.hint("rebalance", _RANGE).sortWithinPartitions(_RANGE, contents.ranged_by)
+            placed.observe(counted, F.count("*").alias("rows")).write.parquet(self._path(write), partitionBy=_RANGE)
+        else:
+            rows.observe(counted, F.count("*").alias("rows")).write.parquet(self._path(write, f"{_RANGE}=0"))
+
+        filled, touched = set(folders.names_in(self.spark, self._path(write))), set(touched)
+        places = []
+        for number, former in enumerate([0, *(bisect_right(contents.cuts, cut) for cut in cuts)]):
+            rewritten = f"{write}/{_RANGE}={number}" if f"{_RANGE}={number}" in filled else None
+            places.append(rewritten if former in touched else contents.folders[former])
+        self._publish(replace(contents, schema=schema, cuts=cuts, folders=places), write)
+        return counted.get["rows"]
+
+    def _publish(self, contents: Contents, write: str) -> None:
+        """Make `contents` current, unless the table is no longer the version that they were computed from."""
+        listing = json.dumps(asdict(replace(contents, version=int(write))))
+        folders.write_bytes(self.spark, self._path(write, CONTENTS), listing.encode())
+        if self.version() != contents.version:
+            raise ConcurrentWrite(f"{self.folder} changed while {write} was being written")
+        folders.write_bytes(self.spark, self._path(write, PUBLISHED), b"")
+        self._version_read = None
+
+    def _contents(self) -> Contents:
+        if version := self.version():
+            return Contents(**json.loads(folders.read_bytes(self.spark, self._path(f"{version:08d}", CONTENTS))))
+        return Contents(0, {}, None, [], [None], self.initial.stamp(self.spark) if self._is_delivered() else None)
+
+    def _touched(self, contents: Contents, keys: DataFrame) -> Sequence[int]:
+        if not contents.cuts or contents.ranged_by not in keys.columns:
+            return range(len(contents.folders))
+        return sorted(keys.agg(F.collect_set(range_number(_position(keys, contents.ranged_by), contents.cuts))).first()[0])
+
+    def _scan(self, contents: Contents, ranges: Sequence[int]) -> DataFrame:
+        if contents.version:
+            schema, paths = StructType.fromJson(contents.schema), self._paths(contents, ranges)
+            reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+            return reader.parquet(*paths) if paths else local_frame(self.spark, [], schema)
+        if self._is_delivered():
+            return self.initial.read(self.spark, self.schema)
         if self.required:
             raise FileNotFoundError(f"no table at {self.initial.path if self.initial else self.folder}")
-        return super()._empty()
-
-    def _apply(self, rows: DataFrame, logged: DataFrame, full: DataFiles | None, change_sets: list[str]) -> DataFrame:
-        # A reader that knows only the table's name learns the key from the change sets.
-        key = self.key or self.spark.read.parquet(change_sets[0]).schema["_version"].metadata["key"]
-        latest = latest_per_key(logged, key, ["_version"]).drop("_version")
-        return merge_rows(rows, latest, key, None if self._is_small(full) else logged.count())
-
-    def _is_small(self, full: DataFiles | None) -> bool:
-        return full is None or folders.size_in_bytes(self.spark, full.path) <= limits.SMALL_TABLE_BYTES.of(self.spark)
-
-    def _worth_rewriting(self, count: int | None) -> bool:
-        full, _ = self._current()
-        if count is None or self._is_small(full):
-            return True
-        return count >= REWRITE_SHARE * full.read_whole(self.spark, self.schema).count()
-
-    def _write_changes(self, changes: DataFrame, kind: str) -> None:
-        version = self._next_version()
-        removed = F.col(REMOVED) if REMOVED in changes.columns else F.lit(False)
-        logged = changes.withColumns({REMOVED: removed, "_version": F.lit(version)})
-        self._write(logged.withMetadata("_version", {"key": self.key}), f"{version:08d}-{kind}")
-
-    def _write(self, rows: DataFrame, name: str, partition_by: str | None = None) -> None:
-        """Publish `rows`, unless the table is no longer what they were computed from."""
-        basis, self._basis = self._basis or self._current(), None
-        rows.write.parquet(f"{self.folder}/{name}", partitionBy=partition_by)
-        if self._current() != basis:
-            raise ConcurrentWrite(f"{self.folder} changed while {name} was being written")
-        folders.write_bytes(self.spark, f"{self.folder}/{name}/{PUBLISHED}", b"")
+        return self._empty()
+
+    def _is_delivered(self) -> bool:
+        return self.initial is not None and folders.exists(self.spark, self.initial.path)
+
+    def _writes(self) -> list[str]:
+        return [name for name in folders.names_in(self.spark, self.folder) if re.fullmatch(r"\d{8}", name)]
+
+    def _next_write(self) -> str:
+        return f"{max(map(int, self._writes()), default=0) + 1:08d}"
+
+    def _paths(self, contents: Contents, ranges: Sequence[int]) -> list[str]:
+        return [self._path(contents.folders[number]) for number in ranges if contents.folders[number]]
+
+    def _path(self, *names: str) -> str:
+        return "/".join([self.folder, *names])
+
+
+def _position(rows: DataFrame, column: str) -> Column:
+    """A key as the integer or text by which its range is found."""
+    kind = rows.schema[column].dataType
+    return F.col(column).cast("bigint" if isinstance(kind, (IntegralType, TimestampType)) else "string")
 
 
 class FileStore(TableStore):
     """The store for `Files` settings."""
 
     def source_table(self, name: str, key: Sequence[str] = ()) -> FileTable:
-        return self._table(self.settings.table_name(name), key, schemas.SOURCES.get(name), required=True)
+        columns = filter(None, [schemas.SOURCES.get(name), self.settings.storage.further_columns.get(name)])
+        return self._table(self.settings.table_name(name), key, ", ".join(columns) or None, required=True)
 
     def result_table(self, name: str, key: Sequence[str], schema: str) -> FileTable:
         return self._table(name, key, schema, required=False)

@@ -1,7 +1,8 @@
 """Folders on whichever file system the cluster uses. Nothing here deletes anything."""
 
-import tempfile
+import os
 import uuid
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
@@ -9,14 +10,14 @@ from pyspark.sql import SparkSession
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session that names none gets a temporary one.
+    A local session that names none uses the folder in LOCAL_CHECKPOINT_DIR, or else one in its warehouse.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="vectorloom-")
+        folder = os.environ.get("LOCAL_CHECKPOINT_DIR") or f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -29,8 +30,20 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path in its terms."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    make_path, configuration = _hadoop(spark)
+    location = make_path(path)
+    return location.getFileSystem(configuration), location
+
+
+@lru_cache(maxsize=8)
+def _hadoop(spark: SparkSession):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path"), spark._jsc.hadoopConfiguration()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system's scheme, and absolute."""
+    filesystem, location = resolve(spark, path)
+    return filesystem.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -51,6 +64,30 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return filesystem.getContentSummary(location).getLength()
 
 
+def stamp(spark: SparkSession, path: str) -> str:
+    """A text that changes when a file or folder is delivered anew: its size, and when it was last written.
+
+    Object stores keep no time for a folder, so the names and times of its first and last entry count too.
+    """
+    filesystem, location = resolve(spark, path)
+    status = filesystem.getFileStatus(location)
+    if status.isFile():
+        return f"{status.getLen()} bytes at {status.getModificationTime()}"
+    summary, entries = filesystem.getContentSummary(location), filesystem.listStatus(location)
+    ends = [entries[0], entries[len(entries) - 1]] if len(entries) else []
+    times = ", ".join(f"{each.getPath().getName()} at {each.getModificationTime()}" for each in (status, *ends))
+    return f"{summary.getLength()} bytes in {summary.getFileCount()} files, {times}"
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    filesystem, location = resolve(spark, path)
+    stream = filesystem.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
     """Create a file that must not exist yet, and return its full URI."""
     filesystem, location = resolve(spark, path)

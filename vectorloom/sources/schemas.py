@@ -24,6 +24,9 @@ SOURCES = {
         "change_id bigint, comment_id bigint, change_type string, changed_at timestamp, received_at timestamp, "
         "question_text string, comment_text string, category string, course_id bigint"
     ),
+    "late_comments": (
+        "id bigint, question_text string, comment_text string, category string, course_id bigint, updated_at timestamp"
+    ),
     "search_requests": (
         "request_id bigint, requested_at timestamp, entity string, query_text string, example_comment_id bigint, "
         "subject string, opened_course_id bigint"

@@ -7,10 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vectorloom.encoders import Encoder
+from vectorloom.encoders import Encoder, encoder_named
 from vectorloom.entities import Entity
 from vectorloom.functions.vectors import to_vector
 from vectorloom.operators import flags
+from vectorloom.operators.joins import matching
 from vectorloom.operators.relations import fingerprint_of
 from vectorloom.session import local_frame
 from vectorloom.settings import Settings
@@ -40,7 +41,7 @@ class Store(ABC):
 
     @abstractmethod
     def source(self, name: str) -> DataFrame:
-        """A source table or feed. One that is missing is an error, never an empty table."""
+        """A source table or feed with the columns it really has. Neither a missing table nor column is made up."""
 
     @abstractmethod
     def vectors(self, entity: Entity) -> DataFrame:
@@ -51,10 +52,11 @@ class Store(ABC):
         """Set the flag on every row, adding the column if the table lacks it."""
 
     @abstractmethod
-    def save(self, entity: Entity, fresh: DataFrame, count: int) -> None:
+    def save(self, entity: Entity, fresh: DataFrame, count: int) -> int:
         """Upsert `count` vector rows and clear their flags, so that no flag is ever false without its vector.
 
-        `fresh` also has the `fingerprint` of each source row as it was read.
+        `fresh` also has the `fingerprint` of each source row as it was read. Returns how many vector rows had to be
+        written, which includes those that share a partition with a fresh one.
         """
 
     @abstractmethod
@@ -65,19 +67,22 @@ class Store(ABC):
     def failures(self, entity: Entity) -> DataFrame:
         """The last error of each row that has ever failed."""
 
-    def source_as_stored(self, name: str) -> DataFrame:
-        """A source table with the columns and types it really has, so that a missing column is an error."""
-        return self.source(name)
+    def source_rows(self, name: str, keys: DataFrame, count: int) -> DataFrame:
+        """The rows of a source table that have one of `count` keys."""
+        return matching(self.source(name), keys, count)
 
     def vector_space(self, entity: Entity) -> VectorSpace:
         return VectorSpace(None, self.settings.dimension, self.settings.table_name(entity.vector_table))
 
     def encoder_for(self, entity: Entity) -> Encoder:
-        """The configured encoder, provided that it fits the entity's stored vectors."""
+        """The encoder recorded for the entity's vector table, or else the configured one if its dimension fits."""
         encoder, space = self.settings.encoder, self.vector_space(entity)
         if encoder is None:
             raise IncompatibleEncoder("this job needs an encoder, and the settings have none")
-        if encoder.dimension != space.dimension or space.model not in (None, encoder.name):
+        if space.model is not None:
+            known = {each.name: each for each in (encoder, *self.settings.further_encoders)}
+            encoder = known.get(space.model) or encoder_named(space.model, space.dimension)
+        if encoder.dimension != space.dimension:
             raise IncompatibleEncoder(
                 f"{space.vector_table} holds {space.dimension}-dimension vectors of {space.model or 'its model'}, "
                 f"not {encoder.dimension}-dimension vectors of {encoder.name}"
@@ -116,11 +121,11 @@ class TableStore(Store):
         return self.result_table(self.vector_space(entity).vector_table, [entity.vector_key], schema)
 
     def source(self, name: str) -> DataFrame:
-        return self.source_table(name).read()
-
-    def source_as_stored(self, name: str) -> DataFrame:
         return self.source_table(name).read_whole()
 
+    def source_rows(self, name: str, keys: DataFrame, count: int) -> DataFrame:
+        return self.source_table(name, keys.columns).holding(keys, count)
+
     def vectors(self, entity: Entity) -> DataFrame:
         return self.vector_table(entity).read()
 
@@ -128,10 +133,11 @@ class TableStore(Store):
         table = self.entity_table(entity)
         table.replace(flags.mark_all_pending(table.read_whole()))
 
-    def save(self, entity: Entity, fresh: DataFrame, count: int) -> None:
+    def save(self, entity: Entity, fresh: DataFrame, count: int) -> int:
         vectors = fresh.withColumn("embedding", self._fitting(entity)).drop("fingerprint")
-        self.vector_table(entity).merge(vectors, count)
+        written = self.vector_table(entity).merge(vectors, count)
         self.clear_flags(entity, fresh.select(F.col(entity.vector_key).alias(entity.key), "fingerprint"), count)
+        return written
 
     def clear_flags(self, entity: Entity, done: DataFrame, count: int) -> None:
         """Mark rows processed in the table as it is now, so that edits and deletes since the read stand."""

@@ -18,7 +18,8 @@ RowChange = Callable[[DataFrame, DataFrame], DataFrame]
 class Table(ABC):
     """Rows with a unique `key`, and one writer at a time.
 
-    With a `schema`, a table that is not `required` reads as empty until it is written.
+    With a `schema`, a table that is not `required` reads as empty until it is written. Keys and changes are read more
+    than once, so stage those that are costly to compute.
     """
 
     def __init__(self, spark: SparkSession, key: Sequence[str], schema: StructType | str | None, required: bool):
@@ -39,27 +40,26 @@ class Table(ABC):
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's contents. They may be computed from the table itself."""
 
+    @abstractmethod
+    def _rewrite(self, touching: DataFrame, count: int, change: Callable[[DataFrame], DataFrame]) -> int:
+        """Apply `change` to the partitions in which the `count` rows of `touching` belong; count the rows written."""
+
     def read(self) -> DataFrame:
-        """The declared columns. Those that the table lacks are null."""
+        """The declared columns. Those that no write has added yet are null."""
         return conform(self.read_whole(), self.schema)
 
-    def merge(self, changes: DataFrame, count: int | None = None) -> None:
-        """Upsert and delete as `merge_rows` does. `count` is the number of changes."""
-        self.replace(merge_rows(self.read_whole(), changes, self.key, count))
+    def holding(self, keys: DataFrame, count: int) -> DataFrame:
+        """The stored rows that agree with one of the `count` rows of `keys`, which has leading columns of the key."""
+        return matching(self.read_whole(), keys, count)
 
-    def amend(self, changes: DataFrame) -> None:
-        """A merge that is one of many small ones, such as a batch of a stream."""
-        self.merge(changes)
+    def merge(self, changes: DataFrame, count: int) -> int:
+        """Upsert and delete `count` changes as `merge_rows` does, and return how many rows had to be written."""
+        return count and self._rewrite(changes, count, lambda rows: merge_rows(rows, changes, self.key, count))
 
     def update(self, keys: DataFrame, count: int, change: RowChange) -> None:
         """Apply `change` with the `count` distinct rows of `keys`."""
-        self.replace(change(self.read_whole(), broadcast_if_few(keys, count)))
-
-    def amend_rows(self, keys: DataFrame, count: int, change: RowChange) -> None:
-        """An update that is one of many small ones. The range of the keys lets the scan skip other data."""
-        low, high = keys.agg(F.min(self.key[0]), F.max(self.key[0])).first()
-        nearby = self.read_whole().where(F.col(self.key[0]).between(low, high))
-        self.amend(change(matching(nearby, keys.select(self.key), count), broadcast_if_few(keys, count)))
+        if count:
+            self._rewrite(keys, count, lambda rows: change(rows, broadcast_if_few(keys, count)))
 
     def _empty(self) -> DataFrame:
         return local_frame(self.spark, [], self.schema)
