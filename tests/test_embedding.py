@@ -52,6 +52,16 @@ def test_each_row_has_its_own_attempts_and_fails_alone(waits, batch_size):
     assert waits == [5, 5]
 
 
+@pytest.mark.parametrize("batch_size", [1, 5, 32])
+def test_a_text_reaches_the_encoder_in_one_batch_and_then_once_per_attempt(waits, batch_size):
+    encoder, texts = Scripted(bad=[OSError()] * 3, worse=[OSError()] * 3), ["bad", "worse", *map(str, range(38))]
+    encode_texts(texts, encoder, EncodingPolicy(batch_size))
+    for text in texts:
+        calls = [len(call) for call in encoder.calls if text in call]
+        assert calls.count(1) <= 3 and len(calls) - calls.count(1) <= 1
+    assert encoder.calls.count(["bad"]) == 3
+
+
 def test_nothing_waits_after_success_or_after_the_last_attempt(waits):
     encode_texts(["fine"], Scripted())
     encode_texts(["bad"], Scripted(bad=[OSError()]), EncodingPolicy(max_attempts=1))

@@ -119,7 +119,10 @@ class EncodedTexts:
 
 
 def encode_texts(texts: Sequence[str], encoder: Encoder, policy: EncodingPolicy = EncodingPolicy()) -> EncodedTexts:
-    """Encode a bounded list of texts in this process. Failed rows wait together, once per further attempt."""
+    """Encode a bounded list of texts in this process. Failed rows wait together, once per further attempt.
+
+    A text reaches the encoder in one batch call, and if that fails, alone at most `max_attempts` times.
+    """
     result = EncodedTexts(
         np.zeros((len(texts), encoder.dimension), np.float32), np.zeros(len(texts), np.int32), [None] * len(texts)
     )
@@ -127,7 +130,7 @@ def encode_texts(texts: Sequence[str], encoder: Encoder, policy: EncodingPolicy
     waiting = sorted(range(len(texts)), key=lambda row: len(texts[row] or ""))
     for attempt in range(1, policy.max_attempts + 1):
         result.attempts[waiting] = attempt
-        for strip in strips(len(waiting), policy.batch_size):
+        for strip in strips(len(waiting), policy.batch_size if attempt == 1 else 1):
             _attempt(texts, waiting[strip], encoder, attempt, result)
         waiting = [row for row in waiting if result.errors[row]]
         if not waiting or attempt == policy.max_attempts:
@@ -137,7 +140,7 @@ def encode_texts(texts: Sequence[str], encoder: Encoder, policy: EncodingPolicy
 
 
 def _attempt(texts: Sequence[str], rows: list[int], encoder: Encoder, attempt: int, result: EncodedTexts) -> None:
-    """Try `rows` in one call. If it fails, halve it until the rows at fault stand alone."""
+    """Try `rows` in one call. If it fails, nobody knows whose fault that is, so try each alone."""
     chosen = [texts[row] for row in rows]
     error = None
     try:
@@ -146,8 +149,8 @@ def _attempt(texts: Sequence[str], rows: list[int], encoder: Encoder, attempt: i
     except Exception as failure:
         error = f"{type(failure).__name__}: {failure}"
     if error and len(rows) > 1:
-        _attempt(texts, rows[: len(rows) // 2], encoder, attempt, result)
-        _attempt(texts, rows[len(rows) // 2 :], encoder, attempt, result)
+        for row in rows:
+            _attempt(texts, [row], encoder, attempt, result)
     else:
         for row in rows:
             result.errors[row] = error
