@@ -13,6 +13,7 @@ from tests.datasets import CAMPUS, NOW, SCHEMAS, THEN, arrow_table, by_key, rows
 from tests.doubles import DyingEncoder, ToyEncoder, toy_vector
 from vectorloom import COMMENTS, COURSES, INSTRUCTORS, RATINGS, Entity, HashingEncoder
 from vectorloom.operators.flags import FLAG
+from vectorloom.plans import predictions, search
 from vectorloom.plans.changes import load_rows
 from vectorloom.plans.refresh import refresh
 from vectorloom.plans.texts import estimate_work, pending_texts
@@ -179,7 +180,7 @@ def test_a_missing_flag_is_added_and_unknown_columns_survive(make_store):
     instructors = pa.table({"office": ["B12", None], "name": ["Ada", "Bo"], "id": [1, 2]})
     store = make_store({"instructors": instructors})
     assert refresh(store, INSTRUCTORS).processed == 2
-    assert rows_of(store.source_as_stored("instructors")) == [(None, "Bo", 2, False), ("B12", "Ada", 1, False)]
+    assert rows_of(store.source("instructors")) == [(None, "Bo", 2, False), ("B12", "Ada", 1, False)]
 
 
 def test_other_widths_of_numbers_and_times_without_a_zone_are_accepted(make_store):
@@ -204,3 +205,20 @@ def test_a_missing_field_is_an_error_and_not_the_word_none(make_store):
 def test_a_refresh_needs_an_encoder_of_the_stored_dimension(make_store, encoder):
     with pytest.raises(IncompatibleEncoder):
         refresh(make_store(encoder=encoder), COMMENTS)
+
+
+@pytest.mark.parametrize(("table", "column"), [("courses", "semester"), ("course_instructors", "course_id")])
+def test_a_missing_link_or_related_column_raises_before_any_write(make_store, table, column):
+    store = make_store({table: arrow_table(CAMPUS[table], SCHEMAS[table]).drop_columns(column)})
+    with pytest.raises(AnalysisException, match=column):
+        refresh(store, INSTRUCTORS)
+    assert not written(store)
+
+
+def test_decimal_scores_can_be_searched_and_learned_from(make_store, tmp_path):
+    ratings = arrow_table(CAMPUS[RATINGS.table], SCHEMAS[RATINGS.table])
+    ratings = ratings.set_column(3, "course_mean", ratings["course_mean"].cast(pa.decimal128(3, 2)))
+    store = make_store({RATINGS.table: ratings, RATINGS.vector_table: [(1, [1, 0, 0], THEN), (4, [1, 1, 0], THEN)]})
+    assert search.by_example(store, RATINGS).first().course_mean == Decimal("3.25")
+    learned = predictions.learn_course_scores(store, str(tmp_path / "model"))
+    assert by_key(learned.frame, "id", "actual") == {10: 4.35, 12: 3.25}

@@ -1,9 +1,11 @@
+import re
 import sys
 from pathlib import Path
 
 import pytest
 
-from tests.datasets import rows_of
+from tests import datasets
+from tests.datasets import CAMPUS, THEN, rows_of
 from tests.doubles import UnloadableEncoder
 from vectorloom import COMMENTS, Files, HashingEncoder, Settings
 from vectorloom.__main__ import main
@@ -99,10 +101,14 @@ def test_a_failed_section_of_the_report_does_not_stop_the_others(store):
 
 
 def test_a_first_run_from_json_lines_keeps_every_value(store, tmp_path):
-    given = store.source(COMMENTS.table).drop("embedding_needed")
+    given = store.source(COMMENTS.table).drop("embedding_needed").selectExpr("*", "'007' AS room")
     given.write.json(str(tmp_path / "exports" / "survey_comments.json"))
-    files = Files(str(tmp_path / "exports"), str(tmp_path / "tables"), "json")
+    files = Files(str(tmp_path / "exports"), str(tmp_path / "tables"), "json", further_columns={COMMENTS.table: "room string"})
     first = open_store(store.spark, Settings(files, HashingEncoder(), entities=(COMMENTS,)))
+    jobs = store.spark.sparkContext.statusTracker().getJobIdsForGroup
+    started = max(jobs())
+    first.source(COMMENTS.table)
+    assert max(jobs()) == started, "no schema is inferred"
     assert run(first).processed == 7
     assert rows_of(first.source(COMMENTS.table).where("NOT embedding_needed").select(given.columns)) == rows_of(given)
 
@@ -126,3 +132,27 @@ def test_the_command_line(make_store, monkeypatch, capsys):
     assert "Too fast..." in capsys.readouterr().out and store.vectors(COMMENTS).count() == 7
     assert main(["--ratings", "--comments"]) == 1
     assert store.vectors(COMMENTS).count() == 8
+
+
+def test_the_command_line_takes_in_a_changed_input(store, monkeypatch, capsys):
+    files = store.settings.storage
+    variables = {"INPUT_FOLDER": files.input_folder, "OUTPUT_FOLDER": files.output_folder}
+    for name, value in (variables | {"EMBEDDING_MODEL": "hash-3", "EMBEDDING_DIM": "3"}).items():
+        monkeypatch.setenv(name, value)
+
+    def vectors():
+        return {(entity.name, row[0]): row for entity in store.settings.entities for row in rows_of(store.vectors(entity))}
+
+    assert main([]) == 0
+    printed, before = capsys.readouterr().out, vectors()
+    assert "question_text: Pace; category: " in printed and re.search(r"course_id: \w+; subject: \w+", printed)
+
+    comments = [*CAMPUS["survey_comments"][1:], (8, "Pace", "New", None, True, 10, THEN)]
+    links = [*CAMPUS["course_instructors"], (12, 2)]
+    datasets.write(Path(files.input_folder), {"survey_comments": comments, "course_instructors": links})
+    assert main([]) == 0
+    assert {key for key, row in vectors().items() if row != before.get(key)} == {("comments", 8), ("instructors", 2), ("courses", 12)}
+    assert [row[0] for row in rows_of(store.source(COMMENTS.table))] == list(range(2, 9))
+
+    folders = sorted(Path(files.output_folder).glob("*/*"))
+    assert main([]) == 0 and sorted(Path(files.output_folder).glob("*/*")) == folders

@@ -3,6 +3,7 @@
 import math
 from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -13,8 +14,9 @@ from tests.doubles import ToyEncoder
 from vectorloom import COMMENTS, COURSES, INSTRUCTORS, HashingEncoder
 from vectorloom.operators.embedding import EncodingFailed
 from vectorloom.operators.flags import FLAG
-from vectorloom.plans import changes, maintenance, search, transfer
+from vectorloom.plans import changes, intake, maintenance, search, transfer
 from vectorloom.plans.refresh import refresh
+from vectorloom.plans.run import run
 from vectorloom.queries.transfer import export_vector_text
 from vectorloom.session import local_frame
 from vectorloom.sources.connect import open_store
@@ -101,26 +103,60 @@ def test_refreshing_by_content_encodes_only_what_differs(make_store, tmp_path, e
     assert dict(rows_of(third)) == dict.fromkeys(range(1, 8), "changed")
 
 
-def test_after_a_switch_only_the_new_encoder_is_accepted(store):
+def test_after_a_switch_each_entity_uses_its_own_encoder(store):
     old_table = store.vector_table(COMMENTS)
     changes.switch_model(store, COMMENTS, HashingEncoder(64))
     assert rows_of(old_table.read()) == CAMPUS["comment_embeddings"]
 
-    switched = with_encoder(store, HashingEncoder(64))
-    assert search.by_phrase(switched, COMMENTS, "too fast").first().id == 3
-    assert refresh(switched, COMMENTS).processed == 5 and switched.vectors(COMMENTS).count() == 7
-    for other in (store, with_encoder(store, ToyEncoder(dimension=64))):
-        with pytest.raises(IncompatibleEncoder):
-            search.by_phrase(other, COMMENTS, "too fast")
-        with pytest.raises(IncompatibleEncoder):
-            refresh(other, COMMENTS)
+    assert search.by_phrase(store, COMMENTS, "too fast").first().id == 3
+    assert run(store, only=["comments", "courses"]).processed == 10
+    for entity, dimension, count in ((COMMENTS, 64, 7), (COURSES, 3, 5)):
+        assert [len(row.embedding) for row in store.vectors(entity).collect()] == [dimension] * count
+    with pytest.raises(IncompatibleEncoder):
+        search.by_vector(store, COMMENTS, [1, 0, 0])
+    with pytest.raises(IncompatibleEncoder):
+        refresh(with_encoder(store, ToyEncoder(name="hash-64")), COMMENTS)
 
 
-def test_there_is_no_switch_to_an_incomplete_table(store):
+def test_there_is_no_switch_to_an_incomplete_table_and_a_second_try_does_only_the_rest(make_store, tmp_path):
+    healthy = ToyEncoder(diary=tmp_path / "diary", name="next")
+    store = make_store(further_encoders=(healthy,))
     with pytest.raises(EncodingFailed, match="1 texts"):
-        changes.switch_model(store, COMMENTS, ToyEncoder("POISON"))
+        changes.switch_model(store, COMMENTS, ToyEncoder("POISON", name="next"))
     assert rows_of(store.vectors(COMMENTS)) == CAMPUS["comment_embeddings"]
 
+    changes.switch_model(store, COMMENTS, healthy)
+    assert healthy.seen() == ["Question: Pace. Comment: POISON. Category: Neutral"]
+    assert store.encoder_for(COMMENTS) == healthy and store.vectors(COMMENTS).count() == 7
+
+
+def test_a_refresh_by_content_goes_on_after_a_stop(make_store, tmp_path, monkeypatch):
+    def stop(*_):
+        raise OSError("stopped")
+
+    store = make_store(encoder=ToyEncoder(diary=tmp_path / "diary"), rows_per_save=4)
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
+        patched.setattr(changes, "log_failed_rows", stop)
+        changes.refresh_by_content(store, COMMENTS)
+    outcomes = dict(rows_of(changes.refresh_by_content(store, COMMENTS)))
+    assert list(outcomes.values()).count("kept") == 3 and len(store.settings.encoder.seen()) == 7
+
+
+def test_an_export_is_checked_before_any_write_and_reloading_it_again_writes_nothing(store):
+    output = Path(store.settings.storage.output_folder)
+    export = {name: store.source(name) for name in ("instructors", "courses", "course_instructors")}
+    export["instructors"] = export["instructors"].replace("Ada", "Ida")
+    with pytest.raises(SchemaMismatch, match="courses lacks year"):
+        intake.reload_export(store, export | {"courses": export["courses"].drop("year")})
+    assert not output.exists()
+
+    changed = intake.reload_export(store, export).where("outcome != 'kept'")
+    relinked = [("courses", key, "relinked") for key in (10, 11, 12, 13)]
+    assert rows_of(changed) == [*relinked, ("instructors", 1, "edited"), ("instructors", 4, "edited")]
+    folders = sorted(output.glob("*/*"))
+    assert intake.reload_export(store, export).where("outcome != 'kept'").isEmpty()
+    assert sorted(output.glob("*/*")) == folders
+
 
 def test_imports_are_merged_and_the_bad_ones_quarantined_once(make_store):
     imports = [(1, 7, "[1,1,1]", LATER), (2, 7, "[2,2,2]", THEN)]

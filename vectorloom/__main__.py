@@ -33,7 +33,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except RunFailed as failure:
         result, status = failure.result, 1
     if result.report:
-        result.report.rows.show(100, truncate=False)
+        print(result.report)
     return status
 
 

@@ -14,17 +14,23 @@ def own_fields(entity: Entity) -> list[str]:
     return [name for name in template_fields(entity.template) if name != listed]
 
 
+def links_of(rows: DataFrame, key: str, relation: Relation, links: DataFrame) -> DataFrame:
+    """The links that start at one of `rows`."""
+    own, related = relation.own_column, relation.related_column
+    return lookup(links.select(own, related), rows.select(key).toDF(own), [own], "left_semi", spread_by=related)
+
+
 def with_related_list(rows: DataFrame, key: str, relation: Relation, links: DataFrame, related: DataFrame) -> DataFrame:
     """Add `relation.field`: the distinct labels of each row's related rows in code-point order, or null.
 
     Only keys and labels are shuffled, and both ends of the links may be hot. Repeated labels are dropped under a key
     that includes the label, so a row with a third of all links sends one task no more than its own finished list.
+    For a few rows, pass only `links_of` them.
     """
-    pairs = links.select(relation.own_column, relation.related_column).toDF("owner", "related").distinct()
+    pairs = links.select(relation.own_column, relation.related_column).toDF("owner", "related")
     labels = related.select(relation.related_key, render_complete(relation.label)).toDF("related", "label").dropna()
-    wanted = lookup(pairs, rows.select(key).toDF("owner"), ["owner"], spread_by="related")
     lists = (
-        lookup(wanted, labels, ["related"], spread_by="owner")
+        lookup(pairs, labels, ["related"], spread_by="owner")
         .select("owner", "label")
         .distinct()
         .groupBy(F.col("owner").alias(key))

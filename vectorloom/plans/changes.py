@@ -1,32 +1,36 @@
 """Following change: in the comments, in any entity's texts, or of the model itself."""
 
 import re
-import uuid
 from functools import reduce
+from math import ceil
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vectorloom.encoders import Encoder
 from vectorloom.entities import COMMENTS, Entity
 from vectorloom.functions.vectors import cosine_distance
-from vectorloom.operators.embedding import stage_complete
+from vectorloom.operators.embedding import EncodingFailed, split_failures, stage_complete, stage_encoded
 from vectorloom.operators.flags import FLAG, ensure_flag, pending
 from vectorloom.operators.joins import matching
-from vectorloom.operators.merge import REMOVED, with_removals
+from vectorloom.operators.key_ranges import range_filters
+from vectorloom.operators.merge import REMOVED
 from vectorloom.operators.ranking import latest_per_key
 from vectorloom.operators.relations import own_fields
 from vectorloom.operators.staging import stage
-from vectorloom.plans.refresh import encode_rows
+from vectorloom.plans.refresh import encode_rows, log_failed_rows
 from vectorloom.plans.texts import with_texts
 from vectorloom.plans.views import searchable, stored_vectors
 from vectorloom.sources import schemas
 from vectorloom.sources.store import Store, TableStore, VectorSpace
+from vectorloom.sources.tables import Table
 
 # Of two changes to a comment, the one that is greater in these columns is the later, whenever each arrived.
 CHANGE_ORDER = ["changed_at", "change_id"]
 
+_FINGERPRINT = "fingerprint binary"
+
 
 def last_changes(changes: DataFrame) -> DataFrame:
     """Each comment's last change, which alone decides what becomes of it, with `REMOVED` true for deletes."""
@@ -44,20 +48,25 @@ def load_rows(store: TableStore, entity: Entity, rows: DataFrame) -> None:
     """Insert or overwrite source `rows`, one per key, or delete those with `REMOVED` true.
 
     A row becomes pending only if it is new or a field of its text differs, so loading the same rows again alters
-    nothing. Columns that `rows` do not carry keep their values.
+    nothing. Columns that `rows` do not carry keep their values, and rows that do not differ at all are not written.
     """
     table, key = store.entity_table(entity), entity.key
     carried = [name for name in rows.columns if name not in (key, FLAG, REMOVED)]
     removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False).alias(REMOVED)
     loaded = stage(rows.select(key, removed, *(F.col(name).alias(f"_new_{name}") for name in carried)))
 
-    current = ensure_flag(table.read_whole())
-    touched = matching(current, loaded.frame.select(key), loaded.rows)
+    touched = ensure_flag(table.holding(loaded.frame.select(key), loaded.rows))
     values = {name: F.col(f"_new_{name}") for name in carried}
-    unchanged = [F.col(name).eqNullSafe(values[name]) for name in own_fields(entity) if name in values]
-    values[FLAG] = F.when(reduce(and_, unchanged, F.isnotnull("_known")), F.col(FLAG)).otherwise(True)
-    edited = loaded.frame.join(touched.withColumn("_known", F.lit(True)), key, "left").withColumns(values)
-    table.merge(edited.select(*dict.fromkeys(current.columns + carried), REMOVED), loaded.rows)
+
+    def same_in(columns: list[str]) -> Column:
+        stored = {name: F.col(name) if name in touched.columns else F.lit(None) for name in columns if name in values}
+        return reduce(and_, (old.eqNullSafe(values[name]) for name, old in stored.items()), F.isnotnull("_known"))
+
+    flag = F.when(same_in(own_fields(entity)), F.col(FLAG)).otherwise(True)
+    compared = loaded.frame.join(touched.withColumn("_known", F.lit(True)), key, "left")
+    differing = compared.where(F.when(F.col(REMOVED), F.isnotnull("_known")).otherwise(~same_in(carried)))
+    edited = stage(differing.withColumns(values | {FLAG: flag}).select(*dict.fromkeys(touched.columns + carried), REMOVED))
+    table.merge(edited.frame, edited.rows)
 
 
 def refresh_by_content(store: TableStore, entity: Entity) -> DataFrame:
@@ -65,13 +74,19 @@ def refresh_by_content(store: TableStore, entity: Entity) -> DataFrame:
 
     Each vector is stored with a `fingerprint` of its text and encoder. Only rows where that differs are encoded,
     and the vectors of rows that are gone are deleted. Returns each key with its `outcome`: 'new', 'changed',
-    'kept' or 'removed'. If a text cannot be encoded it raises, and the table stays as it was.
+    'kept' or 'removed'. Work is saved in instalments. If texts cannot be encoded it raises after saving all the
+    others, so a second call, like one after a stop, does only what is left.
     """
-    encoder, key = store.encoder_for(entity), entity.key
-    table = store.vector_table(entity, "fingerprint binary")
-    fingerprint = F.unhex(F.sha2(F.concat(F.lit(f"{encoder.name}/{encoder.dimension}/"), "text"), 256))
-    texts = with_texts(store, entity, store.source_as_stored(entity.table))
-    texts = texts.select(key, "text", fingerprint.alias("fingerprint"))
+    return _match_content(store, entity, store.encoder_for(entity), store.vector_table(entity, _FINGERPRINT))
+
+
+def _match_content(store: TableStore, entity: Entity, encoder: Encoder, table: Table) -> DataFrame:
+    key, rows = entity.key, store.source(entity.table)
+
+    def texts_of(some: DataFrame) -> DataFrame:
+        fingerprint = F.unhex(F.sha2(F.concat(F.lit(f"{encoder.name}/{encoder.dimension}/"), "text"), 256))
+        return with_texts(store, entity, some).select(key, "text", fingerprint.alias("fingerprint"))
+
     stored = table.read().select(entity.vector_key, "fingerprint", F.lit(True)).toDF(key, "before", "stored")
     outcome = (
         F.when(F.isnull("stored"), "new")
@@ -80,17 +95,23 @@ def refresh_by_content(store: TableStore, entity: Entity) -> DataFrame:
         .otherwise("changed")
     )
     stale, gone = F.col("outcome").isin("new", "changed"), F.col("outcome") == "removed"
-    compared = texts.drop("text").join(stored, key, "full").select(key, outcome.alias("outcome"))
+    compared = texts_of(rows).drop("text").join(stored, key, "full").select(key, outcome.alias("outcome"))
     outcomes = stage(compared, stale=F.count_if(stale), gone=F.count_if(gone))
-
-    to_encode, to_remove = outcomes.metrics["stale"], outcomes.metrics["gone"]
-    if to_encode or to_remove:
-        wanted = matching(texts, outcomes.frame.where(stale).select(key), to_encode)
-        fresh = stage_complete(encode_rows(store, entity, wanted, encoder, to_encode)).frame
-        fresh = fresh.withColumn("created_at", F.lit(store.settings.now()))
-        changes = with_removals(fresh, outcomes.frame.where(gone).select(key))
-        table.merge(changes.withColumnRenamed(key, entity.vector_key), to_encode + to_remove)
-    return outcomes.frame.withColumnRenamed(key, entity.vector_key)
+    named = outcomes.frame.withColumnRenamed(key, entity.vector_key)
+    table.merge(named.where(gone).select(entity.vector_key, F.lit(True).alias(REMOVED)), outcomes.metrics["gone"])
+
+    keys, count, failed = outcomes.frame.where(stale).select(key), outcomes.metrics["stale"], 0
+    ranges = range_filters(keys, key, count, store.settings.rows_per_save)
+    for key_range in ranges:
+        texts = texts_of(matching(rows.where(key_range), keys.where(key_range), count))
+        encoded = encode_rows(store, entity, texts, encoder, ceil(count / len(ranges)))
+        encoded = stage_encoded(encoded.withColumnRenamed(key, entity.vector_key))
+        fresh = split_failures(encoded.frame)[0].withColumn("created_at", F.lit(store.settings.now()))
+        table.merge(fresh, encoded.rows - encoded.metrics["failed"])
+        failed += log_failed_rows(store, entity, encoded)
+    if failed:
+        raise EncodingFailed(f"{failed} texts could not be encoded; their errors are in the failure log")
+    return named
 
 
 def vector_shift(store: Store, entity: Entity) -> DataFrame:
@@ -98,7 +119,7 @@ def vector_shift(store: Store, entity: Entity) -> DataFrame:
 
     Edits move a few vectors far. If all of them move, the encoder is not the one that filled the table.
     """
-    rows = pending(store.source_as_stored(entity.table))
+    rows = pending(store.source(entity.table))
     rows = rows.join(stored_vectors(store, entity).select(F.col("id").alias(entity.key)), entity.key, "left_semi")
     texts = with_texts(store, entity, rows).select(entity.key, "text")
     fresh = stage_complete(encode_rows(store, entity, texts, store.encoder_for(entity), rows.count()))
@@ -109,17 +130,12 @@ def vector_shift(store: Store, entity: Entity) -> DataFrame:
 def switch_model(store: TableStore, entity: Entity, encoder: Encoder) -> None:
     """Embed all the entity's rows with `encoder` into a new vector table, and make that the current one.
 
-    Searches use the old table until the new one is complete, and it is kept unchanged. If any row fails there is
-    no switch. Afterwards the store refuses every other encoder for this entity.
+    Searches use the old table until the new one is complete, and it is kept unchanged. If any row fails or the job
+    stops there is no switch, and the next call encodes only what is missing. Afterwards all jobs use `encoder` for
+    this entity, while the other entities keep theirs.
     """
-    rows = store.source_as_stored(entity.table)
-    texts = with_texts(store, entity, rows).select(entity.key, "text")
-    vectors = stage_complete(encode_rows(store, entity, texts, encoder, rows.count())).frame.select(
-        F.col(entity.key).alias(entity.vector_key),
-        "embedding",
-        F.lit(store.settings.now()).alias("created_at"),
-    )
-    suffix = re.sub(r"[^a-z0-9]+", "_", encoder.name.lower())
-    name = f"{store.settings.table_name(entity.vector_table)}_{suffix}_{uuid.uuid4().hex[:8]}"
-    store.result_table(name, [entity.vector_key], schemas.vectors(entity)).replace(vectors)
+    suffix = re.sub(r"[^a-z0-9]+", "_", f"{encoder.name}_{encoder.dimension}".lower())
+    name = f"{store.settings.table_name(entity.vector_table)}_{suffix}"
+    table = store.result_table(name, [entity.vector_key], f"{schemas.vectors(entity)}, {_FINGERPRINT}")
+    _match_content(store, entity, encoder, table)
     store.set_vector_space(entity, VectorSpace(encoder.name, encoder.dimension, name))

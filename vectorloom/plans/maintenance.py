@@ -22,7 +22,7 @@ def validate_sources(store: Store) -> DataFrame:
     """Count the rows that break each rule. A table that lacks a declared column or mistypes it raises instead."""
 
     def checked(name: str) -> DataFrame:
-        rows = store.source_as_stored(name)
+        rows = store.source(name)
         schemas.check_columns(name, rows.schema, as_struct(schemas.SOURCES[name]))
         return rows
 
@@ -145,7 +145,7 @@ def purge_orphans(store: TableStore) -> DataFrame:
 
     def purge(entity: Entity) -> DataFrame:
         table = store.vector_table(entity)
-        living = store.source_as_stored(entity.table).select(F.col(entity.key).alias(entity.vector_key))
+        living = store.source(entity.table).select(F.col(entity.key).alias(entity.vector_key))
         orphans = stage(table.read().select(entity.vector_key).join(living, entity.vector_key, "left_anti"))
         if orphans.rows:
             table.merge(orphans.frame.withColumn(REMOVED, F.lit(True)), orphans.rows)

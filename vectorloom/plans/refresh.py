@@ -2,40 +2,36 @@
 
 import logging
 from collections.abc import Iterator
-from itertools import chain, islice, pairwise
+from itertools import chain, islice
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vectorloom.encoders import Encoder
 from vectorloom.entities import Entity
 from vectorloom.operators import embedding
 from vectorloom.operators.flags import pending
-from vectorloom.operators.sampling import sample
-from vectorloom.operators.staging import Staged
+from vectorloom.operators.key_ranges import range_filters
+from vectorloom.operators.staging import Staged, stage
 from vectorloom.plans.texts import with_texts
 from vectorloom.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-# Every save looks over the tables' files, so beyond this many a run makes its instalments larger instead.
-MAX_INSTALMENTS = 100
-
-SAMPLED_KEYS_PER_RANGE = 200
-
 
 class Refresh:
     """One refresh of one entity, and how far it has got, which can be read even after it has raised.
 
     `found` counts the pending rows, `processed` those whose vector is stored, and `failed` those that could not be
-    encoded. `stored` holds the keys of the vectors of each save.
+    encoded. `written` also counts the old vectors that were written again because they share a partition with a new
+    one. `stored` holds the keys of the vectors of each save.
     """
 
     def __init__(self, store: Store, entity: Entity):
         self.store = store
         self.entity = entity
-        self.found = self.processed = self.failed = 0
+        self.found = self.processed = self.failed = self.written = 0
         self.stored: list[DataFrame] = []
         self._instalments = self._encode_instalments()
 
@@ -54,20 +50,23 @@ class Refresh:
         encoded = encoded.view(lambda rows: rows.withColumnRenamed(self.entity.key, self.entity.vector_key))
         if count := encoded.rows - encoded.metrics["failed"]:
             vectors, _ = embedding.split_failures(encoded.frame)
-            self.store.save(self.entity, vectors.withColumn("created_at", F.lit(self.store.settings.now())), count)
+            now = F.lit(self.store.settings.now())
+            self.written += self.store.save(self.entity, vectors.withColumn("created_at", now), count)
             self.processed += count
+            # A view of an earlier instalment would keep all its vectors in the checkpoint folder.
+            self.stored[-1:] = [stage(keys).frame for keys in self.stored[-1:]]
             self.stored.append(vectors.select(self.entity.vector_key))
         self.failed += log_failed_rows(self.store, self.entity, encoded)
 
     def _encode_instalments(self) -> Iterator[Staged]:
         store, entity = self.store, self.entity
         encoder = store.encoder_for(entity)
-        waiting = pending(store.source_as_stored(entity.table))
+        waiting = pending(store.source(entity.table))
         self.found = waiting.count()
-        parts = min(ceil(self.found / store.settings.rows_per_save), MAX_INSTALMENTS)
-        for key_range in _key_ranges(waiting, entity.key, self.found, parts):
+        ranges = range_filters(waiting, entity.key, self.found, store.settings.rows_per_save)
+        for key_range in ranges:
             texts = with_texts(store, entity, waiting.where(key_range)).select(entity.key, "fingerprint", "text")
-            yield embedding.stage_encoded(encode_rows(store, entity, texts, encoder, ceil(self.found / parts)))
+            yield embedding.stage_encoded(encode_rows(store, entity, texts, encoder, ceil(self.found / len(ranges))))
 
 
 def refresh(store: Store, entity: Entity) -> Refresh:
@@ -86,7 +85,7 @@ def refresh_distinct_texts(store: Store, entity: Entity) -> DataFrame:
 
     Returns each distinct pending `text` with the `count` of its rows, their `first_key` and its `embedding`.
     """
-    waiting = pending(store.source_as_stored(entity.table))
+    waiting = pending(store.source(entity.table))
     texts = with_texts(store, entity, waiting).select(entity.key, "fingerprint", "text")
     encoder, policy = store.encoder_for(entity), store.settings.policy
     encoded, distinct = embedding.embed_distinct(texts, entity.key, encoder, policy, waiting.count())
@@ -108,14 +107,3 @@ def log_failed_rows(store: Store, entity: Entity, encoded: Staged) -> int:
         failures = embedding.split_failures(encoded.frame)[1].select(entity.vector_key, "attempts", "error")
         store.log_failures(entity, failures.withColumn("failed_at", F.lit(store.settings.now())), failed)
     return failed
-
-
-def _key_ranges(rows: DataFrame, key: str, count: int, parts: int) -> list[Column]:
-    """`parts` ranges of the key that divide `count` rows about evenly, and by which scans can skip data."""
-    if parts <= 1:
-        return [F.lit(True)] * parts
-    drawn = sample(rows.select(F.col(key).alias("id")), count, parts * SAMPLED_KEYS_PER_RANGE)
-    keys = [row.id for row in drawn.orderBy("id").collect()]
-    cuts, position = [keys[len(keys) * part // parts] for part in range(1, parts)], F.col(key)
-    between = [(position >= low) & (position < high) for low, high in pairwise(cuts)]
-    return [position < cuts[0], *between, position >= cuts[-1]]

@@ -9,14 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vectorloom.entities import COMMENTS, COURSES, INSTRUCTORS, Entity
-from vectorloom.functions.text import format_score, preview
+from vectorloom.functions.text import format_score, preview, render
 from vectorloom.plans import search
 from vectorloom.session import concurrently, local_frame
 from vectorloom.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-SCHEMA = "section string, rank int, id bigint, shown string, score string, vectors bigint"
+SCHEMA = "section string, rank int, id bigint, shown string, score string, vectors bigint, details string"
 
 # The phrases of the sample searches.
 INSTRUCTOR_PHRASE = "Professor who teaches Computer Science"
@@ -29,11 +29,20 @@ HIT_PREVIEW = 100
 
 @dataclass(frozen=True)
 class Report:
-    """The few `rows` of the report, and the message of each section that could not be made."""
+    """The few rows of the report with the `details` of each hit, and why any section could not be made."""
 
-    rows: DataFrame
+    detailed: DataFrame
     errors: dict[str, str]
 
+    @property
+    def rows(self) -> DataFrame:
+        return self.detailed.drop("details")
+
+    def __str__(self) -> str:
+        """The report for a reader, with a line for each row."""
+        cells = (row.asDict().items() for row in self.detailed.collect())
+        return "\n".join("  ".join(f"{name}={value!r}" for name, value in row if value is not None) for row in cells)
+
 
 def search_report(store: Store) -> Report:
     """Count each vector table, find comments like a stored one, and search instructors and courses by phrase.
@@ -65,7 +74,7 @@ def search_report(store: Store) -> Report:
 
 
 def _count(store: Store, entity: Entity) -> list[tuple]:
-    return [(store.vector_space(entity).vector_table, 0, None, None, None, store.vectors(entity).count())]
+    return [(store.vector_space(entity).vector_table, 0, None, None, None, store.vectors(entity).count(), None)]
 
 
 def _like_a_seed(store: Store, entity: Entity) -> list[tuple]:
@@ -74,7 +83,7 @@ def _like_a_seed(store: Store, entity: Entity) -> list[tuple]:
         return []
     shown = local_frame(store.spark, [(seed[entity.title],)], "text string").select(preview("text", SEED_PREVIEW))
     hits = _listed(entity, search.by_seed(store, entity, seed), preview(entity.title, HIT_PREVIEW))
-    return [("seed", 0, seed.id, shown.first()[0], None, None), *hits]
+    return [("seed", 0, seed.id, shown.first()[0], None, None, None), *hits]
 
 
 def _by_phrase(store: Store, entity: Entity, phrase: str) -> list[tuple]:
@@ -82,4 +91,6 @@ def _by_phrase(store: Store, entity: Entity, phrase: str) -> list[tuple]:
 
 
 def _listed(entity: Entity, hits: DataFrame, shown: Column) -> list[tuple]:
-    return [(entity.name, *hit, None) for hit in hits.select("rank", "id", shown, format_score("similarity")).collect()]
+    details = render("; ".join(f"{name}: {{{name}}}" for name in entity.shown if name != entity.title))
+    listed = hits.select("rank", "id", shown, format_score("similarity"), F.lit(None), F.nullif(details, F.lit("")))
+    return [(entity.name, *hit) for hit in listed.collect()]

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from vectorloom.functions.vectors import checksum
 from vectorloom.operators.flags import pending
-from vectorloom.operators.joins import matching, union_all
+from vectorloom.operators.joins import broadcast_if_few, union_all
+from vectorloom.plans import intake
 from vectorloom.plans.refresh import Refresh
 from vectorloom.plans.report import Report, search_report
 from vectorloom.session import concurrently, local_frame
+from vectorloom.sources.files import FileStore
 from vectorloom.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -43,7 +45,8 @@ class RunFailed(RuntimeError):
 def run(store: Store, only: Collection[str] = (), rebuild: bool = False, report_only: bool = False) -> RunResult:
     """Refresh the entities named in `only`, or all of them, in the order of the settings.
 
-    `rebuild` first makes every row of every entity pending, whichever are chosen, and deletes nothing.
+    Input files that have changed since the last run are taken in first, as a complete export of their tables.
+    `rebuild` then makes every row of every entity pending, whichever are chosen, and deletes nothing.
     `report_only` embeds nothing. Otherwise the search report follows only if something was processed.
     """
     entities = store.settings.entities
@@ -51,14 +54,19 @@ def run(store: Store, only: Collection[str] = (), rebuild: bool = False, report_
         raise ValueError(f"unknown entities: {', '.join(sorted(unknown))}")
     if store.settings.encoder is not None:
         store.settings.encoder.load()
+    if isinstance(store, FileStore) and not report_only:
+        intake.take_in_new_input(store)
     if rebuild:
         schedule_rebuild(store)
 
     refreshes = [Refresh(store, entity) for entity in entities]
     chosen = [work for work in refreshes if not only or work.entity.name in only]
     errors = {} if report_only else _finish_all(store, chosen)
-    worth_checking = report_only or any(work.processed for work in chosen)
-    result = RunResult(refreshes, errors, search_report(store) if worth_checking else None)
+    refreshed = [work.entity for work in chosen if work.processed]
+    if isinstance(store, FileStore):
+        for entity in refreshed:
+            intake.keep_related_input(store, entity)
+    result = RunResult(refreshes, errors, search_report(store) if report_only or refreshed else None)
     log.info("processed %d rows in all", result.processed)
     if errors:
         raise RunFailed(result) from next(iter(errors.values()))
@@ -119,16 +127,17 @@ def summarise(store: Store, result: RunResult) -> DataFrame:
 
 
 def _facts(store: Store, work: Refresh, failed: bool) -> list[DataFrame]:
-    """A row for each vector, each pending source row, and each vector that the run stored."""
+    """A row for each pending source row, and one for each vector, with a checksum if the run stored it."""
     entity, vectors = work.entity, store.vectors(work.entity)
 
     def fact(rows: DataFrame, kind: str, value: Column) -> DataFrame:
         return rows.select(F.lit(entity.name), F.lit(kind), value).toDF("entity", "kind", "checksum")
 
-    facts = [fact(vectors, "vector", F.lit(0.0))]
-    if not failed:
-        facts.append(fact(pending(store.source(entity.table)), "pending", F.lit(0.0)))
+    value = F.lit(0.0)
     if work.stored:
-        stored = matching(vectors, union_all(work.stored), work.processed)
-        facts.append(fact(stored, "stored", checksum("embedding", store.vector_space(entity).dimension)))
-    return facts
+        stored = union_all(work.stored).toDF("key").withColumn("stored", F.lit(1))
+        summed = vectors.select(entity.vector_key, checksum("embedding", store.vector_space(entity).dimension))
+        vectors = summed.toDF("key", "sum").join(broadcast_if_few(stored, work.processed), "key", "left")
+        value = F.col("sum") * F.col("stored")
+    waiting = [] if failed else [fact(pending(store.source(entity.table)), "pending", F.lit(0.0))]
+    return [fact(vectors, "vector", value), *waiting]

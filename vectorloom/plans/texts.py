@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from vectorloom.entities import Entity
 from vectorloom.operators.flags import pending
 from vectorloom.operators.joins import union_all
-from vectorloom.operators.relations import fingerprint_of, own_fields, text_of, with_related_list
+from vectorloom.operators.relations import fingerprint_of, links_of, own_fields, text_of, with_related_list
+from vectorloom.operators.staging import looks_small, stage
 from vectorloom.sources.store import Store
 
 # Two to the power of this many sketch buckets count distinct texts with a standard error under 1%.
@@ -20,15 +21,21 @@ def with_texts(store: Store, entity: Entity, rows: DataFrame, links: DataFrame |
     """
     rows = rows.select(*dict.fromkeys([entity.key, *own_fields(entity)]))
     if relation := entity.relation:
-        links = store.source(relation.link_table) if links is None else links
-        rows = with_related_list(rows, entity.key, relation, links, store.source(relation.related_table))
+        links = links_of(rows, entity.key, relation, store.source(relation.link_table) if links is None else links)
+        related = store.source(relation.related_table)
+        if not looks_small(related):
+            # Only the related rows that these links reach are read and labelled.
+            reached = stage(links)
+            links, keys = reached.frame, reached.frame.select(relation.related_column).toDF(relation.related_key)
+            related = store.source_rows(relation.related_table, keys, reached.rows)
+        rows = with_related_list(rows, entity.key, relation, links, related)
     return rows.withColumns({"text": text_of(entity), "fingerprint": fingerprint_of(entity)})
 
 
 def pending_texts(store: Store, entity: Entity) -> DataFrame:
     """A dry run: the key, the related list if there is one, and the `text` of each pending row."""
     listed = [entity.relation.field] if entity.relation else []
-    return with_texts(store, entity, pending(store.source_as_stored(entity.table))).select(entity.key, *listed, "text")
+    return with_texts(store, entity, pending(store.source(entity.table))).select(entity.key, *listed, "text")
 
 
 def estimate_work(store: Store) -> DataFrame:

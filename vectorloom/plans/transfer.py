@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from vectorloom.entities import COMMENTS, Entity
 from vectorloom.functions.vector_text import format_vector, parse_numbers, read_vector
 from vectorloom.functions.vectors import is_finite
-from vectorloom.operators.joins import lookup, matching
+from vectorloom.operators.joins import lookup
 from vectorloom.operators.ranking import latest_per_key
 from vectorloom.operators.staging import Staged, spread, stage
-from vectorloom.plans.views import entity_rows
 from vectorloom.sources import schemas
 from vectorloom.sources.store import Store, TableStore
 from vectorloom.sources.tables import Table
@@ -48,8 +47,8 @@ def parse_imports(imports: DataFrame, dimension: int) -> DataFrame:
 def screen_imports(store: Store, imports: DataFrame) -> Staged:
     """`parse_imports`, with the further status 'unknown_comment'."""
     parsed = stage(parse_imports(imports, store.vector_space(COMMENTS).dimension))
-    comments = entity_rows(store, COMMENTS, F.lit(True)).toDF("comment_id", "known")
-    named = matching(comments, parsed.frame.select("comment_id"), parsed.rows)
+    named = store.source_rows(COMMENTS.table, parsed.frame.select("comment_id").toDF("id"), parsed.rows)
+    named = named.select("id", F.lit(True)).toDF("comment_id", "known")
     status = F.expr("IF(status = 'ok' AND known IS NULL, 'unknown_comment', status)")
     screened = lookup(parsed.frame, named, ["comment_id"], "left", "import_id").withColumn("status", status)
     return replace(parsed, frame=screened.drop("known"))
@@ -61,10 +60,12 @@ def winning_imports(screened: DataFrame) -> DataFrame:
     return latest_per_key(accepted, ["comment_id"], IMPORT_ORDER)
 
 
-def rejected_imports(screened: DataFrame) -> DataFrame:
-    """The rows for the `quarantine`."""
-    rejected = screened.where(F.col("status") != "ok")
-    return rejected.select("import_id", "comment_id", "vector_text", "created_at", F.col("status").alias("reason"))
+def quarantine_rejected(store: TableStore, screened: DataFrame) -> None:
+    """Put the imports that were not accepted into the `quarantine`."""
+    table = quarantine(store)
+    rejected = screened.where(F.col("status") != "ok").withColumnRenamed("status", "reason")
+    saved = stage(rejected.select(*table.schema.names))
+    table.merge(saved.frame, saved.rows)
 
 
 def quarantine(store: TableStore) -> Table:
@@ -72,14 +73,15 @@ def quarantine(store: TableStore) -> Table:
     return store.result_table("rejected_imports", ["import_id"], f"{schemas.SOURCES['vector_imports']}, reason string")
 
 
-def merge_imports(store: TableStore, imports: DataFrame) -> None:
-    """Upsert each comment's winning import with its `import_id`, then mark the comment processed."""
+def merge_imports(store: TableStore, imports: DataFrame) -> DataFrame:
+    """Upsert each comment's winning import with its `import_id`, mark the comment processed, and return those keys."""
     screened = screen_imports(store, imports)
-    quarantine(store).amend(rejected_imports(screened.frame))
+    quarantine_rejected(store, screened.frame)
     winners = stage(winning_imports(screened.frame).withColumn("created_at", F.lit(store.settings.now())))
     if winners.rows:
         store.vector_table(COMMENTS).merge(winners.frame, winners.rows)
         store.clear_flags(COMMENTS, winners.frame.select(F.col("comment_id").alias("id")), winners.rows)
+    return winners.frame.select("comment_id")
 
 
 def export_csv(store: Store, entity: Entity, folder: str) -> None:
