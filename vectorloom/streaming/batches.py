@@ -25,9 +25,9 @@ class Schedule:
     checkpoint_folder: str
     interval: str | None = None
 
-    def start(self, stream: DataFrame, handle: Callable[[DataFrame], None], mode: str = "append") -> StreamingQuery:
+    def start(self, stream: DataFrame, handle: Callable[[DataFrame], None]) -> StreamingQuery:
         """Pass each batch to `handle`. After a crash it gets the last batch again, and must not mind."""
         ship_package(stream.sparkSession)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode(mode).trigger(**trigger)
+        writer = stream.writeStream.trigger(**trigger)
         return writer.foreachBatch(lambda batch, _: handle(batch)).start(checkpointLocation=self.checkpoint_folder)

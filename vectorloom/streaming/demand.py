@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from vectorloom.operators.staging import stage
 from vectorloom.sources.store import TableStore
 from vectorloom.sources.tables import Table
 from vectorloom.streaming.batches import Schedule
@@ -15,16 +16,35 @@ def demand_table(store: TableStore) -> Table:
     return store.result_table("embedding_demand", ["window_start"], schema)
 
 
-def hourly_demand(changes: DataFrame, forget_after: str | None = None) -> DataFrame:
-    """For each UTC hour: changes, deletes, distinct comments to embed, and changes that came over an hour late.
+def monitor_demand(store: TableStore, changes: DataFrame, schedule: Schedule) -> StreamingQuery:
+    """Keep for each UTC hour: changes, deletes, distinct comments to embed, and changes that came over an hour late.
 
-    A stream cannot count distinct values, and a set per hour would put a busy hour in one task. So each change
-    becomes a fact about itself and one about its comment, repeats of a fact are dropped, and facts are counted.
-
-    By default no change is too late to count, and the state grows with the feed. `forget_after`, such as
-    '30 days', bounds the state and ignores what is later than that.
+    Each change becomes a fact about itself and one about its comment, and an hour's figures are counts of its distinct
+    facts. They lie in a table in ranges of hours, so a batch reads and writes only the hours that it touches, and no
+    change is ever too late to count.
     """
-    facts = changes.selectExpr(
+    schema = "window_start timestamp, kind string, key bigint, deletes boolean, late boolean"
+    facts, demand = store.result_table("embedding_demand_facts", ["window_start", "kind", "key"], schema), demand_table(store)
+
+    def handle(batch: DataFrame) -> None:
+        arrived = stage(_facts(batch).distinct())
+        facts.merge(arrived.frame, arrived.rows)
+        hours = facts.holding(arrived.frame.select("window_start"), arrived.rows).groupBy("window_start")
+        figures = stage(
+            hours.agg(
+                F.count_if(F.col("kind") == "change").alias("change_count"),
+                F.count_if("deletes").alias("deletes"),
+                F.count_if(F.col("kind") == "comment").alias("to_embed"),
+                F.count_if("late").alias("late"),
+            )
+        )
+        demand.merge(figures.frame, figures.rows)
+
+    return schedule.start(changes, handle)
+
+
+def _facts(changes: DataFrame) -> DataFrame:
+    return changes.selectExpr(
         "timestamp_seconds(floor(unix_micros(changed_at) / 3600000000BD) * 3600) AS window_start",
         """inline(array(
             named_struct('kind', 'change', 'key', change_id, 'deletes', change_type = 'delete',
@@ -33,22 +53,3 @@ def hourly_demand(changes: DataFrame, forget_after: str | None = None) -> DataFr
                          'deletes', false, 'late', false)
         ))""",
     ).dropna(subset="key")
-    if forget_after:
-        facts = facts.withWatermark("window_start", forget_after)
-    return (
-        facts.dropDuplicates(["window_start", "kind", "key"])
-        .groupBy("window_start")
-        .agg(
-            F.count_if(F.col("kind") == "change").alias("change_count"),
-            F.count_if("deletes").alias("deletes"),
-            F.count_if(F.col("kind") == "comment").alias("to_embed"),
-            F.count_if("late").alias("late"),
-        )
-    )
-
-
-def monitor_demand(
-    store: TableStore, changes: DataFrame, schedule: Schedule, forget_after: str | None = None
-) -> StreamingQuery:
-    """Keep the `demand_table` up to date. Each batch writes only the hours that it changed."""
-    return schedule.start(hourly_demand(changes, forget_after), demand_table(store).amend, "update")

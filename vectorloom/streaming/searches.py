@@ -14,7 +14,6 @@ from vectorloom.operators.ranking import best_first, first_per_group
 from vectorloom.operators.staging import stage
 from vectorloom.plans.requests import answer_phrases, encoded_questions, entity_candidates
 from vectorloom.plans.search import HITS
-from vectorloom.plans.views import entity_rows
 from vectorloom.sources.store import TableStore
 from vectorloom.sources.tables import Table
 from vectorloom.streaming.batches import Schedule
@@ -40,10 +39,11 @@ def answer_requests(
         arrived = stage(batch)
         if not arrived.rows:
             return
-        answered = answers.read().where("rank = 1").select("request_id")
-        answered = matching(answered, arrived.frame.select("request_id"), arrived.rows)
+        answered = answers.holding(arrived.frame.select("request_id"), arrived.rows)
+        answered = answered.where("rank = 1").select("request_id")
         waiting = arrived.frame.join(broadcast_if_few(answered, arrived.rows), "request_id", "left_anti")
-        answers.amend(answer_phrases(store, stage(waiting).frame, entities, k, candidates))
+        hits = stage(answer_phrases(store, stage(waiting).frame, entities, k, candidates))
+        answers.merge(hits.frame, hits.rows)
 
     wanted = requests.where(F.col("entity").isin([entity.name for entity in entities]))
     return schedule.start(wanted.select("request_id", "entity", "query_text"), handle)
@@ -63,11 +63,12 @@ def keep_best_hits(
     The best of all vectors are the best of the last hits and the new batch, so no vector is read twice.
     """
     hits, dimension = standing_hits_table(store, entity), store.vector_space(entity).dimension
-    queries = encoded_questions(store, [entity], phrases.dropna(subset="query_text"), ["query_text"])
+    queries = encoded_questions(store, entity, phrases.dropna(subset="query_text"), ["query_text"])
 
     def handle(batch: DataFrame) -> None:
         arrived = stage(batch)
-        living = matching(entity_rows(store, entity), arrived.frame.select("id"), arrived.rows)
+        living = store.source_rows(entity.table, arrived.frame.select("id").toDF(entity.key), arrived.rows)
+        living = living.select(entity.key).toDF("id")
         candidates = arrived.view(lambda rows: matching(rows, living, arrived.rows))
         contenders = nearest(queries, candidates, k, ["query_text"]).unionByName(hits.read()).repartition("query_text")
         contenders = contenders.groupBy("query_text", "id").agg(F.max("similarity").alias("similarity"))

@@ -1,7 +1,6 @@
-"""Keeping vector tables current from streams. Each batch writes only its own changes, not the whole table."""
+"""Keeping vector tables current from streams. Each batch reads and writes only the key ranges that it touches."""
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,16 +8,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vectorloom.entities import COMMENTS, Entity
 from vectorloom.operators import embedding
-from vectorloom.operators.flags import mark_processed, pending
-from vectorloom.operators.joins import matching
+from vectorloom.operators.flags import pending
+from vectorloom.operators.joins import broadcast_if_few, union_all
 from vectorloom.operators.merge import REMOVED, with_removals
-from vectorloom.operators.relations import fingerprint_of, text_of
+from vectorloom.operators.relations import text_of
 from vectorloom.operators.staging import Staged, stage
 from vectorloom.plans import transfer
 from vectorloom.plans.changes import CHANGE_ORDER, last_changes
 from vectorloom.plans.refresh import log_failed_rows
 from vectorloom.plans.texts import with_texts
 from vectorloom.sources.store import TableStore
+from vectorloom.sources.tables import Table, conform
 from vectorloom.streaming.batches import Schedule
 
 
@@ -27,15 +27,12 @@ def embed_arrivals(store: TableStore, entity: Entity, rows: DataFrame, schedule:
 
     Their flags are cleared after their vectors are stored, so a batch refresh takes up only the rows that failed.
     """
-    vectors, source = store.vector_table(entity), store.entity_table(entity)
 
     def handle(batch: DataFrame) -> None:
         texts = with_texts(store, entity, batch).select(entity.key, "fingerprint", "text")
-        fresh, count = _encode(store, entity, texts)
-        if count:
-            vectors.amend(fresh.select(entity.vector_key, "embedding", "created_at"))
-            done = fresh.select(F.col(entity.vector_key).alias(entity.key), "fingerprint")
-            source.amend_rows(done, count, partial(mark_processed, key=entity.key, fingerprint=fingerprint_of(entity)))
+        encoded = _encode(store, entity, texts)
+        if count := encoded.rows - encoded.metrics["failed"]:
+            store.save(entity, _vectors(store, encoded).drop("text"), count)
 
     return schedule.start(pending(rows), handle)
 
@@ -43,45 +40,54 @@ def embed_arrivals(store: TableStore, entity: Entity, rows: DataFrame, schedule:
 def follow_comment_changes(store: TableStore, changes: DataFrame, schedule: Schedule) -> StreamingQuery:
     """Keep each comment's vector, with its `change_id`, at its last change, however late or often changes arrive.
 
-    The table of applied changes remembers deletes too, so an older edit that arrives later revives nothing.
+    The table of applied changes remembers deletes too, so an older edit that arrives later revives nothing. A change
+    that cannot be encoded waits in `unapplied_changes`, and is tried again with every batch and at every start.
     """
     vectors = store.vector_table(COMMENTS, "change_id bigint")
     positions = "comment_id bigint, changed_at timestamp, change_id bigint"
     applied = store.result_table("applied_changes", ["comment_id"], positions)
+    backlog = store.result_table("unapplied_changes", ["comment_id"], changes.schema.toNullable().toDDL())
 
-    def handle(batch: DataFrame) -> None:
-        news = _newer(stage(last_changes(batch)), applied.read(), "comment_id", CHANGE_ORDER)
+    def handle(batch: DataFrame) -> DataFrame | None:
+        news = _newer(stage(last_changes(batch)), applied, CHANGE_ORDER)
         if not news.rows:
-            return
+            return None
         texts = news.frame.where(~F.col(REMOVED)).select("comment_id", "change_id", text_of(COMMENTS))
-        fresh, _ = _encode(store, COMMENTS, texts.toDF("id", "change_id", "text"), news.rows)
-        vectors.amend(with_removals(fresh.drop("text"), news.frame.where(REMOVED).select("comment_id")))
-        applied.amend(news.frame.select("comment_id", *CHANGE_ORDER))
+        encoded = _encode(store, COMMENTS, texts.toDF("id", "change_id", "text"), news.rows)
+        failed, count = _failed_keys(COMMENTS, encoded), news.rows - encoded.metrics["failed"]
+        removed = news.frame.where(REMOVED).select("comment_id")
+        vectors.merge(with_removals(_vectors(store, encoded).drop("text"), removed), count)
+        applied.merge(news.frame.select("comment_id", *CHANGE_ORDER).join(failed, "comment_id", "left_anti"), count)
+        return news.frame.join(failed, "comment_id", "left_semi") if encoded.metrics["failed"] else None
 
-    return schedule.start(changes, handle)
+    return _start_with_backlog(schedule, changes, handle, backlog)
 
 
 def follow_links(store: TableStore, entity: Entity, links: DataFrame, schedule: Schedule) -> StreamingQuery:
     """Embed a row of an entity with a relation again, with its `text`, whenever a link to it arrives.
 
     The stream is the whole history of the link table. Links are stored rather than held as stream state, where
-    all those of a busy instructor would be one value.
+    all those of a busy instructor would be one value. A row that cannot be encoded is tried again with every batch
+    and at every start.
     """
     pair = [entity.relation.own_column, entity.relation.related_column]
-    vectors = store.vector_table(entity, "text string")
-    seen = store.result_table(f"{entity.name}_links_seen", pair, links.select(*pair).schema.toDDL())
+    vectors, columns = store.vector_table(entity, "text string"), links.select(*pair).schema.toDDL()
+    seen, backlog = (store.result_table(f"{entity.name}_links_{kind}", pair, columns) for kind in ("seen", "unapplied"))
 
-    def handle(batch: DataFrame) -> None:
+    def handle(batch: DataFrame) -> DataFrame | None:
         arrived = stage(batch.distinct())
         if not arrived.rows:
-            return
-        seen.amend(arrived.frame)
-        touched = matching(store.source(entity.table), arrived.frame.select(pair[0]).toDF(entity.key), arrived.rows)
-        texts = with_texts(store, entity, touched, seen.read()).select(entity.key, "text")
-        fresh, _ = _encode(store, entity, texts, arrived.rows)
-        vectors.amend(fresh)
+            return None
+        seen.merge(arrived.frame, arrived.rows)
+        owners = arrived.frame.select(pair[0])
+        touched = store.source_rows(entity.table, owners.toDF(entity.key), arrived.rows)
+        texts = with_texts(store, entity, touched, seen.holding(owners, arrived.rows)).select(entity.key, "text")
+        encoded = _encode(store, entity, texts, arrived.rows)
+        vectors.merge(_vectors(store, encoded), encoded.rows - encoded.metrics["failed"])
+        failed = _failed_keys(entity, encoded).toDF(pair[0])
+        return arrived.frame.join(failed, pair[0], "left_semi") if encoded.metrics["failed"] else None
 
-    return schedule.start(links.select(*pair), handle)
+    return _start_with_backlog(schedule, links.select(*pair), handle, backlog)
 
 
 def load_imports(store: TableStore, imports: DataFrame, schedule: Schedule) -> StreamingQuery:
@@ -90,27 +96,51 @@ def load_imports(store: TableStore, imports: DataFrame, schedule: Schedule) -> S
 
     def handle(batch: DataFrame) -> None:
         screened = transfer.screen_imports(store, batch)
-        transfer.quarantine(store).amend(transfer.rejected_imports(screened.frame))
+        transfer.quarantine_rejected(store, screened.frame)
         winners = stage(transfer.winning_imports(screened.frame).withColumnRenamed("created_at", "computed_at"))
-        news = _newer(winners, vectors.read(), "comment_id", ["computed_at", "import_id"])
-        if news.rows:
-            vectors.amend(news.frame.withColumn("created_at", F.lit(store.settings.now())))
+        news = _newer(winners, vectors, ["computed_at", "import_id"])
+        vectors.merge(news.frame.withColumn("created_at", F.lit(store.settings.now())), news.rows)
 
     return schedule.start(imports, handle)
 
 
-def _encode(store: TableStore, entity: Entity, texts: DataFrame, count: int | None = None) -> tuple[DataFrame, int]:
-    """Vector rows for `texts`, and their count. Failed rows go to the log, so that they cannot block the stream."""
+def _start_with_backlog(
+    schedule: Schedule, stream: DataFrame, handle: Callable[[DataFrame], DataFrame | None], backlog: Table
+) -> StreamingQuery:
+    """Give `handle` each batch together with the `backlog`. What it returns as not done becomes the next backlog."""
+
+    def with_backlog(*batch: DataFrame) -> None:
+        waiting = [backlog.read()] if backlog.exists() and not backlog.read().isEmpty() else []
+        if not batch and not waiting:
+            return
+        undone = handle(union_all([*batch, *waiting]))
+        if undone is not None or waiting:
+            backlog.replace(waiting[0].limit(0) if undone is None else undone.select(*backlog.schema.names))
+
+    with_backlog()
+    return schedule.start(stream, with_backlog)
+
+
+def _encode(store: TableStore, entity: Entity, texts: DataFrame, count: int | None = None) -> Staged:
+    """The encoder's output for `texts`. Failed rows go to the log, so that they cannot block the stream."""
     texts = embedding.for_encoding(texts, entity.key, count).withColumnRenamed(entity.key, entity.vector_key)
     encoded = embedding.embed(texts, store.encoder_for(entity), store.settings.policy, keep_text=True)
     result = embedding.stage_encoded(encoded)
-    failed = log_failed_rows(store, entity, result)
-    vectors, _ = embedding.split_failures(result.frame)
-    return vectors.withColumn("created_at", F.lit(store.settings.now())), result.rows - failed
+    log_failed_rows(store, entity, result)
+    return result
+
+
+def _vectors(store: TableStore, encoded: Staged) -> DataFrame:
+    return embedding.split_failures(encoded.frame)[0].withColumn("created_at", F.lit(store.settings.now()))
+
+
+def _failed_keys(entity: Entity, encoded: Staged) -> DataFrame:
+    keys = embedding.split_failures(encoded.frame)[1].select(entity.vector_key)
+    return broadcast_if_few(keys, encoded.metrics["failed"])
 
 
-def _newer(arrived: Staged, stored: DataFrame, key: str, order: Sequence[str]) -> Staged:
-    """The `arrived` rows, one per key, that come after the `stored` one in the columns `order`."""
-    known = matching(stored, arrived.frame.select(key), arrived.rows)
-    compared = arrived.frame.join(known.select(key, F.struct(*order).alias("_stored")), key, "left")
+def _newer(arrived: Staged, table: Table, order: Sequence[str]) -> Staged:
+    """The `arrived` rows, one per key, that come after the one in `table` in the columns `order`."""
+    known = conform(table.holding(arrived.frame.select(table.key), arrived.rows), table.schema)
+    compared = arrived.frame.join(known.select(*table.key, F.struct(*order).alias("_stored")), table.key, "left")
     return stage(compared.where(F.isnull("_stored") | (F.struct(*order) > F.col("_stored"))).drop("_stored"))
