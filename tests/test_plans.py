@@ -2,18 +2,23 @@
 
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.datasets import rows_of
-from vectorloom import COMMENTS, limits
+from tests.brute_force import vector_frame
+from tests.datasets import CAMPUS, rows_of
+from vectorloom import COMMENTS, INSTRUCTORS, limits
+from vectorloom.operators import staging, tiles
 from vectorloom.operators.embedding import for_encoding
 from vectorloom.operators.joins import lookup
+from vectorloom.operators.key_ranges import range_filters
 from vectorloom.operators.merge import merge_rows
 from vectorloom.operators.neighbours import nearest
 from vectorloom.operators.staging import stage
 from vectorloom.operators.sums import centroids
 from vectorloom.plans import search
+from vectorloom.plans.refresh import refresh
 from vectorloom.plans.texts import pending_texts
 from vectorloom.plans.views import searchable
 
@@ -112,3 +117,40 @@ def test_staged_rows_are_in_the_shared_folder_and_not_on_an_executor(spark):
     assert (saved.rows, saved.metrics) == (10, {"total": 45})
     files = saved.frame._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
     assert files.startswith(spark.sparkContext.getCheckpointDir())
+
+
+def test_a_search_after_several_instalments_shuffles_no_vectors(make_store, plan_of, configure):
+    comments = [(key, "Q", "word " * key, "C", True, None, None) for key in range(90)]
+    store = make_store({COMMENTS.table: comments}, rows_per_save=30)
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, limits.SMALL_TABLE_BYTES.key: 0})
+    assert len(refresh(store, COMMENTS).stored) == 3
+    assert "embedding" not in str(shuffled_columns(plan_of(search.by_vector(store, COMMENTS, [1, 2, 3]))))
+
+
+def test_as_many_instalments_are_planned_as_are_asked_for(spark):
+    rows = spark.range(3000)
+    ranges = range_filters(rows, "id", 3000, 20)
+    assert len(ranges) == 150 and set(rows.agg(*map(F.count_if, ranges)).first()) == {20}
+
+
+def test_one_pending_instructor_stages_only_their_own_links_and_labels(make_store, configure, monkeypatch):
+    courses = [(key, *CAMPUS["courses"][0][1:]) for key in range(200)]
+    instructors, links = [(key, "Ada", key == 7) for key in range(100)], [(key, key // 2) for key in range(200)]
+    store = make_store({"courses": courses, "instructors": instructors, "course_instructors": links})
+    configure({limits.SMALL_TABLE_BYTES.key: 0})
+    staged, measure = [], staging.with_measures
+    monkeypatch.setattr(staging, "with_measures", lambda frame: staged.append(frame.count()) or measure(frame))
+    assert pending_texts(store, INSTRUCTORS).count() == 1
+    assert staged == [1, 2, 2]
+
+
+def test_a_task_emits_at_most_k_rows_for_a_query(spark, configure):
+    def counting(*arguments):
+        hits = tiles.compare(*arguments)
+        assert hits.count() == 5 * 3
+        return hits
+
+    configure({limits.BLOCK_ROWS.key: 10})
+    candidates = vector_frame(spark, np.random.default_rng(0).normal(size=(200, 4))).coalesce(1)
+    queries = candidates.where("id < 5").toDF("asker", "embedding")
+    assert nearest(queries, candidates, 3, ["asker"], compare=counting).where("rank = 1 AND id = asker").count() == 5

@@ -1,8 +1,9 @@
 """Exact nearest neighbours by cosine, for a table of queries or for every vector of a set."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -39,7 +40,8 @@ def nearest(
     """
     from_query, from_candidate = {name: name for name in by}, {name: name for name in ["id", *carry]}
     schema = _hit_schema((queries, from_query), (candidates, from_candidate))
-    hits = compare(queries, candidates, _kernel(k, from_query, from_candidate, unless, decode), schema, within)
+    kernel = _kernel(k, from_query, from_candidate, unless, decode)
+    hits = compare(queries, candidates, kernel, schema, within, running_best(k, by))
     return first_per_group(hits, by, best_first(), k).select(*by, "rank", "id", *carry, "similarity")
 
 
@@ -61,14 +63,42 @@ def neighbours_among(
             distinct = distinct.view(lambda rows: rows.withColumn(label, value).drop(unless_same))
         own, other = {name: name for name in ["id", *group]}, {"neighbour_id": "id"}
         kernel = _kernel(k, own, other, (label, label), directions)
-        hits = tiles.compare_within(distinct, kernel, _hit_schema((distinct, own), (distinct, other)), within)
+        schema = _hit_schema((distinct, own), (distinct, other))
+        hits = tiles.compare_within(distinct, kernel, schema, within, running_best(k, ["id"], key="neighbour_id"))
         ranked = first_per_group(hits, ["id"], best_first(key="neighbour_id"), k)
         return ranked.select("id", "rank", *group, "neighbour_id", "similarity")
 
     return without_crowds(vectors, k + 1, search, alike=group + ([unless_same] if unless_same else []))
 
 
-def places(queries: DataFrame, candidates: DataFrame, by: Sequence[str], target: str) -> DataFrame:
+def running_best(k: int, by: Sequence[str], score: str = "similarity", key: str = "id") -> tiles.Summary:
+    """Keeps the `k` best hits so far of each query, in the order of `best_first`, so that a task emits no more."""
+
+    def summary(results: Iterable[Block | None]) -> Iterator[Block]:
+        held, room = [], 0
+        for hits in filter(None, results):
+            held.append(hits)
+            if (room := room - blocks.length(hits)) < 0:
+                held = [best_of(held)]
+                room = blocks.length(held[0])
+        if held:
+            yield best_of(held)
+
+    def best_of(held: list[Block]) -> Block:
+        hits = blocks.concatenate(held)
+        if len(held) == 1 or not blocks.length(hits):
+            return hits
+        queries = {name: pd.factorize(hits[name])[0] for name in by}
+        order = np.lexsort([hits[key], -matrices.at_nine_decimals(hits[score]), *queries.values()])
+        starts = blocks.run_starts(blocks.take(queries, order), by)
+        return blocks.take(hits, order[np.arange(len(order)) - starts.repeat(np.diff(starts, append=len(order))) < k])
+
+    return summary
+
+
+def places(
+    queries: DataFrame, candidates: DataFrame, by: Sequence[str], target: str, decode: Callable = directions
+) -> DataFrame:
     """The `rank` that one candidate has among all of them, however deep, for each query.
 
     Queries name that candidate in the column `target`, and hold its `similarity`. Each tile only counts the
@@ -76,7 +106,7 @@ def places(queries: DataFrame, candidates: DataFrame, by: Sequence[str], target:
     """
 
     def count_ahead(asked: Block, offered: Block) -> Block:
-        left, right, bar = directions(asked), directions(offered), matrices.at_nine_decimals(asked["similarity"])
+        left, right, bar = directions(asked), decode(offered), matrices.at_nine_decimals(asked["similarity"])
         ahead = np.zeros(len(left), np.int64)
         for strip in matrices.strips(len(left)):
             lead = matrices.at_nine_decimals(left[strip] @ right.T) - bar[strip, None]

@@ -1,15 +1,15 @@
 """Exact comparison of two sets of vectors, without ever making a row per pair.
 
-Each group is cut into blocks of bounded size. A *tile* is one block of queries with one block of candidates:
-a task multiplies the two matrices and its kernel keeps only a summary, such as each query's best matches. A
-group that holds a third of all rows just becomes more tiles, which are dealt out over the whole cluster.
+Each group is cut into parts of bounded size. A *tile* is one part of the queries with one part of the candidates:
+a task passes the candidates by the queries a block at a time, and keeps only a running summary, such as each query's
+best matches. A group that holds a third of all rows just becomes more tiles, which are dealt out over the cluster.
 
 The arithmetic still grows with queries times candidates in each group, as it must for an exact answer in
 hundreds of dimensions. `indexes.cells` makes the groups small where an approximate answer will do.
 """
 
-from collections.abc import Callable, Iterator
-from math import ceil
+from collections.abc import Callable, Iterable, Iterator
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
 from vectorloom import limits
+from vectorloom.functions.matrices import strips
 from vectorloom.operators import blocks
 from vectorloom.operators.blocks import Block
 from vectorloom.operators.staging import Staged, spread, stage, staged
@@ -28,8 +29,14 @@ from vectorloom.session import ship_package
 # Takes queries and candidates, the latter in order of `id`. On the diagonal of `compare_within` they are one block.
 Kernel = Callable[[Block, Block], Block | None]
 
-# Below the block size a group is still cut into up to this many blocks, so that it keeps several cores busy.
-BLOCKS_FOR_SPEED = 4
+# Reduces a kernel's results for a bounded set of queries, before they leave their task.
+Summary = Callable[[Iterable[Block | None]], Iterable[Block | None]]
+
+# Blocks on one side of a tile. Each vector is shuffled once for every tile that it is in, so tiles are large.
+TILE_BLOCKS = 4
+
+# Below the tile size a group is still cut into at least this many parts if it can keep that many cores busy.
+PARTS_FOR_SPEED = 4
 
 # From this many queries on, comparing a candidate costs more than moving it to an idle core.
 QUERIES_WORTH_A_SHUFFLE = 2048
@@ -48,6 +55,7 @@ def compare(
     kernel: Kernel,
     schema: StructType,
     within: str | None = None,
+    summary: Summary = iter,
 ) -> DataFrame:
     """Run `kernel` so that each query meets each candidate exactly once.
 
@@ -57,7 +65,7 @@ def compare(
     """
     queries = staged(queries)
     if not queries.is_small:
-        return compare_in_tiles(queries, candidates, kernel, schema, within)
+        return compare_in_tiles(queries, candidates, kernel, schema, within, summary)
     if queries.rows >= QUERIES_WORTH_A_SHUFFLE:
         candidates = spread(candidates, "id")
     elif isinstance(candidates, Staged):
@@ -74,7 +82,21 @@ def compare(
                 if (rows := members.get(group[within][0])) is not None:
                     yield kernel(blocks.take(asked, rows) | {within: group[within][:1].repeat(len(rows))}, group)
 
-    return blocks.map_partitions(candidates, scan, schema, limits.BLOCK_ROWS.of(candidates.sparkSession))
+    block_rows = limits.BLOCK_ROWS.of(candidates.sparkSession)
+    return blocks.map_partitions(candidates, lambda partition: summary(scan(partition)), schema, block_rows)
+
+
+def _over_tile(spark: SparkSession, kernel: Kernel, summary: Summary) -> Callable[[Block, Block], list[Block]]:
+    """A function that passes a tile's candidates by its queries, a block at a time."""
+    block_rows = limits.BLOCK_ROWS.of(spark)
+
+    def run(queries: Block, candidates: Block) -> list[Block]:
+        parts = list(strips(blocks.length(candidates), block_rows))
+        if len(parts) == 1:
+            return list(filter(None, [kernel(queries, candidates)]))
+        return list(filter(None, summary(kernel(queries, blocks.take(candidates, part)) for part in parts)))
+
+    return run
 
 
 def _grouped(queries: pa.Table, within: str | None) -> tuple[Block, dict]:
@@ -96,6 +118,7 @@ def compare_in_tiles(
     kernel: Kernel,
     schema: StructType,
     within: str | None = None,
+    summary: Summary = iter,
 ) -> DataFrame:
     """`compare` for two sides that are both too large to broadcast."""
     queries, candidates = staged(queries).frame, staged(candidates).frame
@@ -108,19 +131,19 @@ def compare_in_tiles(
     spark, group = queries.sparkSession, [within] if within else []
     sides = queries.select(*group, F.lit(True).alias("asks")).union(candidates.select(*group, F.lit(False)))
     asked, offered = F.count_if("asks"), F.count_if(~F.col("asks"))
-    rows, columns = _block_count(spark, asked), _block_count(spark, offered)
+    rows, columns = _part_count(spark, asked), _part_count(spark, offered)
     grid = _Grid(sides, within, rows, columns, shuffled=asked * columns + offered * rows)
 
     number = F.expr("_row * _columns + _column")
     left = grid.attach(queries).withColumns({"_row": _own("_rows", *identity), "_column": _each("_columns")})
     right = grid.attach(candidates).withColumns({"_row": _each("_rows"), "_column": _own("_columns", "id")})
-    arrow_schema = to_arrow_schema(schema)
+    arrow_schema, run = to_arrow_schema(schema), _over_tile(spark, kernel, summary)
 
     def on_tile(first: pa.Table, second: pa.Table) -> pa.Table:
-        result = None
+        results = []
         if len(first) and len(second):
-            result = kernel(blocks.to_block(first), blocks.sort_by(blocks.to_block(second), ["id"]))
-        return pa.Table.from_batches([blocks.to_batch(result, arrow_schema)] if result else [], arrow_schema)
+            results = run(blocks.to_block(first), blocks.sort_by(blocks.to_block(second), ["id"]))
+        return pa.Table.from_batches([blocks.to_batch(result, arrow_schema) for result in results], arrow_schema)
 
     ship_package(spark)
     left, right = grid.deal(left, number), grid.deal(right, number)
@@ -129,14 +152,19 @@ def compare_in_tiles(
 
 
 def compare_within(
-    vectors: DataFrame | Staged, kernel: Kernel, schema: StructType, within: str | None = None, both_ways: bool = True
+    vectors: DataFrame | Staged,
+    kernel: Kernel,
+    schema: StructType,
+    within: str | None = None,
+    summary: Summary = iter,
+    both_ways: bool = True,
 ) -> DataFrame:
-    """`compare` for a set with itself. Each pair of blocks is shuffled once, which halves the traffic.
+    """`compare` for a set with itself. Each pair of parts is shuffled once, which halves the traffic.
 
     A kernel for which the direction does not matter can turn `both_ways` off, and halve the arithmetic too.
     """
     vectors = staged(vectors).frame
-    count = _block_count(vectors.sparkSession, F.count("*"))
+    count = _part_count(vectors.sparkSession, F.count("*"))
     grid = _Grid(vectors, within, count, count, shuffled=F.count("*") * count)
     tiles = (
         grid.attach(vectors)
@@ -144,22 +172,23 @@ def compare_within(
         .withColumns({"_row": F.least("_own", "_other"), "_column": F.greatest("_own", "_other")})
     )
     arranged = grid.deal(tiles, F.expr("_column * (_column + 1) div 2 + _row"))
+    run = _over_tile(vectors.sparkSession, kernel, summary)
 
     def each_tile(partition: Iterator[Block]) -> Iterator[Block | None]:
         for tile in blocks.runs(partition, _TILE):
             if tile["_row"][0] == tile["_column"][0]:
-                yield kernel(tile, tile)
+                yield from run(tile, tile)
             elif 0 < (middle := np.searchsorted(tile["_own"], tile["_column"][0])) < blocks.length(tile):
                 first, second = blocks.take(tile, slice(middle)), blocks.take(tile, slice(middle, None))
-                yield kernel(first, second)
+                yield from run(first, second)
                 if both_ways:
-                    yield kernel(second, first)
+                    yield from run(second, first)
 
     return blocks.map_partitions(arranged.sortWithinPartitions(*_TILE, "_own", "id"), each_tile, schema)
 
 
 class _Grid:
-    """How many blocks each group has along the `_rows` and `_columns` of its tiles, from one count of the groups.
+    """How many parts each group has along the `_rows` and `_columns` of its tiles, from one count of the groups.
 
     `rows`, `columns` and `shuffled`, the number of rows sent to the tiles, are aggregates over a group's `members`.
     """
@@ -190,14 +219,15 @@ class _Grid:
         return tiles.withColumn("_task", task).drop("_rows", "_columns", "_other").repartitionById(self.tasks, "_task")
 
 
-def _block_count(spark: SparkSession, rows: Column) -> Column:
+def _part_count(spark: SparkSession, rows: Column) -> Column:
     size = limits.BLOCK_ROWS.of(spark)
-    for_speed = F.least(F.ceil(rows * 2 * BLOCKS_FOR_SPEED / size), F.lit(BLOCKS_FOR_SPEED))
-    return F.greatest(F.ceil(rows / size), for_speed, F.lit(1))
+    busy = max(PARTS_FOR_SPEED, isqrt(spark.sparkContext.defaultParallelism))
+    for_speed = F.least(F.ceil(rows * 2 * PARTS_FOR_SPEED / size), F.lit(busy))
+    return F.greatest(F.ceil(rows / (TILE_BLOCKS * size)), for_speed, F.lit(1))
 
 
 def _own(count: str, *identity: str) -> Column:
-    """A row's block. It depends on the row alone, so a task that is run again deals its rows the same way."""
+    """A row's part. It depends on the row alone, so a task that is run again deals its rows the same way."""
     return F.pmod(F.xxhash64(*identity), F.col(count))
 
 

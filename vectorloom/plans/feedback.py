@@ -29,7 +29,7 @@ def comments_on_courses(store: Store, *columns: Column | str) -> DataFrame:
 
 def course_profiles(store: Store) -> DataFrame:
     """For each course with comments: their mean direction, how far they agree, and the most typical one."""
-    comments = comments_on_courses(store)
+    comments = stage(comments_on_courses(store)).frame
     profiles = stage(centroids(comments, ["course_id"]))
     scored = _beside_centroid(store, comments, profiles, "course_id")
     scored = scored.select("course_id", "id", F.expr("coalesce(similarity * length, 0) AS dot"))
@@ -46,6 +46,7 @@ def course_profiles(store: Store) -> DataFrame:
 def unusual_answers(store: Store, k: int = 10) -> DataFrame:
     """For each question, the `k` comments farthest from the mean of all its answers, the farthest first."""
     comments = searchable(store, COMMENTS, canonical("question_text").alias("question")).dropna(subset="question")
+    comments = stage(comments).frame
     centres = stage(centroids(comments, ["question"]).where(_has_direction()))
     scored = _beside_centroid(store, comments, centres, "question").select("question", "id", "similarity")
     farthest = first_per_group(scored, ["question"], [at_nine_decimals("similarity"), "id"], k)
