@@ -1,5 +1,3 @@
-from pathlib import Path
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +5,7 @@ from pyspark.sql import functions as F
 from tests.brute_force import directions, share_of_good_hits, vector_frame
 from tests.comparison import run_sql
 from tests.datasets import rows_of
-from vectorloom import COMMENTS
+from vectorloom import COMMENTS, limits
 from vectorloom.indexes.cells import DEFAULT_RECALL, CellIndex, Cells, approximate_neighbours_among
 from vectorloom.indexes.codes import CodeIndex
 from vectorloom.operators.neighbours import nearest
@@ -91,9 +89,11 @@ def test_updates_add_to_an_index_without_rewriting_it_and_full_recall_is_exact(s
     matrix[:50] *= -1
     current = vector_frame(spark, matrix)
     index.update(current.where("id < 50 OR id >= 600"), spark.range(40, 60))
-    assert [path.name[9:] for path in sorted(Path(index.entries.folder).iterdir())] == ["full", "changes"]
+    before = set(index.entries.range_folders())
+    index.update(current.limit(0), spark.range(60, 61))
+    assert len(before - set(index.entries.range_folders())) == 1 < len(before)
 
-    current = current.where("id NOT BETWEEN 40 AND 59")
+    current = current.where("id NOT BETWEEN 40 AND 60")
     queries = current.toDF("asker", "embedding")
     found = CellIndex(spark, str(tmp_path)).search(queries, "asker", 3, recall=1)
     assert rows_of(found) == rows_of(nearest(queries, current, 3, ["asker"]))
@@ -123,3 +123,18 @@ def test_tiny_sets_give_as_many_hits_as_there_are(spark, tmp_path, rows):
 def test_codes_take_a_sixteenth_of_the_space(spark, tmp_path):
     index = CodeIndex.build(vector_frame(spark, np.random.default_rng(0).normal(size=(5, 384))), str(tmp_path), 384)
     assert rows_of(index.codes.read().select(F.length("code")).distinct()) == [(96,)]
+
+
+def test_the_short_list_of_the_codes_follows_the_recall(spark, tmp_path, configure):
+    vectors = vector_frame(spark, np.random.default_rng(0).normal(size=(1500, 8)))
+    index = CodeIndex.build(vectors, str(tmp_path), 8)
+    assert 3 < index.short_list(3, 0.6) < index.short_list(3, 0.98) < index.short_list(3, 1) == 1500
+    configure({limits.BROADCAST_BYTES.key: 100_000})
+    hits = index.search(vectors.where("id < 300").toDF("asker", "embedding"), vectors, "asker", 3, 0.95, own_id=True)
+    assert share_of_good_hits(rows_of(hits.drop("code_bytes")), directions(vectors)) >= 0.93
+
+
+def test_many_centres_are_fitted_region_by_region_and_hold_every_row(spark, monkeypatch):
+    monkeypatch.setattr("vectorloom.indexes.cells.CENTRES_AT_ONCE", 19)
+    cells, _ = Cells.around(stage(vector_frame(spark, np.random.default_rng(0).normal(size=(400, 3))).coalesce(1)))
+    assert 20 <= len(cells.centres) <= 24 and cells.sizes.sum() == 400 and cells.sizes.max() < 60

@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import directions, ranked, vector_frame
 from tests.datasets import THEN, by_key, rows_of
-from vectorloom import COMMENTS, COURSES, RATINGS, HashingEncoder
+from vectorloom import COMMENTS, COURSES, RATINGS, HashingEncoder, limits
 from vectorloom.functions.matrices import unit
-from vectorloom.operators import kmeans
+from vectorloom.operators import discriminants, kmeans
+from vectorloom.operators.linear_models import FOLDS
 from vectorloom.operators.staging import stage
 from vectorloom.plans import course_ranking, predictions, topics
 from vectorloom.plans.views import searchable
 from vectorloom.queries import feedback, requests
 from vectorloom.queries.common import working_copy
+from vectorloom.session import local_frame
 from vectorloom.sources.models import evaluation
 
 
@@ -55,12 +57,38 @@ def test_clusters_do_not_depend_on_partitioning(spark):
 
 
 @pytest.mark.parametrize(("rare", "clusters"), [(1, 2), (5, 4)])
-def test_rare_directions_that_the_sample_misses_still_get_clusters(spark, monkeypatch, rare, clusters):
-    monkeypatch.setattr(kmeans, "SEED_ROWS", 20)
+def test_rare_directions_that_a_sample_would_miss_get_clusters(spark, rare, clusters):
     vectors = stage(vector_frame(spark, np.vstack([np.eye(6)[:rare], np.ones((2000, 6))])))
     assert kmeans.assign(vectors.frame, kmeans.fit(vectors, 4)).select("cluster").distinct().count() == clusters
 
 
+def test_a_clustering_counts_every_row_and_says_if_it_has_not_converged(spark, caplog):
+    vectors = stage(vector_frame(spark, np.random.default_rng(0).normal(size=(5000, 9))))
+    clustering = kmeans.fit(vectors, 20, tolerance=0, max_passes=2)
+    assert clustering.sizes.sum() == 5000 and not clustering.converged and "not converged" in caplog.text
+
+
+def test_thousands_of_categories_are_told_apart(spark, configure):
+    configure({limits.BROADCAST_BYTES.key: 100_000, limits.BLOCK_ROWS.key: 300})
+    matrix = np.tile(np.random.default_rng(0).normal(size=(2001, 12)), (4, 1))
+    rows = stage(vector_frame(spark, matrix).withColumn("label", (F.col("id") % 2001).cast("string")))
+    weights, judged = discriminants.fit(rows, 12)
+    right = discriminants.classify(judged, weights, ["label"]).where("predicted = label AND confidence BETWEEN 0.5 AND 1")
+    assert weights.frame.where(F.col("model") == FOLDS).count() == 2001 and right.count() > 0.97 * rows.rows
+
+
+def test_the_ranking_contrasts_each_click_with_every_course(spark):
+    random = np.random.default_rng(0)
+    sides, asked = random.normal(size=(700, 6, 2)).astype(np.float32), random.normal(size=(2, 3, 2))
+    rows = [(course[:5].ravel().tolist(), course[5].tolist(), float(course[0, 0] > 0)) for course in sides]
+    courses = local_frame(spark, rows, "phrase_sides array<float>, subject_side array<float>, popularity double")
+    moments = course_ranking.course_moments(stage(courses), 2)
+    means, covariances = course_ranking.signals_over_all_courses(dict(zip(["phrase", "wanted_subject"], asked)), *moments)
+    signals = np.column_stack([sides[:, :5] @ asked[0, 1], sides[:, 5] @ asked[1, 1], sides[:, 0, 0] > 0])
+    np.testing.assert_allclose(means[1], signals.mean(axis=0), atol=1e-9)
+    np.testing.assert_allclose(covariances[1], np.cov(signals.T, bias=True), atol=1e-9)
+
+
 def test_topics_are_named_by_what_sets_them_apart(make_store, tmp_path):
     texts = ["the lab bench", "the lab kit", "the lab kit", "the exam", "the exam paper", None]
     store = make_store({

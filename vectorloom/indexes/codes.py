@@ -1,10 +1,11 @@
 """Compact search: two bits per dimension, a sixteenth of a float vector.
 
 After centring and a random rotation every coordinate is close to normally distributed, whatever the model, so
-one fixed quantiser suits them all and only the mean has to be learned.
+one fixed quantiser suits them all and only the mean has to be learned. Codes are filed in cells like the vectors of
+`indexes.cells`. A query is rotated once, and compared only with the codes of its nearest cells.
 """
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, fields
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 
 from vectorloom.functions import matrices
 from vectorloom.functions.vectors import similarity_between
+from vectorloom.indexes.cells import DEFAULT_RECALL, Cells, open_cells, true_neighbours
 from vectorloom.operators import blocks, sums
 from vectorloom.operators.blocks import Block
-from vectorloom.operators.joins import lookup
-from vectorloom.operators.neighbours import nearest
+from vectorloom.operators.joins import lookup, matching
+from vectorloom.operators.neighbours import nearest, places
 from vectorloom.operators.ranking import best_first, first_per_group
 from vectorloom.operators.staging import Staged, spread, stage
 from vectorloom.sources.files import FileTable
@@ -49,39 +51,72 @@ class Quantiser:
         levels = np.pad(levels, [(0, 0), (0, -len(self.mean) % 4)])
         return np.bitwise_or.reduce(levels.reshape(len(vectors), -1, 4) << _SHIFTS, axis=2)
 
-    def decode(self, codes: np.ndarray) -> np.ndarray:
-        """The unit vectors that lie in the coded directions from the mean."""
-        levels = _LEVELS_OF_BYTE[codes].reshape(len(codes), -1)[:, : len(self.mean)]
-        headings = matrices.unit(levels @ self.rotation.T)
-        along = headings @ self.mean
-        distances = np.sqrt(np.maximum(along**2 + 1 - self.mean @ self.mean, 0)) - along
-        return self.mean + headings * distances[:, None]
+    def decode(self, block: Block) -> np.ndarray:
+        """The unit vectors that lie in the directions of each `code` from the mean, still rotated."""
+        mean, codes = self.mean @ self.rotation, block["code"]
+        headings = matrices.unit(_LEVELS_OF_BYTE[codes].reshape(len(codes), -1)[:, : len(mean)])
+        along = headings @ mean
+        distances = np.sqrt(np.maximum(along**2 + 1 - mean @ mean, 0)) - along
+        return mean + headings * distances[:, None]
+
+    def rotate(self, queries: DataFrame) -> DataFrame:
+        """Turn each `embedding` so that it can be compared with decoded vectors."""
+
+        def turn(block: Block) -> Block:
+            return block | {"embedding": (matrices.unit(block["embedding"]) @ self.rotation).astype(np.float32)}
+
+        return blocks.map_blocks(queries, turn, queries.schema)
 
 
 class CodeIndex:
-    """The codes of a set of vectors and their quantiser, stored in `folder`."""
+    """The codes of a set of vectors, with their quantiser and cells, stored in `folder`.
+
+    A search misses a neighbour if it does not open its cell, or if the codes leave it off the short list. The misses
+    that a recall allows are shared evenly between the two, and exact searches for a sample show what that takes.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, key_type: str = "bigint"):
         model = load_arrays(spark, f"{folder}/model")
-        self.codes = _code_table(spark, folder, int(model.pop("build")), key_type)
-        self.quantiser = Quantiser(**model)
+        self.codes = _code_table(spark, folder, int(model["build"]), key_type)
+        self.quantiser, self.cells = (kind(*(model[field.name] for field in fields(kind))) for kind in (Quantiser, Cells))
+        self._code_ranks = model["code_ranks"]
 
     @classmethod
-    def build(cls, vectors: DataFrame, folder: str, dimension: int) -> "CodeIndex":
+    def build(
+        cls, vectors: DataFrame, folder: str, dimension: int, k: int = 3, recall: float = DEFAULT_RECALL
+    ) -> "CodeIndex":
         """Store a code for each usable `(id, embedding)` row, in place of any codes that `folder` held."""
         spark, key_type, build = vectors.sparkSession, dict(vectors.dtypes)["id"], new_build_number()
         saved = stage(spread(vectors.select("id", "embedding"), "id"))
         quantiser, table = Quantiser.fit(saved, dimension), _code_table(spark, folder, build, key_type)
+        cells, filed = Cells.around(saved)
 
         def encode(block: Block) -> Block:
-            return {"id": block["id"], "code": quantiser.encode(block["embedding"])}
-
-        table.replace(blocks.map_blocks(saved.frame, encode, table.schema))
-        save_arrays(spark, f"{folder}/model", asdict(quantiser) | {"build": build})
+            return block | {"code": quantiser.encode(block["embedding"])}
+
+        codes = stage(blocks.map_blocks(filed.frame, encode, table.schema))
+        table.merge(codes.frame, codes.rows)
+        neighbours = true_neighbours(filed, k, _for_each_step(recall))
+        cells = cells.calibrated(neighbours)
+        turned = {"centres": cells.centres @ quantiser.rotation} if saved.rows else {}
+        ranks = {"code_ranks": _code_ranks(neighbours, codes.frame, quantiser), "build": build}
+        save_arrays(spark, f"{folder}/model", asdict(quantiser) | asdict(cells) | turned | ranks)
         return cls(spark, folder, key_type)
 
+    def short_list(self, k: int, recall: float) -> int:
+        """How many candidates the codes must choose for a query."""
+        if recall == 1:
+            return max(int(self.cells.sizes.sum()), k)
+        return max(int(np.quantile(self._code_ranks, _for_each_step(recall), method="higher")), k)
+
     def search(
-        self, queries: DataFrame, vectors: DataFrame, by: str, k: int, short_list: int = 40, own_id: bool = False
+        self,
+        queries: DataFrame,
+        vectors: DataFrame,
+        by: str,
+        k: int,
+        recall: float = DEFAULT_RECALL,
+        own_id: bool = False,
     ) -> DataFrame:
         """The `k` best of the `short_list` that the codes choose for each query, by the cosine of the full `vectors`.
 
@@ -89,21 +124,46 @@ class CodeIndex:
         of `nearest` and `code_bytes`.
         """
         quantiser, queries = self.quantiser, stage(queries.select(by, "embedding"))
+        probes = stage(self.cells.probe(quantiser.rotate(queries.frame), _for_each_step(recall), k))
+        codes = open_cells(self.codes, probes.frame.select(F.explode("cell").alias("cell")))
         listed = nearest(
-            queries,
-            self.codes.read().withColumn("code_bytes", F.octet_length("code")),
-            max(short_list, k),
+            probes,
+            codes.withColumn("code_bytes", F.octet_length("code")),
+            self.short_list(k, recall),
             [by],
+            within="cell",
             unless=(by, "id") if own_id else None,
             carry=["code_bytes"],
-            decode=lambda block: quantiser.decode(block["code"]),
+            decode=quantiser.decode,
         )
-        pairs = vectors.select("id", "embedding").join(stage(listed.select(by, "id", "code_bytes")).join_side, "id")
+        # The same few copies of a stock answer are on the list of every query like them, so their ids are hot.
+        listed, vectors = stage(listed.select(by, "id", "code_bytes")), vectors.select("id", "embedding")
+        if listed.is_small:
+            pairs = vectors.join(listed.join_side, "id")
+        else:
+            pairs = lookup(listed.frame, matching(vectors, listed.frame.select("id"), listed.rows), ["id"], spread_by=by)
         pairs = lookup(pairs, queries.view(lambda rows: rows.toDF(by, "asked")), [by])
         similarity = similarity_between("asked", "embedding", len(quantiser.mean))
         scored = pairs.select(by, "id", similarity.alias("similarity"), "code_bytes")
         return first_per_group(scored, [by], best_first(), k).select(by, "rank", "id", "similarity", "code_bytes")
 
 
+def _for_each_step(recall: float) -> float:
+    return (1 + recall) / 2
+
+
+def _code_ranks(neighbours: Staged, codes: DataFrame, quantiser: Quantiser) -> np.ndarray:
+    """The place that each of the `true_neighbours` has among all codes, for its query."""
+    if not neighbours.rows:
+        return np.ones(1)
+
+    def score(block: Block) -> Block:
+        return block | {"similarity": matrices.row_dots(matrices.unit(block["embedding"]), quantiser.decode(block))}
+
+    pairs = quantiser.rotate(codes.select("id", "code").join(neighbours.join_side, "id")).withColumnRenamed("id", "hit")
+    scored = blocks.map_blocks(pairs, score, blocks.extended(pairs, ["asker", "hit", "embedding"], "similarity double"))
+    return places(scored, codes, ["asker", "hit"], "hit", quantiser.decode).toArrow()["rank"].to_numpy()
+
+
 def _code_table(spark: SparkSession, folder: str, build: int, key_type: str) -> FileTable:
-    return FileTable(spark, f"{folder}/codes-{build}", ["id"], f"id {key_type}, code binary")
+    return FileTable(spark, f"{folder}/codes-{build}", ["cell", "id"], f"id {key_type}, cell int, code binary")

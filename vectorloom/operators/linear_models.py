@@ -12,7 +12,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vectorloom.functions import matrices
 from vectorloom.operators import blocks, sums
 from vectorloom.operators.blocks import Block
 from vectorloom.operators.staging import Staged
@@ -85,41 +84,6 @@ def _cross_fit(
             return CrossFit([solve(seen) if seen.any() else None for seen in without_each_fold(totals)], deal)
 
 
-def fit_classifier(rows: Staged, dimension: int, classes: int) -> CrossFit:
-    """Linear discriminants of the direction of `embedding`, for a `label` from 0 to `classes` - 1 or null.
-
-    The weights have a row per class, whose last element is the intercept.
-    """
-
-    def statistics(block: Block) -> np.ndarray:
-        inputs = _with_ones(matrices.unit(block["embedding"]))
-        return np.vstack([inputs[:, :-1].T @ inputs, sums.sums_by(block["label"], inputs, classes)])
-
-    def solve(totals: np.ndarray) -> np.ndarray:
-        sizes = totals[dimension:, -1]
-        means = totals[dimension:, :-1] / np.maximum(sizes, 1)[:, None]
-        scatter = totals[:dimension, :-1] - means.T @ totals[dimension:, :-1]
-        # As many imagined rows of even spread as there are dimensions keep a small sample from overfitting.
-        even = max(np.trace(scatter) / sizes.sum(), 1e-6) * np.eye(dimension)
-        slopes = np.linalg.solve((scatter + even) / (sizes.sum() + dimension), means.T).T
-        priors = np.log(sizes / sizes.sum(), out=np.full(classes, -np.inf), where=sizes > 0)
-        return np.column_stack([slopes, priors - matrices.row_dots(slopes, means) / 2])
-
-    return _cross_fit(rows, statistics, (dimension + classes, dimension + 1), solve)
-
-
-def classify(rows: DataFrame, model: CrossFit, labelled: Column, carry: Sequence[str] = ()) -> DataFrame:
-    """Each row's `id`, most likely `label` and the `confidence` in it. Both are null without a model."""
-
-    def most_likely(embeddings: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        scores = matrices.unit(embeddings) @ weights[:, :-1].T + weights[:, -1]
-        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-        return np.column_stack([scores.argmax(axis=1), 1 / odds.sum(axis=1)])
-
-    predicted = model.predict(rows, labelled, carry, most_likely, 2)
-    return predicted.select("id", *carry, _output(0).cast("int").alias("label"), _output(1).alias("confidence"))
-
-
 def fit_regression(rows: Staged, dimension: int, penalty: float = 4.0) -> CrossFit:
     """Ridge regression of a numeric or null `label` on `embedding`. The last weight is the intercept.
 

@@ -16,5 +16,10 @@ def sample(rows: DataFrame, count: int, size: int, seed: int = 0) -> DataFrame:
     return thin(rows, count, 1.2 * size + 64, seed).orderBy(_draw(seed), "id").limit(size)
 
 
+def uniform(seed: int) -> Column:
+    """A number from 0 up to 1 for each row."""
+    return F.shiftright(_draw(seed), 10) / float(_DRAWS >> 10)
+
+
 def _draw(seed: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(_DRAWS))

@@ -6,7 +6,7 @@ The score stays a dot product, so every course is ranked for every request, with
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -20,8 +20,8 @@ from vectorloom.operators.blocks import Block
 from vectorloom.operators.embedding import encode_texts, for_encoding
 from vectorloom.operators.joins import lookup
 from vectorloom.operators.linear_models import FOLDS, fold_of, without_each_fold
+from vectorloom.operators.neighbours import running_best
 from vectorloom.operators.ranking import best_first, first_per_group
-from vectorloom.operators.sampling import sample
 from vectorloom.operators.staging import Staged, spread, stage
 from vectorloom.plans.requests import course_searches
 from vectorloom.plans.search import HITS
@@ -37,9 +37,6 @@ SIGNALS = ["stored_vector", *PHRASE_FIELDS, "subject", "enrollment"]
 # The weights of plain cosine ranking, which is also what the model falls back to as the clicks run out.
 PLAIN_COSINE = np.eye(len(SIGNALS))[0]
 
-# Each opened course is contrasted with this many courses drawn at random.
-CONTRAST_COURSES = 256
-
 # How strongly the weights are drawn towards plain cosine, in clicks.
 PRIOR_WEIGHT = 0.1
 
@@ -67,7 +64,7 @@ def learn(store: Store, requests: DataFrame, model_folder: str, k: int = HITS) -
     courses = _course_signals(store)
     questions = _question_signals(store, asked.unionByName(baseline))
 
-    *per_fold, final = _fit(clicks, questions, courses)
+    *per_fold, final = _fit(clicks, questions, courses, store.vector_space(COURSES).dimension)
     save_arrays(store.spark, model_folder, dict(zip(SIGNALS, final)))
     hits = stage(_best_courses(questions, courses, np.stack([*per_fold, PLAIN_COSINE]), k))
 
@@ -150,31 +147,22 @@ def _sides(courses: Block) -> np.ndarray:
     return courses["phrase_sides"].reshape(blocks.length(courses), len(PHRASE_FIELDS) + 1, -1)
 
 
-def _fit(clicks: DataFrame, questions: Staged, courses: Staged) -> list[np.ndarray]:
-    """Least-squares weights under which an opened course outscores others by one: per fold, then for all clicks."""
+def _fit(clicks: DataFrame, questions: Staged, courses: Staged, dimension: int) -> list[np.ndarray]:
+    """Least-squares weights under which an opened course outscores every course by one: per fold, then overall."""
     if not courses.rows:
         return [PLAIN_COSINE] * (FOLDS + 1)
-    drawn = sample(courses.frame, courses.rows, CONTRAST_COURSES).toArrow()
-    contrast = clicks.sparkSession.sparkContext.broadcast(blocks.to_block(drawn))
+    shared = clicks.sparkSession.sparkContext.broadcast(course_moments(courses, dimension))
 
     def normal_equations(block: Block) -> np.ndarray:
-        others, totals = contrast.value, np.zeros((FOLDS, len(SIGNALS) + 1, len(SIGNALS)))
         own = np.column_stack([
             np.einsum("id,ifd->if", block["phrase"], _sides(block)),
             matrices.row_dots(block["wanted_subject"], block["subject_side"]),
             block["popularity"],
         ])
-        theirs = np.dstack([
-            np.tensordot(block["phrase"], _sides(others), (1, 2)),
-            block["wanted_subject"] @ others["subject_side"].T,
-            np.broadcast_to(others["popularity"], (len(own), blocks.length(others))),
-        ])
-        for fold in range(FOLDS):
-            chosen = block["model"] == fold
-            leads = (own[chosen, None] - theirs[chosen]).reshape(-1, len(SIGNALS))
-            weighted = leads * np.repeat(block["count"][chosen] / theirs.shape[1], theirs.shape[1])[:, None]
-            totals[fold] = np.vstack([weighted.T @ leads, weighted.sum(axis=0)])
-        return totals
+        mean, spread_of_others = signals_over_all_courses(block, *shared.value)
+        leads = own - mean
+        each = np.concatenate([leads[:, :, None] * leads[:, None] + spread_of_others, leads[:, None]], axis=1)
+        return np.tensordot((block["model"] == np.arange(FOLDS)[:, None]) * block["count"], each, 1)
 
     pairs = clicks.groupBy(*QUESTION, F.col("opened_course_id").alias("id")).count()
     opened = courses.frame.join(pairs.select("id").distinct(), "id", "left_semi")
@@ -184,6 +172,31 @@ def _fit(clicks: DataFrame, questions: Staged, courses: Staged) -> list[np.ndarr
     return [np.linalg.solve(seen[:-1] + prior, seen[-1] + prior @ PLAIN_COSINE) for seen in without_each_fold(per_fold)]
 
 
+def course_moments(courses: Staged, dimension: int) -> tuple[np.ndarray, np.ndarray]:
+    """The mean and covariance of all courses' sides and popularity, laid end to end. Every signal is linear in those."""
+    size = (len(SIGNALS) - 1) * dimension + 1
+
+    def products(block: Block) -> np.ndarray:
+        sides = np.column_stack([block["phrase_sides"], block["subject_side"], block["popularity"]])
+        return np.vstack([sides.T @ sides, sides.sum(axis=0)])
+
+    # A task's sums are as large as `size` courses, so it should have many more than that.
+    tasks = min(courses.partitions, 1 + courses.rows // (8 * size))
+    merged = replace(courses, frame=courses.frame.coalesce(tasks), partitions=tasks)
+    averages = sums.total(merged, products, (size + 1, size)) / courses.rows
+    return averages[-1], averages[:-1] - np.outer(averages[-1], averages[-1])
+
+
+def signals_over_all_courses(asked: Block, mean: np.ndarray, covariance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each question, the mean and covariance of its signals over all courses, from their `course_moments`."""
+    factors = [asked["phrase"]] * (len(SIGNALS) - 2) + [asked["wanted_subject"], np.ones((blocks.length(asked), 1))]
+    starts = np.arange(len(SIGNALS)) * asked["phrase"].shape[1]
+    laid_out = np.hstack(factors)
+    rows = [factor @ part for factor, part in zip(factors, np.split(covariance, starts[1:]), strict=True)]
+    means, *covariances = (np.add.reduceat(laid_out * row, starts, axis=1) for row in (mean, *rows))
+    return means, np.stack(covariances, axis=1)
+
+
 def _best_courses(questions: Staged, courses: Staged, models: np.ndarray, k: int) -> DataFrame:
     """The `k` best courses for each question, under the row of `models` that its `model` names."""
 
@@ -203,4 +216,5 @@ def _best_courses(questions: Staged, courses: Staged, models: np.ndarray, k: int
         return blocks.concatenate(found)
 
     schema = blocks.extended(questions.frame, QUESTION, "id bigint, score double")
-    return first_per_group(tiles.compare(questions, courses, best_of_tile, schema), QUESTION, best_first("score"), k)
+    hits = tiles.compare(questions, courses, best_of_tile, schema, summary=running_best(k, QUESTION, "score"))
+    return first_per_group(hits, QUESTION, best_first("score"), k)

@@ -1,24 +1,21 @@
 """Learning from the comment vectors what kind of comment each is, and how a course was rated."""
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectorloom.entities import COMMENTS, RATINGS
 from vectorloom.functions.text import canonical
-from vectorloom.operators import blocks, linear_models, sums
+from vectorloom.operators import blocks, discriminants, linear_models, sums
 from vectorloom.operators.blocks import Block
-from vectorloom.operators.linear_models import CrossFit
+from vectorloom.operators.linear_models import FOLDS, CrossFit
 from vectorloom.operators.staging import Staged, spread, stage
 from vectorloom.plans.feedback import comments_on_courses
 from vectorloom.plans.views import searchable
-from vectorloom.session import local_frame
+from vectorloom.sources.files import FileTable
 from vectorloom.sources.models import load_arrays, report_evaluation, save_arrays
 from vectorloom.sources.store import Store
 
-# A column with more distinct values than this holds free text rather than categories.
-MAX_CATEGORIES = 2000
-
 LOWEST_SCORE, HIGHEST_SCORE = 0.0, 5.0
 
 # A course's mean comment is drawn towards the overall mean as if it had this many average comments more.
@@ -30,19 +27,12 @@ def learn_categories(store: Store, model_folder: str) -> Staged:
 
     Returns `id`, `known_category`, `predicted` and `confidence`, with the metric `held_out_accuracy`.
     """
-    known = F.nullif(canonical("category"), F.lit("")).alias("known_category")
+    known = F.nullif(canonical("category"), F.lit("")).alias("label")
     comments = stage(spread(searchable(store, COMMENTS, known), "id"))
-    found = comments.frame.select("known_category").dropna().distinct().take(MAX_CATEGORIES + 1)
-    if len(found) > MAX_CATEGORIES:
-        raise ValueError(f"the comments have more than {MAX_CATEGORIES} categories")
-    names = sorted(row.known_category for row in found)
-
-    labels = F.broadcast(_category_labels(comments.frame, names, "known_category"))
-    labelled = comments.view(lambda rows: rows.join(labels, "known_category"))
-    model = linear_models.fit_classifier(labelled, store.vector_space(COMMENTS).dimension, len(names))
-    save_arrays(store.spark, model_folder, dict(zip(names, model.final)) if names else {})
+    weights, judged = discriminants.fit(comments, store.vector_space(COMMENTS).dimension)
+    _category_weights(store.spark, model_folder).replace(weights.frame.where(F.col("model") == FOLDS))
 
-    predicted = _categories(comments.frame, model, names, F.isnotnull("known_category"), ["known_category"])
+    predicted = discriminants.classify(judged.withColumnRenamed("label", "known_category"), weights, ["known_category"])
     result = stage(predicted, held_out_accuracy=F.avg((F.col("predicted") == F.col("known_category")).cast("int")))
     report_evaluation(store.spark, model_folder, result.metrics)
     return result
@@ -50,19 +40,12 @@ def learn_categories(store: Store, model_folder: str) -> Staged:
 
 def label_comments(vectors: DataFrame, model_folder: str) -> DataFrame:
     """Categories for new usable `(id, embedding)` rows, by the model that `learn_categories` saved."""
-    weights = load_arrays(vectors.sparkSession, model_folder)
-    model = CrossFit.of_saved(np.stack(list(weights.values())) if weights else None)
-    return _categories(vectors, model, list(weights), F.lit(False), [])
-
-
-def _category_labels(like: DataFrame, names: list[str], column: str) -> DataFrame:
-    return local_frame(like.sparkSession, enumerate(names), f"label int, {column} string")
+    weights = _category_weights(vectors.sparkSession, model_folder).read()
+    return discriminants.classify(vectors.withColumn("model", F.lit(FOLDS)), weights)
 
 
-def _categories(vectors: DataFrame, model: CrossFit, names: list[str], labelled: Column, carry: list[str]) -> DataFrame:
-    labels = F.broadcast(_category_labels(vectors, names, "predicted"))
-    predicted = linear_models.classify(vectors, model, labelled, carry).join(labels, "label", "left")
-    return predicted.select("id", *carry, "predicted", "confidence")
+def _category_weights(spark: SparkSession, model_folder: str) -> FileTable:
+    return FileTable(spark, model_folder, ["label"], discriminants.WEIGHTS, required=True)
 
 
 def learn_course_scores(store: Store, model_folder: str) -> Staged:
