@@ -7,7 +7,6 @@ import pytest
 from tests.comparison import assert_same_rows, run_sql
 from tests.doubles import AS_IF_HUGE
 from vectorloom.queries import (
-    drills,
     feedback,
     maintenance,
     refreshes,
@@ -69,9 +68,10 @@ STATED_IN_SQL = {
     maintenance.apply_comment_changes: maintenance.CHANGED_COMMENTS_SQL,
     transfer.parse_vector_text: transfer.PARSED_IMPORTS_SQL,
     transfer.merge_imported_vectors: transfer.VECTORS_AFTER_IMPORTS_SQL,
-    drills.refresh_with_failing_rows: drills.OUTCOMES_WITH_FAILING_ROWS_SQL,
-    drills.encode_with_retries: drills.ATTEMPTS_SQL,
-    drills.restart_between_writes: drills.RESTARTED_RATING_VECTORS_SQL,
+    refreshes.small_refresh_of_large_table: refreshes.VECTORS_AFTER_LATE_COMMENTS_SQL,
+    refreshes.upsert_beside_another_writer: refreshes.VECTORS_OF_TWO_WRITERS_SQL,
+    runs.run_after_model_switch: runs.ANSWERS_AFTER_SWITCH_SQL,
+    related.explain_ratings_with_comments: related.COMMENTS_BEHIND_RATINGS_SQL,
 }
 
 

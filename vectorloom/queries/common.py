@@ -15,6 +15,7 @@ from vectorloom.sources.folders import new_folder
 from vectorloom.sources.store import Store
 
 RUN_TIME = datetime(2026, 1, 1, tzinfo=UTC)
+NEXT_DAY = datetime(2026, 1, 2, tzinfo=UTC)
 
 
 def working_copy(spark: SparkSession, data_dir: str, **settings) -> FileStore:
@@ -23,6 +24,11 @@ def working_copy(spark: SparkSession, data_dir: str, **settings) -> FileStore:
     return FileStore(spark, replace(defaults, **settings))
 
 
+def a_day_later(store: FileStore) -> FileStore:
+    """The store as another job opens it on the `NEXT_DAY`, sharing nothing with this one but the stored tables."""
+    return FileStore(store.spark, replace(store.settings, run_time=NEXT_DAY))
+
+
 def stored_flags(store: Store, entity: Entity) -> DataFrame:
     """Each source row's flag, under the key of the vector table."""
     return entity_rows(store, entity, FLAG).toDF(entity.vector_key, FLAG)

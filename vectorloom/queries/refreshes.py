@@ -1,14 +1,20 @@
 """Refreshing one table. Each query returns what it reads back from the tables it wrote."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectorloom.encoders import HashingEncoder
 from vectorloom.entities import COMMENTS, COURSES, INSTRUCTORS, RATINGS, Entity
-from vectorloom.plans import changes
-from vectorloom.plans.refresh import refresh, refresh_distinct_texts
+from vectorloom.operators.joins import union_all
+from vectorloom.plans import changes, transfer
+from vectorloom.plans.refresh import Refresh, refresh, refresh_distinct_texts
 from vectorloom.queries import sql_parts as sql
-from vectorloom.queries.common import vectors_with_flags, working_copy
+from vectorloom.queries.common import a_day_later, vectors_with_flags, working_copy
+from vectorloom.queries.transfer import WINNING_IMPORTS_SQL
+
+log = logging.getLogger(__name__)
 
 DOCUMENTS = Entity(
     name="documents",
@@ -108,3 +114,55 @@ SWITCHED_COMMENT_VECTORS_SQL = f"""
     SELECT id AS comment_id, 'hash-128' AS model, embedding,
            id IN (SELECT comment_id FROM comment_embeddings) AS had_vector
     FROM {sql.encoded(sql.TEXTS["comments"], dimension=128)}"""
+
+
+def small_refresh_of_large_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the comments, then load one day's late ones and refresh again, which rewrites only their key ranges."""
+    store = working_copy(spark, data_dir)
+    refresh(store, COMMENTS)
+    store = a_day_later(store)
+    changes.load_rows(store, COMMENTS, store.source("late_comments").distinct())
+    work = refresh(store, COMMENTS)
+    in_place = store.vectors(COMMENTS).count() - work.written
+    log.info("encoded %d vectors, wrote %d and left %d in place", work.processed, work.written, in_place)
+    return vectors_with_flags(store, COMMENTS)
+
+
+_QUEUED_LATE_COMMENTS = f"""(
+    SELECT DISTINCT id, {sql.COMMENT_TEXT} AS text FROM (
+        SELECT id, question_text, comment_text, category FROM late_comments
+        EXCEPT SELECT id, question_text, comment_text, category FROM survey_comments))"""
+
+VECTORS_AFTER_LATE_COMMENTS_SQL = f"""
+    SELECT id AS comment_id, embedding, {sql.NEXT_DAY} AS created_at, false AS embedding_needed
+    FROM {sql.encoded(_QUEUED_LATE_COMMENTS)}
+    UNION ALL
+    SELECT * FROM ({REFRESHED_COMMENT_VECTORS_SQL}) WHERE comment_id NOT IN (SELECT id FROM {_QUEUED_LATE_COMMENTS})"""
+
+
+def upsert_beside_another_writer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the imports between a comment refresh's encoding and its write, and show who wrote each vector."""
+    importer = working_copy(spark, data_dir)
+    work = Refresh(a_day_later(importer), COMMENTS)
+    work.get_ahead()
+    imported = transfer.merge_imports(importer, importer.source("vector_imports"))
+    work.finish()
+
+    writes = [("import", imported), *(("refresh", keys) for keys in work.stored)]
+    writers = union_all(keys.withColumn("writer", F.lit(name)) for name, keys in writes).groupBy("comment_id")
+    writers = writers.agg(F.when(F.count("*") > 1, "both").otherwise(F.max("writer")).alias("written_by"))
+    stored = vectors_with_flags(work.store, COMMENTS)
+    joined = stored.join(writers, "comment_id", "left").fillna("neither", ["written_by"])
+    return joined.select("comment_id", "written_by", *stored.columns[1:])
+
+
+VECTORS_OF_TWO_WRITERS_SQL = f"""
+    WITH imported AS ({WINNING_IMPORTS_SQL}), writes AS (
+        SELECT comment_id, 0 AS turn, embedding, created_at FROM comment_embeddings
+        UNION ALL SELECT comment_id, 1, embedding, {sql.RUN_TIME} FROM imported
+        UNION ALL SELECT id, 2, embedding, {sql.NEXT_DAY} FROM {sql.encoded(sql.pending_texts("comments"))})
+    SELECT comment_id,
+           ['neither', 'import', 'refresh', 'both'][1 + CAST(sum(turn) OVER same_key AS INTEGER)] AS written_by,
+           embedding, created_at, IF(id IS NULL, NULL, false) AS embedding_needed
+    FROM writes LEFT JOIN survey_comments ON id = comment_id
+    WINDOW same_key AS (PARTITION BY comment_id) QUALIFY turn = max(turn) OVER same_key"""

@@ -5,10 +5,13 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vectorloom.encoders import DEFAULT_MODEL, SentenceModel
+from vectorloom.encoders import DEFAULT_MODEL, HashingEncoder, SentenceModel
+from vectorloom.entities import COMMENTS
 from vectorloom.operators.flags import FLAG, is_pending
 from vectorloom.operators.joins import union_all
+from vectorloom.plans import changes
 from vectorloom.plans.report import COURSE_PHRASE, INSTRUCTOR_PHRASE
+from vectorloom.plans.requests import answer_phrases
 from vectorloom.plans.run import run, schedule_rebuild, summarise
 from vectorloom.plans.views import entity_rows
 from vectorloom.queries import sql_parts as sql
@@ -120,3 +123,31 @@ FLAGS_BEFORE_AND_AFTER_SQL = sql.for_each_entity(
     lambda entity, table, *_: f"""
         SELECT '{entity}' AS entity, id, s.{sql.PENDING} AS was_pending, true AS embedding_needed FROM {table} s"""
 )
+
+
+def run_after_model_switch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move only the comments to another model, load the late ones, do the default run, and answer all searches."""
+    store = working_copy(spark, data_dir)
+    changes.switch_model(store, COMMENTS, HashingEncoder(128))
+    changes.load_rows(store, COMMENTS, store.source("late_comments").distinct())
+    run(store)
+    answers = answer_phrases(store, store.source("search_requests"), store.settings.entities)
+    spaces = {entity.name: store.vector_space(entity) for entity in store.settings.entities}
+    dimension = F.coalesce(*(F.when(F.col("entity") == name, space.dimension) for name, space in spaces.items()))
+    return answers.select("request_id", "rank", "entity", "id", dimension.alias("dimension"), "similarity")
+
+
+def _answers_after_switch_sql(entity: str, table: str, _: str, key: str) -> str:
+    dimension = 128 if entity == "comments" else 384
+    vectors = f"(SELECT id, embedding FROM {sql.upserted(entity, sql.pending_texts(entity))} v JOIN {table} ON id = v.{key})"
+    if entity == "comments":
+        vectors = sql.encoded(f"(SELECT id, {sql.COMMENT_TEXT} AS text FROM {sql.CURRENT_COMMENTS})", dimension=dimension)
+    asked = sql.encoded(f"(SELECT * FROM {sql.REQUESTS} WHERE entity = '{entity}')", "query_text", dimension)
+    usable = sql.usable(dimension=dimension)
+    scored = f"""
+        SELECT request_id, entity, id, {dimension} AS dimension, {sql.cosine("r.embedding", "c.embedding")} AS similarity
+        FROM (SELECT * FROM {asked} WHERE {usable}) r, (SELECT * FROM {vectors} WHERE {usable}) c"""
+    return f"SELECT request_id, rank, entity, id, dimension, similarity FROM {sql.best(scored, 3, 'request_id')}"
+
+
+ANSWERS_AFTER_SWITCH_SQL = sql.for_each_entity(_answers_after_switch_sql)

@@ -1,6 +1,7 @@
 """Pieces of the DuckDB statements beside the queries. They share no code with the Spark side, which they check."""
 
 RUN_TIME = "TIMESTAMPTZ '2026-01-01 00:00:00+00'"
+NEXT_DAY = "TIMESTAMPTZ '2026-01-02 00:00:00+00'"
 PENDING = "embedding_needed IS NOT FALSE"
 
 # For each entity: its table, its vector table, and the key of that.
@@ -27,26 +28,37 @@ _COURSE_TEXT = _sentence(
     "nullif(instructor_list, '')",
 )
 
-# All rows of each entity, with their text.
-TEXTS = {
-    "comments": f"(SELECT *, {COMMENT_TEXT} AS text FROM survey_comments)",
-    "ratings": f"(SELECT *, {_RATING_TEXT} AS text FROM survey_ratings)",
-    "instructors": f"""(
-        SELECT *, {_INSTRUCTOR_TEXT} AS text
-        FROM instructors LEFT JOIN (
-            SELECT id, string_agg(DISTINCT label, ' | ' ORDER BY label) AS course_list
-            FROM (
-                SELECT l.instructor_id AS id,
-                       c.course_id || ': ' || c.course_name || ' (' || c.semester || ' ' || c.year || ')' AS label
-                FROM course_instructors l JOIN courses c ON c.id = l.course_id)
-            GROUP BY id) USING (id))""",
-    "courses": f"""(
-        SELECT *, {_COURSE_TEXT} AS text
-        FROM courses LEFT JOIN (
-            SELECT l.course_id AS id, string_agg(DISTINCT name, ', ' ORDER BY name) AS instructor_list
-            FROM course_instructors l JOIN instructors i ON i.id = l.instructor_id
-            GROUP BY l.course_id) USING (id))""",
-}
+
+def texts_over(comments: str, ratings: str, instructors: str, courses: str, links: str) -> dict[str, str]:
+    """All rows of each entity with their text, given the five source tables."""
+    return {
+        "comments": f"(SELECT *, {COMMENT_TEXT} AS text FROM {comments})",
+        "ratings": f"(SELECT *, {_RATING_TEXT} AS text FROM {ratings})",
+        "instructors": f"""(
+            SELECT *, {_INSTRUCTOR_TEXT} AS text
+            FROM {instructors} LEFT JOIN (
+                SELECT id, string_agg(DISTINCT label, ' | ' ORDER BY label) AS course_list
+                FROM (
+                    SELECT l.instructor_id AS id,
+                           c.course_id || ': ' || c.course_name || ' (' || c.semester || ' ' || c.year || ')' AS label
+                    FROM {links} l JOIN {courses} c ON c.id = l.course_id)
+                GROUP BY id) USING (id))""",
+        "courses": f"""(
+            SELECT *, {_COURSE_TEXT} AS text
+            FROM {courses} LEFT JOIN (
+                SELECT l.course_id AS id, string_agg(DISTINCT name, ', ' ORDER BY name) AS instructor_list
+                FROM {links} l JOIN {instructors} i ON i.id = l.instructor_id
+                GROUP BY l.course_id) USING (id))""",
+    }
+
+
+TEXTS = texts_over("survey_comments", "survey_ratings", "instructors", "courses", "course_instructors")
+
+# The comments after the late ones have been loaded, without their flags.
+CURRENT_COMMENTS = """(
+    SELECT DISTINCT * FROM late_comments
+    UNION ALL BY NAME
+    SELECT * EXCLUDE (embedding_needed) FROM survey_comments ANTI JOIN late_comments USING (id))"""
 
 LAST_CHANGES = f"""(
     SELECT *, {COMMENT_TEXT} AS text FROM comment_changes
@@ -92,9 +104,9 @@ def phrase(text: str) -> str:
     return f"(SELECT embedding FROM {encoded(row)})"
 
 
-def usable(vector: str = "embedding") -> str:
+def usable(vector: str = "embedding", dimension: int = 384) -> str:
     return (
-        f"coalesce(len({vector}) = 384 AND len([x FOR x IN {vector} IF isfinite(x)]) = 384 "
+        f"coalesce(len({vector}) = {dimension} AND len([x FOR x IN {vector} IF isfinite(x)]) = {dimension} "
         f"AND len([x FOR x IN {vector} IF x <> 0]) > 0, false)"
     )
 
