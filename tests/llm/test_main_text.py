@@ -31,6 +31,12 @@ PAGES = {
         <div class="box">{OTHER}</div>""": f"{FIRST}\n{SECOND}",
     f"""<form id="page"><div class="layout-sidebar">{MENU}<article><p>{FIRST}</p></article>
         <div class="sidebar"><p>{SECOND}</p></div></div></form>""": FIRST,
+    f"""<div class="a1">{MENU}</div><div class="b2"><p>{prose("notice", 25)}</p></div><div class="c3"><h1>No hints</h1>
+        <p>{FIRST}</p><ul><li>Short point</li></ul><p>{SECOND}</p></div>
+        <div class="d4"><div><p>{OTHER}</p></div><div><p>{prose("reply", 30)}</p></div></div>""": (
+        f"No hints\n{FIRST}\nShort point\n{SECOND}"
+    ),
+    f'<nav>{MENU}</nav><div class="ad">{OTHER}</div><article></article><footer>{OTHER}</footer>': "",
     f"<![odd]></b></div><article><p><b>{FIRST}<p>{SECOND}": f"{FIRST}\n{SECOND}",
     "<article>" + "<div>" * 3_000 + f"<p>{FIRST}</p>" * 2_000: "\n".join([FIRST] * 2_000),
     MENU: "",
@@ -53,7 +59,7 @@ def test_layouts_and_odd_rows(spark):
 
 def test_blocks_know_their_neighbours():
     features = block_features(text_blocks('<p>one two three</p><p><a href="/">four</a> five</p><h2>six</h2>'))
-    assert features[1].tolist() == [2, 0.5, 3, 0, 1, 0, 0, 0, 0]
+    assert features[1].tolist() == [2, 0.5, 3, 0, 1, 0, 0, 0, 0, 0, 1, 0, 0, 1, 0, 0]
 
 
 def test_accuracy_on_held_out_layouts():
@@ -68,7 +74,8 @@ def test_accuracy_on_held_out_layouts():
 def test_the_labelled_table_decides(spark):
     labelled = [(f"<p>{prose(number, 3)}</p><p>{prose(-number, 40)}</p>", prose(number, 3)) for number in range(1, 20)]
     classifier = train_classifier(local_frame(spark, [*labelled, (None, None)], "html string, text string"))
-    assert extract_main_text(pages(spark, [(1, "", f"<p>a caption</p><p>{FIRST}</p>")]), classifier).first().text == "a caption"
+    unseen = pages(spark, [(1, "", f"<p>a caption</p><p>{FIRST}</p>")])
+    assert extract_main_text(unseen, classifier).first().text == "a caption"
 
 
 def test_empty_table(spark):

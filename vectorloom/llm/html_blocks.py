@@ -2,34 +2,40 @@
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 
 # Elements that do not end a block, that have no end tag, and whose content a reader does not see as text.
 INLINE_TAGS = set(
-    """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby s samp small span
-    strike strong sub sup time tt u var wbr""".split()
+    """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby s samp small
+    span strike strong sub sup time tt u var wbr""".split()
 )
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN_TAGS = set("button canvas iframe noscript object script select style svg template textarea title".split())
 
-# Elements, roles, and words in a class or id, that mark what surrounds an article.
+# Elements that arrange the text of an article, and do not set a part of the page apart.
+ARRANGING_TAGS = set("blockquote dd dl figure li ol p pre table tbody tfoot thead tr ul".split())
+
+# Elements that end by themselves when another of their kind starts.
+SELF_ENDING_TAGS = set("a dd dt li option p td th tr".split())
+
+# Elements, and words in a class, id or role, that mark what surrounds an article.
 FURNITURE_TAGS = set("aside dialog footer form header menu nav".split())
 FURNITURE_WORDS = set(
-    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies copyright dialog discussion disqus foot footer gdpr header legal login masthead
-    menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply
-    respond share sharing side sidebar signup social sponsor sponsored subscribe tags toolbar topbar widget""".split()
+    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot footer gdpr header legal
+    login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related
+    replies reply respond share sharing side sidebar signup social sponsor sponsored subscribe tags toolbar topbar
+    widget""".split()
 )
 
 # Words in a class, id or role that mark the article itself.
-CONTENT_WORDS = set("article articlebody body content entry main post story text".split())
-
-# Elements that end by themselves when another of their kind starts.
-SELF_ENDING_TAGS = set("a dd dt li option p td th tr".split())
+CONTENT_WORDS = set("article body content entry main post story text".split())
 
 _HEADINGS = {f"h{level}": level for level in range(1, 7)}
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -45,6 +51,8 @@ FEATURES = (
     "heading",
     "furniture",
     "content",
+    "in_section_under_headline",
+    *(f"{level}_{name}" for level in ("inner", "outer") for name in ("share", "has_headline", "headline_share")),
 )
 
 
@@ -57,6 +65,9 @@ class _Element(NamedTuple):
     heading: int = 0
     furniture: int = 0
     content: int = 0
+    is_header: bool = False
+    containers: tuple[int, int] = (0, 0)
+    of_children: tuple[int, int] = (0, 0)
 
 
 @dataclass(frozen=True)
@@ -64,7 +75,8 @@ class Block:
     """Text between two block-level tags.
 
     `furniture` counts the elements around it that claim to be menus, notices and the like. `content` is 0 if none
-    claims to be the article, 1 if one does by its class or id, 2 inside `main`, and 3 inside `article`.
+    claims to be the article, 1 if one does by its class or id, 2 inside `main`, and 3 inside `article`. `containers`
+    numbers the element in which the block stands, and the one around that.
     """
 
     text: str
@@ -73,6 +85,7 @@ class Block:
     heading: int
     furniture: int
     content: int
+    containers: tuple[int, int]
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -89,21 +102,35 @@ def block_features(blocks: list[Block]) -> np.ndarray:
     """A row of `FEATURES` for each block of a page.
 
     `content` is 1 in the elements with the page's strongest claim to be content, -1 outside them, and 0 if there are
-    none. An element around all the text of a page is no furniture, whatever it is called. A neighbour that is
-    furniture says nothing about a block that is not, and counts as absent.
+    none. A neighbour that is furniture says nothing about a block that is not, and counts as absent.
     """
-    wrappers = min((block.furniture for block in blocks), default=0)
-    strongest = max((block.content for block in blocks if block.furniture == wrappers), default=0)
+    # An element around all the text of a page with an article is no furniture, whatever it is called.
+    wrappers = min((block.furniture for block in blocks if not block.furniture or block.content > 1), default=0)
+    free = [block for block in blocks if block.furniture == wrappers]
+    strongest = max((block.content for block in free), default=0)
+    inner, outer = _container_features(free, 0), _container_features(free, 1)
+    headed = {block.containers[0] for block in free if block.heading == 1}
+
     rows = []
     for before, block, after in zip([None, *blocks], blocks, [*blocks[1:], None], strict=False):
         row = [block.words, block.link_density]
         for other in (before, after):
             row += [other.words, other.link_density] if other and other.furniture == block.furniture else [0, 0]
-        content = strongest and (1 if block.content == strongest else -1)
-        rows.append([*row, block.heading, block.furniture > wrappers, content])
+        row += [block.heading, block.furniture > wrappers, strongest and (1 if block.content == strongest else -1)]
+        rows.append([*row, block.containers[1] in headed, *inner(block), *outer(block)])
     return np.array(rows, np.float64).reshape(-1, len(FEATURES))
 
 
+def _container_features(blocks: list[Block], level: int) -> Callable[[Block], tuple[float, bool, float]]:
+    """How full of unlinked words a block's container is, whether it has the headline, and how full that one's is."""
+    filled = Counter()
+    for block in blocks:
+        filled[block.containers[level]] += block.words * (1 - block.link_density)
+    fullest, headed = max([1, *filled.values()]), {block.containers[level] for block in blocks if block.heading == 1}
+    headline_share = max((filled[container] for container in headed), default=0) / fullest
+    return lambda block: (filled[block.containers[level]] / fullest, block.containers[level] in headed, headline_share)
+
+
 class _BlockParser(HTMLParser):
     def __init__(self):
         super().__init__()
@@ -112,6 +139,7 @@ class _BlockParser(HTMLParser):
         self._texts: list[str] = []
         self._linked, self._after_break = 0, False
         self._owner: _Element | None = None
+        self._numbers = count(1)
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag == "br" and not self._after_break:
@@ -126,7 +154,7 @@ class _BlockParser(HTMLParser):
         if tag in SELF_ENDING_TAGS and self._open[-1].tag == tag:
             self._close(tag)
         if tag not in VOID_TAGS:
-            self._open.append(_inside(self._open[-1], tag, dict(attributes)))
+            self._open.append(_inside(self._open[-1], tag, dict(attributes), next(self._numbers)))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -150,7 +178,8 @@ class _BlockParser(HTMLParser):
         if self._owner and (words := "".join(self._texts).split()):
             text, owner = " ".join(words), self._owner
             link_density = self._linked / (len(text) - len(words) + 1)
-            self.blocks.append(Block(text, len(words), link_density, owner.heading, owner.furniture, owner.content))
+            place = owner.heading, owner.furniture, owner.content, owner.containers
+            self.blocks.append(Block(text, len(words), link_density, *place))
         self._texts, self._owner, self._linked, self._after_break = [], None, 0, False
 
     def _close(self, tag: str) -> None:
@@ -162,23 +191,25 @@ class _BlockParser(HTMLParser):
                 break
 
 
-def _inside(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
+def _inside(parent: _Element, tag: str, attributes: dict[str, str | None], number: int) -> _Element:
     names, hidden = set(), False
     if attributes and tag not in ("html", "body"):
         described = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
         names = {word.lower() for word in _NAME_WORDS.findall(_STATE_CLASSES.sub("", described))}
         hidden = "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
 
-    marks = (names & FURNITURE_WORDS) | ({tag} & FURNITURE_TAGS)
-    claim = 3 if tag == "article" else 2 if tag == "main" else int(tag not in INLINE_TAGS and bool(names & CONTENT_WORDS))
+    is_inline, marks = tag in INLINE_TAGS, (names & FURNITURE_WORDS) | ({tag} & FURNITURE_TAGS)
+    claim = 3 if tag == "article" else 2 if tag == "main" else int(not is_inline and bool(names & CONTENT_WORDS))
     # The headline belongs to its article, even inside that article's header.
-    is_headline = tag == "h1" and parent.tag == "header" and parent.content > 0
-    furniture = 0 if tag == "main" else parent.furniture + bool(marks) - is_headline
+    is_headline = tag == "h1" and parent.is_header and parent.content > 0
     return _Element(
         tag,
-        parent.unseen or hidden or tag in UNSEEN_TAGS,
-        parent.link or (tag == "a" and "href" in attributes),
-        _HEADINGS.get(tag, parent.heading),
-        furniture,
-        max(parent.content, claim),
+        unseen=parent.unseen or hidden or tag in UNSEEN_TAGS,
+        link=parent.link or (tag == "a" and "href" in attributes),
+        heading=_HEADINGS.get(tag, parent.heading),
+        furniture=0 if tag == "main" else parent.furniture + bool(marks) - is_headline,
+        content=max(parent.content, claim),
+        is_header=marks == {"header"},
+        containers=parent.containers if is_inline else parent.of_children,
+        of_children=parent.of_children if is_inline or tag in ARRANGING_TAGS else (number, parent.of_children[0]),
     )

@@ -1,19 +1,27 @@
 """The small labelled table that the default block classifier learns from.
 
 Its pages are put together from the usual parts of a site, filled with placeholder words, in three styles of markup:
-semantic elements, class names, and bare `div`s. Labelled pages of the sites to be read serve better, where there are any.
+semantic elements, class names, and bare `div`s. Labelled pages of the sites to be read serve better, if there are any.
 """
 
 from collections.abc import Iterator
+from itertools import batched
 from random import Random
 
 _STYLES = ("semantic", "classes", "bare")
 
 # How common each kind of block is in an article: its tag, and its fewest and most words. None is a link elsewhere.
-_BLOCK_WEIGHTS = {("p", 12, 120): 14, ("p", 1, 14): 4, ("h2", 1, 8): 3, ("li", 2, 16): 2, ("blockquote", 5, 40): 1, None: 1}
+_BLOCK_WEIGHTS = {
+    ("p", 12, 120): 14,
+    ("p", 1, 14): 4,
+    ("h2", 1, 8): 3,
+    ("li", 2, 16): 2,
+    ("blockquote", 5, 40): 1,
+    None: 1,
+}
 
 
-def labelled_pages(count: int = 450, seed: int = 0) -> Iterator[tuple[str, str]]:
+def labelled_pages(count: int = 900, seed: int = 0) -> Iterator[tuple[str, str]]:
     """Pages as their html and their main text, with a line for each block."""
     random = Random(seed)
     return (_Page(random, _STYLES[number % len(_STYLES)]).build() for number in range(count))
@@ -26,39 +34,42 @@ class _Page:
     def build(self) -> tuple[str, str]:
         article = self._article()
         if self._style != "bare" and self._random.random() < 0.4:
-            article += self._part("aside", "promo", f"<p>{self._words(2, 60)}</p>") + self._content("p", 1, 120)
-        if self._random.random() < 0.7:
+            article += self._part("aside", "promo", self._words(2, 60)) + self._content("p", 1, 120)
+        is_wrapped = self._random.random() < 0.8
+        if is_wrapped:
             article = self._part("article", "post-content", article)
         before = [
             self._part("header", "masthead", f"<div>{self._words(1, 6)}</div>"),
             self._part("nav", "menu", self._links(1, 3)),
-            self._part("dialog", "cookie-notice", f"<p>{self._words(5, 14)} {self._link(2, 4)} {self._link(1, 3)}</p>"),
+            self._part("dialog", "cookie-notice", f"<p>{self._words(5, 40)} {self._link(0, 4)}</p>"),
             f"<div>{self._link(1, 2)} &gt; {self._link(1, 2)} &gt; {self._words(1, 2)}</div>",
         ]
+        signed = self._random.choice([0, 2])
+        comments = (f"<div><b>{self._words(signed, signed)}</b><p>{self._words(3, 80)}</p></div>" for _ in range(3))
         after = [
+            self._part('section id="comments"', "comments", f"<h3>{self._words(0, 1)}</h3>{''.join(comments)}"),
+            self._part("aside", "related", f"<p>{self._words(15, 50)}</p>"),
             self._part("aside", "sidebar", f"<h3>{self._words(1, 3)}</h3>{self._links(3, 9)}"),
-            self._part("aside", "advert", f"<p>{self._link(3, 12)} {self._words(1, 3)}</p>"),
-            self._part("form", "newsletter", f"<label>{self._words(1, 4)}</label><input>"),
-            self._part("footer", "footer", f"{self._links(1, 2)}<p>&copy; {self._words(3, 12)}</p>"),
+            self._part("aside", "advert", f"<p>{self._link(0, 9)} {self._words(1, 14)}</p>"),
+            self._part("form", "newsletter", f"<label>{self._words(1, 9)}</label><input>"),
+            self._part("footer", "footer", f"{self._links(1, 2)}<p>&copy; {self._words(3, 20)}</p>"),
         ]
-        if self._style != "bare":
-            comments = "".join(f"<h4>{self._words(1, 3)}</h4><p>{self._words(3, 90)}</p>" for _ in range(3))
-            after.insert(0, f'<section id="comments">{comments}</section>')
-            after.insert(1, self._part("aside", "related", f"<p>{self._words(15, 60)}</p>"))
-            if article.startswith(("<article", "<div class")):
-                before.append(f"<div>{self._words(3, 50)}</div>")
-                after.insert(0, f"<div><p>{self._words(3, 80)}</p></div>")
-        return f"<html><body>{self._some(before)}{article}{self._some(after)}</body></html>", "\n".join(self._main_text)
+        if is_wrapped:
+            before.append(f"<div>{self._words(3, 40)}</div>")
+            after.insert(0, f"<div><p>{self._words(3, 50)}</p></div>")
+        return f"<body>{self._some(before)}{article}{self._some(after)}</body>", "\n".join(self._main_text)
 
     def _some(self, parts: list[str]) -> str:
         share = self._random.choice([0, 0.4, 0.8, 1])
         return "".join(part for part in parts if self._random.random() < share)
 
     def _article(self) -> str:
-        blocks = [self._content("h1", 1, 14)] if self._random.random() < 0.8 else []
-        for kind in self._random.choices(list(_BLOCK_WEIGHTS), _BLOCK_WEIGHTS.values(), k=self._random.randint(1, 14)):
+        headline, blocks = self._content("h1", 1, 14) if self._random.random() < 0.85 else "", []
+        for kind in self._random.choices(list(_BLOCK_WEIGHTS), _BLOCK_WEIGHTS.values(), k=self._random.randint(3, 14)):
             blocks.append(self._content(*kind) if kind else f"<p>{self._words(0, 1)} {self._link(3, 12)}</p>")
-        return "".join(blocks)
+        if section := self._random.choice([0, 0, 0, 1, 2, 4, len(blocks)]):
+            blocks = [f"<div>{''.join(some)}</div>" for some in batched(blocks, section)]
+        return self._random.choice([headline, headline, f"<div>{headline}</div>"]) + "".join(blocks)
 
     def _content(self, tag: str, fewest: int, most: int) -> str:
         text = self._words(fewest, most)
@@ -68,8 +79,8 @@ class _Page:
         return f'<{tag}><a href="/">{" ".join(words[:linked])}</a> {" ".join(words[linked:])}</{tag}>'
 
     def _part(self, tag: str, name: str, inner: str) -> str:
-        wrapped = f"<{tag}>{inner}</{tag}>", f'<div class="{name}">{inner}</div>', f"<div>{inner}</div>"
-        return wrapped[_STYLES.index(self._style)]
+        start = (tag, f'div class="{name}"', "div")[_STYLES.index(self._style)]
+        return f"<{start}>{inner}</{start.split()[0]}>"
 
     def _links(self, fewest: int, most: int) -> str:
         return f"<ul>{''.join(f'<li>{self._link(fewest, most)}</li>' for _ in range(self._random.randint(2, 6)))}</ul>"

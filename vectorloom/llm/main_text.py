@@ -1,7 +1,7 @@
 """Extracting the article of a web page with shallow text features (after Kohlschütter et al., 2010).
 
 A page is flattened into blocks. A decision tree judges each by its word count and link density, those of its
-neighbours, and what the markup around it claims to be.
+neighbours, how much text stands beside it, and what the markup around it claims to be.
 """
 
 from collections.abc import Iterable, Iterator
@@ -20,8 +20,11 @@ from vectorloom.llm.html_blocks import FEATURES, block_features, text_blocks
 from vectorloom.llm.labelled_layouts import labelled_pages
 from vectorloom.operators.staging import spread
 
-TREE_DEPTH = 8
-MIN_LEAF_BLOCKS = 3
+TREE_DEPTH = 13
+MIN_LEAF_BLOCKS = 10
+
+# A short block means something else in a marked article than on a page of bare `div`s, so each has its own branch.
+_BY_MARKUP = [(FEATURES.index("furniture"), 0.5), (FEATURES.index("content"), -0.5), (FEATURES.index("content"), 0.5)]
 
 _PORTION_BYTES = 1 << 20
 
@@ -51,10 +54,7 @@ def fit_classifier(pages: Iterable[tuple[str, str]]) -> Tree:
         blocks, wanted = text_blocks(html), set(text.split("\n"))
         features.append(block_features(blocks))
         labels += [block.text in wanted for block in blocks]
-    features, labels, claim = np.concatenate(features), np.array(labels, bool), FEATURES.index("content")
-    # A short block means something else inside a marked article than outside, so each has its own branch.
-    sides = features[:, claim] <= 0, features[:, claim] > 0
-    return Split(claim, 0, *(decision_tree.fit(features[side], labels[side], TREE_DEPTH, MIN_LEAF_BLOCKS) for side in sides))
+    return decision_tree.fit(np.concatenate(features), np.array(labels, bool), TREE_DEPTH, MIN_LEAF_BLOCKS, _BY_MARKUP)
 
 
 @cache
@@ -68,4 +68,4 @@ def _extract(stream: Batches, classifier: Tree) -> Iterator[Columns]:
         is_content = decision_tree.predict(classifier, np.concatenate([block_features(page) for page in pages]))
         verdicts = np.split(is_content, batches.bounds_of([len(page) for page in pages])[1:-1])
         texts = ["\n".join(block.text for block in compress(*judged)) for judged in zip(pages, verdicts, strict=True)]
-        yield {"page_id": batch["page_id"], "url": batch["url"], "text": texts, "n_chars": [len(text) for text in texts]}
+        yield {"page_id": batch["page_id"], "url": batch["url"], "text": texts, "n_chars": list(map(len, texts))}
