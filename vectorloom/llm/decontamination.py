@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vectorloom.llm import documents
 from vectorloom.llm.documents import KEY
+from vectorloom.operators.joins import lookup
 from vectorloom.operators.staging import stage
 
 # Numbers that are written out.
@@ -23,7 +24,9 @@ NUMBER_WORDS = """
 """.split()
 
 # Units of length, mass, volume, time, money and angle. The spelled-out ones also count with a plural s.
-UNIT_SYMBOLS = "mm cm m km ft yd mi feet inches mg g kg lb lbs oz ml l gal ms sec min h hr hrs mph kph usd eur gbp".split()
+UNIT_SYMBOLS = """
+    mm cm m km ft yd mi feet inches mg g kg lb lbs oz ml l gal ms sec min h hr hrs mph kph usd eur gbp
+""".split()
 UNIT_NAMES = """
     millimeter centimeter meter kilometer millimetre centimetre metre kilometre inch foot yard mile gram kilogram ounce
     pound ton tonne milliliter liter litre cup pint quart gallon second minute hour day week month year cent dollar euro
@@ -67,7 +70,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     windows = stage(_item_windows(benchmark, rules), widths=F.collect_set("width"))
     found = _windows(_templates(documents.on_all_cores(docs), *KEY), sorted(windows.metrics["widths"]), rules)
     found = found.select(*KEY, "hash", F.col("at").alias("found_at"), F.col("words").alias("found"))
-    hits = found.join(windows.join_side, "hash")
+    if not windows.is_small and (hashes := stage(windows.frame.select("hash").distinct())).is_small:
+        # The hashes alone still fit a broadcast, and keep nearly all windows of the corpus out of the shuffle.
+        found = found.join(hashes.join_side, "hash", "left_semi")
+    hits = lookup(found, windows, ["hash"], spread_by="doc")
 
     def cell(expected: Column, index: Column) -> Column:
         fields = {"at": F.col("at") + index, "slot": F.col("slots")[index], "expected": expected}
@@ -82,10 +88,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
         (F.col("found") == F.col("words")).alias("verbatim"),
         F.explode(F.transform("words", cell)).alias("cell"),
     ).where("cell.slot > 0 OR cell.found = cell.expected")
+    verbatim_places = F.collect_set(F.when(F.col("verbatim"), F.col("cell.at")))
     occurrences = (
         cells.repartition(*KEY)
         .groupBy(*KEY, *item, "shift")
-        .agg(F.collect_set("cell").alias("cells"), F.collect_set(F.when(F.col("verbatim"), F.col("cell.at"))).alias("same"))
+        .agg(F.collect_set("cell").alias("cells"), verbatim_places.alias("same"))
         .withColumn("slots", F.filter("cells", lambda each: each["slot"] > 0))
         .withColumn("consistent", _fills_consistently(F.col("slots")))
         .withColumn("matched", F.when(F.col("consistent"), F.array_distinct("cells.at")).otherwise(F.col("same")))
