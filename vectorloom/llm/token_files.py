@@ -5,7 +5,7 @@ written last, and only the shards that it names count.
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice
@@ -29,14 +29,14 @@ _SHARD_COLUMNS = "part int, file string, first_doc long, last_doc long, n_docume
 class Layout:
     """How the files are made. None of this changes the ids that are read back.
 
-    The dictionary is trained on at most `sample_documents` documents, drawn by hash from the whole corpus. It only
-    helps at the start of a frame, so it learns from the first `sample_chars` of each. One task writes about
-    `task_documents` documents, in shards of about `shard_bytes`.
+    The dictionary is there for short documents. It is trained on at most `sample_documents` of those with up to
+    `short_bytes` of text, drawn by hash from the whole corpus. One task writes about `task_documents` documents, in
+    shards of about `shard_bytes`.
     """
 
     dictionary_bytes: int = 110 << 10
     sample_documents: int = 2_000
-    sample_chars: int = 4_000
+    short_bytes: int = 8_000
     level: int = 3
     task_documents: int = 20_000
     shard_bytes: int = 32 << 20
@@ -62,8 +62,8 @@ def write_token_files(
 
     # Range partitioning would encode everything twice, to sample it. The ids alone give the same ranges.
     parts = max(-(-count // layout.task_documents), spark.sparkContext.defaultParallelism)
-    shares = [part / parts for part in range(1, parts + 1)]
-    limits = (ids.agg(F.percentile_approx("doc", shares, 10 * parts)).first()[0] or [])[:-1]
+    shares = F.from_json(F.lit(str([part / parts for part in range(1, parts + 1)])), "array<double>")
+    limits = (ids.agg(F.percentile_approx("doc", shares, F.lit(10 * parts))).first()[0] or [])[:-1]
     compress = partial(_compress, dictionary=dictionary, level=layout.level, limits=np.array(limits, np.int64))
     texts = with_valid_text(documents.on_all_cores(docs))
     schema = f"part int, {KEY_COLUMNS}, n_tokens long, frame binary"
@@ -85,10 +85,9 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     manifest = spark.read.parquet(f"{folder}/manifest")
     shards = manifest.select("file", "start").repartition(max(manifest.count(), 1))
-    read = partial(_read, folder=_qualified(spark, folder))
-    return batches.map_batches(shards, read, "doc_id long, start long, n_tokens long, ids binary").withColumn(
-        "doc_id", F.nullif("doc_id", F.lit(documents.NO_ID))
-    )
+    read = partial(_read, folder=_uri(spark, folder))
+    found = batches.map_batches(shards, read, "doc_id long, start long, n_tokens long, ids binary")
+    return found.withColumn("doc_id", F.nullif("doc_id", F.lit(documents.NO_ID)))
 
 
 def read_document(spark: SparkSession, folder: str, doc_id: int) -> np.ndarray:
@@ -97,20 +96,20 @@ def read_document(spark: SparkSession, folder: str, doc_id: int) -> np.ndarray:
     (file,) = manifest.where(F.lit(doc_id).between(F.col("first_doc"), F.col("last_doc"))).agg(F.min("file")).first()
     if file is None:
         raise KeyError(doc_id)
-    with Shard(f"{_qualified(spark, folder)}/{file}") as shard:
+    with Shard(f"{_uri(spark, folder)}/{file}") as shard:
         return shard[doc_id]
 
 
-def _qualified(spark: SparkSession, folder: str) -> str:
+def _uri(spark: SparkSession, folder: str) -> str:
     filesystem, location = folders.resolve(spark, folder)
     return filesystem.makeQualified(location).toUri().toString()
 
 
-def _sample(docs: DataFrame, count: int, encode, layout: Layout) -> list[bytes]:
+def _sample(docs: DataFrame, count: int, encode: Callable, layout: Layout) -> list[bytes]:
     """The serialised ids of the documents that train the dictionary."""
     one_in = max(count // layout.sample_documents, 1)
     drawn = documents.keyed(docs).where(F.pmod(F.xxhash64("doc"), one_in) == 0)
-    drawn = drawn.withColumn("text", F.left("text", F.lit(layout.sample_chars)))
+    drawn = drawn.where(F.octet_length("text") <= layout.short_bytes)
     drawn = with_valid_text(drawn.orderBy(F.xxhash64(*KEY)).limit(layout.sample_documents))
     samples = batches.map_batches(drawn, lambda stream: ({"ids": each["ids"]} for each in encode(stream)), "ids binary")
     return [bytes(row.ids) for row in samples.collect()]
