@@ -9,8 +9,8 @@ from vectorloom.session import local_frame
 
 # Names that the operators use for their own columns.
 CLASHING = """
-    doc variant start end spans family anchor keep kept n_lines n_words count root node other hash words template item_id
-    size rank task ids part parts group host path rule verdict trust n_tokens
+    doc variant start end spans family anchor keep kept n_lines n_words count root node other hash words template
+    item_id size rank task ids part parts group host path rule verdict trust n_tokens
 """.split()
 
 
@@ -47,4 +47,5 @@ def documents(spark, rows):
 
 
 def read_rows(folder, table, *columns):
-    return list(zip(*pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pydict().values(), strict=True))
+    stored = pq.read_table(f"{folder}/{table}.parquet", columns=list(columns))
+    return list(zip(*stored.to_pydict().values(), strict=True))

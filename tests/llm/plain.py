@@ -27,7 +27,8 @@ def crc32(ids):
 
 
 def token_ids(vocabulary, rows, *end):
-    encoded = Tokenizer.from_str(vocabulary.definition).encode_batch([text or "" for _, text in rows], add_special_tokens=False)
+    texts = [text or "" for _, text in rows]
+    encoded = Tokenizer.from_str(vocabulary.definition).encode_batch(texts, add_special_tokens=False)
     return [[*encoding.ids, *end] for encoding in encoded]
 
 

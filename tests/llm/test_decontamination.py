@@ -9,7 +9,10 @@ from vectorloom.llm.decontamination import decontaminate, flag_contamination
 from vectorloom.session import local_frame
 
 # These questions are made up for the test.
-TRIP = "{0} walks {2} {4} to meet {1}, and then {1} walks {3} {4} back with {0}. How far does {0} walk if {1} takes {2} breaks?"
+TRIP = (
+    "{0} walks {2} {4} to meet {1}, and then {1} walks {3} {4} back with {0}. "
+    "How far does {0} walk if {1} takes {2} breaks?"
+)
 SUM = "What is 12 + 7 - 3 * 41 / 2 + 18 - 5 + 100?"
 SHORT = "Which planet has the longest nights?"
 LONG = prose("item", 60)
@@ -52,7 +55,7 @@ def benchmark(spark, items=ITEMS):
 
 @pytest.fixture(scope="module")
 def rows():
-    planted = [(number, f"{prose(name, 30)} {text} {prose(number, 30)}") for number, (name, (text, _)) in enumerate(CASES.items())]
+    planted = enumerate(f"{prose(name, 30)} {text} {prose(name * 2, 30)}" for name, (text, _) in CASES.items())
     return [*planted, *corpora.odd_rows(), (800, f"{prose('very long', 30_000)} {SHORT}"), (None, LONG)]
 
 

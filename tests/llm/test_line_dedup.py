@@ -49,5 +49,6 @@ def test_empty_table(spark):
 
 
 def test_report_on_the_sample(spark, sample_dir, sample_documents):
-    expected = [(*counts, plain.sha256(text.encode())) for *counts, text in plain.without_common_lines(sample_documents)]
+    cleaned = plain.without_common_lines(sample_documents)
+    expected = [(*counts, plain.sha256(text.encode())) for *counts, text in cleaned]
     assert Counter(map(tuple, queries.common_line_report(spark, sample_dir).collect())) == Counter(expected)

@@ -32,7 +32,8 @@ def test_components_of_a_chain_a_hub_and_random_edges(spark):
     edges += [(random.randrange(60), random.randrange(60)) for _ in range(40)]
     with Scratch(spark) as scratch:
         found = components(local_frame(spark, edges, "a long, b long"), scratch).frame.collect()
-    assert sorted(map(tuple, found)) == sorted((node, root) for node, root in plain.roots(edges).items() if node != root)
+    expected = [(node, root) for node, root in plain.roots(edges).items() if node != root]
+    assert sorted(map(tuple, found)) == sorted(expected)
 
 
 def test_pairs_on_the_threshold_share_a_bucket_and_pass_the_signature_test():
@@ -50,7 +51,8 @@ def test_threshold_chains_short_texts_and_odd_rows(spark):
     first, second, third = (prose(name, 104).split() for name in "abc")
     rows = [(1, first), (2, first[:79]), (3, second), (4, second[:78]), (7, third), (6, third[:84]), (5, third[:68])]
     rows = [(doc_id, " ".join(words)) for doc_id, words in rows]
-    rows += [(8, "Two Words"), (9, "two\n words"), (10, "twowords"), (11, "É"), (12, "é"), (13, ""), (14, prose("no id", 80))]
+    rows += [(8, "Two Words"), (9, "two\n words"), (10, "twowords"), (11, "É"), (12, "é"), (13, "")]
+    rows += [(14, prose("no id", 80))]
     rows += [(20, prose("one text", 80)), (950, prose("another text", 79)), *corpora.odd_rows()]
     found = groups(spark, rows)
     assert found == Counter(plain.near_duplicate_groups(rows))

@@ -18,7 +18,8 @@ def placed_tokens(sequences):
     for sequence in sequences:
         ids = iter(np.frombuffer(sequence.input_ids, f"<u{sequence.id_bytes}").tolist())
         for piece in sequence.pieces:
-            found.update((piece.doc_id, piece.doc_tokens, piece.start + step, next(ids)) for step in range(piece.length))
+            places = range(piece.start, piece.start + piece.length)
+            found.update((piece.doc_id, piece.doc_tokens, place, next(ids)) for place in places)
         assert not list(ids)
     return found
 
@@ -49,8 +50,8 @@ def test_a_plan_has_one_place_for_each_item(counts):
     histogram = np.array([0, *counts])
     plan = plan_packing(histogram)
     assert all(sum(pattern) <= len(counts) for pattern in plan)
-    places = sum((count * np.bincount(pattern, minlength=len(histogram)) for pattern, count in plan.items()), 0 * histogram)
-    assert places.tolist() == histogram.tolist()
+    places = [sum(count * pattern.count(size) for pattern, count in plan.items()) for size in range(len(histogram))]
+    assert places == histogram.tolist()
 
 
 def test_least_squares_beats_the_greedy_choice():

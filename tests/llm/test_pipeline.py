@@ -23,8 +23,8 @@ def write_tables(spark, folder, rows):
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     rows = [(number, f"{prose(number, 60)}\n{NOTICE}") for number in range(6)]
-    rows += [(10, "buy now " * 40), (11, prose(0, 58)), (12, f"{prose(12, 40)} {ITEM}"), (13, prose(13, 60).replace(" ", "$$ "))]
-    rows += corpora.odd_rows()
+    rows += [(10, "buy now " * 40), (11, prose(0, 58)), (12, f"{prose(12, 40)} {ITEM}")]
+    rows += [(13, prose(13, 60).replace(" ", "$$ ")), *corpora.odd_rows()]
     data_dir, output = write_tables(spark, tmp_path / "input", rows), tmp_path / "output"
     sequences = corpus_pipeline.run(spark, data_dir, str(output)).collect()
 

@@ -23,7 +23,8 @@ def with_symbols(seed):
 
 def test_sketches_merge_exactly_and_give_close_quantiles(spark):
     values = np.append(np.random.default_rng(1).lognormal(size=3_000), np.zeros(500))
-    rows = local_frame(spark, [(1, number % 3, value) for number, value in enumerate(values)], "g int, part int, value double")
+    rows = [(1, number % 3, value) for number, value in enumerate(values)]
+    rows = local_frame(spark, rows, "g int, part int, value double")
     whole = sketches.sketch(rows, ["g"])
     assert sorted(sketches.merge(sketches.sketch(rows, ["g", "part"]), ["g"]).collect()) == sorted(whole.collect())
     found = sketches.quantiles(whole, ["g"], low=0.1, middle=0.5, high=0.99).first()
@@ -51,7 +52,8 @@ def test_thresholds_follow_the_group_and_fall_back_for_small_ones(spark, scatter
     rows = [(number, prose(number, 60), "en", "news") for number in range(100)]
     rows += [(100 + number, with_symbols(-number), "en", None) for number in range(20)]
     rows += [(200 + number, with_symbols(f"m{number}"), "maths", f"site {number}") for number in range(10)]
-    rows += [(301, with_symbols("a"), "en", "news"), (302, with_symbols("b"), "en", "rare"), (303, with_symbols("c"), "xx", "x")]
+    rows += [(301, with_symbols("a"), "en", "news"), (302, with_symbols("b"), "en", "rare")]
+    rows += [(303, with_symbols("c"), "xx", "x")]
     docs = table(spark, rows)
     kept = filter_by_quality(docs, QualityRules(min_group=10))
     assert kept.columns == docs.columns

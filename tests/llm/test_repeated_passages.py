@@ -61,7 +61,8 @@ def test_planted_repeats_and_odd_rows(spark):
 
 def test_repeats_between_shards(spark, scattered):
     random, common = Random(1), prose("common", 12)
-    rows = [(number, "".join(random.choices("ab\x00é", [8, 8, 1, 1], k=random.randint(0, 300)))) for number in range(40)]
+    noise = ("".join(random.choices("ab\x00é", [8, 8, 1, 1], k=random.randint(0, 300))) for _ in range(40))
+    rows = list(enumerate(noise))
     rows += [(100 + number, f"{prose(number, 3)} {common} {prose(number % 7, 3)}") for number in range(40)]
     assert cleaned(spark, rows, min_bytes=14, shard_bytes=40) == Counter(plain.without_repeats(rows, 14))
 

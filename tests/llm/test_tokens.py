@@ -17,7 +17,8 @@ from vectorloom.llm.token_format import Shard
 from vectorloom.llm.tokenizing import Vocabulary
 from vectorloom.session import local_frame
 
-FRAGMENTS = [*"ab Z  \n\n\t.,'1é日🙂Σİ\u00a0\u2003\u3000\u0301\x85\x00", "'s", "'ll", " the", "<|endoftext|>", "<|", "\r\n"]
+FRAGMENTS = [*"ab Z  \n\n\t.,'1é日🙂Σİ\u00a0\u2003\u3000\u0301\x85\x00"]
+FRAGMENTS += ["'s", "'ll", " the", "<|endoftext|>", "<|", "\r\n"]
 
 
 @pytest.fixture(scope="module", params=["bytes", "words", "unknown kind"])
@@ -39,7 +40,8 @@ def test_encoding_by_words_equals_encoding_whole_texts(library, texts):
     for text, start, end in zip(texts, tokens.bounds, tokens.bounds[1:], strict=False):
         expected = tokenizer.encode(text, add_special_tokens=False)
         assert tokens.ids[start:end].tolist() == expected.ids
-        assert list(zip(tokens.starts[start:end] - before, tokens.ends[start:end] - before, strict=True)) == expected.offsets
+        spans = zip(tokens.starts[start:end] - before, tokens.ends[start:end] - before, strict=True)
+        assert list(spans) == expected.offsets
         before += len(text)
 
 
@@ -86,13 +88,14 @@ def test_empty_table_gives_no_files_and_no_counts(spark, tmp_path, byte_vocabula
 
 @pytest.mark.parametrize("rule, separator", [("majority", ""), ("first", ""), ("last", ""), ("majority", "\n\n")])
 def test_tokens_go_to_fields_by_the_rule(spark, byte_vocabulary, rule, separator):
-    rows = [(1, ["in", "formation"]), (2, ["inter", "n", "ational", " é🙂"]), (3, ["th", None, "", "at"]), (4, []), (5, None)]
-    rows += [(doc_id, ["Title ", text]) for doc_id, text in corpora.odd_rows()]
+    rows = [(1, ["in", "formation"]), (2, ["inter", "n", "ational", " é🙂"]), (3, ["th", None, "", "at"])]
+    rows += [(4, []), (5, None)] + [(doc_id, ["Title ", text]) for doc_id, text in corpora.odd_rows()]
     tokenizer, expected = Tokenizer.from_str(byte_vocabulary.definition), []
     choose = {"first": min, "last": max, "majority": lambda owners: max(sorted(set(owners)), key=owners.count)}[rule]
     for doc_id, fields in rows:
         fields = [field or "" for field in fields or []]
-        owner_of = [owner for number, field in enumerate(fields) for owner in [number] * len(field) + [None] * len(separator)]
+        between = [None] * len(separator)
+        owner_of = [owner for number, field in enumerate(fields) for owner in [number] * len(field) + between]
         spans = tokenizer.encode(separator.join(fields), add_special_tokens=False).offsets
         touched = [[owner for owner in owner_of[start:end] if owner is not None] for start, end in spans]
         counts = Counter(choose(owners) if owners else None for owners in touched)
@@ -107,9 +110,10 @@ def test_tokens_go_to_fields_by_the_rule(spark, byte_vocabulary, rule, separator
 def test_reports_on_the_sample(spark, sample_dir, sample_documents, byte_vocabulary):
     rows = sorted(sample_documents)
     ids = plain.token_ids(byte_vocabulary, rows, 0)
-    starts = accumulate(map(len, ids), initial=0)
-    expected = [(row[0], start, len(each), plain.crc32(each)) for row, start, each in zip(rows, starts, ids, strict=False)]
+    placed = zip(rows, accumulate(map(len, ids), initial=0), ids, strict=False)
+    expected = [(row[0], start, len(each), plain.crc32(each)) for row, start, each in placed]
     assert sorted(map(tuple, queries.token_file_report(spark, sample_dir).collect())) == expected
 
     counts = sorted(queries.sentence_token_counts(spark, sample_dir).collect())
-    assert [row.n_tokens for row in counts] == [sum(row.sentence_tokens) for row in counts] == [len(each) - 1 for each in ids]
+    assert [row.n_tokens for row in counts] == [len(each) - 1 for each in ids]
+    assert all(row.n_tokens == sum(row.sentence_tokens) for row in counts)

@@ -134,7 +134,8 @@ def _place(pieces: DataFrame, seats: dict, packing: Packing, id_bytes: int) -> D
     schema = "size int, entries array<struct<rank: long, seat: long, together: long, stride: long>>"
     # The plan has at most a few patterns for each size.
     joined = pieces.join(F.broadcast(local_frame(pieces.sparkSession, seats.items(), schema)), "size")
-    joined = joined.withColumn("entry", F.element_at(F.filter("entries", lambda each: each["rank"] <= F.col("rank")), -1))
+    begun = F.filter("entries", lambda each: each["rank"] <= F.col("rank"))
+    joined = joined.withColumn("entry", F.element_at(begun, -1))
     number = "(rank - entry.rank)"
     steps = F.expr(f"entry.seat + {number} DIV entry.together * entry.stride + {number} % entry.together * size")
     seated = joined.withColumn("seat", steps * (packing.window // packing.sizes))

@@ -101,7 +101,7 @@ def packed_piece_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def common_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, how many lines it loses because five documents or more share them, and a digest of the rest."""
+    """For each document, how many lines it loses as five documents or more share them, and a digest of the rest."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", documents.text_or_empty().alias("text"))
     bitmaps = line_dedup.keep_bitmaps(docs)
     cleaned = line_dedup.apply_bitmaps(docs, bitmaps, "n_lines", "n_dropped")

@@ -72,7 +72,8 @@ def repeated_spans(docs: DataFrame, window: int, shard_bytes: int) -> DataFrame:
         runs = runs.repartition(merges, "merge").sortWithinPartitions("merge")
         between = batches.map_batches(runs, partial(_merge_runs, window=window), _SPAN_COLUMNS)
         spans = found.frame.where("doc IS NOT NULL").select(between.columns).unionByName(between)
-        return stage(spans.groupBy(*KEY).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))).frame
+        in_order = F.sort_array(F.collect_set(F.struct("start", "end")))
+        return stage(spans.groupBy(*KEY).agg(in_order.alias("spans"))).frame
 
 
 def _suffix_type(window: int) -> np.dtype:

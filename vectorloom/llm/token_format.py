@@ -55,7 +55,7 @@ def write_shard(path: str, dictionary_hash: bytes, id_type: np.dtype, index: np.
 
 
 class Shard:
-    """An open shard file, for use in a `with` block. It raises `ValueError` unless its own dictionary lies beside it."""
+    """A shard file, open in a `with` block. It raises `ValueError` unless its own dictionary lies beside it."""
 
     def __init__(self, path: str):
         self._path = path

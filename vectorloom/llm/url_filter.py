@@ -68,7 +68,8 @@ def judge_urls(
     """
     addresses = pages.select("page_id", *host_and_path(F.col("url")))
     longest_first = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK))
-    fitting = [F.when(rule.fits(F.col("host"), F.col("path")), F.lit([rule.name, rule.verdict])) for rule in longest_first]
+    host, path = F.col("host"), F.col("path")
+    fitting = [F.when(rule.fits(host, path), F.lit([rule.name, rule.verdict])) for rule in longest_first]
     ruled = addresses.withColumn("match", F.coalesce(*fitting, F.lit(None).cast("array<string>")))
     ruled = ruled.select(*addresses.columns, F.col("match")[0].alias("rule"), F.col("match")[1].alias("verdict"))
 
@@ -98,8 +99,8 @@ def seeds_from_rules(ruled: DataFrame, blocked_words: Sequence[str] = BLOCKED_HO
     A host is a blocked seed if its name has one of the `blocked_words`, or the rules block most of its pages. It is a
     trusted one if they allow more of them than they block.
     """
-    hosts = ruled.where("host != ''").groupBy("host")
-    hosts = hosts.agg(F.count("*").alias("pages"), *(F.count_if(F.col("verdict") == each).alias(each) for each in (ALLOW, BLOCK)))
+    verdicts = (F.count_if(F.col("verdict") == each).alias(each) for each in (ALLOW, BLOCK))
+    hosts = ruled.where("host != ''").groupBy("host").agg(F.count("*").alias("pages"), *verdicts)
     has_word = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(blocked_words)).cast("array<string>"))
     trusted = F.when(has_word | (2 * F.col(BLOCK) > F.col("pages")), False).when(F.col(ALLOW) > F.col(BLOCK), True)
     return hosts.select("host", trusted.alias("trusted")).dropna()
@@ -135,7 +136,8 @@ def host_scores(links: DataFrame, seeds: DataFrame, propagation: Propagation = P
             """Rounded, so that the order of adding cannot tip a verdict."""
             return F.round(F.sum(F.when(F.col("trusted") == trusted, F.col("score")).otherwise(0.0)), 9)
 
-        return stage(union_all(arrivals).groupBy("host").agg(total(True).alias("trust"), total(False).alias("distrust")))
+        by_host = union_all(arrivals).groupBy("host")
+        return stage(by_host.agg(total(True).alias("trust"), total(False).alias("distrust")))
 
 
 def _ascii_lower(text: Column) -> Column:
