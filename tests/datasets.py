@@ -194,9 +194,11 @@ def awkward() -> dict:
 
     names = {key: name for key, name, _ in tables["instructors"] if key % 11}
     staff = [(key, names[key], course) for course, key in tables["course_instructors"][6:] if key in names]
+    staff += [*((key, name, None) for key, name in names.items()), (-3, "Zed", None), (1, None, -3)]
+    late = exported("survey_comments", 4, 2)
     return tables | {
-        "late_comments": [(*row[:4], row[4] if row[0] % 3 else 404, row[5]) for row in exported("survey_comments", 4, 2)],
+        "late_comments": [(*row[:4], row[4] if row[0] % 3 else 404, row[5]) for row in late],
         "survey_ratings_export": exported("survey_ratings", 4, 2),
         "courses_export": exported("courses", 9, 2),
-        "instructors_export": [*staff, *((key, name, None) for key, name in names.items()), (-3, "Zed", None), (1, None, -3)],
+        "instructors_export": staff,
     }

@@ -72,7 +72,7 @@ def test_a_range_that_grows_is_divided_and_one_that_is_emptied_has_no_folder(tab
     assert contents(table) == dict.fromkeys(range(50, 100), "old") | dict.fromkeys(range(100, 2000), "new")
 
 
-@pytest.mark.parametrize("key", ["id", "concat('é', id)", "timestamp_millis(id * 400)", "date_add(DATE'2024-01-01', int(id))"])
+@pytest.mark.parametrize("key", ["id", "concat('é', id)", "timestamp_millis(id * 400)", "date_from_unix_date(id)"])
 def test_rows_are_found_in_their_own_ranges_alone(spark, tmp_path, key):
     rows = spark.range(200).selectExpr(f"{key} AS key", "id AS value")
     table = FileTable(spark, str(tmp_path), ["key"], rows.schema)

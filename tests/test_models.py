@@ -73,7 +73,8 @@ def test_thousands_of_categories_are_told_apart(spark, configure):
     matrix = np.tile(np.random.default_rng(0).normal(size=(2001, 12)), (4, 1))
     rows = stage(vector_frame(spark, matrix).withColumn("label", (F.col("id") % 2001).cast("string")))
     weights, judged = discriminants.fit(rows, 12)
-    right = discriminants.classify(judged, weights, ["label"]).where("predicted = label AND confidence BETWEEN 0.5 AND 1")
+    predicted = discriminants.classify(judged, weights, ["label"])
+    right = predicted.where("predicted = label AND confidence BETWEEN 0.5 AND 1")
     assert weights.frame.where(F.col("model") == FOLDS).count() == 2001 and right.count() > 0.97 * rows.rows
 
 
@@ -83,7 +84,8 @@ def test_the_ranking_contrasts_each_click_with_every_course(spark):
     rows = [(course[:5].ravel().tolist(), course[5].tolist(), float(course[0, 0] > 0)) for course in sides]
     courses = local_frame(spark, rows, "phrase_sides array<float>, subject_side array<float>, popularity double")
     moments = course_ranking.course_moments(stage(courses), 2)
-    means, covariances = course_ranking.signals_over_all_courses(dict(zip(["phrase", "wanted_subject"], asked)), *moments)
+    questions = {"phrase": asked[0], "wanted_subject": asked[1]}
+    means, covariances = course_ranking.signals_over_all_courses(questions, *moments)
     signals = np.column_stack([sides[:, :5] @ asked[0, 1], sides[:, 5] @ asked[1, 1], sides[:, 0, 0] > 0])
     np.testing.assert_allclose(means[1], signals.mean(axis=0), atol=1e-9)
     np.testing.assert_allclose(covariances[1], np.cov(signals.T, bias=True), atol=1e-9)

@@ -9,6 +9,7 @@ from tests.datasets import CAMPUS, THEN, rows_of
 from tests.doubles import UnloadableEncoder
 from vectorloom import COMMENTS, Files, HashingEncoder, Settings
 from vectorloom.__main__ import main
+from vectorloom.entities import BUILT_IN
 from vectorloom.plans.run import RunFailed, run, summarise
 from vectorloom.queries.runs import refresh_with_pretrained_model
 from vectorloom.sources.connect import open_store
@@ -103,7 +104,8 @@ def test_a_failed_section_of_the_report_does_not_stop_the_others(store):
 def test_a_first_run_from_json_lines_keeps_every_value(store, tmp_path):
     given = store.source(COMMENTS.table).drop("embedding_needed").selectExpr("*", "'007' AS room")
     given.write.json(str(tmp_path / "exports" / "survey_comments.json"))
-    files = Files(str(tmp_path / "exports"), str(tmp_path / "tables"), "json", further_columns={COMMENTS.table: "room string"})
+    further = {COMMENTS.table: "room string"}
+    files = Files(str(tmp_path / "exports"), str(tmp_path / "tables"), "json", further_columns=further)
     first = open_store(store.spark, Settings(files, HashingEncoder(), entities=(COMMENTS,)))
     jobs = store.spark.sparkContext.statusTracker().getJobIdsForGroup
     started = max(jobs())
@@ -141,7 +143,7 @@ def test_the_command_line_takes_in_a_changed_input(store, monkeypatch, capsys):
         monkeypatch.setenv(name, value)
 
     def vectors():
-        return {(entity.name, row[0]): row for entity in store.settings.entities for row in rows_of(store.vectors(entity))}
+        return {(entity.name, row[0]): row for entity in BUILT_IN for row in rows_of(store.vectors(entity))}
 
     assert main([]) == 0
     printed, before = capsys.readouterr().out, vectors()
@@ -151,7 +153,8 @@ def test_the_command_line_takes_in_a_changed_input(store, monkeypatch, capsys):
     links = [*CAMPUS["course_instructors"], (12, 2)]
     datasets.write(Path(files.input_folder), {"survey_comments": comments, "course_instructors": links})
     assert main([]) == 0
-    assert {key for key, row in vectors().items() if row != before.get(key)} == {("comments", 8), ("instructors", 2), ("courses", 12)}
+    embedded = {key for key, row in vectors().items() if row != before.get(key)}
+    assert embedded == {("comments", 8), ("instructors", 2), ("courses", 12)}
     assert [row[0] for row in rows_of(store.source(COMMENTS.table))] == list(range(2, 9))
 
     folders = sorted(Path(files.output_folder).glob("*/*"))

@@ -78,7 +78,8 @@ class CodeIndex:
     def __init__(self, spark: SparkSession, folder: str, key_type: str = "bigint"):
         model = load_arrays(spark, f"{folder}/model")
         self.codes = _code_table(spark, folder, int(model["build"]), key_type)
-        self.quantiser, self.cells = (kind(*(model[field.name] for field in fields(kind))) for kind in (Quantiser, Cells))
+        self.quantiser = Quantiser(model["mean"], model["rotation"])
+        self.cells = Cells(*(model[field.name] for field in fields(Cells)))
         self._code_ranks = model["code_ranks"]
 
     @classmethod
@@ -141,7 +142,8 @@ class CodeIndex:
         if listed.is_small:
             pairs = vectors.join(listed.join_side, "id")
         else:
-            pairs = lookup(listed.frame, matching(vectors, listed.frame.select("id"), listed.rows), ["id"], spread_by=by)
+            needed = matching(vectors, listed.frame.select("id"), listed.rows)
+            pairs = lookup(listed.frame, needed, ["id"], spread_by=by)
         pairs = lookup(pairs, queries.view(lambda rows: rows.toDF(by, "asked")), [by])
         similarity = similarity_between("asked", "embedding", len(quantiser.mean))
         scored = pairs.select(by, "id", similarity.alias("similarity"), "code_bytes")

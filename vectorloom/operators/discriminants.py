@@ -40,7 +40,8 @@ def fit(rows: Staged, dimension: int) -> tuple[Staged, DataFrame]:
         sizes[model] = size
 
     # As many imagined rows of even spread as there are dimensions keep a small sample from overfitting.
-    even = np.maximum(np.trace(scatter, axis1=1, axis2=2) / np.maximum(sizes, 1), 1e-6)[:, None, None] * np.eye(dimension)
+    spreads = np.maximum(np.trace(scatter, axis1=1, axis2=2) / np.maximum(sizes, 1), 1e-6)
+    even = spreads[:, None, None] * np.eye(dimension)
     precisions = np.linalg.inv((scatter + even) / (sizes + dimension)[:, None, None])
 
     def solve(block: Block) -> Block:
@@ -62,11 +63,12 @@ def classify(rows: DataFrame, weights: DataFrame | Staged, carry: Sequence[str]
 
     def most_likely(classes: Block, judged: Block) -> Block:
         classes, found = blocks.sort_by(classes, ["label"]), []
+        slopes, intercepts = classes["weights"][:, :-1], classes["weights"][:, -1]
         for strip in matrices.strips(blocks.length(judged)):
-            scores = matrices.unit(judged["embedding"][strip]) @ classes["weights"][:, :-1].T + classes["weights"][:, -1]
-            best = scores.max(axis=1)
+            scores = matrices.unit(judged["embedding"][strip]) @ slopes.T + intercepts
+            best, label = scores.max(axis=1), classes["label"][scores.argmax(axis=1)]
             odds = np.exp(scores - best[:, None]).sum(axis=1)
-            found.append({"id": judged["id"][strip], "score": best, "label": classes["label"][scores.argmax(axis=1)], "odds": odds})
+            found.append({"id": judged["id"][strip], "score": best, "label": label, "odds": odds})
         return blocks.concatenate(found)
 
     schema = blocks.extended(rows, ["id"], "score double, label string, odds double")
@@ -74,7 +76,8 @@ def classify(rows: DataFrame, weights: DataFrame | Staged, carry: Sequence[str]
     # A row has one partial result for each tile of classes.
     tiled = partial.groupBy("id").agg(F.collect_list(F.struct("score", "label", "odds")).alias("parts"))
     best = F.array_max("parts")
-    odds = F.aggregate("parts", F.lit(0.0), lambda total, part: total + part["odds"] * F.exp(part["score"] - best["score"]))
+    rescaled = F.transform("parts", lambda part: part["odds"] * F.exp(part["score"] - best["score"]))
+    odds = F.aggregate(rescaled, F.lit(0.0), lambda total, part: total + part)
     predicted = tiled.select("id", best["label"].alias("predicted"), (1 / odds).alias("confidence"))
     return rows.select("id", *carry).join(predicted, "id", "left")
 
@@ -100,7 +103,8 @@ def _products(rows: Staged, dimension: int) -> np.ndarray:
     def summand(block: Block) -> np.ndarray:
         return _outer_sums(matrices.unit(block["embedding"]), block["fold"], FOLDS)
 
-    return sums.total(rows.view(lambda frame: frame.select("fold", "embedding")), summand, (FOLDS, dimension, dimension))
+    needed = rows.view(lambda frame: frame.select("fold", "embedding"))
+    return sums.total(needed, summand, (FOLDS, dimension, dimension))
 
 
 def _between(classes: Staged, dimension: int) -> np.ndarray:

@@ -65,7 +65,8 @@ def load_rows(store: TableStore, entity: Entity, rows: DataFrame) -> None:
     flag = F.when(same_in(own_fields(entity)), F.col(FLAG)).otherwise(True)
     compared = loaded.frame.join(touched.withColumn("_known", F.lit(True)), key, "left")
     differing = compared.where(F.when(F.col(REMOVED), F.isnotnull("_known")).otherwise(~same_in(carried)))
-    edited = stage(differing.withColumns(values | {FLAG: flag}).select(*dict.fromkeys(touched.columns + carried), REMOVED))
+    columns = dict.fromkeys(touched.columns + carried)
+    edited = stage(differing.withColumns(values | {FLAG: flag}).select(*columns, REMOVED))
     table.merge(edited.frame, edited.rows)
 
 

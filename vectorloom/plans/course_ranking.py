@@ -173,7 +173,7 @@ def _fit(clicks: DataFrame, questions: Staged, courses: Staged, dimension: int)
 
 
 def course_moments(courses: Staged, dimension: int) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and covariance of all courses' sides and popularity, laid end to end. Every signal is linear in those."""
+    """The mean and covariance of all courses' sides and popularity, end to end. Every signal is linear in those."""
     size = (len(SIGNALS) - 1) * dimension + 1
 
     def products(block: Block) -> np.ndarray:

@@ -103,7 +103,8 @@ def _compare(store: TableStore, entity: Entity, export: Mapping[str, DataFrame])
     )
     both = version({}, "old").join(version(export, "new"), entity.key, "full")
     outcomes = both.select(entity.key, outcome.alias("outcome"), (differ_in(stored) | gains_columns).alias("differs"))
-    return stage(outcomes.distinct(), relinked=F.count_if(F.col("outcome") == "relinked"), differing=F.count_if("differs"))
+    relinked = F.count_if(F.col("outcome") == "relinked")
+    return stage(outcomes.distinct(), relinked=relinked, differing=F.count_if("differs"))
 
 
 def _have_same_rows(stored: DataFrame, distinct: DataFrame) -> bool:

@@ -139,13 +139,15 @@ def run_after_model_switch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _answers_after_switch_sql(entity: str, table: str, _: str, key: str) -> str:
     dimension = 128 if entity == "comments" else 384
-    vectors = f"(SELECT id, embedding FROM {sql.upserted(entity, sql.pending_texts(entity))} v JOIN {table} ON id = v.{key})"
+    upserted = sql.upserted(entity, sql.pending_texts(entity))
+    vectors = f"(SELECT id, embedding FROM {upserted} v JOIN {table} ON id = v.{key})"
     if entity == "comments":
-        vectors = sql.encoded(f"(SELECT id, {sql.COMMENT_TEXT} AS text FROM {sql.CURRENT_COMMENTS})", dimension=dimension)
+        vectors = sql.encoded(f"(SELECT id, {sql.COMMENT_TEXT} AS text FROM {sql.CURRENT_COMMENTS})", dimension=128)
     asked = sql.encoded(f"(SELECT * FROM {sql.REQUESTS} WHERE entity = '{entity}')", "query_text", dimension)
     usable = sql.usable(dimension=dimension)
     scored = f"""
-        SELECT request_id, entity, id, {dimension} AS dimension, {sql.cosine("r.embedding", "c.embedding")} AS similarity
+        SELECT request_id, entity, id, {dimension} AS dimension,
+               {sql.cosine("r.embedding", "c.embedding")} AS similarity
         FROM (SELECT * FROM {asked} WHERE {usable}) r, (SELECT * FROM {vectors} WHERE {usable}) c"""
     return f"SELECT request_id, rank, entity, id, dimension, similarity FROM {sql.best(scored, 3, 'request_id')}"
 

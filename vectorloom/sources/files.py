@@ -109,8 +109,8 @@ class FileTable(Table):
 
     def version(self) -> int:
         """The number of the last published write, or 0."""
-        published = (name for name in reversed(self._writes()) if folders.exists(self.spark, self._path(name, PUBLISHED)))
-        return int(next(published, 0))
+        newest_first = reversed(self._writes())
+        return int(next((name for name in newest_first if folders.exists(self.spark, self._path(name, PUBLISHED))), 0))
 
     def read_whole(self) -> DataFrame:
         contents = self._contents()
@@ -198,7 +198,8 @@ class FileTable(Table):
     def _touched(self, contents: Contents, keys: DataFrame) -> Sequence[int]:
         if not contents.cuts or contents.ranged_by not in keys.columns:
             return range(len(contents.folders))
-        return sorted(keys.agg(F.collect_set(range_number(_position(keys, contents.ranged_by), contents.cuts))).first()[0])
+        number = range_number(_position(keys, contents.ranged_by), contents.cuts)
+        return sorted(keys.agg(F.collect_set(number)).first()[0])
 
     def _scan(self, contents: Contents, ranges: Sequence[int]) -> DataFrame:
         if contents.version:

@@ -24,7 +24,7 @@ def monitor_demand(store: TableStore, changes: DataFrame, schedule: Schedule) ->
     change is ever too late to count.
     """
     schema = "window_start timestamp, kind string, key bigint, deletes boolean, late boolean"
-    facts, demand = store.result_table("embedding_demand_facts", ["window_start", "kind", "key"], schema), demand_table(store)
+    facts = store.result_table("embedding_demand_facts", ["window_start", "kind", "key"], schema)
 
     def handle(batch: DataFrame) -> None:
         arrived = stage(_facts(batch).distinct())
@@ -38,7 +38,7 @@ def monitor_demand(store: TableStore, changes: DataFrame, schedule: Schedule) ->
                 F.count_if("late").alias("late"),
             )
         )
-        demand.merge(figures.frame, figures.rows)
+        demand_table(store).merge(figures.frame, figures.rows)
 
     return schedule.start(changes, handle)
 
