@@ -85,33 +85,35 @@ def _connect(
     placed = originals.select("doc", F.explode("buckets").alias("bucket"))
     buckets = placed.groupBy("bucket").agg(F.min("doc").alias("other"), F.count("*").alias("count"))
     shared = scratch.save(buckets.where("count > 1"))
-    members = scratch.save(lookup(placed, shared, ["bucket"], spread_by="doc", counts=shared.frame)).frame
-    with_lowest = scratch.save(members.select(*_PAIR).distinct()).frame
+    members = scratch.save(lookup(placed, shared, ["bucket"], spread_by="doc", counts=shared.frame))
+    with_lowest = scratch.save(members.frame.select(*_PAIR).distinct().coalesce(members.tasks))
 
-    involved = with_lowest.select("doc")
-    profiles = scratch.save(originals.select("doc", "profile").join(involved, "doc", "left_semi").distinct())
+    involved = with_lowest.join_side.select("doc")
+    profiles = originals.select("doc", "profile").join(involved, "doc", "left_semi")
+    profiles = scratch.save(profiles.distinct().coalesce(members.tasks))
     texts = documents.keyed(docs).select("doc", F.col("text").cast("binary"))
     texts = scratch.save(texts.join(involved, "doc", "left_semi").distinct())
 
-    tried = with_lowest.where("doc > other")
+    tried = with_lowest.frame.where("doc > other")
     promising = _passing(tried, profiles, partial(_promising, method=method), scratch)
     links = _passing(promising.frame, texts, partial(_alike, method=method), scratch)
     roots = components(copies.union(links.frame), scratch)
 
     # A bucket's lowest id has met all its members by now, so only the others are still of interest.
-    members, quota = members.where("count > 2 AND doc > other").select("bucket", "doc"), 2
-    while (open_members := _in_divided_buckets(members, roots, block_rows, scratch)).rows:
-        proposals = _proposals(open_members.frame, profiles, method, quota)
+    members, quota = members.view(lambda rows: rows.where("count > 2 AND doc > other")), 2
+    while (members := _in_divided_buckets(members, roots, block_rows, scratch)).rows:
+        proposals = _proposals(members.frame, profiles, method, quota)
         proposals = scratch.save(proposals, has_more=F.bool_or("has_more"))
         if not proposals.rows:
             break
-        untried = scratch.save(proposals.frame.select(*_PAIR).distinct().join(tried, _PAIR, "left_anti")).frame
+        untried = proposals.frame.select(*_PAIR).distinct().join(tried, _PAIR, "left_anti")
+        untried = scratch.save(untried.coalesce(proposals.tasks + with_lowest.tasks)).frame
         links = _passing(untried, texts, partial(_alike, method=method), scratch)
         if links.rows:
             roots = components(roots.frame.union(links.frame), scratch)
         if not proposals.metrics["has_more"]:
             break
-        members, tried, quota = open_members.frame.select("bucket", "doc"), tried.union(untried), 16 * quota
+        tried, quota = tried.union(untried), 16 * quota
     return roots
 
 
@@ -122,12 +124,12 @@ def _passing(pairs: DataFrame, details: Saved, test: Callable[[Batches], Iterato
     return scratch.save(batches.map_batches(both, test, _PAIR_COLUMNS))
 
 
-def _in_divided_buckets(members: DataFrame, roots: Saved, block_rows: int, scratch: Scratch) -> Saved:
+def _in_divided_buckets(members: Saved, roots: Saved, block_rows: int, scratch: Scratch) -> Saved:
     """The members of buckets that have several components, each with its `root` and a `block` of its bucket.
 
     The first `minor_blocks` of a bucket's `blocks` hold all but its largest component.
     """
-    rooted = members.join(roots.join_side, F.col("doc") == F.col("node"), "left")
+    rooted = members.frame.select("bucket", "doc").join(roots.join_side, F.col("doc") == F.col("node"), "left")
     rooted = rooted.select("bucket", "doc", F.coalesce("root", "doc").alias("root"))
     sizes = (
         rooted.groupBy("bucket", "root")
@@ -135,7 +137,7 @@ def _in_divided_buckets(members: DataFrame, roots: Saved, block_rows: int, scrat
         .groupBy("bucket")
         .agg(F.sum("count").alias("count"), F.max("count").alias("most"), F.max_by("root", "count").alias("largest"))
     )
-    divided = scratch.save(sizes.where("count > most"))
+    divided = scratch.save(sizes.where("count > most").coalesce(members.tasks))
     if not divided.rows:
         return divided
     minor, major = F.ceil((F.col("count") - F.col("most")) / block_rows), F.ceil(F.col("most") / block_rows)

@@ -11,16 +11,22 @@ from vectorloom.operators.staging import Staged, with_measures
 from vectorloom.sources import folders
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_TABLES_AT_ONCE = 8
+_TASK_BYTES = 4 << 20
 
 
 class Saved(Staged):
-    """Measured rows that grow with the corpus. They are broadcast only below the session's own threshold."""
+    """Measured rows that grow with the corpus."""
 
     @property
     def is_small(self) -> bool:
-        spark = self.frame.sparkSession
-        threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-        return self.size_in_bytes <= min(threshold, limits.BROADCAST_BYTES.of(spark))
+        """A job has many such tables, so each may take only a part of what the library broadcasts."""
+        return self.size_in_bytes <= limits.BROADCAST_BYTES.of(self.frame.sparkSession) / _TABLES_AT_ONCE
+
+    @property
+    def tasks(self) -> int:
+        """Enough tasks for light work on this many rows. Each further one would only write another tiny file."""
+        return 1 + self.size_in_bytes // _TASK_BYTES
 
 
 class Scratch:

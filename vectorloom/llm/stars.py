@@ -16,23 +16,23 @@ def components(edges: DataFrame, scratch: Scratch) -> Saved:
     """
     first, second = edges.columns
     edges = edges.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("parent"))
-    edges = edges.where("node > parent")
+    edges = scratch.save(edges.where("node > parent"))
     while True:
-        edges = scratch.save(edges.distinct())
         lowest = _lowest_parents(edges, scratch)
 
         # Large star: the larger neighbours of each node move to the lowest of its neighbourhood.
         above = lowest.view(lambda rows: rows.toDF("parent", "root"))
         moved = lookup(edges.frame, above, ["parent"], "left", spread_by="node")
         moved = moved.select("node", F.coalesce("root", "parent").alias("parent"), F.isnotnull("root").alias("moved"))
-        moved = scratch.save(moved, moves=F.count_if("moved"))
+        moved = scratch.save(moved.coalesce(edges.tasks), moves=F.count_if("moved"))
         if not moved.metrics["moves"] and lowest.rows == edges.rows:
             return lowest
 
         # Small star: each node and its smaller neighbours move to the lowest of those.
         joined = lookup(moved.frame, _lowest_parents(moved, scratch), ["node"], spread_by="parent")
-        edges = joined.selectExpr("IF(parent = root, node, parent) AS node", "root AS parent")
+        lowered = joined.selectExpr("IF(parent = root, node, parent) AS node", "root AS parent")
+        edges = scratch.save(lowered.distinct().coalesce(edges.tasks))
 
 
 def _lowest_parents(edges: Saved, scratch: Scratch) -> Saved:
-    return scratch.save(edges.frame.groupBy("node").agg(F.min("parent").alias("root")))
+    return scratch.save(edges.frame.groupBy("node").agg(F.min("parent").alias("root")).coalesce(edges.tasks))
