@@ -1,3 +1,4 @@
+import os
 import re
 import sys
 from pathlib import Path
@@ -45,6 +46,13 @@ def test_a_run_refreshes_everything_and_reports_only_after_work(store):
     assert (again.processed, again.report) == (0, None)
 
 
+def test_tables_change_in_the_order_of_the_entities_with_vectors_before_flags(store):
+    run(store)
+    markers = sorted(Path(store.settings.storage.output_folder).glob("*/*/_PUBLISHED"), key=os.path.getmtime)
+    in_order = [name for entity in BUILT_IN for name in (entity.vector_table, entity.table)]
+    assert [marker.parts[-3] for marker in markers] == [*in_order, "course_instructors"]
+
+
 def test_a_rebuild_marks_all_entities_but_refreshes_only_the_chosen(store):
     assert counts(store, run(store, only=["comments"], rebuild=True)) == {
         "comments": (7, 7, 8, 0),

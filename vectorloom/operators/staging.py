@@ -74,6 +74,11 @@ def with_measures(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, Obser
     return watched, observation
 
 
+def count_rows(frame: DataFrame) -> int:
+    """As `count`, but in one job: the tasks report their counts to the driver, and nothing is shuffled."""
+    return frame.select()._jdf.queryExecution().toRdd().count()
+
+
 def staged(rows: DataFrame | Staged) -> Staged:
     """Stage `rows` unless that has been done."""
     return rows if isinstance(rows, Staged) else stage(rows)

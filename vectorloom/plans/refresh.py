@@ -13,7 +13,7 @@ from vectorloom.entities import Entity
 from vectorloom.operators import embedding
 from vectorloom.operators.flags import pending
 from vectorloom.operators.key_ranges import range_filters
-from vectorloom.operators.staging import Staged, stage
+from vectorloom.operators.staging import Staged, count_rows, stage
 from vectorloom.plans.texts import with_texts
 from vectorloom.sources.store import Store
 
@@ -62,7 +62,7 @@ class Refresh:
         store, entity = self.store, self.entity
         encoder = store.encoder_for(entity)
         waiting = pending(store.source(entity.table))
-        self.found = waiting.count()
+        self.found = count_rows(waiting)
         ranges = range_filters(waiting, entity.key, self.found, store.settings.rows_per_save)
         for key_range in ranges:
             texts = with_texts(store, entity, waiting.where(key_range)).select(entity.key, "fingerprint", "text")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from vectorloom.entities import COMMENTS, COURSES, INSTRUCTORS, Entity
 from vectorloom.functions.text import format_score, preview, render
+from vectorloom.operators.staging import count_rows
 from vectorloom.plans import search
 from vectorloom.session import concurrently, local_frame
 from vectorloom.sources.store import Store
@@ -74,7 +75,7 @@ def search_report(store: Store) -> Report:
 
 
 def _count(store: Store, entity: Entity) -> list[tuple]:
-    return [(store.vector_space(entity).vector_table, 0, None, None, None, store.vectors(entity).count(), None)]
+    return [(store.vector_space(entity).vector_table, 0, None, None, None, count_rows(store.vectors(entity)), None)]
 
 
 def _like_a_seed(store: Store, entity: Entity) -> list[tuple]:

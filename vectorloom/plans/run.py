@@ -1,9 +1,8 @@
 """The entry point: refresh the chosen entities, after a rebuild if asked, and check the result by searching."""
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from vectorloom.operators.joins import broadcast_if_few, union_all
 from vectorloom.plans import intake
 from vectorloom.plans.refresh import Refresh
 from vectorloom.plans.report import Report, search_report
-from vectorloom.session import concurrently, local_frame
+from vectorloom.session import concurrently, concurrently_in_turn, local_frame
 from vectorloom.sources.files import FileStore
 from vectorloom.sources.store import Store
 
@@ -79,21 +78,18 @@ def schedule_rebuild(store: Store) -> None:
 
 
 def _finish_all(store: Store, refreshes: list[Refresh]) -> dict[str, Exception]:
-    """Let all start encoding at once, then write in order. One that fails does not stop the others."""
-    errors = {}
+    """Let all work at once, while their writes take effect in order. One that fails does not stop the others."""
 
-    def attempt(step: Callable[[Refresh], None], work: Refresh) -> None:
+    def attempt(work: Refresh) -> Exception | None:
         try:
-            step(work)
+            work.finish()
         except Exception as error:
             log.error("%s could not be refreshed: %s", work.entity.name, error)
-            errors[work.entity.name] = error
+            return error
+        return None
 
-    concurrently(store.spark, partial(attempt, Refresh.get_ahead), refreshes)
-    for work in refreshes:
-        if work.entity.name not in errors:
-            attempt(Refresh.finish, work)
-    return errors
+    outcomes = zip(refreshes, concurrently_in_turn(store.spark, attempt, refreshes), strict=True)
+    return {work.entity.name: error for work, error in outcomes if error is not None}
 
 
 def summarise(store: Store, result: RunResult) -> DataFrame:

@@ -7,6 +7,7 @@ import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 
@@ -32,6 +33,7 @@ RECOMMENDED_CONFIG = {
 
 _shipped = weakref.WeakSet()
 _shipping = threading.Lock()
+_earlier_calls: ContextVar[Sequence[threading.Event]] = ContextVar("earlier_calls", default=())
 
 
 def build_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
@@ -80,3 +82,25 @@ def concurrently(spark: SparkSession, job: Callable, items: Sequence) -> list:
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
         calls = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [call.result() for call in calls]
+
+
+def concurrently_in_turn(spark: SparkSession, job: Callable, items: Sequence) -> list:
+    """As `concurrently`, but a call that reaches `wait_for_turn` stays there until all earlier calls have ended.
+
+    Every write waits there just before it takes effect. So the work overlaps, and tables still change in order.
+    """
+    ended = [threading.Event() for _ in items]
+
+    def call(place: int):
+        _earlier_calls.set(ended[:place])
+        try:
+            return job(items[place])
+        finally:
+            ended[place].set()
+
+    return concurrently(spark, call, range(len(items)))
+
+
+def wait_for_turn() -> None:
+    for earlier in _earlier_calls.get():
+        earlier.wait()

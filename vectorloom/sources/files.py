@@ -20,7 +20,7 @@ from pyspark.sql.types import IntegralType, StructType, TimestampType
 from vectorloom import limits
 from vectorloom.operators.joins import matching
 from vectorloom.operators.key_ranges import even_cuts, range_number
-from vectorloom.session import local_frame
+from vectorloom.session import local_frame, wait_for_turn
 from vectorloom.sources import folders, schemas
 from vectorloom.sources.store import TableStore
 from vectorloom.sources.tables import Table
@@ -185,6 +185,7 @@ class FileTable(Table):
         """Make `contents` current, unless the table is no longer the version that they were computed from."""
         listing = json.dumps(asdict(replace(contents, version=int(write))))
         folders.write_bytes(self.spark, self._path(write, CONTENTS), listing.encode())
+        wait_for_turn()
         if self.version() != contents.version:
             raise ConcurrentWrite(f"{self.folder} changed while {write} was being written")
         folders.write_bytes(self.spark, self._path(write, PUBLISHED), b"")
