@@ -1,6 +1,7 @@
 from collections import Counter
 from random import Random
 
+from tests.comparison import assert_matches_sql
 from tests.llm import corpora, plain
 from tests.llm.corpora import prose
 from vectorloom.llm import queries
@@ -51,4 +52,6 @@ def test_empty_table(spark):
 def test_report_on_the_sample(spark, sample_dir, sample_documents):
     cleaned = plain.without_common_lines(sample_documents)
     expected = [(*counts, plain.sha256(text.encode())) for *counts, text in cleaned]
-    assert Counter(map(tuple, queries.common_line_report(spark, sample_dir).collect())) == Counter(expected)
+    report = queries.common_line_report(spark, sample_dir)
+    assert Counter(map(tuple, report.collect())) == Counter(expected)
+    assert_matches_sql(report, queries.COMMON_LINE_REPORT_SQL, sample_dir)

@@ -2,7 +2,7 @@
 
 Documents are encoded once and cut into pieces no longer than a sequence. The histogram of all their lengths gives a
 plan (`packing_plan`). Every piece has a rank among those of its size, and the plan says which sequence each rank
-belongs to. So only the histogram reaches the driver, no size is gathered in one task, and ids are shuffled once.
+belongs to. So only the histogram is collected, no size is gathered in one task, and ids are shuffled once.
 """
 
 from collections import Counter, defaultdict

@@ -113,6 +113,23 @@ def common_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+COMMON_LINE_REPORT_SQL = r"""
+    WITH lines AS (
+        SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS position
+        FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)),
+    keyed AS (
+        SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+                            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+        FROM lines),
+    common AS (
+        SELECT key, max(doc_id) AS keeper FROM keyed WHERE length(key) >= 40
+        GROUP BY key HAVING count(DISTINCT doc_id) >= 5)
+    SELECT doc_id, count(*) AS n_lines, count(*) FILTER (keeper <> doc_id) AS n_dropped,
+           sha256(coalesce(string_agg(line, chr(10) ORDER BY position) FILTER (coalesce(keeper, doc_id) = doc_id), ''))
+           AS kept_sha256
+    FROM keyed LEFT JOIN common USING (key) GROUP BY doc_id"""
+
+
 def _piece_checksums(stream: Batches) -> Iterator[Columns]:
     for batch in batches.portions(stream, 4 << 20, "input_ids"):
         data, sequence_bounds = batches.flat_bytes(batch["input_ids"])
