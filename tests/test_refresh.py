@@ -222,3 +222,16 @@ def test_decimal_scores_can_be_searched_and_learned_from(make_store, tmp_path):
     assert search.by_example(store, RATINGS).first().course_mean == Decimal("3.25")
     learned = predictions.learn_course_scores(store, str(tmp_path / "model"))
     assert by_key(learned.frame, "id", "actual") == {10: 4.35, 12: 3.25}
+
+
+def test_a_few_late_comments_leave_the_other_key_ranges_untouched(make_store):
+    store = make_store({COMMENTS.table: [(key, "Q", "same", "C", True, 10, THEN) for key in range(400)]})
+    tables = store.entity_table(COMMENTS), store.vector_table(COMMENTS)
+    assert refresh(store, COMMENTS).written == 400
+    before = [table.range_folders() for table in tables]
+
+    late = [(5, "same"), (399, "edited"), (400, "new")]
+    load_rows(store, COMMENTS, local_frame(store.spark, late, "id bigint, comment_text string"))
+    work = refresh(store, COMMENTS)
+    assert work.processed == 2 and work.written < 70
+    assert [table.range_folders()[:-1] for table in tables] == [folders[:-1] for folders in before]

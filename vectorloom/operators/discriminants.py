@@ -1,6 +1,6 @@
 """Linear discriminants of the direction of a vector, for any number of classes.
 
-The classes stay in a DataFrame throughout; only the covariance that they share reaches the driver. As in
+The classes stay in a DataFrame throughout; only the covariance that they share is collected. As in
 `linear_models`, there is a model without each fold, and last one of all rows.
 """
 

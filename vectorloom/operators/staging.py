@@ -75,7 +75,7 @@ def with_measures(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, Obser
 
 
 def count_rows(frame: DataFrame) -> int:
-    """As `count`, but in one job: the tasks report their counts to the driver, and nothing is shuffled."""
+    """As `count`, but in one job: each task reports its count, and nothing is shuffled."""
     return frame.select()._jdf.queryExecution().toRdd().count()
 
 
