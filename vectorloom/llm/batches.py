@@ -30,6 +30,10 @@ def map_batches(frame: DataFrame, work: Callable[[Batches], Iterable[Columns]],
     return frame.mapInArrow(run, struct)
 
 
+def columns_of(batch: pa.RecordBatch) -> Columns:
+    return dict(zip(batch.column_names, batch.columns, strict=True))
+
+
 def portions(batches: Batches, size: int, column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about `size` bytes of `column`. A longer value is never cut."""
     for batch in batches:

@@ -105,7 +105,7 @@ def _losing_lines(stream: Batches, min_documents: int, whole: bool) -> Iterator[
     """
 
     def marked(lines: pa.RecordBatch, decided: bool) -> Columns:
-        return dict(zip(lines.column_names, lines.columns, strict=True)) | {"decided": np.full(len(lines), decided)}
+        return batches.columns_of(lines) | {"decided": np.full(len(lines), decided)}
 
     held, first_hash = None, None
     for batch, is_last in _flagging_last(stream):

@@ -5,13 +5,14 @@ its whole shingle sets have been compared. Not every pair has to be tried for th
 
 1. Documents with equal sets are linked to the first of them, which alone goes on.
 2. Each member of a bucket is tried against the bucket's lowest id. That usually connects the whole bucket.
-3. Where a bucket still has several components, its members propose their most promising partners in the others. This
-   repeats, with more proposals each time, until no pair between two components is left untried.
+3. Where a bucket still has several components, its members propose their most promising partners in the others. Only
+   buckets that had to hold proposals back go on, with more each time, until no pair between components is untried.
 
 So a crowd of near copies costs a few comparisons for each member, and no link that would join two groups is lost.
 """
 
 from collections.abc import Callable, Iterator
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -66,7 +67,8 @@ def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFr
         return kept
     keys = special.frame.where("kept")
     repeated = docs.join(keys, documents.is_about(docs, keys), "left_semi")
-    one_each = repeated.groupBy(*documents.key_of(F.col("doc_id"), F.col("text"))).agg(F.first(F.struct("*")).alias("row"))
+    by_document = repeated.groupBy(*documents.key_of(F.col("doc_id"), F.col("text")))
+    one_each = by_document.agg(F.first(F.struct("*")).alias("row"))
     return kept.union(one_each.select("row.*"))
 
 
@@ -113,6 +115,9 @@ def _connect(
             roots = components(roots.frame.union(links.frame), scratch)
         if not proposals.metrics["has_more"]:
             break
+        unfinished = proposals.frame.where("has_more").select("bucket").distinct()
+        unfinished = scratch.save(unfinished.coalesce(proposals.tasks))
+        members = replace(members, frame=lookup(members.frame, unfinished, ["bucket"], spread_by="doc"))
         tried, quota = tried.union(untried), 16 * quota
     return roots
 
@@ -156,21 +161,22 @@ def _proposals(members: DataFrame, profiles: Saved, method: MinHash, quota: int)
     partners = F.when(F.col("block") < F.col("minor_blocks"), F.col("blocks")).otherwise(F.col("minor_blocks"))
     dealt = members.join(profiles.join_side, "doc").withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
     tile = F.xxhash64("bucket", F.least("block", "partner"), F.greatest("block", "partner")).alias("tile")
-    dealt = dealt.select(tile, F.sign(F.col("block") - F.col("partner")).alias("side"), "doc", "root", "profile")
+    side = F.sign(F.col("block") - F.col("partner")).alias("side")
+    dealt = dealt.select(tile, side, "bucket", "doc", "root", "profile")
     arranged = dealt.repartition("tile").sortWithinPartitions("tile", "doc")
     propose = partial(_propose, method=method, quota=quota)
-    return batches.map_batches(arranged, propose, f"{_PAIR_COLUMNS}, has_more boolean")
+    return batches.map_batches(arranged, propose, f"{_PAIR_COLUMNS}, bucket long, has_more boolean")
 
 
 def _sign(stream: Batches, method: MinHash) -> Iterator[Columns]:
     for batch in batches.portions(stream, _PORTION_BYTES):
         sets = method.shingle_sets(batch["text"])
         sizes = np.array([len(each) for each in sets])
-        empty, filled = ({name: batch[name].filter(rows) for name in ("doc_id", *KEY)} for rows in (sizes == 0, sizes > 0))
-        yield empty | {"n_shingles": sizes[sizes == 0]}
+        keys = batch.select(["doc_id", *KEY])
+        yield batches.columns_of(keys.filter(sizes == 0)) | {"n_shingles": sizes[sizes == 0]}
         if sets := [each for each in sets if len(each)]:
             profiles, buckets = method.sign(sets)
-            yield filled | {
+            yield batches.columns_of(keys.filter(sizes > 0)) | {
                 "n_shingles": sizes[sizes > 0],
                 "content": [xxhash.xxh3_128_digest(each.tobytes()) for each in sets],
                 "profile": [profile.tobytes() for profile in profiles],
@@ -196,7 +202,7 @@ def _alike(stream: Batches, method: MinHash) -> Iterator[Columns]:
 
 def _propose(stream: Batches, method: MinHash, quota: int) -> Iterator[Columns]:
     for batch in batches.whole_groups(stream, "tile"):
-        tile, side, doc, root = (batch[name].to_numpy() for name in ("tile", "side", "doc", "root"))
+        tile, side, bucket, doc, root = (batch[name].to_numpy() for name in ("tile", "side", "bucket", "doc", "root"))
         profiles, found = _profiles(batch["profile"], method), []
         for rows in np.split(np.arange(len(tile)), np.flatnonzero(batches.run_starts(tile))[1:]):
             asking, asked = rows[side[rows] <= 0], rows[side[rows] >= 0]
@@ -205,6 +211,6 @@ def _propose(stream: Batches, method: MinHash, quota: int) -> Iterator[Columns]:
                 promise = method.promise(profiles[row], offered) * (root[asked] != root[row])
                 hopeful = np.count_nonzero(promise)
                 for partner in asked[np.argsort(-promise, kind="stable")[: min(quota, hopeful)]]:
-                    found.append((max(doc[row], doc[partner]), min(doc[row], doc[partner]), hopeful > quota))
-        higher, lower, has_more = np.unique(np.array(found, np.int64).reshape(-1, 3), axis=0).T
-        yield {"doc": higher, "other": lower, "has_more": has_more.astype(bool)}
+                    found.append((*sorted([doc[row], doc[partner]]), bucket[row], hopeful > quota))
+        lower, higher, found_in, has_more = np.unique(np.array(found, np.int64).reshape(-1, 4), axis=0).T
+        yield {"doc": higher, "other": lower, "bucket": found_in, "has_more": has_more.astype(bool)}
