@@ -45,11 +45,13 @@ def test_encoding_by_words_equals_encoding_whole_texts(library, texts):
         before += len(text)
 
 
-def test_forgetting_words_changes_nothing(byte_vocabulary, monkeypatch):
-    monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 7)
+@pytest.mark.parametrize("limits", [{"REMEMBERED_WORDS": 7}, {"REMEMBERED_TOKENS": 150, "PORTION_BYTES": 1}])
+def test_running_out_of_room_for_words_changes_nothing(byte_vocabulary, monkeypatch, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(tokenizing, name, limit)
+    unused = Vocabulary(byte_vocabulary.definition + " " * len(limits))
     rows = [(number, corpora.prose(number % 3, 30)) for number in range(6)]
-    found = [byte_vocabulary.encode(pa.array([text])).ids.tolist() for _, text in rows]
-    assert found == plain.token_ids(byte_vocabulary, rows)
+    assert [unused.encode(pa.array([text])).ids.tolist() for _, text in rows] == plain.token_ids(unused, rows)
 
 
 def test_files_round_trip_with_odd_rows(spark, tmp_path, byte_vocabulary, scattered):

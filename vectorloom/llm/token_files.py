@@ -145,7 +145,7 @@ def _read(stream: Batches, folder: str) -> Iterator[Columns]:
     for row in (row for batch in stream for row in batch.to_pylist()):
         with Shard(f"{folder}/{row['file']}") as shard:
             decoded = iter(shard)
-            for first, end in batches.even_slices(shard.token_bounds, PORTION_BYTES // 4):
+            for first, end in batches.even_slices(shard.token_bounds, PORTION_BYTES):
                 ids = list(islice(decoded, end - first))
                 lengths = [len(each) for each in ids]
                 yield {

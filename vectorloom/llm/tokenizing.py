@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from vectorloom.llm.batches import bounds_of, even_slices, flat_bytes, lists
+from vectorloom.llm.batches import bounds_of, even_slices, flat_bytes, ranges
+from vectorloom.llm.words import WordTable
 
 # Bytes of text that are encoded in one call.
-PORTION_BYTES = 4 << 20
+PORTION_BYTES = 1 << 20
 
-# What a worker remembers of the words that it has encoded.
-REMEMBERED_WORDS = 500_000
-REMEMBERED_BYTES = 16 << 20
+# How much a worker remembers of the words that it has encoded.
+REMEMBERED_WORDS = 1_500_000
+REMEMBERED_TOKENS = 8_000_000
 
 _CALL_BYTES = 32 << 10
 
@@ -94,7 +95,10 @@ class _Encoder:
         self._tokenizer.no_padding()
         self._wordwise = _is_wordwise(json.loads(definition))
         self._spans = spans
-        self._known = self._ask(pa.array([], pa.large_string()))
+        self._known = WordTable(REMEMBERED_WORDS)
+        # A token's id, and perhaps its span in its word. Those of one word follow each other.
+        self._tokens = np.empty((3 if spans else 1, REMEMBERED_TOKENS + 2 * PORTION_BYTES), np.uint32)
+        self._filled = 0
 
     def encode(self, texts: pa.Array) -> Tokens:
         data, text_bounds = flat_bytes(texts)
@@ -102,32 +106,39 @@ class _Encoder:
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        found = self._look_up(words)
-        token_bounds = found["ids"].offsets.to_numpy().astype(np.int64)
-        ids, bounds = found["ids"].values.to_numpy(), token_bounds[np.searchsorted(cuts, text_bounds)]
-        if not self._spans:
-            return Tokens(ids, bounds)
-        shifts = bounds_of(pc.utf8_length(words).to_numpy())[:-1].repeat(np.diff(token_bounds))
-        return Tokens(ids, bounds, *(shifts + found[name].values.to_numpy() for name in ("starts", "ends")))
-
-    def _look_up(self, words: pa.Array) -> pa.RecordBatch:
-        known = self._known.num_rows
-        coded = pa.concat_arrays([self._known["word"], words]).dictionary_encode()
-        new = coded.dictionary[known:]
-        answers = [self._ask(new[first:end]) for first, end in even_slices(flat_bytes(new)[1], _CALL_BYTES)]
-        table = pa.concat_batches([self._known, *answers])
+        firsts, counts = self._look_up(words).T
+        ids, *spans = self._tokens.take(ranges(firsts, counts), axis=1)
+        if spans:
+            spans = spans + bounds_of(pc.utf8_length(words).to_numpy())[:-1].repeat(counts)
+        return Tokens(ids, bounds_of(counts)[np.searchsorted(cuts, text_bounds)], *spans)
+
+    def _look_up(self, words: pa.Array) -> np.ndarray:
+        """Where each word's tokens start in `_tokens`, and how many they are."""
+        keys = WordTable.keys_of(words)
+        places, unknown = self._known.find(keys)
+        coded = words.take(unknown).dictionary_encode()
+        new, end, counts = coded.dictionary, self._filled, [np.empty(0, np.int64)]
+        for first, last in even_slices(flat_bytes(new)[1], _CALL_BYTES):
+            counts.append(self._ask(new[first:last], end))
+            end += counts[-1].sum()
+        counts, number = np.concatenate(counts), coded.indices.to_numpy()
+        places[unknown] = np.column_stack([self._filled + bounds_of(counts)[:-1], counts])[number]
         # The words met first are the common ones, so those are the ones to keep.
-        room = np.searchsorted(flat_bytes(table["word"])[1], REMEMBERED_BYTES) - 1
-        self._known = table.slice(0, min(room, REMEMBERED_WORDS))
-        return table.drop_columns("word").take(coded.indices[known:])
-
-    def _ask(self, words: pa.Array) -> pa.RecordBatch:
+        if end <= REMEMBERED_TOKENS:
+            once_each = unknown[np.unique(number, return_index=True)[1]]
+            self._known.add(keys[once_each], places[once_each])
+            self._filled = end
+        return places
+
+    def _ask(self, words: pa.Array, at: int) -> np.ndarray:
+        """Store the library's tokens for `words` from the place `at`, and count those of each."""
         encoding = self._tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(np.array(encoding.word_ids, np.int64), np.arange(len(words) + 1))
-        columns = {"ids": np.array(encoding.ids, np.uint32)}
+        if (end := at + len(encoding)) > self._tokens.shape[1]:
+            self._tokens = np.pad(self._tokens, [(0, 0), (0, end)])
+        self._tokens[0, at:end] = encoding.ids
         if self._spans:
-            columns["starts"], columns["ends"] = np.array(encoding.offsets, np.int32).reshape(-1, 2).T
-        return pa.record_batch({"word": words} | {name: lists(values, bounds) for name, values in columns.items()})
+            self._tokens[1:, at:end] = np.array(encoding.offsets).reshape(-1, 2).T
+        return np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
 
 
 _encoder = lru_cache(maxsize=1)(_Encoder)

@@ -1,8 +1,9 @@
-"""Hashes of the words and word windows of many texts at once. Words are parted by ASCII white space."""
+"""Hashing and looking up the words of many texts at once. Words are parted by ASCII white space."""
 
 import numpy as np
+import pyarrow as pa
 
-from vectorloom.llm.batches import bounds_of, odd_constants, ranges, scramble
+from vectorloom.llm.batches import bounds_of, flat_bytes, odd_constants, ranges, scramble
 
 WHITE_SPACE = b" \t\n\v\f\r"
 
@@ -25,8 +26,7 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     limbs = (ends - starts + 7) // 8
     places = starts.repeat(limbs) + 8 * ranges(np.zeros_like(limbs), limbs)
     remaining = ends.repeat(limbs) - places
-    eight_bytes = np.ndarray(len(spaced) - 7, "<u8", spaced, strides=1)
-    values = eight_bytes[places] & _FIRST_BYTES[np.minimum(remaining, 8)]
+    values = _limbs(spaced, places, np.minimum(remaining, 8))
     return np.add.reduceat(scramble(values + remaining.astype(np.uint64) * _STEP), bounds_of(limbs)[:-1]), word_bounds
 
 
@@ -41,3 +41,53 @@ def window_hashes(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np
     size = len(padded) - width + 1
     sums = sum(padded[place : place + size] * weight for place, weight in enumerate(odd_constants(width, seed=2)))
     return scramble(sums[ranges(bounds[:-1] + width * np.arange(len(counts)), windows)]), bounds_of(windows)
+
+
+class WordTable:
+    """A hash table from words of up to 15 bytes to pairs of numbers, which takes a whole array of words at a time.
+
+    Keys are the bytes themselves, so a hit is never wrong. A word is not entered if it is longer, if the table has
+    its `capacity`, or if both of its slots are taken.
+    """
+
+    def __init__(self, capacity: int):
+        self._bits = (2 * capacity).bit_length()
+        self._slots = np.zeros(1 << self._bits, np.int32)
+        # A key and its pair of numbers. The first entry stands for an empty slot.
+        self._entries = np.zeros((capacity + 1, 3), np.uint64)
+        self._count = 1
+
+    @staticmethod
+    def keys_of(words: pa.Array) -> np.ndarray:
+        """Two numbers for each non-empty word: its first 15 bytes, and its length in the last byte."""
+        data, bounds = flat_bytes(words)
+        padded, starts, lengths = np.pad(data, (0, 16)), bounds[:-1], np.diff(bounds)
+        rest = _limbs(padded, starts + 8, np.clip(lengths - 8, 0, 7)) | np.minimum(lengths, 16).astype(np.uint64) << 56
+        return np.column_stack([_limbs(padded, starts, np.minimum(lengths, 8)), rest])
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pair of each key, and which keys are unknown and have got another's."""
+        entries = self._entries.take(self._slots[self._slot(keys, 0)], axis=0)
+        unknown = np.flatnonzero((entries[:, 0] != keys[:, 0]) | (entries[:, 1] != keys[:, 1]))
+        entries[unknown] = self._entries[self._slots[self._slot(keys[unknown], 1)]]
+        return entries[:, 2:].copy().view(np.int32), unknown[(entries[unknown, :2] != keys[unknown]).any(axis=1)]
+
+    def add(self, keys: np.ndarray, pairs: np.ndarray) -> None:
+        entries = np.hstack([keys, pairs.view(np.uint64)])[keys[:, 1] >> 56 < 16][: len(self._entries) - self._count]
+        numbers = np.arange(self._count, self._count + len(entries))
+        self._entries[numbers] = entries
+        self._count += len(entries)
+        for choice in (0, 1):
+            slots = self._slot(self._entries[numbers], choice)
+            free = self._slots[slots] == 0
+            self._slots[slots[free]] = numbers[free]
+            numbers = numbers[self._slots[slots] != numbers]
+
+    def _slot(self, keys: np.ndarray, choice: int) -> np.ndarray:
+        first, second = odd_constants(2, seed=8 + choice)
+        return ((keys[:, 0] * first + keys[:, 1] * second) >> (64 - self._bits)).view(np.int64)
+
+
+def _limbs(padded: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Up to eight bytes from each start as one number. `padded` must go on for eight bytes from every start."""
+    return np.ndarray(len(padded) - 7, "<u8", padded, strides=1)[starts] & _FIRST_BYTES[lengths]
