@@ -155,20 +155,25 @@ class FileTable(Table):
 
         paths = self._paths(contents, touched) if contents.version or not self._is_delivered() else [self.initial.path]
         size = count * NEW_ROW_BYTES + sum(folders.size_in_bytes(self.spark, path) for path in paths)
-        wanted = max(ceil(size / limits.RANGE_BYTES.of(self.spark)), MIN_RANGES - len(contents.folders) + len(touched))
+        range_bytes = limits.RANGE_BYTES.of(self.spark)
+        wanted = max(ceil(size / range_bytes), MIN_RANGES - len(contents.folders) + len(touched))
         cuts = []
         if wanted >= 2 * len(touched):
             keys = [side.select(_position(side, contents.ranged_by)) for side in (rows, touching)]
             cuts = even_cuts(keys[0].union(keys[1]), wanted, least_rows=MIN_RANGE_ROWS)
-        return self._write(contents, touched, change(rows), cuts)
+        return self._write(contents, touched, change(rows), cuts, is_small=size <= range_bytes)
 
-    def _write(self, contents: Contents, touched: Sequence[int], rows: DataFrame, new_cuts: list) -> int:
+    def _write(
+        self, contents: Contents, touched: Sequence[int], rows: DataFrame, new_cuts: list, is_small: bool = False
+    ) -> int:
         """Put `rows` in the place of the `touched` ranges, which are divided further at `new_cuts`."""
         write, cuts, counted = self._next_write(), sorted({*contents.cuts, *new_cuts}), Observation()
         schema = rows.schema.toNullable().jsonValue()
         if cuts:
             placed = rows.withColumn(_RANGE, range_number(_position(rows, contents.ranged_by), cuts))
-            placed = placed.hint("rebalance", _RANGE).sortWithinPartitions(_RANGE, contents.ranged_by)
+            # Rebalancing splits a crowded range, but would leave all files of a small write to one task.
+            placed = placed.repartitionById(MIN_RANGES, _RANGE) if is_small else placed.hint("rebalance", _RANGE)
+            placed = placed.sortWithinPartitions(_RANGE, contents.ranged_by)
             placed.observe(counted, F.count("*").alias("rows")).write.parquet(self._path(write), partitionBy=_RANGE)
         else:
             rows.observe(counted, F.count("*").alias("rows")).write.parquet(self._path(write, f"{_RANGE}=0"))
