@@ -8,6 +8,7 @@ from tests.datasets import rows_of
 from vectorloom import COMMENTS, limits
 from vectorloom.indexes.cells import DEFAULT_RECALL, CellIndex, Cells, approximate_neighbours_among
 from vectorloom.indexes.codes import CodeIndex
+from vectorloom.operators import tiles
 from vectorloom.operators.neighbours import nearest
 from vectorloom.operators.staging import stage
 from vectorloom.plans.views import searchable
@@ -138,3 +139,24 @@ def test_many_centres_are_fitted_region_by_region_and_hold_every_row(spark, monk
     monkeypatch.setattr("vectorloom.indexes.cells.CENTRES_AT_ONCE", 19)
     cells, _ = Cells.around(stage(vector_frame(spark, np.random.default_rng(0).normal(size=(400, 3))).coalesce(1)))
     assert 20 <= len(cells.centres) <= 24 and cells.sizes.sum() == 400 and cells.sizes.max() < 60
+
+
+@pytest.mark.parametrize("block_rows", [4, 64])
+def test_a_query_travels_once_to_a_bundle_of_cells_and_finds_the_same(spark, configure, block_rows):
+    vectors = stage(vector_frame(spark, np.random.default_rng(0).normal(size=(400, 6))))
+    cells, filed = Cells.fit(vectors, 3)
+    probes = stage(cells.probe(vectors.frame.toDF("asker", "embedding").where("asker < 100"), DEFAULT_RECALL, 3))
+    expected = rows_of(nearest(probes, filed, 3, ["asker"], "cell", ("asker", "id")))
+    configure({limits.BLOCK_ROWS.key: block_rows})
+    bundles = cells.bundles(spark)
+    assert sorted(cell for bundle in bundles for cell in bundle) == list(range(len(cells.centres)))
+    assert all(len(bundle) == 1 or cells.sizes[bundle].sum() <= tiles.side_rows(spark) for bundle in bundles)
+    opened = [bundle for row in probes.frame.collect() for bundle in bundles if set(row.cell) & set(bundle)]
+    visits = sum(np.ceil(cells.sizes[bundle].sum() / tiles.side_rows(spark)) for bundle in opened)
+
+    def compare(*arguments):
+        hits = stage(tiles.compare_in_bundles(*arguments, bundles))
+        assert hits.rows <= 3 * visits
+        return hits.frame
+
+    assert rows_of(nearest(probes, filed, 3, ["asker"], "cell", ("asker", "id"), compare=compare)) == expected
