@@ -104,3 +104,13 @@ def test_a_crowd_of_copies_is_answered_through_a_few_of_its_members(vectors, as_
         return distinct.frame.select("id", F.lit(distinct.frame.where("embedding[0] = 1 AND embedding[1] = 2").count()))
 
     assert rows_of(without_crowds(vectors, 4, count_copies)) == [(key, 4) for (key,) in rows_of(vectors.select("id"))]
+
+
+def test_candidates_that_fill_many_tiles_are_shuffled_once(spark, as_if_huge):
+    def list_candidates(queries, candidates):
+        return {"id": candidates["id"]}
+
+    count = tiles.side_rows(spark) * max(16, spark.sparkContext.defaultParallelism)
+    candidates = vector_frame(spark, np.ones((count, 2)))
+    met = tiles.compare(candidates.where("id < 12"), candidates, list_candidates, as_struct("id bigint"))
+    assert met.count() == count
