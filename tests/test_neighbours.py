@@ -114,3 +114,19 @@ def test_candidates_that_fill_many_tiles_are_shuffled_once(spark, as_if_huge):
     candidates = vector_frame(spark, np.ones((count, 2)))
     met = tiles.compare(candidates.where("id < 12"), candidates, list_candidates, as_struct("id bigint"))
     assert met.count() == count
+
+
+def largest_block(compare, *sides, **options):
+    """The pairs that `compare` brings together, and the most rows and bytes that its kernel gets of one side."""
+
+    def measure(*pair):
+        rows, sizes = [blocks.length(side) for side in pair], [side["embedding"].nbytes for side in pair]
+        return {"pairs": np.array([rows[0] * rows[1]]), "rows": np.array([max(rows)]), "bytes": np.array([max(sizes)])}
+
+    calls = compare(*sides, measure, as_struct("pairs bigint, rows bigint, bytes bigint"), **options)
+    return calls.agg(F.sum("pairs"), F.max("rows"), F.max("bytes")).first()
+
+
+def test_full_tiles_are_compared_one_block_with_one_block(spark, as_if_huge):
+    pairs, rows, _ = largest_block(tiles.compare_within, vector_frame(spark, np.ones((300, 2))))
+    assert (pairs, rows) == (300**2, limits.BLOCK_ROWS.of(spark))
