@@ -130,3 +130,9 @@ def largest_block(compare, *sides, **options):
 def test_full_tiles_are_compared_one_block_with_one_block(spark, as_if_huge):
     pairs, rows, _ = largest_block(tiles.compare_within, vector_frame(spark, np.ones((300, 2))))
     assert (pairs, rows) == (300**2, limits.BLOCK_ROWS.of(spark))
+
+
+def test_wide_rows_are_compared_in_shorter_blocks(spark):
+    wide = spark.range(600, numPartitions=1).withColumn("embedding", F.array_repeat(F.col("id").cast("float"), 8192))
+    pairs, _, size = largest_block(tiles.compare, wide.where("id < 2"), wide)
+    assert pairs == 1200 and size <= blocks.BLOCK_BYTES

@@ -7,6 +7,7 @@ The score stays a dot product, so every course is ranked for every request, with
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -192,8 +193,8 @@ def signals_over_all_courses(asked: Block, mean: np.ndarray, covariance: np.ndar
     factors = [asked["phrase"]] * (len(SIGNALS) - 2) + [asked["wanted_subject"], np.ones((blocks.length(asked), 1))]
     starts = np.arange(len(SIGNALS)) * asked["phrase"].shape[1]
     laid_out = np.hstack(factors)
-    rows = [factor @ part for factor, part in zip(factors, np.split(covariance, starts[1:]), strict=True)]
-    means, *covariances = (np.add.reduceat(laid_out * row, starts, axis=1) for row in (mean, *rows))
+    rows = (factor @ part for factor, part in zip(factors, np.split(covariance, starts[1:]), strict=True))
+    means, *covariances = (np.add.reduceat(laid_out * row, starts, axis=1) for row in chain([mean], rows))
     return means, np.stack(covariances, axis=1)
 
 
@@ -216,5 +217,9 @@ def _best_courses(questions: Staged, courses: Staged, models: np.ndarray, k: int
         return blocks.concatenate(found)
 
     schema = blocks.extended(questions.frame, QUESTION, "id bigint, score double")
+    # A tile orders its questions by their columns. With the model first, a block needs few sets of weighted courses.
+    questions = questions.view(lambda rows: rows.select("model", *rows.drop("model").columns))
+    if questions.is_small:
+        questions = questions.view(lambda rows: rows.repartitionById(len(models), F.col("model").cast("int")))
     hits = tiles.compare(questions, courses, best_of_tile, schema, summary=running_best(k, QUESTION, "score"))
     return first_per_group(hits, QUESTION, best_first("score"), k)
