@@ -8,7 +8,7 @@ from tests.datasets import rows_of
 from vectorloom import COMMENTS, limits
 from vectorloom.indexes.cells import DEFAULT_RECALL, CellIndex, Cells, approximate_neighbours_among
 from vectorloom.indexes.codes import CodeIndex
-from vectorloom.operators import tiles
+from vectorloom.operators import kmeans, tiles
 from vectorloom.operators.neighbours import nearest
 from vectorloom.operators.staging import stage
 from vectorloom.plans.views import searchable
@@ -160,3 +160,27 @@ def test_a_query_travels_once_to_a_bundle_of_cells_and_finds_the_same(spark, con
         return hits.frame
 
     assert rows_of(nearest(probes, filed, 3, ["asker"], "cell", ("asker", "id"), compare=compare)) == expected
+
+
+@pytest.fixture
+def training_sizes(monkeypatch):
+    """Makes 2,000 vectors count as too many to train on, and lists how many rows each fit was given."""
+    sizes, fit = [], kmeans.fit
+
+    def counted(vectors, *arguments, **options):
+        sizes.append(vectors.rows)
+        return fit(vectors, *arguments, **options)
+
+    monkeypatch.setattr("vectorloom.indexes.cells.MIN_TRAINING_ROWS", 100)
+    monkeypatch.setattr("vectorloom.indexes.cells.TRAINING_ROWS_PER_CELL", 16)
+    monkeypatch.setattr(kmeans, "fit", counted)
+    return sizes
+
+
+def test_centres_from_a_sample_file_every_row_and_keep_the_recall(spark, tmp_path, training_sizes, configure):
+    vectors = vector_frame(spark, np.random.default_rng(0).normal(size=(2000, 8)))
+    index = CellIndex.build(vectors, str(tmp_path))
+    assert max(training_sizes) < 700 and index.entries.read().count() == 2000
+    configure({limits.BROADCAST_BYTES.key: 10_000, limits.BLOCK_ROWS.key: 128})
+    hits = rows_of(index.search(vectors.toDF("asker", "embedding"), "asker", 3, own_id=True))
+    assert len(hits) == 6000 and share_of_good_hits(hits, directions(vectors)) >= 0.95
