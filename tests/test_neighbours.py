@@ -136,3 +136,9 @@ def test_wide_rows_are_compared_in_shorter_blocks(spark):
     wide = spark.range(600, numPartitions=1).withColumn("embedding", F.array_repeat(F.col("id").cast("float"), 8192))
     pairs, _, size = largest_block(tiles.compare, wide.where("id < 2"), wide)
     assert pairs == 1200 and size <= blocks.BLOCK_BYTES
+
+
+def test_the_memory_of_a_comparison_does_not_grow_with_its_tile(spark):
+    vectors = spark.range(60_000).withColumn("embedding", F.array(F.col("id").cast("float")))
+    pairs, rows, _ = largest_block(tiles.compare_within, vectors)
+    assert pairs == 60_000**2 and rows <= blocks.PRODUCT_ROWS
