@@ -8,7 +8,7 @@ from tests.brute_force import directions, ranked, vector_frame
 from tests.datasets import rows_of
 from vectorloom import limits
 from vectorloom.functions import matrices
-from vectorloom.operators import blocks, tiles
+from vectorloom.operators import blocks, components, tiles
 from vectorloom.operators.copies import without_crowds
 from vectorloom.operators.neighbours import nearest, neighbours_among
 from vectorloom.session import as_struct, local_frame
@@ -142,3 +142,17 @@ def test_the_memory_of_a_comparison_does_not_grow_with_its_tile(spark):
     vectors = spark.range(60_000).withColumn("embedding", F.array(F.col("id").cast("float")))
     pairs, rows, _ = largest_block(tiles.compare_within, vectors)
     assert pairs == 60_000**2 and rows <= blocks.PRODUCT_ROWS
+
+
+def test_a_tile_gives_a_row_one_edge_however_many_blocks_it_has(spark, configure, monkeypatch):
+    configure({limits.BLOCK_ROWS.key: 16})
+    angles, counts, connect = np.arange(250) / 1000, [], components.connected_roots
+
+    def counted(edges, within):
+        counts.append(edges.groupBy("id").count().agg(F.max("count")).first()[0])
+        return connect(edges, within)
+
+    monkeypatch.setattr(components, "connected_roots", counted)
+    close = vector_frame(spark, np.column_stack([np.cos(angles), np.sin(angles)])).withColumn("team", F.lit(1))
+    assert rows_of(components.similar_groups(close, 0.8, "team")) == [(key, 1, 0) for key in range(250)]
+    assert counts[0] <= max(tiles.PARTS_FOR_SPEED, spark.sparkContext.defaultParallelism**0.5)

@@ -1,5 +1,7 @@
 """Groups of vectors that are connected by chains of high similarity."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,9 +33,15 @@ def similar_groups(vectors: DataFrame, threshold: float, within: str) -> DataFra
         roots = _linked_sets(left, right, positions[: len(left)], positions[-len(right) :], threshold)
         return _edges(nodes, roots, within, first[within])
 
+    def merged(results: Iterable[Block]) -> Iterator[Block | None]:
+        forest = None
+        for edges in results:
+            forest = edges if forest is None else _to_lowest(blocks.concatenate([forest, edges]), within)
+        yield forest
+
     def label(distinct: Staged) -> DataFrame:
         schema = distinct.frame.select("id", within, F.col("id").alias("root")).schema
-        edges = tiles.compare_within(distinct, spanning_edges, schema, within, both_ways=False)
+        edges = tiles.compare_within(distinct, spanning_edges, schema, within, merged, both_ways=False)
         labelled = distinct.frame.select("id", within).join(connected_roots(edges, within), "id", "left")
         return labelled.withColumn("root", F.coalesce("root", "id"))
 
@@ -84,10 +92,15 @@ def connected_roots(edges: DataFrame, within: str) -> DataFrame:
     return small.unionByName(_contract_to_stars(edges.join(large.join_side, within, "left_semi").select("id", "root")))
 
 
+def _to_lowest(edges: Block, within: str) -> Block:
+    """One group's edges, replaced by a single one from each id to the lowest that they connect it with."""
+    nodes, ends = np.unique(np.concatenate([edges["id"], edges["root"]]), return_inverse=True)
+    return _edges(nodes, matrices.unite(np.arange(len(nodes)), *np.split(ends, 2)), within, edges[within])
+
+
 def _solve_each_group(edges: DataFrame, within: str, tasks: int) -> DataFrame:
     def solve(group: Block) -> Block:
-        nodes, ends = np.unique(np.concatenate([group["id"], group["root"]]), return_inverse=True)
-        return _edges(nodes, matrices.unite(np.arange(len(nodes)), *np.split(ends, 2)), within, group[within])
+        return _to_lowest(group, within)
 
     arranged = deal(edges, min(tasks, tiles.MAX_TASKS), within).sortWithinPartitions(within)
     schema = edges.select("id", "root").schema
