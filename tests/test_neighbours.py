@@ -156,3 +156,9 @@ def test_a_tile_gives_a_row_one_edge_however_many_blocks_it_has(spark, configure
     close = vector_frame(spark, np.column_stack([np.cos(angles), np.sin(angles)])).withColumn("team", F.lit(1))
     assert rows_of(components.similar_groups(close, 0.8, "team")) == [(key, 1, 0) for key in range(250)]
     assert counts[0] <= max(tiles.PARTS_FOR_SPEED, spark.sparkContext.defaultParallelism**0.5)
+
+
+def test_one_large_group_among_small_ones_is_compared_in_blocks(spark, as_if_huge):
+    vectors = vector_frame(spark, np.ones((230, 2))).withColumn("team", F.expr("greatest(id div 10, 19)"))
+    pairs, rows, _ = largest_block(tiles.compare_within, vectors, within="team")
+    assert (pairs, rows) == (200**2 + 3 * 10**2, limits.BLOCK_ROWS.of(spark))
