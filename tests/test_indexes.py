@@ -184,3 +184,14 @@ def test_centres_from_a_sample_file_every_row_and_keep_the_recall(spark, tmp_pat
     configure({limits.BROADCAST_BYTES.key: 10_000, limits.BLOCK_ROWS.key: 128})
     hits = rows_of(index.search(vectors.toDF("asker", "embedding"), "asker", 3, own_id=True))
     assert len(hits) == 6000 and share_of_good_hits(hits, directions(vectors)) >= 0.95
+
+
+def test_many_queries_search_the_codes_by_bundles_of_cells(spark, tmp_path, training_sizes, configure, monkeypatch):
+    vectors = vector_frame(spark, np.random.default_rng(0).normal(size=(2000, 8)))
+    index = CodeIndex.build(vectors, str(tmp_path), 8)
+    assert max(training_sizes) < 700 and index.codes.read().count() == 2000
+    configure({limits.BROADCAST_BYTES.key: 10_000, limits.BLOCK_ROWS.key: 128})
+    monkeypatch.delattr(tiles, "compare_in_tiles")
+    hits = index.search(vectors.where("id < 300").toDF("asker", "embedding"), vectors, "asker", 3, own_id=True)
+    hits = rows_of(hits.drop("code_bytes"))
+    assert len(hits) == 900 and share_of_good_hits(hits, directions(vectors)) >= 0.95

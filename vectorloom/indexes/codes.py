@@ -6,6 +6,7 @@ one fixed quantiser suits them all and only the mean has to be learned. Codes ar
 """
 
 from dataclasses import asdict, dataclass, fields
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from vectorloom.functions import matrices
 from vectorloom.functions.vectors import similarity_between
 from vectorloom.indexes.cells import DEFAULT_RECALL, Cells, open_cells, true_neighbours
-from vectorloom.operators import blocks, sums
+from vectorloom.operators import blocks, sums, tiles
 from vectorloom.operators.blocks import Block
 from vectorloom.operators.joins import lookup, matching
 from vectorloom.operators.neighbours import nearest, places
@@ -136,6 +137,7 @@ class CodeIndex:
             unless=(by, "id") if own_id else None,
             carry=["code_bytes"],
             decode=quantiser.decode,
+            compare=partial(tiles.compare, bundles=self.cells.bundles(vectors.sparkSession)),
         )
         # The same few copies of a stock answer are on the list of every query like them, so their ids are hot.
         listed, vectors = stage(listed.select(by, "id", "code_bytes")), vectors.select("id", "embedding")
