@@ -162,3 +162,9 @@ def test_one_large_group_among_small_ones_is_compared_in_blocks(spark, as_if_hug
     vectors = vector_frame(spark, np.ones((230, 2))).withColumn("team", F.expr("greatest(id div 10, 19)"))
     pairs, rows, _ = largest_block(tiles.compare_within, vectors, within="team")
     assert (pairs, rows) == (200**2 + 3 * 10**2, limits.BLOCK_ROWS.of(spark))
+
+
+def test_shuffled_queries_reach_the_kernel_a_block_at_a_time(spark, as_if_huge):
+    vectors = vector_frame(spark, np.ones((200, 2)))
+    pairs, rows, _ = largest_block(tiles.compare, vectors, vectors.where("id < 90"))
+    assert (pairs, rows) == (200 * 90, limits.BLOCK_ROWS.of(spark))
