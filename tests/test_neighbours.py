@@ -168,3 +168,10 @@ def test_shuffled_queries_reach_the_kernel_a_block_at_a_time(spark, as_if_huge):
     vectors = vector_frame(spark, np.ones((200, 2)))
     pairs, rows, _ = largest_block(tiles.compare, vectors, vectors.where("id < 90"))
     assert (pairs, rows) == (200 * 90, limits.BLOCK_ROWS.of(spark))
+
+
+@pytest.mark.parametrize("width", [3, 500, 5000])
+def test_the_floor_of_the_best_scores_is_safe_and_nearly_always_tight(width):
+    scores = np.random.default_rng(0).random((200, width), np.float32)
+    floor, third = matrices.floor_of_best(scores, 3), np.sort(scores)[:, -3]
+    assert (floor <= third).all() and (floor == third).mean() > 0.9
