@@ -175,3 +175,18 @@ def test_the_floor_of_the_best_scores_is_safe_and_nearly_always_tight(width):
     scores = np.random.default_rng(0).random((200, width), np.float32)
     floor, third = matrices.floor_of_best(scores, 3), np.sort(scores)[:, -3]
     assert (floor <= third).all() and (floor == third).mean() > 0.9
+
+
+def test_neighbours_are_exact_when_both_sides_of_a_tile_have_several_blocks(spark, as_if_huge, monkeypatch):
+    def of_one_block(block):
+        if blocks.length(block) > 16:
+            raise MemoryError("more than one block was widened to double precision")
+        return matrices.unit(block["embedding"])
+
+    monkeypatch.setattr("vectorloom.operators.neighbours.directions", of_one_block)
+    vectors = vector_frame(spark, np.random.default_rng(0).normal(size=(200, 4)))
+    unit, expected = directions(vectors), []
+    for key in unit:
+        best = ranked(unit[key], {other: unit[other] for other in unit if other != key})[:3]
+        expected += [(key, rank, *hit) for rank, hit in enumerate(best, 1)]
+    assert_hits(rows_of(neighbours_among(vectors, 3)), expected)
