@@ -195,3 +195,12 @@ def test_many_queries_search_the_codes_by_bundles_of_cells(spark, tmp_path, trai
     hits = index.search(vectors.where("id < 300").toDF("asker", "embedding"), vectors, "asker", 3, own_id=True)
     hits = rows_of(hits.drop("code_bytes"))
     assert len(hits) == 900 and share_of_good_hits(hits, directions(vectors)) >= 0.95
+
+
+def test_an_index_with_centres_from_a_sample_keeps_its_recall_after_updates(spark, tmp_path, training_sizes):
+    vectors = vector_frame(spark, np.random.default_rng(0).normal(size=(2200, 8)))
+    index = CellIndex.build(vectors.where("id < 2000"), str(tmp_path))
+    index.update(vectors.where("id >= 2000"), spark.range(100))
+    hits = rows_of(index.search(vectors.where("id >= 1900").toDF("asker", "embedding"), "asker", 3, own_id=True))
+    assert len(training_sizes) == 1 and training_sizes[0] < 700 and index.cells.sizes.sum() == 2100
+    assert len(hits) == 900 and share_of_good_hits(hits, directions(vectors.where("id >= 100"))) >= 0.95
