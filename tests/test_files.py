@@ -116,3 +116,30 @@ def test_working_folders_lie_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or folders.shared_folder(spark)
     first, second = folders.new_folder(spark, "test"), folders.new_folder(spark, "test")
     assert first != second and shared.rstrip("/") in first
+
+
+@pytest.fixture
+def rebalanced(monkeypatch):
+    """Lists how many rows each large write sends through a shuffle."""
+    counts, rebalance = [], files._rebalanced
+
+    def counted(placed):
+        counts.append(placed.count())
+        return rebalance(placed)
+
+    monkeypatch.setattr(files, "_rebalanced", counted)
+    return counts
+
+
+def delivered_table(rows, folder):
+    rows.withColumn("value", F.lit("old")).write.parquet(str(folder / "delivered"))
+    delivered = files.DataFiles(str(folder / "delivered"))
+    return FileTable(rows.sparkSession, str(folder / "table"), ["id"], SCHEMA, initial=delivered)
+
+
+def test_a_large_merge_shuffles_only_its_changes(spark, tmp_path, configure, rebalanced):
+    configure({limits.RANGE_BYTES.key: 10_000})
+    table = delivered_table(spark.range(4000, numPartitions=4), tmp_path)
+    assert table.merge(changes(table, k0=None, k2000="new", k9000="added"), 3) == 4000
+    assert rebalanced == [3]
+    assert contents(table) == dict.fromkeys(range(1, 4000), "old") | {2000: "new", 9000: "added"}

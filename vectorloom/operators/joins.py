@@ -15,10 +15,11 @@ _BYTES_PER_NUMBER = 16
 
 def broadcast_if_few(keys: DataFrame, count: int | None) -> DataFrame:
     """Mark at most `count` rows for broadcast if that proves them small, which needs fixed-width columns."""
-    return F.broadcast(keys) if _are_few(keys, count) else keys
+    return F.broadcast(keys) if are_few(keys, count) else keys
 
 
-def _are_few(keys: DataFrame, count: int | None) -> bool:
+def are_few(keys: DataFrame, count: int | None) -> bool:
+    """Whether having at most `count` rows proves `keys` small enough to broadcast."""
     if count is None or not all(isinstance(field.dataType, NumericType) for field in keys.schema):
         return False
     return count * len(keys.columns) * _BYTES_PER_NUMBER <= limits.BROADCAST_BYTES.of(keys.sparkSession)
@@ -26,7 +27,7 @@ def _are_few(keys: DataFrame, count: int | None) -> bool:
 
 def matching(table: DataFrame, keys: DataFrame, count: int) -> DataFrame:
     """The rows of `table` that equal one of at most `count` rows of `keys`. Few keys spare it a shuffle."""
-    return table.join(F.broadcast(keys) if _are_few(keys, count) else keys.distinct(), keys.columns, "left_semi")
+    return table.join(F.broadcast(keys) if are_few(keys, count) else keys.distinct(), keys.columns, "left_semi")
 
 
 def lookup(

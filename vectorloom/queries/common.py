@@ -3,11 +3,13 @@
 from dataclasses import replace
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from vectorloom.encoders import HashingEncoder
 from vectorloom.entities import Entity
 from vectorloom.operators.flags import FLAG
+from vectorloom.operators.staging import looks_small, stage
 from vectorloom.plans.views import entity_rows
 from vectorloom.settings import Files, Settings
 from vectorloom.sources.files import FileStore
@@ -36,4 +38,12 @@ def stored_flags(store: Store, entity: Entity) -> DataFrame:
 
 def vectors_with_flags(store: Store, entity: Entity) -> DataFrame:
     """The vector table as stored, with each row's flag, which is null for orphans."""
-    return store.vectors(entity).join(stored_flags(store, entity), entity.vector_key, "left")
+    key, vectors, flags = entity.vector_key, store.vectors(entity), stored_flags(store, entity)
+    if looks_small(vectors):
+        return vectors.join(flags, key, "left")
+    # The flags of a large source cannot be broadcast, but the keys without exactly one cleared flag usually can.
+    flagged = vectors.select(key).distinct().join(flags, key, "left")
+    flagged = flagged.withColumn("_flags", F.count("*").over(Window.partitionBy(key)))
+    exceptions = stage(flagged.where(~F.col(FLAG).eqNullSafe(False) | (F.col("_flags") > 1)))
+    flag = F.when(F.isnull("_flags") & F.isnotnull(key), False).otherwise(F.col(FLAG))
+    return vectors.join(exceptions.join_side, key, "left").withColumn(FLAG, flag).drop("_flags")

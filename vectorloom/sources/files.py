@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType, TimestampType
 
 from vectorloom import limits
-from vectorloom.operators.joins import matching
+from vectorloom.operators.joins import are_few, matching
 from vectorloom.operators.key_ranges import even_cuts, range_number
+from vectorloom.operators.merge import merge_rows
 from vectorloom.session import local_frame, wait_for_turn
 from vectorloom.sources import folders, schemas
 from vectorloom.sources.store import TableStore
@@ -35,6 +36,9 @@ MIN_RANGE_ROWS = 10
 # What an arriving row is taken to add to its range, when deciding whether to divide that.
 NEW_ROW_BYTES = 1024
 
+# Stored rows are written from the tasks that read them, unless a full range would then have more files than this.
+MAX_FILES_PER_RANGE = 64
+
 _RANGE = "_range"
 
 
@@ -126,7 +130,7 @@ class FileTable(Table):
         contents, version_read, self._version_read = self._contents(), self._version_read, None
         if version_read not in (None, contents.version):
             raise ConcurrentWrite(f"{self.folder} has changed since it was read")
-        self._write(contents, range(len(contents.folders)), rows, [])
+        self._write(contents, range(len(contents.folders)), rows, [], _rebalanced)
 
     def range_folders(self) -> list[str]:
         """The folders that make up the table now. Any Parquet reader gets the table by reading them together."""
@@ -147,32 +151,64 @@ class FileTable(Table):
         """Record that the delivery with this stamp has been taken in."""
         self._publish(replace(self._contents(), input=stamp), self._next_write())
 
+    def merge(self, changes: DataFrame, count: int) -> int:
+        """Only the changes are shuffled, if their keys can be broadcast and the stored rows already lie by range."""
+
+        def merged(rows: DataFrame, arriving: DataFrame) -> DataFrame:
+            return merge_rows(rows, arriving, self.key, count)
+
+        return count and self._combine(changes, count, merged, rows_stay=are_few(changes.select(*self.key), count))
+
     def _rewrite(self, touching: DataFrame, count: int, change: Callable[[DataFrame], DataFrame]) -> int:
+        return self._combine(touching, count, lambda rows, _: change(rows), rows_stay=False)
+
+    def _combine(
+        self, touching: DataFrame, count: int, combine: Callable[[DataFrame, DataFrame], DataFrame], rows_stay: bool
+    ) -> int:
+        """Rewrite the ranges of `touching`. With `rows_stay`, `combine` leaves their stored rows in their tasks."""
         contents = self._contents()
         contents = replace(contents, ranged_by=contents.ranged_by or self.key[0])
         touched = self._touched(contents, touching)
         rows = self._scan(contents, touched)
 
         paths = self._paths(contents, touched) if contents.version or not self._is_delivered() else [self.initial.path]
-        size = count * NEW_ROW_BYTES + sum(folders.size_in_bytes(self.spark, path) for path in paths)
+        stored_bytes = sum(folders.size_in_bytes(self.spark, path) for path in paths)
+        size = count * NEW_ROW_BYTES + stored_bytes
         range_bytes = limits.RANGE_BYTES.of(self.spark)
         wanted = max(ceil(size / range_bytes), MIN_RANGES - len(contents.folders) + len(touched))
         cuts = []
         if wanted >= 2 * len(touched):
             keys = [side.select(_position(side, contents.ranged_by)) for side in (rows, touching)]
             cuts = even_cuts(keys[0].union(keys[1]), wanted, least_rows=MIN_RANGE_ROWS)
-        return self._write(contents, touched, change(rows), cuts, is_small=size <= range_bytes)
+        if size <= range_bytes:
+            return self._write(contents, touched, combine(rows, touching), cuts, _one_task_each)
+
+        def numbered(side: DataFrame) -> DataFrame:
+            return _with_range(side, contents.ranged_by, sorted({*contents.cuts, *cuts}))
+
+        if rows_stay and stored_bytes:
+            pieces = numbered(rows).select(_RANGE, F.spark_partition_id()).distinct().count()
+            if pieces * range_bytes <= MAX_FILES_PER_RANGE * stored_bytes:
+                arriving = _rebalanced(numbered(touching)).drop(_RANGE)
+                return self._write(contents, touched, combine(rows, arriving), cuts, lambda placed: placed)
+        return self._write(contents, touched, combine(rows, touching), cuts, _rebalanced)
 
     def _write(
-        self, contents: Contents, touched: Sequence[int], rows: DataFrame, new_cuts: list, is_small: bool = False
+        self,
+        contents: Contents,
+        touched: Sequence[int],
+        rows: DataFrame,
+        new_cuts: list,
+        gather: Callable[[DataFrame], DataFrame],
     ) -> int:
-        """Put `rows` in the place of the `touched` ranges, which are divided further at `new_cuts`."""
+        """Put `rows` in the place of the `touched` ranges, which are divided further at `new_cuts`.
+
+        `gather` brings the rows of each range together in few tasks.
+        """
         write, cuts, counted = self._next_write(), sorted({*contents.cuts, *new_cuts}), Observation()
         schema = rows.schema.toNullable().jsonValue()
         if cuts:
-            placed = rows.withColumn(_RANGE, range_number(_position(rows, contents.ranged_by), cuts))
-            # Rebalancing splits a crowded range, but would leave all files of a small write to one task.
-            placed = placed.repartitionById(MIN_RANGES, _RANGE) if is_small else placed.hint("rebalance", _RANGE)
+            placed = gather(_with_range(rows, contents.ranged_by, cuts))
             placed = placed.sortWithinPartitions(_RANGE, contents.ranged_by)
             placed.observe(counted, F.count("*").alias("rows")).write.parquet(self._path(write), partitionBy=_RANGE)
         else:
@@ -234,6 +270,19 @@ class FileTable(Table):
         return "/".join([self.folder, *names])
 
 
+def _with_range(rows: DataFrame, column: str, cuts: list) -> DataFrame:
+    return rows.withColumn(_RANGE, range_number(_position(rows, column), cuts))
+
+
+def _rebalanced(placed: DataFrame) -> DataFrame:
+    return placed.hint("rebalance", _RANGE)
+
+
+def _one_task_each(placed: DataFrame) -> DataFrame:
+    """Rebalancing splits a crowded range, but would leave all files of a small write to one task."""
+    return placed.repartitionById(MIN_RANGES, _RANGE)
+
+
 def _position(rows: DataFrame, column: str) -> Column:
     """A key as the integer or text by which its range is found."""
     kind = rows.schema[column].dataType
