@@ -204,3 +204,10 @@ def test_an_index_with_centres_from_a_sample_keeps_its_recall_after_updates(spar
     hits = rows_of(index.search(vectors.where("id >= 1900").toDF("asker", "embedding"), "asker", 3, own_id=True))
     assert len(training_sizes) == 1 and training_sizes[0] < 700 and index.cells.sizes.sum() == 2100
     assert len(hits) == 900 and share_of_good_hits(hits, directions(vectors.where("id >= 100"))) >= 0.95
+
+
+def test_the_work_of_fitting_follows_the_cells_and_not_the_rows(spark, training_sizes):
+    for rows in (1500, 6000):
+        cells, filed = Cells.around(stage(vector_frame(spark, np.random.default_rng(0).normal(size=(rows, 3)))))
+        assert cells.sizes.sum() == filed.rows == rows
+    assert training_sizes == pytest.approx([16 * len(cells.centres)] * 2, rel=0.2)
