@@ -143,3 +143,16 @@ def test_a_large_merge_shuffles_only_its_changes(spark, tmp_path, configure, reb
     assert table.merge(changes(table, k0=None, k2000="new", k9000="added"), 3) == 4000
     assert rebalanced == [3]
     assert contents(table) == dict.fromkeys(range(1, 4000), "old") | {2000: "new", 9000: "added"}
+
+
+def test_a_delivery_in_no_order_is_gathered_instead_of_making_many_small_files(
+    spark, tmp_path, configure, rebalanced, monkeypatch
+):
+    configure({limits.RANGE_BYTES.key: 10_000, "spark.sql.files.minPartitionNum": 4})
+    monkeypatch.setattr(files, "MAX_FILES_PER_RANGE", 10)
+    in_order = spark.range(4000, numPartitions=4)
+    for name, rows in {"in_order": in_order, "scattered": in_order.repartition(4)}.items():
+        table = delivered_table(rows, tmp_path / name)
+        table.merge(changes(table, k7="new"), 1)
+        assert contents(table) == dict.fromkeys(range(4000), "old") | {7: "new"}
+    assert rebalanced == [1, 4000]
