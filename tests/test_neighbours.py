@@ -190,3 +190,11 @@ def test_neighbours_are_exact_when_both_sides_of_a_tile_have_several_blocks(spar
         best = ranked(unit[key], {other: unit[other] for other in unit if other != key})[:3]
         expected += [(key, rank, *hit) for rank, hit in enumerate(best, 1)]
     assert_hits(rows_of(neighbours_among(vectors, 3)), expected)
+
+
+@pytest.mark.parametrize("within", [None, "team"])
+def test_broadcast_queries_reach_the_kernel_a_block_at_a_time(spark, configure, within):
+    configure({limits.BLOCK_ROWS.key: 16})
+    vectors = vector_frame(spark, np.ones((100, 2))).withColumn("team", F.lit("a"))
+    pairs, rows, _ = largest_block(tiles.compare, vectors, vectors, within=within)
+    assert (pairs, rows) == (100**2, 16)
