@@ -156,3 +156,13 @@ def test_a_delivery_in_no_order_is_gathered_instead_of_making_many_small_files(
         table.merge(changes(table, k7="new"), 1)
         assert contents(table) == dict.fromkeys(range(4000), "old") | {7: "new"}
     assert rebalanced == [1, 4000]
+
+
+def test_large_merges_of_two_writers_keep_each_others_rows(spark, tmp_path, configure, rebalanced):
+    configure({limits.RANGE_BYTES.key: 3000})
+    ours = delivered_table(spark.range(4000, numPartitions=4), tmp_path)
+    theirs = FileTable(spark, ours.folder, ["id"], SCHEMA, initial=ours.initial)
+    theirs.merge(changes(ours, k1="theirs", k2="theirs"), 2)
+    ours.merge(changes(ours, k2="ours", k3999="ours"), 2)
+    assert rebalanced == [2, 2]
+    assert contents(ours) == dict.fromkeys(range(4000), "old") | {1: "theirs", 2: "ours", 3999: "ours"}
