@@ -166,3 +166,12 @@ def test_large_merges_of_two_writers_keep_each_others_rows(spark, tmp_path, conf
     ours.merge(changes(ours, k2="ours", k3999="ours"), 2)
     assert rebalanced == [2, 2]
     assert contents(ours) == dict.fromkeys(range(4000), "old") | {1: "theirs", 2: "ours", 3999: "ours"}
+
+
+def test_batches_that_touch_every_range_do_not_shuffle_the_table(spark, tmp_path, configure, rebalanced):
+    configure({limits.RANGE_BYTES.key: 20_000})
+    table = delivered_table(spark.range(4000, numPartitions=4), tmp_path)
+    for batch in range(3):
+        table.merge(spark.range(batch, 4000, 200).withColumn("value", F.lit("new")), 20)
+    assert rebalanced == [20, 20, 20]
+    assert contents(table) == {key: "new" if key % 200 < 3 else "old" for key in range(4000)}
