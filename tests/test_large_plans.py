@@ -1,6 +1,13 @@
 """The plans for large tables give the rows that the plans for small ones give."""
 
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from tests.brute_force import vector_frame
 from vectorloom import COMMENTS, limits
+from vectorloom.functions import matrices
+from vectorloom.plans import feedback
 from vectorloom.queries import common
 from vectorloom.session import local_frame
 
@@ -15,3 +22,24 @@ def test_flags_join_a_large_vector_table_without_shuffling_it(spark, store, conf
     joined = common.vectors_with_flags(store, COMMENTS)
     assert "hashpartitioning" not in joined._jdf.queryExecution().executedPlan().toString()
     assert sorted(joined.collect(), key=str) == sorted(vectors.join(flags, "comment_id", "left").collect(), key=str)
+
+
+def test_a_course_is_summed_in_one_task_unless_it_is_large(spark, store, configure, monkeypatch):
+    matrix, tasks, add_up = np.random.default_rng(0).normal(size=(92, 3)).astype(np.float32), {}, feedback.centroids
+    comments = vector_frame(spark, matrix).withColumn("course_id", F.expr("greatest(id div 10, 4)")).repartition(8)
+
+    def counted(rows, keys):
+        tasks.update(rows.select(*keys, F.spark_partition_id()).distinct().groupBy(*keys).count().collect())
+        return add_up(rows, keys)
+
+    monkeypatch.setattr(feedback, "comments_on_courses", lambda _: comments)
+    monkeypatch.setattr(feedback, "entity_rows", lambda *_: comments.drop("embedding"))
+    monkeypatch.setattr(feedback, "centroids", counted)
+    configure({limits.ROWS_PER_KEY.key: 10, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    profiles = feedback.course_profiles(store).collect()
+    assert tasks.pop(4) > 1 and tasks == dict.fromkeys(range(5, 10), 1) and len(profiles) == 6
+    for profile in profiles:
+        ids = np.flatnonzero(np.maximum(np.arange(92) // 10, 4) == profile.id)
+        unit = matrices.unit(matrix[ids])
+        assert profile.comment_count == len(ids) and profile.centroid == pytest.approx(unit.mean(axis=0))
+        assert profile.typical_comment_id == ids[np.round(unit @ unit.mean(axis=0), 9).argmax()]

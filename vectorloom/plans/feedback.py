@@ -1,13 +1,17 @@
 """What the comment vectors say about courses, questions, instructors and subjects."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vectorloom import limits
 from vectorloom.entities import ASSIGNMENTS, COMMENTS, COURSES, INSTRUCTORS
+from vectorloom.functions import matrices
 from vectorloom.functions.text import canonical
 from vectorloom.functions.vectors import at_nine_decimals, closest_of, cosine_similarity, reaches, similarity_between
+from vectorloom.operators import blocks
+from vectorloom.operators.blocks import Block
 from vectorloom.operators.components import similar_groups
 from vectorloom.operators.joins import lookup
 from vectorloom.operators.ranking import best_first, first_per_group
@@ -29,12 +33,12 @@ def comments_on_courses(store: Store, *columns: Column | str) -> DataFrame:
 
 def course_profiles(store: Store) -> DataFrame:
     """For each course with comments: their mean direction, how far they agree, and the most typical one."""
-    comments = stage(comments_on_courses(store)).frame
+    comments = stage(_by_course(store, comments_on_courses(store))).frame
     profiles = stage(centroids(comments, ["course_id"]))
-    scored = _beside_centroid(store, comments, profiles, "course_id")
+    scored = _beside_centroid(store, _possibly_typical(comments), profiles, "course_id")
     scored = scored.select("course_id", "id", F.expr("coalesce(similarity * length, 0) AS dot"))
-    typical = first_per_group(scored, ["course_id"], best_first("dot"), 1)
-    return profiles.frame.join(typical, "course_id").select(
+    typical = stage(first_per_group(scored, ["course_id"], best_first("dot"), 1).select("course_id", "id"))
+    return profiles.frame.join(typical.join_side, "course_id").select(
         F.col("course_id").alias("id"),
         F.col("count").alias("comment_count"),
         "centroid",
@@ -43,6 +47,31 @@ def course_profiles(store: Store) -> DataFrame:
     )
 
 
+def _by_course(store: Store, comments: DataFrame) -> DataFrame:
+    """Bring each course's comments together, or a partial sum twice a vector's size would leave for nearly every one.
+
+    A course that is too large for one task is dealt out in `shares`, which is null for all others.
+    """
+    needed = F.ceil(F.count("*") / limits.ROWS_PER_KEY.of(store.spark)).alias("shares")
+    large = stage(entity_rows(store, COMMENTS, "course_id").groupBy("course_id").agg(needed).where("shares > 1"))
+    dealt = comments.join(large.join_side, "course_id", "left").withColumn("share", F.pmod(F.xxhash64("id"), "shares"))
+    return dealt.repartition("course_id", "share").drop("share")
+
+
+def _possibly_typical(comments: DataFrame) -> DataFrame:
+    """Of comments that lie `_by_course`: all of a large course, and of any other those nearest to its mean."""
+
+    def contenders(partition: Iterator[Block]) -> Iterator[Block]:
+        for course in blocks.runs(partition, ["course_id"]):
+            directions = matrices.unit(course["embedding"])
+            dots = directions @ directions.mean(axis=0)
+            yield blocks.take(course, dots >= dots.max() - 2 / matrices.SCORE_SCALE)
+
+    whole = comments.where("shares IS NULL").drop("shares").sortWithinPartitions("course_id")
+    divided = comments.where("shares IS NOT NULL").drop("shares")
+    return blocks.map_partitions(whole, contenders, whole.schema).unionByName(divided)
+
+
 def unusual_answers(store: Store, k: int = 10) -> DataFrame:
     """For each question, the `k` comments farthest from the mean of all its answers, the farthest first."""
     comments = searchable(store, COMMENTS, canonical("question_text").alias("question")).dropna(subset="question")
