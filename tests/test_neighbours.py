@@ -1,3 +1,5 @@
+import weakref
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -198,3 +200,22 @@ def test_broadcast_queries_reach_the_kernel_a_block_at_a_time(spark, configure,
     vectors = vector_frame(spark, np.ones((100, 2))).withColumn("team", F.lit("a"))
     pairs, rows, _ = largest_block(tiles.compare, vectors, vectors, within=within)
     assert (pairs, rows) == (100**2, 16)
+
+
+def blocks_in_memory(compare, *sides, **options):
+    """The pairs that `compare` brings together, and the most blocks that a task still holds after comparing them."""
+    seen = []
+
+    def measure(*pair):
+        seen.extend(weakref.ref(side["embedding"]) for side in pair)
+        alive = {id(block()) for block in seen if block() is not None}
+        return {"pairs": np.array([blocks.length(pair[0]) * blocks.length(pair[1])]), "alive": np.array([len(alive)])}
+
+    calls = compare(*sides, measure, as_struct("pairs bigint, alive bigint"), **options)
+    return calls.agg(F.sum("pairs"), F.max("alive")).first()
+
+
+def test_a_large_group_keeps_three_blocks_in_memory_however_full_its_tiles(spark, as_if_huge):
+    vectors = vector_frame(spark, np.ones((330, 2))).withColumn("team", F.expr("greatest(id div 10, 29)"))
+    pairs, alive = blocks_in_memory(tiles.compare_within, vectors, within="team")
+    assert pairs == 300**2 + 3 * 10**2 and alive <= 3

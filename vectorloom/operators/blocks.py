@@ -4,8 +4,10 @@ A block maps column names to arrays of equal length. A vector or binary column i
 all be present and equally long. Numeric columns must have no nulls on the way in; NaN is null on the way out.
 """
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
+from tempfile import TemporaryFile
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,43 @@ BLOCK_BYTES = 16 << 20
 PRODUCT_ROWS = 5000
 
 
+class Shelf:
+    """Blocks that a task goes through many times. All but the first wait in a nameless temporary file.
+
+    Reading a block back costs far less than multiplying it with another.
+    """
+
+    def __init__(self):
+        self._first, self._file, self._bounds = None, None, [0]
+
+    def __enter__(self) -> "Shelf":
+        return self
+
+    def __exit__(self, *_) -> None:
+        if self._file:
+            self._file.close()
+
+    def __bool__(self) -> bool:
+        return self._first is not None
+
+    def __iter__(self) -> Iterator[Block]:
+        if self:
+            yield self._first
+        for start in self._bounds[:-1]:
+            self._file.seek(start)
+            yield pickle.load(self._file)
+
+    def extend(self, blocks: Iterable[Block]) -> None:
+        for block in blocks:
+            if not self:
+                self._first = block
+                continue
+            self._file = self._file or TemporaryFile()
+            self._file.seek(self._bounds[-1])
+            pickle.dump(block, self._file, pickle.HIGHEST_PROTOCOL)
+            self._bounds.append(self._file.tell())
+
+
 def map_blocks(rows: DataFrame, function: Callable[[Block], Block | None], schema: StructType | str) -> DataFrame:
     """Apply `function` to each block on its own."""
     return map_partitions(rows, lambda blocks: map(function, blocks), schema)
@@ -130,6 +169,7 @@ def resized(blocks: Iterable[Block], most: int) -> Iterator[Block]:
             if not room:
                 full, pieces = concatenate(pieces), []
                 yield full
+                del full
     if pieces:
         yield concatenate(pieces)
 

@@ -1,9 +1,9 @@
 """Exact comparison of two sets of vectors, without ever making a row per pair.
 
 Each group is cut into parts of bounded size. A *tile* is one part of the queries with one part of the candidates:
-a task holds one side, passes the other by it, compares one block with one block, and keeps only a running summary, such
-as each query's best matches. A group that holds a third of all rows just becomes more tiles, which are dealt out over
-the cluster.
+a task shelves one side, passes the other by it, compares one block with one block, and keeps only a running summary,
+such as each query's best matches. A group that holds a third of all rows just becomes more tiles, which are dealt out
+over the cluster.
 
 The arithmetic still grows with queries times candidates in each group, as it must for an exact answer in
 hundreds of dimensions. `indexes.cells` makes the groups small where an approximate answer will do.
@@ -250,8 +250,7 @@ def compare_within(
     arranged = grid.deal(tiles, F.expr("_column * (_column + 1) div 2 + _row"))
     block_rows = limits.BLOCK_ROWS.of(vectors.sparkSession)
 
-    def each_pair(row: int, column: int, tile: Iterator[Block]) -> Iterator[Block | None]:
-        held = []
+    def each_pair(row: int, column: int, tile: Iterator[Block], held: blocks.Shelf) -> Iterator[Block | None]:
         for (part,), pieces in blocks.stretches(tile, ["_own"]):
             for block in blocks.resized(pieces, block_rows):
                 for earlier in held if part == column else ():
@@ -261,11 +260,12 @@ def compare_within(
                 if row == column:
                     yield kernel(block, block)
                 if part == row:
-                    held.append(block)
+                    held.extend([block])
 
     def each_tile(partition: Iterator[Block]) -> Iterator[Block | None]:
         for (_, row, column), tile in blocks.stretches(partition, _TILE):
-            yield from summary(each_pair(row, column, tile))
+            with blocks.Shelf() as held:
+                yield from summary(each_pair(row, column, tile, held))
 
     return blocks.map_partitions(arranged.sortWithinPartitions(*_TILE, "_own", "id"), each_tile, schema)
 
