@@ -219,3 +219,17 @@ def test_a_large_group_keeps_three_blocks_in_memory_however_full_its_tiles(spark
     vectors = vector_frame(spark, np.ones((330, 2))).withColumn("team", F.expr("greatest(id div 10, 29)"))
     pairs, alive = blocks_in_memory(tiles.compare_within, vectors, within="team")
     assert pairs == 300**2 + 3 * 10**2 and alive <= 3
+
+
+def test_shuffled_queries_keep_three_blocks_in_memory_however_many_they_are(spark, as_if_huge):
+    vectors = vector_frame(spark, np.ones((300, 2)))
+    pairs, alive = blocks_in_memory(tiles.compare, vectors, vectors.where("id < 90"))
+    assert pairs == 300 * 90 and alive <= 3
+
+
+def test_counting_the_candidates_ahead_gives_the_place_in_a_full_sort():
+    random = np.random.default_rng(0)
+    queries, candidates = random.integers(1, 4, (300, 3)), matrices.unit(random.integers(1, 4, (200, 3)))
+    scores, own = matrices.unit(queries) @ candidates.T, random.integers(0, 200, 300)
+    places = np.argsort(-np.round(scores, 9), kind="stable").argsort()[np.arange(300), own]
+    assert (matrices.count_ahead(queries, candidates, scores[np.arange(300), own], own, own + 1) == places).all()

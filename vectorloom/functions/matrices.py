@@ -94,6 +94,23 @@ def best_matches(
     return found[0] if len(found) == 1 else tuple(np.concatenate(part) for part in zip(*found))
 
 
+def count_ahead(
+    queries: np.ndarray, candidates: np.ndarray, cosines: np.ndarray, starts: np.ndarray, stops: np.ndarray
+) -> np.ndarray:
+    """For each query, how many unit `candidates` come before one with which it has the given cosine.
+
+    That one takes up the rows from `starts` to `stops`, which may be none. Ties at nine decimals go to earlier rows.
+    """
+    bars, ahead = at_nine_decimals(cosines), np.zeros(len(queries), np.int64)
+    room = np.empty((min(len(queries), STRIP_ROWS), len(candidates)))
+    for strip in strips(len(queries)):
+        scores = np.matmul(unit(queries[strip]), candidates.T, out=room[: strip.stop - strip.start])
+        for row, line in enumerate(scores, strip.start):
+            line, bar = at_nine_decimals(line), bars[row]
+            ahead[row] = np.count_nonzero(line[: starts[row]] >= bar) + np.count_nonzero(line[stops[row] :] > bar)
+    return ahead
+
+
 def floor_of_best(scores: np.ndarray, k: int) -> np.ndarray:
     """For each row, a score that `k` of its entries reach: nearly always the `k`-th largest, and never more.
 

@@ -106,12 +106,8 @@ def places(
     """
 
     def count_ahead(asked: Block, offered: Block) -> Block:
-        left, right, bar = directions(asked), decode(offered), matrices.at_nine_decimals(asked["similarity"])
-        ahead = np.zeros(len(left), np.int64)
-        for strip in matrices.strips(len(left)):
-            lead = matrices.at_nine_decimals(left[strip] @ right.T) - bar[strip, None]
-            own = asked[target][strip, None]
-            ahead[strip] = (((lead >= 0) & (offered["id"] < own)) | ((lead > 0) & (offered["id"] > own))).sum(axis=1)
+        own = [np.searchsorted(offered["id"], asked[target], side) for side in ("left", "right")]
+        ahead = matrices.count_ahead(asked["embedding"], decode(offered), asked["similarity"], *own)
         return {name: asked[name] for name in by} | {"ahead": ahead}
 
     counts = tiles.compare(queries, candidates, count_ahead, blocks.extended(queries, by, "ahead bigint"))

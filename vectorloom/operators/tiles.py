@@ -137,7 +137,7 @@ def compare_in_tiles(
     left = grid.attach(queries).withColumns({"_row": _own("_rows", *identity), "_column": _each("_columns")})
     right = grid.attach(candidates).withColumns({"_row": _each("_rows"), "_column": _own("_columns", "id")})
 
-    def meet(held: list[Block], passing: Iterator[Block]) -> Iterable[Block | None]:
+    def meet(held: Iterable[Block], passing: Iterator[Block]) -> Iterable[Block | None]:
         return summary(kernel(asking, block) for block in passing for asking in held)
 
     return _side_by_side(grid, (left, identity), (right, ["id"]), meet, schema)
@@ -179,15 +179,14 @@ def compare_in_bundles(
     left = grid.attach(queries).withColumns({"_row": _own("_rows", *identity), "_column": _each("_columns")})
     right = grid.attach(candidates).withColumns({"_row": _each("_rows"), "_column": _own("_columns", "id")})
 
-    def search(block: Block, groups: list[Block]) -> Iterator[Block | None]:
-        for group in groups:
+    def search(block: Block, held: Iterable[Block]) -> Iterator[Block | None]:
+        for group in (piece for _, pieces in blocks.stretches(held, [within]) for piece in pieces):
             if len(asking := np.flatnonzero(block["_bits"] & group["_bit"][0])):
                 yield kernel(blocks.take(block, asking) | {within: group[within][:1].repeat(len(asking))}, group)
 
-    def meet(held: list[Block], passing: Iterator[Block]) -> Iterator[Block | None]:
-        groups = [piece for _, pieces in blocks.stretches(held, [within]) for piece in pieces]
+    def meet(held: Iterable[Block], passing: Iterator[Block]) -> Iterator[Block | None]:
         for block in passing:
-            yield from summary(search(block, groups))
+            yield from summary(search(block, held))
 
     return _side_by_side(grid, (right, [within, "id"]), (left, []), meet, schema)
 
@@ -196,10 +195,10 @@ def _side_by_side(
     grid: "_Grid",
     held: tuple[DataFrame, Sequence[str]],
     passing: tuple[DataFrame, Sequence[str]],
-    meet: Callable[[list[Block], Iterator[Block]], Iterable[Block | None]],
+    meet: Callable[[Iterable[Block], Iterator[Block]], Iterable[Block | None]],
     schema: StructType,
 ) -> DataFrame:
-    """Call `meet` with each tile's blocks of two sides, given with their orders. Only `held` is kept in memory."""
+    """Call `meet` with each tile's blocks of two sides, given with their orders. Only `held` can be read again."""
     tagged, names, order = [], [], []
     for side, (rows, keys) in enumerate([held, passing]):
         names.append({f"_{side}_{name}": name for name in rows.drop(*_TILE, "_rows", "_columns").columns})
@@ -217,12 +216,12 @@ def _side_by_side(
 
     def each_tile(partition: Iterator[Block]) -> Iterator[Block | None]:
         for _, tile in blocks.stretches(partition, _TILE):
-            kept = []
-            for (is_passing,), pieces in blocks.stretches(tile, ["_side"]):
-                if not is_passing:
-                    kept.extend(blocks.resized(pieces, block_rows))
-                elif kept:
-                    yield from meet(kept, blocks.resized(pieces, block_rows))
+            with blocks.Shelf() as kept:
+                for (is_passing,), pieces in blocks.stretches(tile, ["_side"]):
+                    if not is_passing:
+                        kept.extend(blocks.resized(pieces, block_rows))
+                    elif kept:
+                        yield from meet(kept, blocks.resized(pieces, block_rows))
 
     return blocks.map_partitions(both.sortWithinPartitions(*_TILE, "_side", *order), each_tile, schema, read=read)
 
