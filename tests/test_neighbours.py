@@ -1,3 +1,4 @@
+import tracemalloc
 import weakref
 
 import numpy as np
@@ -233,3 +234,15 @@ def test_counting_the_candidates_ahead_gives_the_place_in_a_full_sort():
     scores, own = matrices.unit(queries) @ candidates.T, random.integers(0, 200, 300)
     places = np.argsort(-np.round(scores, 9), kind="stable").argsort()[np.arange(300), own]
     assert (matrices.count_ahead(queries, candidates, scores[np.arange(300), own], own, own + 1) == places).all()
+
+
+def test_a_mass_of_ties_is_settled_in_little_memory():
+    angles = np.arange(5000) / 1000
+    candidates = matrices.unit(np.column_stack([np.ones(5000), np.cos(angles), np.sin(angles)]))
+    tracemalloc.start()
+    try:
+        _, columns, _ = matrices.best_matches(np.tile([1.0, 0, 0], (256, 1)), candidates, 3)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert columns.tolist() == [0, 1, 2] * 256 and peak < blocks.BLOCK_BYTES

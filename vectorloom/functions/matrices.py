@@ -12,6 +12,9 @@ SCORE_SCALE = 1e9
 # Query rows multiplied at once: enough for a fast product, few enough for the scores to stay in cache.
 STRIP_ROWS = 256
 
+# Queries with a mass of ties are settled in double precision, this many at a time.
+TIED_ROWS = 64
+
 # So wide a folded row of scores seldom has two of its best in one entry.
 FOLDED_ENTRIES_PER_PLACE = 96
 
@@ -129,9 +132,10 @@ def _settle(queries: np.ndarray, candidates: np.ndarray, contending: np.ndarray,
     if np.count_nonzero(contending) > 4 * k * len(queries):
         # Where a query has a mass of ties, a full product is cheaper than gathering its pairs.
         tied = np.flatnonzero(np.count_nonzero(contending, axis=1) > max(4 * k, width // 64))
-        exact = np.where(contending[tied], at_nine_decimals(queries[tied] @ candidates.T), -np.inf)
-        contending[tied] = False
-        contending[tied[:, None], np.argsort(-exact, axis=1, kind="stable")[:, :k]] = True
+        for some in (tied[strip] for strip in strips(len(tied), TIED_ROWS)):
+            for row, exact in zip(some, queries[some] @ candidates.T):
+                rivals = np.flatnonzero(contending[row])
+                contending[row, rivals[np.argsort(-at_nine_decimals(exact[rivals]), kind="stable")[k:]]] = False
     rows, columns = np.divmod(np.flatnonzero(contending), width)
     products = np.zeros(len(rows))
     for strip in strips(len(rows)):
@@ -152,8 +156,10 @@ def _without_surplus_copies(candidates: np.ndarray, k: int, labels: np.ndarray |
     signatures = np.einsum("ij,j->i", candidates, np.sin(np.arange(1.0, candidates.shape[1] + 1)))
     _, firsts, kinds, sizes = np.unique(signatures, return_index=True, return_inverse=True, return_counts=True)
     copies = np.flatnonzero(sizes[kinds] > 2 * k)
-    copies = copies[(candidates[copies] == candidates[firsts[kinds[copies]]]).all(axis=1)]
-    needed = copies
+    confirmed = np.zeros(len(copies), bool)
+    for strip in strips(len(copies)):
+        confirmed[strip] = (candidates[copies[strip]] == candidates[firsts[kinds[copies[strip]]]]).all(axis=1)
+    needed = copies = copies[confirmed]
     if labels is not None:
         label_codes = np.unique(labels[copies], return_inverse=True)[1]
         needed = copies[_places(kinds[copies] * len(candidates) + label_codes) < k]
