@@ -211,3 +211,11 @@ def test_the_work_of_fitting_follows_the_cells_and_not_the_rows(spark, training_
         cells, filed = Cells.around(stage(vector_frame(spark, np.random.default_rng(0).normal(size=(rows, 3)))))
         assert cells.sizes.sum() == filed.rows == rows
     assert training_sizes == pytest.approx([16 * len(cells.centres)] * 2, rel=0.2)
+
+
+def test_an_index_keeps_each_vector_as_one_value_with_every_bit(spark, tmp_path):
+    matrix = np.random.default_rng(0).normal(size=(40, 5)).astype("<f4")
+    index = CellIndex.build(vector_frame(spark, matrix[:30]), str(tmp_path))
+    index.update(vector_frame(spark, matrix).where("id >= 30"), spark.range(1))
+    stored = {row.id: row.embedding for row in index.entries.read().collect()}
+    assert stored == {key: matrix[key].tobytes() for key in range(1, 40)}
