@@ -6,7 +6,8 @@ from tests.brute_force import directions, share_of_good_hits, vector_frame
 from tests.comparison import run_sql
 from tests.datasets import rows_of
 from vectorloom import COMMENTS, limits
-from vectorloom.indexes.cells import DEFAULT_RECALL, CellIndex, Cells, approximate_neighbours_among
+from vectorloom.functions import matrices
+from vectorloom.indexes.cells import DEFAULT_RECALL, CellIndex, Cells, _nearest_first, approximate_neighbours_among
 from vectorloom.indexes.codes import CodeIndex
 from vectorloom.operators import kmeans, tiles
 from vectorloom.operators.neighbours import nearest
@@ -219,3 +220,10 @@ def test_an_index_keeps_each_vector_as_one_value_with_every_bit(spark, tmp_path)
     index.update(vector_frame(spark, matrix).where("id >= 30"), spark.range(1))
     stored = {row.id: row.embedding for row in index.entries.read().collect()}
     assert stored == {key: matrix[key].tobytes() for key in range(1, 40)}
+
+
+def test_filing_finds_the_nearest_centre_without_ordering_the_others(monkeypatch):
+    random = np.random.default_rng(0)
+    vectors, centres = random.normal(size=(600, 8)), matrices.unit(random.normal(size=(50, 8)))
+    monkeypatch.delattr(np, "argpartition")
+    assert (_nearest_first(vectors, centres.astype(np.float32), 1)[:, 0] == (vectors @ centres.T).argmax(axis=1)).all()
