@@ -175,3 +175,22 @@ def test_batches_that_touch_every_range_do_not_shuffle_the_table(spark, tmp_path
         table.merge(spark.range(batch, 4000, 200).withColumn("value", F.lit("new")), 20)
     assert rebalanced == [20, 20, 20]
     assert contents(table) == {key: "new" if key % 200 < 3 else "old" for key in range(4000)}
+
+
+def test_a_large_merge_writes_stored_rows_without_sorting_them(spark, tmp_path, configure):
+    configure({limits.RANGE_BYTES.key: 10_000})
+    table = delivered_table(spark.range(3999, -1, -1, numPartitions=4), tmp_path)
+    table.merge(changes(table, k0=None), 1)
+    written = [pq.read_table(path, partitioning=None)["id"].to_pylist() for path in table.read().inputFiles()]
+    assert all(keys == sorted(keys, reverse=True) for keys in written)
+    assert contents(table) == dict.fromkeys(range(1, 4000), "old")
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
+def test_very_many_new_keys_do_not_shuffle_the_stored_rows(spark, tmp_path, configure, rebalanced, monkeypatch):
+    configure({limits.RANGE_BYTES.key: 10_000, limits.BROADCAST_BYTES.key: 1000})
+    monkeypatch.setattr(files, "NEW_ROW_BYTES", 8)
+    table = delivered_table(spark.range(4000, numPartitions=4), tmp_path)
+    table.merge(spark.range(3990, 4190).withColumn("value", F.lit("new")), 200)
+    assert rebalanced == [200]
+    assert contents(table) == dict.fromkeys(range(3990), "old") | dict.fromkeys(range(3990, 4190), "new")

@@ -17,12 +17,20 @@ def with_removals(upserts: DataFrame, removed_keys: DataFrame) -> DataFrame:
     return upserts.withColumn(REMOVED, F.lit(False)).unionByName(removals, allowMissingColumns=True)
 
 
-def merge_rows(current: DataFrame, changes: DataFrame, key: Sequence[str], count: int | None = None) -> DataFrame:
+def merge_rows(
+    current: DataFrame,
+    changes: DataFrame,
+    key: Sequence[str],
+    count: int | None = None,
+    replaced: DataFrame | None = None,
+) -> DataFrame:
     """`current` after `changes`, which hold at most one row per key. Applying them again changes nothing.
 
-    Given the `count` of changes, their keys are broadcast if they are few, and `current` is not shuffled.
+    Given the `count` of changes, their keys are broadcast if they are few, and `current` is not shuffled. A caller
+    that knows which of those keys `current` can hold may pass them as `replaced`, with their `count` instead.
     """
-    untouched = current.join(broadcast_if_few(changes.select(*key), count), list(key), "left_anti")
+    replaced = changes.select(*key) if replaced is None else replaced
+    untouched = current.join(broadcast_if_few(replaced, count), list(key), "left_anti")
     if REMOVED in changes.columns:
         changes = changes.where(~F.col(REMOVED)).drop(REMOVED)
     return untouched.select(*current.columns).unionByName(changes, allowMissingColumns=True)

@@ -5,8 +5,10 @@ import threading
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
@@ -33,6 +35,8 @@ RECOMMENDED_CONFIG = {
 
 _shipped = weakref.WeakSet()
 _shipping = threading.Lock()
+_default_users = Counter()
+_defaulting = threading.Lock()
 _earlier_calls: ContextVar[Sequence[threading.Event]] = ContextVar("earlier_calls", default=())
 
 
@@ -42,6 +46,24 @@ def build_session(master: str | None = None, config: dict[str, str] | None = Non
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def default_option(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give an option that the user has not set this value, for as long as any thread is inside."""
+    with _defaulting:
+        if is_ours := (spark, key) in _default_users or spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+            _default_users[spark, key] += 1
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _defaulting:
+                _default_users[spark, key] -= 1
+                if not _default_users[spark, key]:
+                    del _default_users[spark, key]
+                    spark.conf.unset(key)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the Python workers, once per application."""
     package = Path(__file__).parent

@@ -21,7 +21,8 @@ from vectorloom import limits
 from vectorloom.operators.joins import are_few, matching
 from vectorloom.operators.key_ranges import even_cuts, range_number
 from vectorloom.operators.merge import merge_rows
-from vectorloom.session import local_frame, wait_for_turn
+from vectorloom.operators.staging import stage
+from vectorloom.session import default_option, local_frame, wait_for_turn
 from vectorloom.sources import folders, schemas
 from vectorloom.sources.store import TableStore
 from vectorloom.sources.tables import Table
@@ -39,6 +40,9 @@ NEW_ROW_BYTES = 1024
 # Stored rows are written from the tasks that read them, unless a full range would then have more files than this.
 MAX_FILES_PER_RANGE = 64
 
+# Such a task writes to this many ranges at once. Only if it meets more does Spark sort the rest of its rows.
+OPEN_RANGES = 16
+
 _RANGE = "_range"
 
 
@@ -152,21 +156,36 @@ class FileTable(Table):
         self._publish(replace(self._contents(), input=stamp), self._next_write())
 
     def merge(self, changes: DataFrame, count: int) -> int:
-        """Only the changes are shuffled, if their keys can be broadcast and the stored rows already lie by range."""
+        """Stored rows are not shuffled, if they lie by range and the keys to be replaced can be broadcast."""
+        if not count:
+            return 0
+        contents = self._contents()
+        replaced, most = self._replaced(contents, changes.select(*self.key), count)
 
         def merged(rows: DataFrame, arriving: DataFrame) -> DataFrame:
-            return merge_rows(rows, arriving, self.key, count)
+            return merge_rows(rows, arriving, self.key, most, replaced)
+
+        return self._combine(contents, changes, count, merged, rows_stay=are_few(replaced, most))
 
-        return count and self._combine(changes, count, merged, rows_stay=are_few(changes.select(*self.key), count))
+    def _replaced(self, contents: Contents, keys: DataFrame, count: int) -> tuple[DataFrame, int]:
+        """`keys` and their count. Of very many, those that the table does not hold yet are left out."""
+        if are_few(keys, count) or not are_few(keys, 0):
+            return keys, count
+        found = stage(matching(self._scan(contents, self._touched(contents, keys)).select(*self.key), keys, count))
+        return found.frame, found.rows
 
     def _rewrite(self, touching: DataFrame, count: int, change: Callable[[DataFrame], DataFrame]) -> int:
-        return self._combine(touching, count, lambda rows, _: change(rows), rows_stay=False)
+        return self._combine(self._contents(), touching, count, lambda rows, _: change(rows), rows_stay=False)
 
     def _combine(
-        self, touching: DataFrame, count: int, combine: Callable[[DataFrame, DataFrame], DataFrame], rows_stay: bool
+        self,
+        contents: Contents,
+        touching: DataFrame,
+        count: int,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        rows_stay: bool,
     ) -> int:
         """Rewrite the ranges of `touching`. With `rows_stay`, `combine` leaves their stored rows in their tasks."""
-        contents = self._contents()
         contents = replace(contents, ranged_by=contents.ranged_by or self.key[0])
         touched = self._touched(contents, touching)
         rows = self._scan(contents, touched)
@@ -189,8 +208,9 @@ class FileTable(Table):
         if rows_stay and stored_bytes:
             pieces = numbered(rows).select(_RANGE, F.spark_partition_id()).distinct().count()
             if pieces * range_bytes <= MAX_FILES_PER_RANGE * stored_bytes:
-                arriving = _rebalanced(numbered(touching)).drop(_RANGE)
-                return self._write(contents, touched, combine(rows, arriving), cuts, lambda placed: placed)
+                arriving = _rebalanced(numbered(touching)).sortWithinPartitions(_RANGE, contents.ranged_by)
+                with default_option(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_RANGES)):
+                    return self._write(contents, touched, combine(rows, arriving.drop(_RANGE)), cuts, None)
         return self._write(contents, touched, combine(rows, touching), cuts, _rebalanced)
 
     def _write(
@@ -199,17 +219,19 @@ class FileTable(Table):
         touched: Sequence[int],
         rows: DataFrame,
         new_cuts: list,
-        gather: Callable[[DataFrame], DataFrame],
+        gather: Callable[[DataFrame], DataFrame] | None,
     ) -> int:
         """Put `rows` in the place of the `touched` ranges, which are divided further at `new_cuts`.
 
-        `gather` brings the rows of each range together in few tasks.
+        `gather` brings the rows of each range together in few tasks, where they are sorted. Without it they are
+        written as they come: vectors take many times their stored size in memory, so a sort would spill them.
         """
         write, cuts, counted = self._next_write(), sorted({*contents.cuts, *new_cuts}), Observation()
         schema = rows.schema.toNullable().jsonValue()
         if cuts:
-            placed = gather(_with_range(rows, contents.ranged_by, cuts))
-            placed = placed.sortWithinPartitions(_RANGE, contents.ranged_by)
+            placed = _with_range(rows, contents.ranged_by, cuts)
+            if gather:
+                placed = gather(placed).sortWithinPartitions(_RANGE, contents.ranged_by)
             placed.observe(counted, F.count("*").alias("rows")).write.parquet(self._path(write), partitionBy=_RANGE)
         else:
             rows.observe(counted, F.count("*").alias("rows")).write.parquet(self._path(write, f"{_RANGE}=0"))
