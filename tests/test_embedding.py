@@ -1,11 +1,13 @@
 import math
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
 from tests.datasets import rows_of
 from tests.doubles import ToyEncoder, UnloadableEncoder, toy_vector
 from vectorloom import Encoder, EncodingPolicy
+from vectorloom.operators.blocks import CACHE_ROWS
 from vectorloom.operators.embedding import embed, embed_distinct, encode_texts, split_failures
 from vectorloom.session import local_frame
 
@@ -95,3 +97,13 @@ def test_distinct_texts_are_encoded_once(spark, tmp_path, either_plan):
     counted = rows_of(distinct.select("text", "count", "first_key"))
     assert counted == [("Same", 1, 20), ("same", 20, 0), ("same ", 1, 21)]
     assert encoder.seen() == ["Same", "same", "same "]
+
+
+def test_the_vectors_of_a_large_batch_leave_in_small_ones(spark, monkeypatch):
+    texts, rows = ["a" * (1 + key % 7) for key in range(3000)], local_frame(spark, [], "id bigint, text string")
+    batch = pa.record_batch({"id": range(3000), "text": texts})
+    monkeypatch.setattr(type(rows), "mapInArrow", lambda _, function, schema: list(function([batch])))
+    batches = embed(rows, ToyEncoder())
+    encoded = pa.Table.from_batches(batches).to_pydict()
+    assert max(map(len, batches)) <= CACHE_ROWS
+    assert encoded["id"] == list(range(3000)) and encoded["embedding"] == [toy_vector(text) for text in texts]

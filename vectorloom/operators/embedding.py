@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from vectorloom.encoders import Encoder
 from vectorloom.functions.matrices import strips
+from vectorloom.operators.blocks import CACHE_ROWS
 from vectorloom.operators.joins import lookup
 from vectorloom.operators.staging import Staged, deal, stage
 from vectorloom.session import as_struct, ship_package
@@ -45,11 +46,16 @@ def embed(
     schema = StructType(kept + as_struct(ENCODED).fields)
     kept_names, names = [field.name for field in kept], schema.names
 
+    def encode_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        result = encode_texts(batch[column].to_pylist(), encoder, policy)
+        # Vectors are copied on their way out, so they leave a few at a time.
+        for part in strips(len(batch), CACHE_ROWS):
+            yield pa.record_batch(batch[part].select(kept_names).columns + result.take(part).to_arrow(), names)
+
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder.load()
         for batch in batches:
-            result = encode_texts(batch[column].to_pylist(), encoder, policy)
-            yield pa.record_batch(batch.select(kept_names).columns + result.to_arrow(), names)
+            yield from encode_batch(batch)
 
     ship_package(texts.sparkSession)
     return texts.mapInArrow(encode_batches, schema)
@@ -110,6 +116,9 @@ class EncodedTexts:
             raise EncodingFailed(error)
         return self.vectors
 
+    def take(self, rows: slice) -> "EncodedTexts":
+        return EncodedTexts(self.vectors[rows], self.attempts[rows], self.errors[rows])
+
     def to_arrow(self) -> list[pa.Array]:
         errors = pa.array(self.errors, pa.string())
         stored = errors.is_null().to_numpy(zero_copy_only=False)
