@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from tests.brute_force import vector_frame
 from vectorloom import COMMENTS, limits
 from vectorloom.functions import matrices
+from vectorloom.operators.staging import stage
 from vectorloom.plans import feedback
-from vectorloom.queries import common
+from vectorloom.queries import common, refreshes
 from vectorloom.session import local_frame
 
 
@@ -43,3 +44,16 @@ def test_a_course_is_summed_in_one_task_unless_it_is_large(spark, store, configu
         unit = matrices.unit(matrix[ids])
         assert profile.comment_count == len(ids) and profile.centroid == pytest.approx(unit.mean(axis=0))
         assert profile.typical_comment_id == ids[np.round(unit @ unit.mean(axis=0), 9).argmax()]
+
+
+def test_naming_the_writers_does_not_shuffle_the_vectors(spark, awkward_dir, configure):
+    configure({limits.SMALL_TABLE_BYTES.key: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
+    written = refreshes.upsert_beside_another_writer(spark, awkward_dir)
+    assert "hashpartitioning" not in written._jdf.queryExecution().executedPlan().toString()
+
+
+def test_keys_too_many_to_broadcast_join_without_a_sort(spark, configure):
+    configure({limits.BROADCAST_BYTES.key: 1000, "spark.sql.autoBroadcastJoinThreshold": -1})
+    joined = spark.range(200).join(stage(spark.range(100).withColumn("seen", F.lit(True))).hash_side, "id", "left")
+    assert "ShuffledHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
+    assert dict(joined.collect()) == {key: key < 100 or None for key in range(200)}

@@ -43,6 +43,15 @@ class Staged:
         """
         return self.frame.hint("broadcast" if self.is_small else "merge")
 
+    @property
+    def hash_side(self) -> DataFrame:
+        """As `join_side` for narrow rows with distinct keys. The wide rows that they join are then never sorted."""
+        if self.is_small:
+            return self.join_side
+        spark = self.frame.sparkSession
+        room = limits.BROADCAST_BYTES.of(spark) * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return self.frame.hint("shuffle_hash") if self.size_in_bytes <= room else self.join_side
+
 
 def stage(frame: DataFrame, **metrics: Column) -> Staged:
     """Checkpoint `frame`, evaluating the aggregates in `metrics` in the same pass.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vectorloom.encoders import HashingEncoder
 from vectorloom.entities import COMMENTS, COURSES, INSTRUCTORS, RATINGS, Entity
 from vectorloom.operators.joins import union_all
+from vectorloom.operators.staging import stage
 from vectorloom.plans import changes, transfer
 from vectorloom.plans.refresh import Refresh, refresh, refresh_distinct_texts
 from vectorloom.queries import sql_parts as sql
@@ -152,7 +153,7 @@ def upsert_beside_another_writer(spark: SparkSession, data_dir: str) -> DataFram
     writers = union_all(keys.withColumn("writer", F.lit(name)) for name, keys in writes).groupBy("comment_id")
     writers = writers.agg(F.when(F.count("*") > 1, "both").otherwise(F.max("writer")).alias("written_by"))
     stored = vectors_with_flags(work.store, COMMENTS)
-    joined = stored.join(writers, "comment_id", "left").fillna("neither", ["written_by"])
+    joined = stored.join(stage(writers).hash_side, "comment_id", "left").fillna("neither", ["written_by"])
     return joined.select("comment_id", "written_by", *stored.columns[1:])
 
 
