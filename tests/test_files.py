@@ -194,3 +194,15 @@ def test_very_many_new_keys_do_not_shuffle_the_stored_rows(spark, tmp_path, conf
     table.merge(spark.range(3990, 4190).withColumn("value", F.lit("new")), 200)
     assert rebalanced == [200]
     assert contents(table) == dict.fromkeys(range(3990), "old") | dict.fromkeys(range(3990, 4190), "new")
+
+
+def test_an_update_of_a_large_table_does_not_shuffle_its_rows(spark, tmp_path, configure, rebalanced):
+    def mark(rows, keys):
+        return rows.join(keys, "id", "left").selectExpr("id", "IF(seen IS NULL, value, 'new') AS value")
+
+    configure({limits.RANGE_BYTES.key: 20_000})
+    table = delivered_table(spark.range(4000, numPartitions=4), tmp_path)
+    for batch in range(2):
+        table.update(spark.range(batch, 4000, 200).withColumn("seen", F.lit(1)), 20, mark)
+    assert all(count <= 20 for count in rebalanced)
+    assert contents(table) == {key: "new" if key % 200 < 2 else "old" for key in range(4000)}

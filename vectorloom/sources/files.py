@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType, TimestampType
 
 from vectorloom import limits
-from vectorloom.operators.joins import are_few, matching
+from vectorloom.operators.joins import are_few, broadcast_if_few, matching
 from vectorloom.operators.key_ranges import even_cuts, range_number
 from vectorloom.operators.merge import merge_rows
 from vectorloom.operators.staging import stage
 from vectorloom.session import default_option, local_frame, wait_for_turn
 from vectorloom.sources import folders, schemas
 from vectorloom.sources.store import TableStore
-from vectorloom.sources.tables import Table
+from vectorloom.sources.tables import RowChange, Table
 
 CONTENTS = "_contents.json"
 PUBLISHED = "_PUBLISHED"
@@ -167,6 +167,12 @@ class FileTable(Table):
 
         return self._combine(contents, changes, count, merged, rows_stay=are_few(replaced, most))
 
+    def update(self, keys: DataFrame, count: int, change: RowChange) -> None:
+        """Stored rows are not shuffled, if they lie by range and `keys` can be broadcast."""
+        if count:
+            named, rows_stay = broadcast_if_few(keys, count), are_few(keys, count)
+            self._combine(self._contents(), keys, count, lambda rows, _: change(rows, named), rows_stay)
+
     def _replaced(self, contents: Contents, keys: DataFrame, count: int) -> tuple[DataFrame, int]:
         """`keys` and their count. Of very many, those that the table does not hold yet are left out."""
         if are_few(keys, count) or not are_few(keys, 0):
